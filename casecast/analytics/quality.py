@@ -10,19 +10,6 @@ from casecast.operators.timeline import clock_step, event_timeline
 from casecast.sources.event_log import attribute_columns, complete_events, defect, is_complete
 from casecast.workspace import materialize
 
-_REJECTING_CHECKS = ("no_trace_id", "no_activity", "no_time")
-
-
-def _suspicions() -> dict[str, Column]:
-    booked = F.col("duration")
-    return {
-        "negative_step": F.col("end_ts") < F.col("start_ts"),
-        "overlap": F.col("start_ts") < F.col("previous_end"),
-        "out_of_order": F.col("start_ts") < F.col("previous_start"),
-        "repeated_event": F.col("event_order") > F.col("first_logged"),
-        "duration_mismatch": ~booked.between(clock_step() - 1, clock_step() + 1),
-    }
-
 
 def check_log(log: DataFrame) -> DataFrame:
     """One row per check, passed or not, with the rows and cases that fail it.
@@ -30,24 +17,32 @@ def check_log(log: DataFrame) -> DataFrame:
     Three checks reject a row for a missing case, activity or time. The others look at the
     remaining events for suspect timing or identity. A row may fail several checks.
     """
-    missing = (
-        F.col("trace_id").isNull(),
-        F.col("activity").isNull(),
-        F.col("start_ts").isNull() | F.col("end_ts").isNull(),
-    )
-    rejections, suspicions = dict(zip(_REJECTING_CHECKS, missing)), _suspicions()
+    rejections = {
+        "no_trace_id": F.col("trace_id").isNull(),
+        "no_activity": F.col("activity").isNull(),
+        "no_time": F.col("start_ts").isNull() | F.col("end_ts").isNull(),
+    }
+    timing = {
+        "negative_step": F.col("end_ts") < F.col("start_ts"),
+        "overlap": F.col("start_ts") < F.col("previous_end"),
+        "out_of_order": F.col("start_ts") < F.col("previous_start"),
+        "duration_mismatch": ~F.col("duration").between(clock_step() - 1, clock_step() + 1),
+    }
+    identity = {"repeated_event": F.col("event_order") > F.col("first_logged")}
 
     events = complete_events(log)
-    timeline = lookup(event_timeline(events), _repeated_ids(events), ["event_id"], ["event_order"])
-    failures = _failures(log.where(~is_complete()), rejections).unionByName(
-        _failures(timeline, suspicions)
+    repeats = lookup(events, _repeated_ids(events), ["event_id"], ["event_order"], "inner")
+    failures = (
+        _failures(log.where(~is_complete()), rejections)
+        .union(_failures(event_timeline(events), timing))
+        .union(_failures(repeats, identity))
     )
     counts = failures.groupBy("check_name").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("trace_id").alias("n_cases"),
         F.min("event_order").alias("first_event_order"),
     )
-    names = F.explode(F.lit([*rejections, *suspicions])).alias("check_name")
+    names = F.explode(F.lit([*rejections, *timing, *identity])).alias("check_name")
     checks = log.sparkSession.range(1).select(names)
     return checks.join(counts, "check_name", "left").fillna(0, ["n_rows", "n_cases"])
 

@@ -7,20 +7,9 @@ from pyspark.sql import functions as F
 
 from casecast.evaluation.metrics import log_loss, real_hits, real_positions, share
 from casecast.evaluation.points import with_codes
-from casecast.functions.sequences import (
-    PADDING,
-    argmax,
-    decode,
-    edit_distance,
-    is_finite_matrix,
-    items_after,
-    name_of,
-    ordered_list,
-)
+from casecast.functions.sequences import argmax, decode, is_finite_matrix, name_of
 from casecast.operators.encoder import Encoder
-from casecast.operators.skew import lookup
 from casecast.sources.service import SERVICE, ServiceShape
-from casecast.workspace import materialize
 
 
 def is_usable(shape: ServiceShape = SERVICE) -> Column:
@@ -108,31 +97,3 @@ def confusion(scores: DataFrame, encoder: Encoder) -> DataFrame:
             "share": F.col("n_positions") / F.sum("n_positions").over(true_class),
         }
     )
-
-
-def edit_similarities(scores: DataFrame, events: DataFrame, encoder: Encoder) -> DataFrame:
-    """Rate each score by the edit distance from its predicted activities to the whole true suffix.
-
-    An activity that the encoder lacks takes code 0, which no prediction has once its padding is
-    dropped, so it stays in the true suffix and never matches.
-    """
-    coded = encoder.encode_activities(events).fillna(PADDING, "code")
-    paths = coded.groupBy("trace_id").agg(ordered_list("code", "event_order").alias("path"))
-    found = lookup(scores, materialize(paths, "paths"), ["trace_id"], ["score_id"], "inner")
-
-    names = encoder.activity_names
-    lists = found.where(F.col("prefix_len").between(1, F.size("path"))).select(
-        "score_id",
-        "model_version",
-        F.filter("predicted_codes", lambda code: name_of(code, names).isNotNull()).alias("said"),
-        items_after(F.col("path"), F.col("prefix_len")).alias("done"),
-    )
-    measured = lists.withColumns(
-        {
-            "predicted_length": F.size("said"),
-            "true_length": F.size("done"),
-            "distance": edit_distance(F.col("said"), F.col("done")),
-        }
-    )
-    longer = F.greatest("predicted_length", "true_length", F.lit(1))
-    return measured.withColumn("similarity", 1 - F.col("distance") / longer).drop("said", "done")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -69,7 +70,7 @@ def is_finite_matrix(matrix: Column, n_rows: int, n_columns: int) -> Column:
 
 def name_of(code: Column, names: Sequence[str | None]) -> Column:
     """``names[code]``, or null where the code has no name."""
-    return F.get(F.array(*[F.lit(name) for name in names]).cast("array<string>"), code)
+    return F.get(F.from_json(F.lit(json.dumps(list(names))), "array<string>"), code)
 
 
 def decode(codes: Column, names: Sequence[str | None]) -> Column:

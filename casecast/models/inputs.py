@@ -129,15 +129,21 @@ def recent_code(steps_back: int) -> Column:
 
 @contextmanager
 def cached_for_fitting(
-    rows: DataFrame, keys: Sequence[str], min_task_rows: int = 10_000
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str | Column],
+    min_task_rows: int = 20_000,
 ) -> Iterator[DataFrame]:
-    """Cache stored rows in even partitions, laid out by ``keys`` alone so that refits agree."""
+    """Cache ``columns`` of stored rows in even partitions, for a learner's many passes.
+
+    The layout depends on the ``keys`` alone and not on how the rows were stored, so refits agree.
+    """
     n_rows = rows.count()
     if n_rows == 0:
         raise ModelError("there are no training cases to learn from")
-    wanted = math.ceil(n_rows / min_task_rows)
-    partitions = min(wanted, shuffle_partitions(rows.sparkSession))
-    cached = rows.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+    partitions = min(math.ceil(n_rows / min_task_rows), shuffle_partitions(rows.sparkSession))
+    laid_out = rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
+    cached = laid_out.select(*columns).persist()
     try:
         yield cached
     finally:

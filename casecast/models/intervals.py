@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casecast.functions.draws import DEFAULT_SEED
-from casecast.models.inputs import INPUTS, cached_for_fitting
+from casecast.models.inputs import cached_for_fitting
 from casecast.models.remaining_time import TimeScale, TreeFeatures
 from casecast.operators.encoder import Encoder
 from casecast.operators.quantiles import exact_quantile
@@ -46,14 +46,14 @@ class IntervalModel:
         """Learn the named ``quantiles`` of ``remaining`` from the model inputs of the cases."""
         features, unit = TreeFeatures.of(encoder), TimeScale.of(cases).spread * _LINEAR_RANGE
         label = F.asinh(F.col("remaining") / unit).alias("label")
-        with cached_for_fitting(cases.select("trace_id", *INPUTS, "remaining"), ["trace_id"]) as rows:
-            examples = rows.select(features.vector(), label, "remaining")
+        columns = [features.vector(), label, "remaining"]
+        with cached_for_fitting(cases, ["trace_id"], columns) as examples:
             tree = DecisionTreeRegressor(
                 featuresCol="vector",
                 leafCol="leaf",
                 maxDepth=_MAX_DEPTH,
                 maxBins=features.max_bins,
-                minInstancesPerNode=max(_MIN_LEAF_CASES, math.isqrt(rows.count())),
+                minInstancesPerNode=max(_MIN_LEAF_CASES, math.isqrt(examples.count())),
                 seed=DEFAULT_SEED,
             ).fit(examples)
             leaves = materialize(_leaf_quantiles(tree.transform(examples), quantiles), "leaves")

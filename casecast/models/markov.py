@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casecast.functions.labels import label_of
-from casecast.operators.skew import lookup
-from casecast.operators.timeline import event_timeline, first_events
+from casecast.operators.timeline import event_timeline
 from casecast.workspace import materialize, ship_by_value
 
 ship_by_value(__name__)
@@ -51,19 +50,15 @@ def expected_remainders(
 
 def _count_moves(events: DataFrame, by: str) -> DataFrame:
     """How often each ``activity`` led to each ``target``, and the seconds to the target's end."""
-    per_case = (
-        event_timeline(events)
-        .groupBy("trace_id", "previous_activity", F.col("activity").alias("target"))
-        .agg(
-            F.count("*").alias("moves"),
-            F.sum(F.col("wait") + F.col("activity_duration")).alias("seconds"),
-        )
-        .withColumnRenamed("previous_activity", "activity")
+    labelled = events.withColumn("label", label_of(events, by))
+    moves = event_timeline(labelled, first={"group": "label"}).select(
+        "group",
+        F.col("previous_activity").alias("activity"),
+        F.col("activity").alias("target"),
+        (F.col("wait") + F.col("activity_duration")).alias("seconds"),
     )
-    groups = first_events(events, [by]).select("trace_id", label_of(events, by).alias("group"))
-    grouped = lookup(per_case, materialize(groups), ["trace_id"], ["activity", "target"])
-    return grouped.groupBy(*_STATE, "target").agg(
-        F.sum("moves").alias("moves"), F.sum("seconds").alias("seconds")
+    return moves.groupBy(*_STATE, "target").agg(
+        F.count("*").alias("moves"), F.sum("seconds").alias("seconds")
     )
 
 

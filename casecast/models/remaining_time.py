@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -21,12 +23,17 @@ from casecast.models.inputs import (
 from casecast.operators.encoder import Encoder
 from casecast.operators.quantiles import exact_quantiles
 from casecast.sources.records import read_record, write_record
+from casecast.workspace import materialize
 
 # Codes go by first appearance, so the activities beyond these are rare; they share one value.
 _ACTIVITY_VALUES = 128
 
+# The first tree is fitted by squared error, so labels are held within this many spreads.
 _LABEL_LIMIT = 16.0
-_LABEL_RESOLUTION = 4096
+
+# Labels keep this many significant binary digits, and none below the finest step.
+_LABEL_BITS = 7
+_FINEST_LABEL_STEP = 2.0**-12
 
 
 @dataclass(frozen=True)
@@ -58,16 +65,16 @@ class TreeFeatures:
 
     def vector(self) -> Column:
         """The latest activities, the attributes, a flag per activity seen, and the length."""
-        top_code = F.lit(self.n_classes - 1)
+        top_code = self.n_classes - 1
         categories = [
-            *[(F.least(recent_code(i), top_code), self.n_classes) for i in range(RECENT_STEPS)],
+            *[(F.least(recent_code(i), F.lit(top_code)), top_code + 1) for i in range(RECENT_STEPS)],
             *[
-                (F.greatest(F.col("features")[i], F.lit(0)), ATTRIBUTE_LABELS + 1)
+                (F.expr(f"greatest(features[{i}], 0)"), ATTRIBUTE_LABELS + 1)
                 for i in range(self.n_attributes)
             ],
             *[
-                (F.array_contains("sequence.seen", code).cast("int"), 2)
-                for code in range(1, self.n_classes)
+                (F.expr(f"int(array_contains(sequence.seen, {code}))"), 2)
+                for code in range(1, top_code + 1)
             ],
         ]
         slots = {
@@ -102,11 +109,11 @@ class TimeScale:
         """``remaining`` on this scale."""
         return (F.col("remaining") - self.median) / self.spread
 
-    def label(self) -> Column:
-        """The training label: limited so that outliers cannot steer the first tree, which MLlib
-        fits by squared error, and on a binary grid so that its sums are exact in any order."""
-        limited = F.least(F.greatest(self.scaled(), F.lit(-_LABEL_LIMIT)), F.lit(_LABEL_LIMIT))
-        return (F.rint(limited * _LABEL_RESOLUTION) / _LABEL_RESOLUTION).alias("label")
+    def coarse(self) -> Column:
+        """``remaining`` on this scale, to within 1%, on a binary grid whose sums are exact."""
+        magnitude = F.floor(F.log2(F.abs(self.scaled())))
+        step = F.greatest(F.pow(2.0, magnitude - _LABEL_BITS + 1), F.lit(_FINEST_LABEL_STEP))
+        return F.rint(self.scaled() / step) * step
 
     def seconds(self, scaled: Column) -> Column:
         """A value on this scale, back in seconds."""
@@ -127,10 +134,8 @@ class TimeModel:
     ) -> TimeModel:
         """Learn ``remaining`` from the model inputs of the given cases."""
         features, scale = TreeFeatures.of(encoder), TimeScale.of(cases)
-        examples = cases.select("trace_id", *INPUTS, scale.label())
-        with cached_for_fitting(examples, ["trace_id"]) as rows:
-            trees = boosted_trees(features, settings).fit(rows.select(features.vector(), "label"))
-        return cls(features, scale, trees)
+        with weighted_examples(cases, features, scale) as (examples, n_cases):
+            return cls(features, scale, boosted_trees(features, settings, n_cases).fit(examples))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TimeModel:
@@ -153,20 +158,39 @@ class TimeModel:
 
     def error_by_iteration(self, cases: DataFrame) -> list[float]:
         """The mean absolute error in seconds over ``cases`` after each tree, from one pass."""
-        rows = cases.select(self.features.vector(), self.scale.scaled().alias("label"))
+        label, weight = self.scale.scaled().alias("label"), F.lit(1).alias("weight")
+        rows = cases.select(self.features.vector(), label, weight)
         errors = self.trees.evaluateEachIteration(rows, "absolute")
         return [error * self.scale.spread for error in errors]
 
 
-def boosted_trees(features: TreeFeatures, settings: TimeSettings) -> GBTRegressor:
-    """The unfitted regressor."""
+@contextmanager
+def weighted_examples(
+    cases: DataFrame, features: TreeFeatures, scale: TimeScale, *keep: str
+) -> Iterator[tuple[DataFrame, int]]:
+    """Cached examples with ``vector``, ``label``, ``target`` and ``weight``, and the case count.
+
+    Cases with the same inputs and nearly the same remaining time become one weighted example, so
+    the many passes of boosting run over a table that grows far more slowly than the log.
+    """
+    keys = [*INPUTS, "target", *keep]
+    merged = cases.withColumn("target", scale.coarse()).groupBy(*keys).count()
+    label = F.least(F.greatest("target", F.lit(-_LABEL_LIMIT)), F.lit(_LABEL_LIMIT)).alias("label")
+    columns = [features.vector(), label, "target", F.col("count").alias("weight"), *keep]
+    with cached_for_fitting(materialize(merged, "examples"), keys, columns) as examples:
+        yield examples, examples.agg(F.sum("weight")).first()[0]
+
+
+def boosted_trees(features: TreeFeatures, settings: TimeSettings, n_cases: int) -> GBTRegressor:
+    """The unfitted regressor for ``weighted_examples``."""
     return GBTRegressor(
         featuresCol="vector",
+        weightCol="weight",
         lossType="absolute",
         maxIter=settings.iterations,
         maxDepth=settings.depth,
         stepSize=settings.step_size,
-        minInstancesPerNode=settings.min_leaf_cases,
+        minWeightFractionPerNode=min(settings.min_leaf_cases / n_cases, 0.25),
         maxBins=features.max_bins,
         seed=DEFAULT_SEED,
     )

@@ -7,11 +7,13 @@ Codes count from 1 within a field: 0 is padding, and -1 stands for an unknown la
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecast.errors import ModelError
@@ -30,6 +32,12 @@ UNKNOWN = -1
 MAX_CLASSES = 10_000
 
 
+class _FieldSize(NamedTuple):
+    last_code: int = 0
+    n_bytes: int = 0
+    has_frequencies: bool = False
+
+
 @dataclass(frozen=True)
 class Encoder:
     """Fitted vocabularies, the attributes in model order, and the width of a code sequence."""
@@ -110,11 +118,7 @@ class Encoder:
     @property
     def n_classes(self) -> int:
         """The number of activity codes, padding included."""
-        return self.last_code(ACTIVITY) + 1
-
-    def last_code(self, field: str) -> int:
-        """A field's highest code; 0 if it has no labels."""
-        return self._sizes[field].last_code if field in self._sizes else 0
+        return self._sizes[ACTIVITY].last_code + 1
 
     @cached_property
     def activity_names(self) -> list[str | None]:
@@ -126,19 +130,16 @@ class Encoder:
 
     def entries(self, field: str) -> DataFrame:
         """One field's ``label`` and ``code`` pairs."""
-        return self.vocabulary.where(F.col("field") == field).select("label", "code")
+        return self._rows_of(field).select("label", "code")
 
     def commonest(self, n_labels: int) -> Encoder:
         """The encoder with all activities but only each attribute's first ``n_labels`` codes."""
         kept = (F.col("field") == ACTIVITY) | (F.col("code") <= n_labels)
         return replace(self, vocabulary=self.vocabulary.where(kept))
 
-    def encode_activities(
-        self, events: DataFrame, source: str = "activity", target: str = "code"
-    ) -> DataFrame:
-        """Add the code of each event's ``source`` activity; null if the activity is unknown."""
-        table = self.entries(ACTIVITY).toDF(source, target)
-        return self._lookup(events, ACTIVITY, table, source, ["event_order"])
+    def encode_activities(self, events: DataFrame, name: str = "code") -> DataFrame:
+        """Add the code of each event's activity; null if the activity is unknown."""
+        return self._with_code(events, ACTIVITY, name, ["event_order"])
 
     def encode_attributes(
         self, rows: DataFrame, spread_by: Sequence[str] = ("trace_id",)
@@ -146,8 +147,7 @@ class Encoder:
         """Replace every attribute by its code, or by -1 if its label is unknown."""
         encoded = rows.withColumns({name: label_of(rows, name) for name in self.attributes})
         for name in self.attributes:
-            table = self.entries(name).toDF(name, f"_{name}_code")
-            encoded = self._lookup(encoded, name, table, name, spread_by)
+            encoded = self._with_code(encoded, name, f"_{name}_code", spread_by)
         codes = {name: F.coalesce(f"_{name}_code", F.lit(UNKNOWN)) for name in self.attributes}
         return encoded.withColumns(codes).select(*rows.columns)
 
@@ -165,23 +165,35 @@ class Encoder:
             code = f"_{name}_code"
             table = self.entries(name).toDF(f"_{name}_label", code)
             coded = decoded.withColumn(code, F.get(source, index))
-            decoded = self._lookup(coded, name, table, code, spread_by)
+            decoded = lookup(coded, table, [code], spread_by, table_bytes=self._sizes[name].n_bytes)
         labels = F.array(*[f"_{name}_label" for name in self.attributes])
         return decoded.select(*rows.columns, labels.cast("array<string>").alias(target))
 
-    def _lookup(
-        self, rows: DataFrame, field: str, table: DataFrame, key: str, spread_by: Sequence[str]
+    def _with_code(
+        self, rows: DataFrame, field: str, name: str, spread_by: Sequence[str]
     ) -> DataFrame:
-        n_bytes = self._sizes[field].n_bytes if field in self._sizes else 0
-        return lookup(rows, table, [key], spread_by, table_bytes=n_bytes)
+        size = self._sizes[field]
+        counts = self._rows_of(field).select("label", "frequency").toDF(field, "count")
+        return lookup(
+            rows,
+            self.entries(field).toDF(field, name),
+            [field],
+            spread_by,
+            table_bytes=size.n_bytes,
+            key_counts=counts if size.has_frequencies else None,
+        )
+
+    def _rows_of(self, field: str) -> DataFrame:
+        return self.vocabulary.where(F.col("field") == field)
 
     @cached_property
-    def _sizes(self) -> dict[str, Row]:
+    def _sizes(self) -> Mapping[str, _FieldSize]:
         n_bytes = total_bytes(self.vocabulary.select("label", "code").schema)
         sizes = self.vocabulary.groupBy("field").agg(
-            F.max("code").alias("last_code"), n_bytes.alias("n_bytes")
+            F.max("code"), n_bytes, F.count("frequency") > 0
         )
-        return {size.field: size for size in sizes.collect()}
+        measured = {field: _FieldSize(*size) for field, *size in sizes.collect()}
+        return defaultdict(_FieldSize, measured)
 
 
 def fit_vocabulary(events: DataFrame, attributes: Sequence[str]) -> DataFrame:

@@ -22,7 +22,7 @@ def transition_label(code: str, next_code: str) -> Column:
 def encoded_events(events: DataFrame, encoder: Encoder) -> DataFrame:
     """Events with ``activity_code``, ``next_code``, ``transition`` and coded attributes."""
     coded = encoder.encode_attributes(
-        encoder.encode_activities(events, target="activity_code"), spread_by=["event_order"]
+        encoder.encode_activities(events, "activity_code"), spread_by=["event_order"]
     )
     linked = scan(coded, ["trace_id"], ["event_order"], following={"next_code": "activity_code"})
     return linked.fillna(UNKNOWN, "next_code").withColumn(

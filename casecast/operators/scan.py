@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from casecast.operators.skew import heavy_groups, shuffle_partitions
 from casecast.workspace import materialize
 
-_PIECE = "_piece"
+_GROUP, _RANGE = "_group", "_range"
+_PIECE = [_RANGE, _GROUP]
 
 
 def scan(
@@ -19,6 +20,7 @@ def scan(
     keys: Sequence[str],
     order: Sequence[str | Column],
     *,
+    first: Mapping[str, str] | None = None,
     previous: Mapping[str, str] | None = None,
     following: Mapping[str, str] | None = None,
     running: Mapping[str, Column] | None = None,
@@ -26,14 +28,15 @@ def scan(
 ) -> DataFrame:
     """Walk through each group in ascending ``order`` and add the named columns.
 
-    ``previous`` and ``following`` copy a column from the neighbouring row. ``running`` sums an
-    expression up to and including the row, and ``totals`` over the whole group; their expressions
-    may use the neighbour columns, and null adds nothing. Without ``keys`` the table is one group.
+    ``first``, ``previous`` and ``following`` copy a column from the group's first row or from a
+    neighbouring row. ``running`` sums an expression up to and including the row, and ``totals``
+    over the whole group; their expressions may use the copied columns, and null adds nothing.
+    Without ``keys`` the table is one group.
 
     Ordinary groups take one shuffle and a plain window. An oversized group is range-partitioned
     into pieces that are windowed on their own and then corrected from one summary row per piece.
     """
-    walk = _Walk(list(order), previous or {}, following or {}, running or {}, totals or {})
+    walk = _Walk(list(order), *(each or {} for each in (first, previous, following, running, totals)))
     if not keys:
         return walk.in_pieces(rows, keys)
     heavy = heavy_groups(rows, keys)
@@ -49,17 +52,10 @@ def number_rows(
     return scan(rows, keys, order, running={name: F.lit(1)})
 
 
-def _sum_over(value: Column, frame: WindowSpec) -> Column:
-    return F.coalesce(F.sum(value).over(frame), F.lit(0))
-
-
-def _carried(name: str) -> str:
-    return f"_carried_{name}"
-
-
 @dataclass(frozen=True)
 class _Walk:
     order: list[str | Column]
+    first: Mapping[str, str]
     previous: Mapping[str, str]
     following: Mapping[str, str]
     running: Mapping[str, Column]
@@ -67,75 +63,88 @@ class _Walk:
 
     def whole(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         window = Window.partitionBy(*keys).orderBy(*self.order)
-        return self._add_sums(self._add_neighbours(rows, window), window)
+        return self._add_sums(self._add_copies(rows, window), window)
 
     def in_pieces(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         # Range bounds come from a sample, so the pieces are stored before anything relies on them.
         ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *self.order)
-        group = F.struct(*keys) if keys else F.lit(0)
-        piece = F.struct(group.alias("group"), F.spark_partition_id().alias("number"))
-        pieces = materialize(ranged.withColumn(_PIECE, piece), "pieces")
-
-        within = Window.partitionBy(_PIECE).orderBy(*self.order)
-        across = Window.partitionBy(f"{_PIECE}.group").orderBy(f"{_PIECE}.number")
-        if self.previous or self.following:
-            pieces = self._stitch_neighbours(pieces, within, across)
+        marks = {_RANGE: F.spark_partition_id(), _GROUP: F.struct(*keys) if keys else F.lit(0)}
+        pieces = materialize(ranged.withColumns(marks), "pieces")
+
+        within = Window.partitionBy(*_PIECE).orderBy(*self.order)
+        across = Window.partitionBy(_GROUP).orderBy(_RANGE)
+        if self.first or self.previous or self.following:
+            pieces = self._stitch_copies(pieces, within, across)
         if self.running or self.totals:
             pieces = self._stitch_sums(pieces, within, across)
-        added = [*self.previous, *self.following, *self.running, *self.totals]
+        added = [*self.first, *self.previous, *self.following, *self.running, *self.totals]
         return pieces.select(*rows.columns, *added)
 
-    def _add_neighbours(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
-        columns = {name: F.lag(source).over(window) for name, source in self.previous.items()}
-        columns |= {name: F.lead(source).over(window) for name, source in self.following.items()}
+    def _add_copies(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
+        columns = {name: F.first(of).over(_so_far(window)) for name, of in self.first.items()}
+        columns |= {name: F.lag(of).over(window) for name, of in self.previous.items()}
+        columns |= {name: F.lead(of).over(window) for name, of in self.following.items()}
         return rows.withColumns(columns)
 
     def _add_sums(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        columns = {name: _sum_over(value, so_far) for name, value in self.running.items()}
-        columns |= {name: _sum_over(value, everything) for name, value in self.totals.items()}
+        columns = {name: _sum(value, _so_far(window)) for name, value in self.running.items()}
+        columns |= {name: _sum(value, _entire(window)) for name, value in self.totals.items()}
         return rows.withColumns(columns)
 
-    def _stitch_neighbours(
-        self, pieces: DataFrame, within: WindowSpec, across: WindowSpec
-    ) -> DataFrame:
-        """Give each piece's first and last row their neighbours from the adjoining pieces."""
+    def _stitch_copies(self, pieces: DataFrame, within: WindowSpec, across: WindowSpec) -> DataFrame:
+        """Bring in the values that a piece's rows have to copy from other pieces."""
         place = F.struct(*self.order)
-        edges = pieces.groupBy(_PIECE).agg(
-            *[F.max_by(source, place).alias(name) for name, source in self.previous.items()],
-            *[F.min_by(source, place).alias(name) for name, source in self.following.items()],
+        edges = pieces.groupBy(*_PIECE).agg(
+            *[F.max_by(of, place).alias(name) for name, of in self.previous.items()],
+            *[F.min_by(of, place).alias(name) for name, of in self.following.items()],
+            *[F.min_by(of, place).alias(name) for name, of in self.first.items()],
         )
-        carry = edges.select(
-            _PIECE,
-            *[F.lag(name).over(across).alias(_carried(name)) for name in self.previous],
-            *[F.lead(name).over(across).alias(_carried(name)) for name in self.following],
-        )
-        at_edge = dict.fromkeys(self.previous, F.lag(F.lit(1)).over(within).isNull())
-        at_edge |= dict.fromkeys(self.following, F.lead(F.lit(1)).over(within).isNull())
-        return self._add_neighbours(_with_carry(pieces, carry), within).withColumns(
+        carried = {name: F.first(name).over(_so_far(across)) for name in self.first}
+        carried |= {name: F.lag(name).over(across) for name in self.previous}
+        carried |= {name: F.lead(name).over(across) for name in self.following}
+
+        from_outside = dict.fromkeys(self.first, F.lit(True))
+        from_outside |= dict.fromkeys(self.previous, F.lag(_RANGE).over(within).isNull())
+        from_outside |= dict.fromkeys(self.following, F.lead(_RANGE).over(within).isNull())
+        return self._add_copies(_with_carry(pieces, edges, carried), within).withColumns(
             {
-                name: F.when(edge, F.col(_carried(name))).otherwise(F.col(name))
-                for name, edge in at_edge.items()
+                name: F.when(needed, _carry(name)).otherwise(F.col(name))
+                for name, needed in from_outside.items()
             }
         )
 
     def _stitch_sums(self, pieces: DataFrame, within: WindowSpec, across: WindowSpec) -> DataFrame:
         """Add what the group's other pieces contribute to each piece's own sums."""
-        earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-        everything = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         values = {**self.running, **self.totals}
-        sums = pieces.groupBy(_PIECE).agg(*[F.sum(values[name]).alias(name) for name in values])
-        carry = sums.select(
-            _PIECE,
-            *[_sum_over(F.col(name), earlier).alias(_carried(name)) for name in self.running],
-            *[_sum_over(F.col(name), everything).alias(_carried(name)) for name in self.totals],
-        )
-        corrected = {name: F.col(_carried(name)) + F.col(name) for name in self.running}
-        corrected |= {name: F.col(_carried(name)) for name in self.totals}
-        return self._add_sums(_with_carry(pieces, carry), within).withColumns(corrected)
+        sums = pieces.groupBy(*_PIECE).agg(*[F.sum(values[name]).alias(name) for name in values])
+        earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+        carried = {name: _sum(F.col(name), earlier) for name in self.running}
+        carried |= {name: _sum(F.col(name), _entire(across)) for name in self.totals}
+
+        corrected = {name: _carry(name) + F.col(name) for name in self.running}
+        corrected |= {name: _carry(name) for name in self.totals}
+        return self._add_sums(_with_carry(pieces, sums, carried), within).withColumns(corrected)
+
+
+def _with_carry(
+    pieces: DataFrame, summaries: DataFrame, carried: Mapping[str, Column]
+) -> DataFrame:
+    """Join values to their pieces. Spark broadcasts the stored values if they measure small."""
+    values = [value.alias(f"_carry_{name}") for name, value in carried.items()]
+    return pieces.join(materialize(summaries.select(*_PIECE, *values), "carry"), _PIECE)
+
+
+def _carry(name: str) -> Column:
+    return F.col(f"_carry_{name}")
+
+
+def _sum(value: Column, frame: WindowSpec) -> Column:
+    return F.coalesce(F.sum(value).over(frame), F.lit(0))
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _with_carry(pieces: DataFrame, carry: DataFrame) -> DataFrame:
-    # Pieces are even in size, and Spark broadcasts the stored summaries when they are few.
-    return pieces.join(materialize(carry, "carry"), _PIECE)
+def _entire(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

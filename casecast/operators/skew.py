@@ -48,23 +48,26 @@ def total_bytes(schema: StructType) -> Column:
     return F.coalesce(F.sum(size), F.lit(0))
 
 
-def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def heavy_groups(rows: DataFrame, keys: Sequence[str], size: str | None = None) -> Column | None:
     """A condition that holds on the rows of oversized groups, or ``None`` if there are none.
 
-    It reads only the key columns and shuffles only a thin sample of them. When the oversized
-    groups are too many to list, every row is treated as heavy.
+    It reads only the key columns and shuffles only a thin sample of them, or nothing if each row
+    already is a group with its ``size``. When the oversized groups are too many to list, every
+    row is treated as heavy.
     """
     limit = max_group_rows(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     fingerprint = F.xxhash64(*keys)
-    sample = rows.select(*keys).sample(fraction=fraction, seed=0)
-    sizes = sample.groupBy(fingerprint.alias("fingerprint")).count()
-    heavy = sizes.where(F.col("count") > limit * fraction).take(_MAX_LISTED_GROUPS + 1)
+    if size:
+        oversized = rows.where(F.col(size) > limit).select(fingerprint)
+    else:
+        fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
+        sizes = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(fingerprint).count()
+        oversized = sizes.where(F.col("count") > limit * fraction)
+
+    heavy = [group[0] for group in oversized.take(_MAX_LISTED_GROUPS + 1)]
     if not heavy:
         return None
-    if len(heavy) > _MAX_LISTED_GROUPS:
-        return F.lit(True)
-    return fingerprint.isin([group.fingerprint for group in heavy])
+    return F.lit(True) if len(heavy) > _MAX_LISTED_GROUPS else fingerprint.isin(heavy)
 
 
 def lookup(
@@ -74,6 +77,7 @@ def lookup(
     spread_by: Sequence[str],
     how: str = "left",
     table_bytes: int | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with one row per key.
 
@@ -82,6 +86,7 @@ def lookup(
     table's row for every share. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
     Measuring reads the table once more, so pass a stored table or its known ``table_bytes``.
+    Heavy keys are sampled from ``rows``, unless ``key_counts`` has each key's ``count`` already.
     """
     spark, keys = rows.sparkSession, list(keys)
     if table_bytes is None:
@@ -89,7 +94,10 @@ def lookup(
     if fits_broadcast(spark, table_bytes):
         return rows.join(F.broadcast(table), keys, how)
 
-    heavy = heavy_groups(rows, keys)
+    if key_counts is None:
+        heavy = heavy_groups(rows, keys)
+    else:
+        heavy = heavy_groups(key_counts, keys, size="count")
     if heavy is None:
         return rows.join(table, keys, how)
     shares = F.when(heavy, shuffle_partitions(spark)).otherwise(1).cast("long")

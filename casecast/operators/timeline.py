@@ -25,6 +25,8 @@ def booked_step() -> Column:
 def event_timeline(
     events: DataFrame,
     step: Column | None = None,
+    *,
+    first: Mapping[str, str] | None = None,
     running: Mapping[str, Column] | None = None,
     totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
@@ -38,7 +40,7 @@ def event_timeline(
     - ``activity_duration``, the ``step`` time, by default from the clock;
     - ``wait``, the gap before the event, and ``transition_duration``, the gap after it;
     - ``elapsed``, the case's steps and gaps up to the event's end, and its ``total_duration``;
-    - any further ``running`` sums and case ``totals`` that the caller asks for.
+    - any values of the ``first`` event, ``running`` sums and ``totals``, as ``scan`` takes them.
     """
     step = clock_step() if step is None else step
     wait = F.coalesce(seconds_between("previous_end", "start_ts"), F.lit(0))
@@ -46,6 +48,7 @@ def event_timeline(
         events,
         ["trace_id"],
         ["event_order"],
+        first=first,
         previous={
             "previous_activity": "activity",
             "previous_start": "start_ts",

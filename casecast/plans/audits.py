@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casecast.evaluation import suffix_scores, time_scores
+from casecast.evaluation.edit_similarity import edit_similarities
 from casecast.evaluation.points import POINT, distinct_points, with_codes
 from casecast.evaluation.time_scores import GroundTruth
 from casecast.functions.sequences import one_hot
@@ -95,11 +96,16 @@ def suffix_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suffix_edit_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each predicted suffix by edit distance, which forgives a step that is only shifted."""
-    return suffix_scores.edit_similarities(
+    rated = edit_similarities(
         suffix_scores.usable_scores(read_table(spark, data_dir, "suffix_scores")),
         finished_events(spark, data_dir),
         read_service_activities(spark, data_dir),
     )
+    return shaped(
+        rated,
+        "score_id long, model_version string, predicted_length int, true_length int, "
+        "distance int, similarity double",
+    )
 
 
 def remaining_time_mae(spark: SparkSession, data_dir: str) -> DataFrame:

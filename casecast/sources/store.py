@@ -89,11 +89,13 @@ class Table(VersionedFolder):
             rows.write.parquet(self.begin(is_snapshot=False, batch=batch).path)
 
     def has_batch(self, batch: int | None) -> bool:
-        """Whether this batch, or a later one, has been stored."""
+        """Whether this batch is stored. Only the last one can come again; an older one fails."""
         if batch is None:
             return False
-        stored = (version.batch for version in self.finished() if version.batch is not None)
-        return next(stored, -1) >= batch
+        last = next((each.batch for each in self.finished() if each.batch is not None), -1)
+        if batch < last:
+            raise StorageError(f"{self.path} is at batch {last}, not {batch}; is a checkpoint lost?")
+        return batch == last
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table's rows now, or as they were at an earlier version."""

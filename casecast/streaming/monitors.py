@@ -9,7 +9,7 @@ from casecast.evaluation import suffix_scores
 from casecast.evaluation.metrics import time_error
 from casecast.evaluation.time_scores import MATCHED, GroundTruth, matched
 from casecast.functions.sequences import is_finite
-from casecast.operators.encoder import Encoder
+from casecast.operators.encoder import ACTIVITY, Encoder
 from casecast.sources.event_log import complete_events
 from casecast.sources.store import KeyedTable, Table
 from casecast.streaming.job import AggregateJob, StreamJob, first_copies
@@ -30,14 +30,14 @@ class UnknownActivityRate(AggregateJob):
         slide: str = "1 hour",
     ) -> None:
         super().__init__(spark, folder)
-        self._known = [name for name in encoder.activity_names if name is not None]
+        self._codes = encoder.entries(ACTIVITY).withColumnRenamed("label", "activity")
         self._window = F.window("start_ts", length, slide)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        unknown = F.when(~F.col("activity").isin(self._known), F.col("activity")).alias("unknown")
-        events = complete_events(stream).select("event_order", "start_ts", unknown)
+        coded = complete_events(stream).join(self._codes, "activity", "left")
+        unknown = F.when(F.col("code").isNull(), F.col("activity")).alias("unknown")
         return (
-            first_copies(events, "event_order")
+            first_copies(coded.select("event_order", "start_ts", unknown), "event_order")
             .groupBy(self._window)
             .agg(
                 F.count("*").alias("n_events"),

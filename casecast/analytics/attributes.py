@@ -76,15 +76,13 @@ def vocabulary_growth(events: DataFrame) -> DataFrame:
 
 def unknown_labels(events: DataFrame, encoder: Encoder) -> DataFrame:
     """The labels of live events that the encoder lacks, with their weight and first arrival."""
-    fields = [ACTIVITY, *encoder.attributes]
-    stored = materialize(events.select("trace_id", "received_at", *fields), "events")
     seen = (
-        stack_labels(stored, fields, "trace_id", "received_at")
+        stack_labels(events, [ACTIVITY, *encoder.attributes], "trace_id", "received_at")
         .groupBy("field", "label")
         .agg(
             F.count("*").alias("n_events"),
             F.count_distinct("trace_id").alias("n_cases"),
-            F.try_divide(F.count("*"), F.lit(stored.count())).alias("event_share"),
+            F.try_divide(F.count("*"), F.lit(events.count())).alias("event_share"),
             F.min("received_at").alias("first_received"),
         )
     )

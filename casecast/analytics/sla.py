@@ -29,7 +29,7 @@ def graded_cases(cases: DataFrame) -> DataFrame:
 
 
 def risk_by_label(events: DataFrame) -> DataFrame:
-    """Per attribute label on a first event: its cases' number, median, tiers and share of misses."""
+    """Per first-event attribute label: its cases' number, median, tiers and share of misses."""
     attributes = attribute_columns(events)
     cases = graded_cases(case_totals(events, attributes))
     labelled = stack_labels(cases, attributes, "total_duration", "sla", "risk")

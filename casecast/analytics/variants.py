@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from casecast.functions.sequences import ordered_list
 from casecast.operators.quantiles import exact_quantile
 from casecast.operators.scan import scan
 from casecast.operators.sla import median_sla
-from casecast.operators.timeline import event_timeline, summarize_cases
+from casecast.operators.timeline import case_paths, event_timeline
 from casecast.workspace import materialize
 
 # Counters per expected candidate. With this many, a sketched count is off by a small fraction of
@@ -21,8 +22,7 @@ _COUNTERS_PER_CANDIDATE = 32
 
 def ranked_variants(events: DataFrame) -> DataFrame:
     """Every variant, ranked by its cases, with cumulative coverage, median total and SLA misses."""
-    paths = summarize_cases(event_timeline(events), ordered_list("activity").alias("activities"))
-    cases = materialize(paths, "cases")
+    cases = materialize(case_paths(events), "cases")
     counts = cases.groupBy("activities").agg(
         F.count("*").alias("n_cases"),
         F.min("trace_id").alias("first_trace_id"),
@@ -45,7 +45,7 @@ def frequent_variants(events: DataFrame, min_share: float = 0.01) -> DataFrame:
     A fixed-size sketch of path fingerprints names the candidates, and only they are counted.
     """
     n_events, n_cases = events.agg(F.count("*"), F.count_distinct("trace_id")).first()
-    min_cases = max(1, math.ceil(round(min_share * n_cases, 9)))
+    min_cases = max(1, math.ceil(Fraction(str(min_share)) * n_cases))
     # A longer path cannot be frequent, for its cases would hold more events than the log has.
     short_enough = event_timeline(events).where(F.col("n") <= n_events // min_cases)
     paths = short_enough.groupBy("trace_id").agg(ordered_list("activity").alias("activities"))

@@ -55,7 +55,8 @@ def _train_time(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Forecast the running cases in CSV files with a saved model."""
-    return scoring.score_cases(intake.read_csv_events(spark, args.csv, args.out), args.model, args.out)
+    events = intake.read_csv_events(spark, args.csv, args.out)
+    return scoring.score_cases(events, args.model, args.out)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -34,6 +34,18 @@ def share(condition: Column) -> Column:
     return F.count_if(condition) / F.count("*")
 
 
+def suffix_accuracies(true_codes: str, predicted_codes: str) -> list[Column]:
+    """A group's real steps and hits, their ratio, and its share of wholly right suffixes."""
+    positions = F.sum(real_positions(true_codes))
+    hits = F.sum(real_hits(true_codes, predicted_codes))
+    return [
+        positions.alias("n_positions"),
+        hits.alias("n_hits"),
+        F.try_divide(hits, positions).alias("masked_accuracy"),
+        share(F.col(true_codes) == F.col(predicted_codes)).alias("sequence_accuracy"),
+    ]
+
+
 def time_error() -> Column:
     """``predicted_remaining`` minus the true ``remaining``, in seconds."""
     return F.col("predicted_remaining") - F.col("remaining")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from casecast.operators.encoder import Encoder
 from casecast.operators.prefixes import codes_around, known_timeline
 from casecast.operators.skew import lookup
-from casecast.operators.timeline import case_traces, event_timeline, first_events
+from casecast.operators.timeline import case_traces, event_timeline
 from casecast.workspace import materialize
 
 POINT = ("trace_id", "prefix_len")
@@ -39,20 +39,24 @@ def with_traces(points: DataFrame, events: DataFrame) -> DataFrame:
 def with_codes(
     points: DataFrame, events: DataFrame, encoder: Encoder, spread_by: Sequence[str] = POINT
 ) -> DataFrame:
-    """The rows whose point lies inside its case, with ``codes_before`` and ``codes_after`` it."""
-    timeline = materialize(
-        known_timeline(events, encoder).select(
-            "trace_id", F.col("position").alias("prefix_len"), "code", "known_so_far", "known"
-        ),
-        "codes",
-    )
-    inside = lookup(points, timeline.select(*POINT, "known_so_far"), POINT, spread_by, "inner")
-    return codes_around(inside, timeline, encoder.max_length, spread_by).drop("known_so_far")
-
-
-def model_inputs_at(points: DataFrame, events: DataFrame, encoder: Encoder) -> DataFrame:
-    """The ``input_1`` and ``input_2`` that a network would have been given at each point."""
-    cases = first_events(events, encoder.attributes)
-    features = materialize(encoder.attribute_vector(cases, "input_2"), "features")
-    prefixes = with_codes(points, events, encoder).withColumnRenamed("codes_before", "input_1")
-    return lookup(prefixes.drop("codes_after"), features, ["trace_id"], ["prefix_len"])
+    """The rows whose point lies inside its case, with that case in the encoder's codes.
+
+    ``codes_before`` and ``codes_after`` are the padded activity codes on either side of the point,
+    and ``features`` are the attribute codes. Cases without a point are left out early.
+    """
+    points = materialize(points, "points")
+    scored_cases = materialize(points.select("trace_id").distinct(), "cases")
+    steps = known_timeline(events, encoder)
+    steps = lookup(steps, scored_cases, ["trace_id"], ["event_order"], "left_semi")
+
+    is_first = F.col("prefix_len") == 1
+    opening = [F.when(is_first, F.col(name)).alias(name) for name in encoder.attributes]
+    steps = steps.withColumnRenamed("position", "prefix_len")
+    steps = materialize(steps.select(*POINT, "code", "known_so_far", "known", *opening), "codes")
+
+    inside = lookup(points, steps.select(*POINT, "known_so_far"), POINT, spread_by, "inner")
+    if encoder.attributes:
+        cases = steps.where(is_first).select("trace_id", *encoder.attributes)
+        features = materialize(encoder.attribute_vector(cases), "features")
+        inside = lookup(inside, features, ["trace_id"], spread_by)
+    return codes_around(inside, steps, encoder.max_length, spread_by).drop("known_so_far")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casecast.evaluation.metrics import log_loss, real_hits, real_positions, share
+from casecast.evaluation.metrics import log_loss, share, suffix_accuracies
 from casecast.evaluation.points import with_codes
 from casecast.functions.sequences import argmax, decode, is_finite_matrix, name_of
 from casecast.operators.encoder import Encoder
@@ -55,15 +55,8 @@ def with_true_codes(scores: DataFrame, events: DataFrame, encoder: Encoder) -> D
 
 def accuracies(scores: DataFrame) -> DataFrame:
     """Each model's accuracy on real steps, as one ratio, and on whole padded suffixes."""
-    positions = F.sum(real_positions("true_codes"))
-    hits = F.sum(real_hits("true_codes", "predicted_codes"))
-    return scores.groupBy("model_version").agg(
-        F.count("*").alias("n_scores"),
-        positions.alias("n_positions"),
-        hits.alias("n_hits"),
-        F.try_divide(hits, positions).alias("masked_accuracy"),
-        share(F.col("true_codes") == F.col("predicted_codes")).alias("sequence_accuracy"),
-    )
+    figures = suffix_accuracies("true_codes", "predicted_codes")
+    return scores.groupBy("model_version").agg(F.count("*").alias("n_scores"), *figures)
 
 
 def loss_by_position(scores: DataFrame) -> DataFrame:
@@ -97,3 +90,25 @@ def confusion(scores: DataFrame, encoder: Encoder) -> DataFrame:
             "share": F.col("n_positions") / F.sum("n_positions").over(true_class),
         }
     )
+
+
+def calibration(scores: DataFrame, n_bands: int = 10) -> DataFrame:
+    """Per model and band of confidence from 1 up: how sure it was, and how often it was right."""
+    verdicts = F.zip_with(
+        "probs",
+        "true_codes",
+        lambda classes, code: F.struct(
+            F.array_max(classes).cast("double").alias("confidence"),
+            (argmax(classes) == code).alias("is_right"),
+        ),
+    )
+    band = F.least(F.greatest(F.col("confidence") * n_bands, F.lit(0)), F.lit(n_bands - 1))
+    return (
+        scores.select("model_version", F.inline(verdicts))
+        .groupBy("model_version", (band.cast("int") + 1).alias("confidence_band"))
+        .agg(
+            F.count("*").alias("n_positions"),
+            F.avg("confidence").alias("mean_confidence"),
+            share(F.col("is_right")).alias("hit_rate"),
+        )
+    )

@@ -37,7 +37,7 @@ class GroundTruth:
         """The median total of all cases, scored or not."""
         return median_sla(self.points.where(F.col("prefix_len") == 1))
 
-    def judge(self, scores: DataFrame) -> DataFrame:
+    def assess(self, scores: DataFrame) -> DataFrame:
         """Give every score the true times at its point, and a ``status`` that says if it counts."""
         found = lookup(scores, self.points, POINT, ["score_id"])
         status = (
@@ -50,12 +50,12 @@ class GroundTruth:
 
     def match(self, scores: DataFrame) -> DataFrame:
         """The scores that are finite and lie within their case, with the true times."""
-        return matched(self.judge(scores))
+        return matched(self.assess(scores))
 
 
-def matched(judged: DataFrame) -> DataFrame:
-    """The judged scores that count."""
-    return judged.where(F.col("status") == MATCHED)
+def matched(assessed: DataFrame) -> DataFrame:
+    """The assessed scores that count."""
+    return assessed.where(F.col("status") == MATCHED)
 
 
 def latest_scores(scores: DataFrame, *keys: str) -> DataFrame:

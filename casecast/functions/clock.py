@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _LOCAL_TIME = r"(?!0000)\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 _ZONE = r"Z|[+-](?:[01]\d|2[0-3]):[0-5]\d"
 _TIMESTAMP = rf"\A({_LOCAL_TIME})(?:{_ZONE})?\z"
@@ -15,6 +16,11 @@ def seconds_between(start: str, end: str) -> Column:
     return (F.col(end) - F.col(start)).cast("long")
 
 
+def epoch_seconds(timestamp: str) -> Column:
+    """A time as whole seconds since 1970."""
+    return (F.col(timestamp) - F.expr(_EPOCH)).cast("long")
+
+
 def month_of(timestamp: str) -> Column:
     """The month of a time, as ``YYYY-MM``."""
     return F.date_format(F.col(timestamp).cast("date"), "yyyy-MM")
@@ -36,4 +42,4 @@ def parse_utc(text: Column) -> Column:
 def instant_as_utc(instant: Column) -> Column:
     """The UTC wall-clock time of a ``timestamp`` that carries a zone."""
     since_epoch = F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
+    return F.expr(_EPOCH) + since_epoch

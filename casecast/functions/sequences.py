@@ -64,8 +64,11 @@ def is_finite(number: Column) -> Column:
 
 def is_finite_matrix(matrix: Column, n_rows: int, n_columns: int) -> Column:
     """Whether a list of lists has the given shape and holds only finite numbers."""
-    sound = F.forall(matrix, lambda row: (F.size(row) == n_columns) & F.forall(row, is_finite))
-    return F.coalesce((F.size(matrix) == n_rows) & sound, F.lit(False))
+    in_shape = (F.size(matrix) == n_rows) & F.forall(matrix, lambda row: F.size(row) == n_columns)
+    # NaN ranks above infinity, and a search that meets a null and finds nothing is null itself.
+    values, infinity = F.flatten(matrix), F.lit(float("inf")).cast("float")
+    finite = (F.array_max(values) < infinity) & ~F.array_contains(values, -infinity)
+    return F.coalesce(in_shape & finite, F.lit(False))
 
 
 def name_of(code: Column, names: Sequence[str | None]) -> Column:

@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casecast.evaluation import suffix_scores
+from casecast.evaluation.metrics import mean_absolute_error, suffix_accuracies
 from casecast.evaluation.points import INSIDE, with_traces
 from casecast.evaluation.time_scores import GroundTruth, latest_scores, matched
 from casecast.functions.sequences import decode
 from casecast.jobs.reports import report
+from casecast.models.recurrent.examples import network_examples
+from casecast.models.recurrent.scoring import with_network_suffix, with_network_time
+from casecast.models.recurrent.weights import SUFFIX, TIME, read_tensors, require_agreement
 from casecast.operators.encoder import Encoder
 from casecast.operators.examples import cut_traces
 from casecast.operators.sla import risk_report
 from casecast.sources.requests import invalid_requests, parse_requests, request_instances
+from casecast.sources.service import SERVICE, ServiceShape
 from casecast.sources.store import save_table
 from casecast.workspace import materialize
 
@@ -45,7 +50,21 @@ def cut_at_points(points: DataFrame, events: DataFrame, out_dir: str) -> DataFra
 def grade_logged_scores(scores: DataFrame, events: DataFrame, out_dir: str) -> DataFrame:
     """Store the risk table of each model's latest score per case, and report the scores unused."""
     truth = GroundTruth.of(events)
-    judged = materialize(truth.judge(scores), "scores")
-    report(judged.groupBy("status").agg(F.count("*").alias("n_scores")), out_dir, "scores")
-    latest = latest_scores(matched(judged), "trace_id", "model_version")
+    assessed = materialize(truth.assess(scores), "scores")
+    report(assessed.groupBy("status").agg(F.count("*").alias("n_scores")), out_dir, "scores")
+    latest = latest_scores(matched(assessed), "trace_id", "model_version")
     return save_table(risk_report(latest, truth.sla()), f"{out_dir}/risks")
+
+
+def measure_networks(
+    events: DataFrame, encoder: Encoder, weights: DataFrame, shape: ServiceShape = SERVICE
+) -> DataFrame:
+    """Both networks' error and accuracies per split, on the examples that training would use."""
+    require_agreement(encoder, shape)
+    timed = with_network_time(network_examples(events, encoder), read_tensors(weights, TIME, shape))
+    scored = with_network_suffix(timed, read_tensors(weights, SUFFIX, shape))
+    return scored.groupBy("split").agg(
+        F.count("*").alias("n_cases"),
+        mean_absolute_error().alias("mae"),
+        *suffix_accuracies("target_codes", "predicted_codes"),
+    )

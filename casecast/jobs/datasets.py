@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casecast.evaluation.points import model_inputs_at
+from casecast.evaluation.points import with_codes
 from casecast.operators.encoder import Encoder
 from casecast.operators.examples import encoded_traces, padded_examples
 from casecast.operators.sampling import assign_split
@@ -51,8 +51,8 @@ def export_requests(
 ) -> DataFrame:
     """Write a request body for each point inside a case as JSON lines, and read them back."""
     spark = events.sparkSession
-    bodies = model_inputs_at(points, events, encoder).select(
-        "trace_id", "prefix_len", request_body("input_1", "input_2").alias("payload")
+    bodies = with_codes(points, events, encoder).select(
+        "trace_id", "prefix_len", request_body("codes_before", "features").alias("payload")
     )
     path = VersionedFolder(spark, f"{out_dir}/requests").begin().path
     bodies.write.json(path)

@@ -20,26 +20,23 @@ from casecast.workspace import materialize
 logger = logging.getLogger(__name__)
 
 
-def screen_lines(
-    lines: DataFrame, layout: CsvLayout, out_dir: str, strict: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """Parse numbered CSV lines once, and return the events and the stored quarantine.
+def screen_lines(parsed: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
+    """Store and return the ``quarantine`` of parsed, numbered CSV lines.
 
     Each file's header is checked and its lines are counted in the ``files`` report. ``strict``
     fails on a bad header or a rejected line, after both have been stored.
     """
-    parsed = materialize(csv_log.parse_lines(lines, layout), "parsed")
     quarantine = save_table(csv_log.rejected_lines(parsed), f"{out_dir}/quarantine")
     files = report(csv_log.file_report(parsed), out_dir, "files")
 
     if headless := files.where(~F.col("header_ok")).first():
-        problem = f"{headless.file_name} does not start with the header {','.join(layout.header)}"
+        problem = f"{headless.file_name} does not start with a header of the declared columns"
         if strict:
             raise SchemaError(problem)
         logger.warning(problem)
     if strict and (line := quarantine.first()):
         raise DataQualityError(f"{line.file_name}, line {line.line_no}: {line.reason}")
-    return csv_log.accepted_events(parsed).drop("file_part"), quarantine
+    return quarantine
 
 
 def read_csv_events(
@@ -51,8 +48,10 @@ def read_csv_events(
 ) -> DataFrame:
     """The events of CSV files, in file order. Without a declared ``layout`` it is inferred."""
     lines = csv_log.read_lines(spark, csv_path)
-    events, _ = screen_lines(lines, layout or CsvLayout.infer(lines), out_dir, strict)
-    return events
+    stored = materialize(csv_log.parse_lines(lines, layout or CsvLayout.infer(lines)), "parsed")
+    parsed = csv_log.number_lines(stored)
+    screen_lines(parsed, out_dir, strict)
+    return csv_log.accepted_events(parsed).drop("file_part")
 
 
 def ingest_csv(

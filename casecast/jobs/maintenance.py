@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casecast.functions.clock import epoch_seconds
 from casecast.operators.skew import lookup
-from casecast.operators.timeline import case_traces, event_timeline
+from casecast.operators.timeline import case_paths
 from casecast.sources.event_log import complete_events
 from casecast.sources.store import KeyedTable, Table
 from casecast.workspace import materialize
@@ -106,7 +107,7 @@ _CASE_COLUMNS = ("trace_id", "activities", "total_duration")
 
 def batches_by_issue_time(updates: DataFrame, n_batches: int) -> list[DataFrame]:
     """All the updates, cut by ``issued_at`` into consecutive batches of similar size."""
-    second = (F.col("issued_at") - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("long")
+    second = epoch_seconds("issued_at")
     fractions = [batch / n_batches for batch in range(1, n_batches + 1)]
     bounds = updates.agg(F.percentile_approx(second, fractions)).first()[0] or []
     number = sum((F.when(second > bound, 1).otherwise(0) for bound in bounds[:-1]), F.lit(0))
@@ -118,13 +119,14 @@ def _surviving(rows: DataFrame) -> DataFrame:
 
 
 def _build_cases(log: DataFrame) -> DataFrame:
-    return case_traces(event_timeline(complete_events(log))).select(*_CASE_COLUMNS)
+    return case_paths(complete_events(log)).select(*_CASE_COLUMNS)
 
 
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
     old = before.toDF("trace_id", "activities_before", "total_before")
     new = after.toDF("trace_id", "activities_after", "total_after")
-    differs = (old.activities_before != new.activities_after) | (old.total_before != new.total_after)
+    differs = old.activities_before != new.activities_after
+    differs |= old.total_before != new.total_after
     kind = (
         F.when(old.activities_before.isNull(), "new")
         .when(new.activities_after.isNull(), "removed")

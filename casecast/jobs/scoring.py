@@ -32,9 +32,11 @@ def score_with_time_network(
 ) -> DataFrame:
     """Store each running case's remaining and total time according to a recurrent network."""
     require_agreement(encoder, shape)
-    scored = with_network_time(running_prefixes(events, encoder), read_tensors(weights, TIME, shape))
+    tensors = read_tensors(weights, TIME, shape)
+    scored = with_network_time(running_prefixes(events, encoder), tensors)
     total = F.col("elapsed") + F.col("predicted_remaining")
-    return save_table(scored.withColumn("predicted_total_duration", total), f"{out_dir}/predictions")
+    predictions = scored.withColumn("predicted_total_duration", total)
+    return save_table(predictions, f"{out_dir}/predictions")
 
 
 def score_with_suffix_network(

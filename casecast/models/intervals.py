@@ -62,7 +62,8 @@ class IntervalModel:
     def predict(self, cases: DataFrame) -> DataFrame:
         """Add one column per quantile. The leaves are at most ``2 ** depth`` rows."""
         placed = self.tree.transform(cases.select("*", self.features.vector()))
-        ranged = placed.select(*cases.columns, "leaf").join(F.broadcast(self.leaves), "leaf", "left")
+        leaves = F.broadcast(self.leaves)
+        ranged = placed.select(*cases.columns, "leaf").join(leaves, "leaf", "left")
         return ranged.drop("leaf")
 
 

@@ -77,7 +77,7 @@ def _solve_directly(chain: pd.DataFrame) -> pd.DataFrame:
 
 
 def _solve_by_iteration(chain: DataFrame) -> DataFrame:
-    """Apply ``x = b + P x`` by joins until the chance that a case is still running is negligible."""
+    """Apply ``x = b + P x`` by joins until the chance that a case still runs is negligible."""
     values = chain.select(*_STATE).distinct().withColumn("running", F.lit(1.0))
     values = values.withColumns(dict.fromkeys(_EXPECTATIONS, F.lit(0.0)))
     own_cost = dict(zip([*_EXPECTATIONS, "running"], [F.col("moves"), F.col("seconds"), F.lit(0)]))

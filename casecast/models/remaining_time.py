@@ -66,24 +66,22 @@ class TreeFeatures:
     def vector(self) -> Column:
         """The latest activities, the attributes, a flag per activity seen, and the length."""
         top_code = self.n_classes - 1
-        categories = [
-            *[(F.least(recent_code(i), F.lit(top_code)), top_code + 1) for i in range(RECENT_STEPS)],
-            *[
-                (F.expr(f"greatest(features[{i}], 0)"), ATTRIBUTE_LABELS + 1)
-                for i in range(self.n_attributes)
-            ],
-            *[
-                (F.expr(f"int(array_contains(sequence.seen, {code}))"), 2)
-                for code in range(1, top_code + 1)
-            ],
-        ]
+        recent = F.array(*[F.least(recent_code(i), F.lit(top_code)) for i in range(RECENT_STEPS)])
+        labels = F.transform("features", lambda code: F.greatest(code, F.lit(0)))
+        seen = F.transform(
+            F.sequence(F.lit(1), F.lit(top_code)),
+            lambda code: F.array_contains("sequence.seen", code).cast("int"),
+        )
+        values = F.concat(recent, labels, seen, F.array("sequence.length")).cast("array<double>")
+
+        sizes = [self.n_classes] * RECENT_STEPS + [ATTRIBUTE_LABELS + 1] * self.n_attributes
+        sizes += [2] * top_code
         slots = {
-            "nominal": [{"idx": i, "num_vals": size} for i, (_, size) in enumerate(categories)],
-            "numeric": [{"idx": len(categories)}],
+            "nominal": [{"idx": index, "num_vals": size} for index, size in enumerate(sizes)],
+            "numeric": [{"idx": len(sizes)}],
         }
-        metadata = {"ml_attr": {"num_attrs": len(categories) + 1, "attrs": slots}}
-        values = F.array(*[value for value, _ in categories], "sequence.length")
-        return array_to_vector(values.cast("array<double>")).alias("vector", metadata=metadata)
+        metadata = {"ml_attr": {"num_attrs": len(sizes) + 1, "attrs": slots}}
+        return array_to_vector(values).alias("vector", metadata=metadata)
 
 
 @dataclass(frozen=True)

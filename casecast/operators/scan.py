@@ -36,7 +36,8 @@ def scan(
     Ordinary groups take one shuffle and a plain window. An oversized group is range-partitioned
     into pieces that are windowed on their own and then corrected from one summary row per piece.
     """
-    walk = _Walk(list(order), *(each or {} for each in (first, previous, following, running, totals)))
+    wanted = (first, previous, following, running, totals)
+    walk = _Walk(list(order), *(columns or {} for columns in wanted))
     if not keys:
         return walk.in_pieces(rows, keys)
     heavy = heavy_groups(rows, keys)
@@ -91,7 +92,9 @@ class _Walk:
         columns |= {name: _sum(value, _entire(window)) for name, value in self.totals.items()}
         return rows.withColumns(columns)
 
-    def _stitch_copies(self, pieces: DataFrame, within: WindowSpec, across: WindowSpec) -> DataFrame:
+    def _stitch_copies(
+        self, pieces: DataFrame, within: WindowSpec, across: WindowSpec
+    ) -> DataFrame:
         """Bring in the values that a piece's rows have to copy from other pieces."""
         place = F.struct(*self.order)
         edges = pieces.groupBy(*_PIECE).agg(

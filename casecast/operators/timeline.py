@@ -64,7 +64,8 @@ def event_timeline(
 
 def at_first_event(*names: str) -> list[Column]:
     """Aggregates that keep these columns as the case's first event has them, null included."""
-    return [F.min_by(name, "position").alias(name) for name in names]
+    is_first = F.col("position") == 1
+    return [F.first(F.when(is_first, F.col(name)), ignorenulls=True).alias(name) for name in names]
 
 
 def summarize_cases(timeline: DataFrame, *aggregates: Column) -> DataFrame:
@@ -90,6 +91,11 @@ def first_events(events: DataFrame, names: Sequence[str]) -> DataFrame:
     return events.groupBy("trace_id").agg(first).select("trace_id", "first.*")
 
 
+def case_paths(events: DataFrame) -> DataFrame:
+    """Case summaries with the whole ordered list of ``activities``, for results that are paths."""
+    return case_totals(events, (), ordered_list("activity").alias("activities"))
+
+
 def case_traces(timeline: DataFrame, *aggregates: Column, step_name: str = "activity") -> DataFrame:
     """Case summaries with three parallel lists in event order.
 
@@ -102,5 +108,6 @@ def case_traces(timeline: DataFrame, *aggregates: Column, step_name: str = "acti
         "activity_durations": "activity_duration",
         "transition_durations": "transition_duration",
     }
-    listed = [ordered_list(source).alias(name) for name, source in lists.items()]
+    steps = F.sort_array(F.collect_list(F.struct("position", *lists.values())))
+    listed = [steps[source].alias(name) for name, source in lists.items()]
     return summarize_cases(timeline, *listed, *aggregates)

@@ -11,7 +11,6 @@ from casecast.evaluation.points import POINT, distinct_points, with_codes
 from casecast.evaluation.time_scores import GroundTruth
 from casecast.functions.sequences import one_hot
 from casecast.jobs import audits, datasets
-from casecast.operators.encoder import Encoder
 from casecast.plans.folder import finished_events, logged_times, output_folder, shaped
 from casecast.sources.service import SERVICE, read_service_activities, read_service_encoder
 from casecast.sources.tables import read_table
@@ -74,21 +73,24 @@ def one_hot_suffix_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suffix_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many real steps, and how many whole suffixes, each suffix model got right."""
-    encoder = read_service_activities(spark, data_dir)
-    return suffix_scores.accuracies(_judged_suffixes(spark, data_dir, encoder))
+    return suffix_scores.accuracies(_suffixes_with_truth(spark, data_dir, "predicted_codes"))
 
 
 def suffix_cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each suffix model's loss, overall and at each distance ahead."""
-    encoder = read_service_activities(spark, data_dir)
-    return suffix_scores.loss_by_position(_judged_suffixes(spark, data_dir, encoder))
+    return suffix_scores.loss_by_position(_suffixes_with_truth(spark, data_dir, "probs"))
+
+
+def suffix_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether each suffix model is right as often as its probabilities claim."""
+    return suffix_scores.calibration(_suffixes_with_truth(spark, data_dir, "probs"))
 
 
 def suffix_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count which activities each suffix model mixes up, overlooks or makes up."""
-    encoder = read_service_activities(spark, data_dir)
+    scores = _suffixes_with_truth(spark, data_dir, "predicted_codes")
     return shaped(
-        suffix_scores.confusion(_judged_suffixes(spark, data_dir, encoder), encoder),
+        suffix_scores.confusion(scores, read_service_activities(spark, data_dir)),
         "model_version string, true_code int, predicted_code int, true_activity string, "
         "predicted_activity string, n_positions long, share double",
     )
@@ -143,6 +145,19 @@ def early_warning_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_scores.early_warnings(truth.match(logged_times(spark, data_dir)), truth.sla())
 
 
-def _judged_suffixes(spark: SparkSession, data_dir: str, encoder: Encoder) -> DataFrame:
+def imported_network_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the two networks in service on finished cases, as the bar for retrained ones."""
+    return audits.measure_networks(
+        finished_events(spark, data_dir),
+        read_service_encoder(spark, data_dir),
+        read_table(spark, data_dir, "saved_weights"),
+    )
+
+
+def _suffixes_with_truth(spark: SparkSession, data_dir: str, prediction: str) -> DataFrame:
     scores = suffix_scores.usable_scores(read_table(spark, data_dir, "suffix_scores"))
-    return suffix_scores.with_true_codes(scores, finished_events(spark, data_dir), encoder)
+    return suffix_scores.with_true_codes(
+        scores.select("score_id", "model_version", *POINT, prediction),
+        finished_events(spark, data_dir),
+        read_service_activities(spark, data_dir),
+    )

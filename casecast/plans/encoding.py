@@ -12,7 +12,7 @@ from casecast.jobs import datasets
 from casecast.operators.encoder import Encoder
 from casecast.operators.examples import encoded_events
 from casecast.operators.prefixes import running_prefixes
-from casecast.operators.timeline import case_traces, event_timeline
+from casecast.operators.timeline import case_paths
 from casecast.plans.folder import finished_events, output_folder, running_events, shaped
 from casecast.sources.service import read_service_encoder
 
@@ -64,7 +64,7 @@ def encode_running_cases(spark: SparkSession, data_dir: str, strict: bool = Fals
 
 def sample_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each finished case at a repeatable random point, as if it were still running."""
-    traces = case_traces(event_timeline(finished_events(spark, data_dir)))
+    traces = case_paths(finished_events(spark, data_dir))
     path, k = F.col("activities"), F.col("k")
     cuts = traces.withColumn("k", cut_point(F.col("n"))).withColumns(
         {"prefix": first_items(path, k), "suffix": items_after(path, k)}
@@ -105,4 +105,5 @@ def _training_set(
     spark: SparkSession, data_dir: str, out_dir: str | None, columns: str
 ) -> DataFrame:
     events, names = finished_events(spark, data_dir), StructType.fromDDL(columns).names
-    return shaped(datasets.store_training_set(events, names, output_folder(spark, out_dir)), columns)
+    examples = datasets.store_training_set(events, names, output_folder(spark, out_dir))
+    return shaped(examples, columns)

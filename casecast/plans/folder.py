@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casecast.sources.csv_log import write_lines
-from casecast.sources.event_log import complete_events, distinct_events
+from casecast.sources.event_log import LOG_COLUMNS, attribute_columns, complete_events
 from casecast.sources.tables import read_table
-from casecast.workspace import scratch_path
+from casecast.workspace import materialize, scratch_path
 
 
 def finished_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,13 +18,20 @@ def finished_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events so far of running cases, from ``live_events``, once each."""
-    return distinct_events(read_table(spark, data_dir, "live_events"))
+    """The events so far of running cases, from ``live_events``, stored once each."""
+    feed = live_feed(spark, data_dir)
+    needed = feed.select(*LOG_COLUMNS, *attribute_columns(feed), "received_at")
+    return materialize(needed.distinct(), "events")
+
+
+def live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same events with their copies, for work that copies cannot change."""
+    return complete_events(read_table(spark, data_dir, "live_events"))
 
 
 def logged_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged remaining-time predictions, from ``time_scores``, once each."""
-    return read_table(spark, data_dir, "time_scores").dropDuplicates(["score_id"])
+    return read_table(spark, data_dir, "time_scores").distinct()
 
 
 def csv_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> str:

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from casecast.analytics.sla import graded_cases
 from casecast.jobs import intake
 from casecast.jobs.maintenance import CaseTable, StoredLog, batches_by_issue_time
-from casecast.operators.timeline import case_traces, event_timeline
+from casecast.operators.timeline import case_paths
 from casecast.plans.folder import csv_files, output_folder, shaped
-from casecast.sources.csv_log import SERVICE_DESK_LAYOUT
+from casecast.sources.csv_log import LINE_OUTCOME, SERVICE_DESK_LAYOUT, parse_lines
 from casecast.sources.event_log import ColumnMapping, complete_events
 from casecast.sources.tables import as_ddl, read_table, require_columns, table_path
+from casecast.workspace import materialize
 
 _UPDATE_BATCHES = 2
 
@@ -36,9 +37,9 @@ def quarantine_csv_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """List the CSV lines that cannot become events and say why, so their source can be fixed."""
-    lines = read_table(spark, data_dir, "log_file_lines")
-    _, quarantine = intake.screen_lines(lines, SERVICE_DESK_LAYOUT, output_folder(spark, out_dir))
-    return quarantine
+    parsed = parse_lines(read_table(spark, data_dir, "log_file_lines"), SERVICE_DESK_LAYOUT)
+    outcomes = materialize(parsed.select(*LINE_OUTCOME), "parsed")
+    return intake.screen_lines(outcomes, output_folder(spark, out_dir))
 
 
 def validate_event_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -72,6 +73,6 @@ def map_point_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     table = spark.read.parquet(table_path(data_dir, "events"))
     require_columns(table, [_USER_DAYS.start], "events")
     log = _USER_DAYS.apply(table.withColumn("case_date", table[_USER_DAYS.start].cast("date")))
-    traces = case_traces(event_timeline(complete_events(log)))
+    traces = case_paths(complete_events(log))
     cases = graded_cases(traces.select("trace_id.*", "activities", "total_duration"))
     return cases.drop("risk_closed")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casecast.analytics import attributes
 from casecast.analytics.quality import log_shape
-from casecast.plans.folder import finished_events, running_events, shaped
+from casecast.plans.folder import finished_events, live_feed, running_events, shaped
 from casecast.sources.service import read_service_encoder
 from casecast.sources.tables import read_table
 
@@ -38,4 +38,4 @@ def unknown_label_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how unlike the training cases the running ones have become, per attribute."""
-    return attributes.label_drift(finished_events(spark, data_dir), running_events(spark, data_dir))
+    return attributes.label_drift(finished_events(spark, data_dir), live_feed(spark, data_dir))

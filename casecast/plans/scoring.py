@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casecast.jobs import scoring, training
 from casecast.models import baselines
-from casecast.plans.folder import finished_events, output_folder, running_events, shaped
+from casecast.plans.folder import finished_events, live_feed, output_folder, running_events, shaped
 from casecast.sources.service import read_service_encoder
 from casecast.sources.tables import read_table
 
@@ -69,7 +69,7 @@ def baseline_running_case_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_suffixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue running cases by historical frequencies: what a suffix model must improve on."""
-    finished, running = finished_events(spark, data_dir), running_events(spark, data_dir)
+    finished, running = finished_events(spark, data_dir), live_feed(spark, data_dir)
     return shaped(
         baselines.commonest_suffix_forecasts(finished, running),
         "trace_id long, last_activity string, support long, predicted_sequence array<string>",

@@ -14,7 +14,8 @@ _SHARED = "shared_definitions"
 def stated_analyses() -> list[str]:
     """The names of the analyses that have a statement."""
     files = [entry.name for entry in resources.files(__name__).iterdir()]
-    return sorted({name.removesuffix(".sql") for name in files if name.endswith(".sql")} - {_SHARED})
+    names = {name.removesuffix(".sql") for name in files if name.endswith(".sql")}
+    return sorted(names - {_SHARED})
 
 
 def statement(analysis: str) -> str:

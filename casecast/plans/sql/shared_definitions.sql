@@ -143,7 +143,8 @@ suffix_points AS (
 suffix_positions AS (
     SELECT score_id, model_version, position::INT AS position,
         true_codes[position] AS true_code, predicted_codes[position] AS predicted_code,
-        probs[position][true_codes[position] + 1]::DOUBLE AS chance
+        probs[position][true_codes[position] + 1]::DOUBLE AS chance,
+        list_max(probs[position])::DOUBLE AS confidence
     FROM usable_suffixes JOIN suffix_points USING (trace_id, prefix_len), range(1, 13) t(position)
 ),
 request_lists AS (

@@ -39,6 +39,13 @@ REQUIRED_FIELDS = ("traceId", "activity", "start", "end")
 
 ACCEPTED, REJECTED, IGNORED = "accepted", "rejected", "ignored"
 
+# The columns of a parsed line that say what became of it.
+LINE_OUTCOME = ("file_name", "line_no", "names_columns", "status", "reason", "line_text")
+
+_SPLIT = ["file_part", "split_start"]
+_INFERRED_TYPES = ("double", "boolean")
+
+_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
@@ -46,10 +53,14 @@ _DECIMAL = r"\A[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """A file's ``header`` names in order, and the ``types`` of those that are not text."""
+    """A file's ``header`` names in order, and the ``types`` of those that are not text.
+
+    A header line is known by the required names, or by ``header_start`` if that is given.
+    """
 
     header: tuple[str, ...]
     types: Mapping[str, str]
+    header_start: str | None = None
 
     def __post_init__(self) -> None:
         missing = [name for name in REQUIRED_FIELDS if name not in self.header]
@@ -70,7 +81,7 @@ class CsvLayout:
 
         A column is boolean or numeric only if every value is. Case keys always stay text.
         """
-        first = lines.where(F.col("event_order") == 1).first()
+        first = lines.where(F.col("split_start") == 0).orderBy(*_SPLIT, "line_id").first()
         if first is None:
             raise SchemaError("there is no CSV header to read")
         header = tuple(next(csv.reader([first.line_text]), ()))
@@ -86,14 +97,13 @@ class CsvLayout:
         return cls(header, dict(zip(further, types)))
 
 
-_INFERRED_TYPES = ("double", "boolean")
-
 SERVICE_DESK_LAYOUT = CsvLayout(
     header=(
         *STANDARD_FIELDS,
         *("account_ref", "channel", "product", "urgency", "district", "is_vip", "step_cost"),
     ),
     types={"is_vip": "boolean", "step_cost": "double"},
+    header_start="index,",
 )
 
 
@@ -110,9 +120,8 @@ def write_lines(lines: DataFrame, folder: str) -> None:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of a CSV file, or of all files below a folder."""
-    lines = _with_origin(spark.read.text(path, recursiveFileLookup=True))
-    return number_lines(materialize(with_line_ids(lines), "lines"))
+    """The lines of a CSV file, or of all files below a folder, with what ``number_lines`` needs."""
+    return with_line_ids(_with_origin(spark.read.text(path, recursiveFileLookup=True)))
 
 
 def stream_lines(
@@ -131,27 +140,26 @@ def with_line_ids(lines: DataFrame) -> DataFrame:
 
 
 def number_lines(stored: DataFrame) -> DataFrame:
-    """Turn stored line ids into ``line_no`` within a file and ``event_order`` through all files.
+    """Give stored lines their ``file_name``, ``line_no``, and ``event_order`` through all files.
 
     Only the splits' line counts are shuffled to find where each split starts, never the text.
     """
-    split = ["file_name", "file_part", "split_start"]
-    sizes = stored.groupBy(*split).agg(F.min("line_id").alias("first_id"), F.count("*").alias("n"))
-    placed = scan(sizes, [], split, running={"lines_through": F.col("n")})
+    sizes = stored.groupBy(*_SPLIT).agg(F.min("line_id").alias("first_id"), F.count("*").alias("n"))
+    named = sizes.withColumn("file_name", _file_name(F.col("file_part")))
+    placed = scan(named, [], ["file_name", *_SPLIT], running={"lines_through": F.col("n")})
 
     lines_before = F.col("lines_through") - F.col("n")
     offsets = placed.select(
-        *split,
-        (lines_before - F.col("first_id") + 1).alias("offset"),
-        F.min(lines_before).over(Window.partitionBy("file_name")).alias("file_offset"),
-    )
-    event_order = F.col("line_id") + F.col("offset")
-    return stored.join(materialize(offsets, "splits"), split).select(
+        *_SPLIT,
         "file_name",
-        "file_part",
-        (event_order - F.col("file_offset")).alias("line_no"),
-        event_order.alias("event_order"),
-        "line_text",
+        (lines_before - F.col("first_id") + 1).alias("_offset"),
+        F.min(lines_before).over(Window.partitionBy("file_name")).alias("_file_offset"),
+    )
+    event_order = F.col("line_id") + F.col("_offset")
+    return (
+        stored.join(materialize(offsets, "splits"), _SPLIT)
+        .withColumns({"line_no": event_order - F.col("_file_offset"), "event_order": event_order})
+        .drop("split_start", "line_id", "_offset", "_file_offset")
     )
 
 
@@ -159,11 +167,11 @@ def parse_lines(lines: DataFrame, layout: CsvLayout = SERVICE_DESK_LAYOUT) -> Da
     """Add each line's typed fields, its ``status`` and, if it is rejected, the ``reason``.
 
     Empty lines and headers, wherever they stand, are ignored. ``names_columns`` marks a line that
-    has the required header names in their declared places.
+    has the required header names in their declared places. Only rejected lines keep their text.
     """
     text, columns = F.col("line_text"), layout.columns
     well_formed = text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(columns) - 1}}}\z")
-    fields = F.from_csv(text, as_ddl(dict.fromkeys(columns, "string")), {"escape": '"'})
+    fields = F.from_csv(text, as_ddl(dict.fromkeys(columns, "string")), _DOUBLED_QUOTES)
     # Through a generator the line is split once, and not again by every filter on its fields.
     split = lines.withColumn("fields", F.explode(F.array(F.when(well_formed, fields))))
 
@@ -175,9 +183,8 @@ def parse_lines(lines: DataFrame, layout: CsvLayout = SERVICE_DESK_LAYOUT) -> Da
         | {"names_columns": names_columns}
     )
 
-    ignored = (text == "") | F.col("names_columns")
-    if layout.header[0] in STANDARD_FIELDS:
-        ignored |= text.startswith(f"{layout.header[0]},")
+    start = layout.header_start
+    ignored = (text == "") | (text.startswith(start) if start else F.col("names_columns"))
     fault = (
         F.when(F.col("fields").isNull(), "malformed")
         .when(F.col("trace_id").isNull(), "no_trace_id")
@@ -185,8 +192,10 @@ def parse_lines(lines: DataFrame, layout: CsvLayout = SERVICE_DESK_LAYOUT) -> Da
         .when(F.col("start_ts").isNull(), "bad_start")
         .when(F.col("end_ts").isNull(), "bad_end")
     )
-    status = F.when(ignored, IGNORED).when(fault.isNotNull(), REJECTED).otherwise(ACCEPTED)
-    return typed.withColumns({"status": status, "reason": F.when(~ignored, fault)}).drop("fields")
+    rejected = F.col("reason").isNotNull()
+    status = F.when(ignored, IGNORED).when(rejected, REJECTED).otherwise(ACCEPTED)
+    assessed = typed.withColumn("reason", F.when(~ignored, fault)).drop("fields")
+    return assessed.withColumns({"status": status, "line_text": F.when(rejected, text)})
 
 
 def accepted_events(parsed: DataFrame) -> DataFrame:
@@ -203,31 +212,33 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def file_report(parsed: DataFrame) -> DataFrame:
     """Per file: whether its first line is a sound header, and its line counts by status."""
+    statuses = (IGNORED, REJECTED, ACCEPTED)
     return parsed.groupBy("file_name").agg(
         F.bool_or((F.col("line_no") == 1) & F.col("names_columns")).alias("header_ok"),
-        *[F.count_if(F.col("status") == each).alias(each) for each in (IGNORED, REJECTED, ACCEPTED)],
+        *[F.count_if(F.col("status") == status).alias(status) for status in statuses],
     )
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    def unescape(name: Column) -> Column:
-        return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-
-    path = F.col("_metadata.file_path")
-    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    prefix = "file_name="
-    in_parts = unescape(unescape(F.substr(folder, F.lit(len(prefix) + 1))))
-    name = F.when(folder.startswith(prefix), in_parts).otherwise(
-        unescape(F.col("_metadata.file_name"))
-    )
     return text.select(
-        name.alias("file_name"),
-        path.alias("file_part"),
+        F.col("_metadata.file_path").alias("file_part"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
 
 
+def _file_name(uri: Column) -> Column:
+    """The name of the file at a URI, or of the file whose folder of parts it lies in."""
+
+    def unescape(name: Column) -> Column:
+        return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+    folder, name = (unescape(F.split_part(uri, F.lit("/"), F.lit(place))) for place in (-2, -1))
+    prefix = "file_name="
+    whole_name = unescape(F.substr(folder, F.lit(len(prefix) + 1)))
+    return F.when(folder.startswith(prefix), whole_name).otherwise(name)
+
+
 def _typed(text: Column, kind: str) -> Column:
     """A field's value; null for a null marker and for anything that is not of its type."""
     if kind == "string":

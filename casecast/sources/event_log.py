@@ -27,11 +27,15 @@ _NOT_ATTRIBUTES = {
 }
 
 # Names of the columns that jobs add beside the attributes.
-_WORKING_COLUMNS = {
-    *("position", "n", "k", "split", "wait", "elapsed", "remaining", "total_duration"),
-    *("field", "label", "code", "features", "prefix", "suffix", "sequence", "activities"),
-    *("last_activity", "next_activity", "sla", "risk", "status", "reason", "probability"),
-}
+_WORKING_COLUMNS = set(
+    """
+    activities activity_code activity_duration at closed code count elapsed features field fields
+    group k kind known known_so_far label last_activity line_id line_text n next_activity next_code
+    next_start opened opened_at owner page period position prefix previous_activity previous_end
+    previous_start reason remaining risk sequence sla split status suffix total_duration transition
+    transition_duration wait
+    """.split()
+)
 
 
 def attribute_columns(events: DataFrame) -> list[str]:
@@ -73,11 +77,6 @@ def complete_events(log: DataFrame) -> DataFrame:
     return log.where(is_complete())
 
 
-def distinct_events(feed: DataFrame) -> DataFrame:
-    """The events of a feed that may deliver a row more than once. Works on streams too."""
-    return complete_events(feed).dropDuplicates(["event_order"])
-
-
 @dataclass(frozen=True)
 class ColumnMapping:
     """Which of a table's columns play which part in an event log.

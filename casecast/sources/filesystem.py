@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -11,33 +12,34 @@ from pyspark.sql import SparkSession
 from casecast.errors import StorageError
 
 
-def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    """The Hadoop ``FileSystem`` and ``Path`` objects behind a URI."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = locate(spark, path)
+    system, location = _locate(spark, path)
     return system.exists(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
-    system, location = locate(spark, folder)
+    system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, path: str) -> Iterator[None]:
-    """Make a new folder for the length of a block. A folder that was there before is refused."""
-    system, location = locate(spark, path)
-    if system.exists(location) or not system.mkdirs(location):
-        raise StorageError(f"cannot make a new folder at {path}")
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder of a new, random name in ``parent``, and remove just that one afterwards."""
+    path = f"{parent}/casecast-{uuid.uuid4().hex}"
+    system, made_here = _locate(spark, path)
+    if not system.mkdirs(made_here):
+        raise StorageError(f"cannot make a folder in {parent}")
     try:
-        yield
+        yield path
     finally:
-        system.delete(location, True)
+        system.delete(made_here, True)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop ``FileSystem`` and ``Path`` objects behind a URI."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -31,8 +31,8 @@ def parse_requests(requests: DataFrame, shape: ServiceShape = SERVICE) -> DataFr
     """
     # Spark stops reading at the end of the first JSON value. Inside a list that must close with
     # an end marker, a payload that is cut off or followed by more text no longer passes.
-    enclosed = F.concat(F.lit("["), "payload", F.lit(',{"is_end":true}]'))
-    schema = f"array<struct<{_INSTANCES}, is_end: boolean>>"
+    enclosed = F.concat(F.lit("["), "payload", F.lit(',{"is_end":"yes"}]'))
+    schema = f"array<struct<{_INSTANCES}, is_end: string>>"
     # Through a generator the payload is parsed once, and not again by every filter on it.
     parsed = requests.withColumn(
         "parts", F.explode(F.array(F.from_json(enclosed, schema, _STRICT_JSON)))
@@ -50,14 +50,15 @@ def parse_requests(requests: DataFrame, shape: ServiceShape = SERVICE) -> DataFr
         return ~condition.eqNullSafe(True)
 
     instances = F.get("parts", 0)["instances"]
+    is_whole = (F.size("parts") == 2) & F.get("parts", 1)["is_end"].isNotNull()
     reason = (
         F.when(F.col("payload").isNull(), "no_payload")
-        .when(fails((F.size("parts") == 2) & F.get("parts", 1)["is_end"]), "unreadable")
+        .when(fails(is_whole), "unreadable")
         .when(fails(F.size(instances) > 0), "no_instances")
         .when(fails(F.forall(instances, is_sound)), "bad_instance")
     )
-    judged = parsed.withColumn("reason", reason)
-    return judged.withColumn("instances", F.when(is_valid(), instances)).drop("parts")
+    assessed = parsed.withColumn("reason", reason)
+    return assessed.withColumn("instances", F.when(is_valid(), instances)).drop("parts")
 
 
 def is_valid() -> Column:

@@ -94,7 +94,7 @@ class Table(VersionedFolder):
             return False
         last = next((each.batch for each in self.finished() if each.batch is not None), -1)
         if batch < last:
-            raise StorageError(f"{self.path} is at batch {last}, not {batch}; is a checkpoint lost?")
+            raise StorageError(f"{self.path} is past batch {batch}; was its checkpoint lost?")
         return batch == last
 
     def read(self, version: int | None = None) -> DataFrame:

@@ -104,14 +104,14 @@ class CsvDropFolder(CaseStream):
         return stream
 
     def capture(self, batch: DataFrame) -> DataFrame:
-        return csv_log.number_lines(super().capture(csv_log.with_line_ids(batch)))
+        parsed = csv_log.parse_lines(csv_log.with_line_ids(batch), self._layout)
+        return csv_log.number_lines(super().capture(parsed))
 
     def handle(self, rows: DataFrame, batch: int) -> None:
-        parsed = materialize(csv_log.parse_lines(rows, self._layout), "parsed")
-        self.quarantine.append(csv_log.rejected_lines(parsed), batch)
+        self.quarantine.append(csv_log.rejected_lines(rows), batch)
         # A line's number through all files is only known within one batch.
         place = F.struct("file_name", "file_part", "line_no")
-        super().handle(csv_log.accepted_events(parsed).withColumn("event_order", place), batch)
+        super().handle(csv_log.accepted_events(rows).withColumn("event_order", place), batch)
 
     def describe(self, events: DataFrame) -> DataFrame:
         return case_traces(

@@ -100,12 +100,12 @@ class ForecastErrors(StreamJob):
         return first_copies(dated, "score_id")
 
     def handle(self, rows: DataFrame, batch: int) -> None:
-        judged = materialize(self._truth.judge(rows), "scores")
-        self.set_aside.append(judged.where(F.col("status") != MATCHED), batch)
+        assessed = materialize(self._truth.assess(rows), "scores")
+        self.set_aside.append(assessed.where(F.col("status") != MATCHED), batch)
 
         keys, error = self.errors.keys, F.abs(time_error())
         days = _add_up(
-            matched(judged).select(*keys, F.lit(1), error, error).toDF(*keys, *_FIGURES), keys
+            matched(assessed).select(*keys, F.lit(1), error, error).toDF(*keys, *_FIGURES), keys
         )
         if self.errors.exists():
             days = _add_up(days.unionByName(self.errors.read().join(days, keys, "left_semi")), keys)
@@ -119,4 +119,5 @@ _FIGURES = {"n_scores": F.sum, "total_error": F.sum, "max_error": F.max}
 
 
 def _add_up(figures: DataFrame, keys: list[str]) -> DataFrame:
-    return figures.groupBy(*keys).agg(*[merge(name).alias(name) for name, merge in _FIGURES.items()])
+    merged = [merge(name).alias(name) for name, merge in _FIGURES.items()]
+    return figures.groupBy(*keys).agg(*merged)

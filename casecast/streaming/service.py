@@ -15,7 +15,7 @@ from casecast.streaming.job import AggregateJob, StreamJob, first_copies
 
 
 class RequestScoring(StreamJob):
-    """Answers each JSON request once, into ``responses``; invalid ones also go to ``quarantine``."""
+    """Answers each JSON request once in ``responses``; invalid ones also go to ``quarantine``."""
 
     def __init__(
         self, spark: SparkSession, folder: str, weights: DataFrame, shape: ServiceShape = SERVICE

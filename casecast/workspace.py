@@ -22,12 +22,8 @@ from casecast.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-
-def _unique(name: str) -> str:
-    return f"{name}-{uuid.uuid4().hex}"
-
-
-_scope = ContextVar("scratch_scope", default=_unique("casecast"))
+_RUN_NAME = f"casecast-{uuid.uuid4().hex}"
+_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +40,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path in the current scratch folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{_scope.get()}/{_unique(name)}"
+    folder = _scoped_folder.get() or f"{shared_folder(spark)}/{_RUN_NAME}"
+    return f"{folder}/{name}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -53,13 +50,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     DataFrames made inside may depend on it, so store what is to be kept before leaving.
     """
-    name = _unique("casecast")
-    token = _scope.set(name)
-    try:
-        with filesystem.temporary_folder(spark, f"{shared_folder(spark)}/{name}"):
+    with filesystem.temporary_folder(spark, shared_folder(spark)) as folder:
+        token = _scoped_folder.set(folder)
+        try:
             yield
-    finally:
-        _scope.reset(token)
+        finally:
+            _scoped_folder.reset(token)
 
 
 def materialize(

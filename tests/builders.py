@@ -181,7 +181,8 @@ def _log(rng: random.Random, ids: range, runaway_events: int, unfinished: bool =
     cases = [_case(rng, ids[0], None, loop), _case(rng, ids[1], "fax", ["1->2"])]
     for trace_id in ids[2:]:
         channel, path = rng.choice(list(PATHS.items()))
-        cases.append(_case(rng, trace_id, channel, path)[: rng.randint(1, 3) if unfinished else None])
+        events = _case(rng, trace_id, channel, path)
+        cases.append(events[: rng.randint(1, 3)] if unfinished else events)
 
     # Odd rows: missing fields, a step that ends before it starts, late and repeated events.
     for case, name in zip(cases[2:], ("trace_id", "activity", "start_ts", "end_ts")):

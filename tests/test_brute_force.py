@@ -59,7 +59,8 @@ def test_edit_similarity(spark, skewed):
 @pytest.mark.parametrize("page_events", [2, 17])
 def test_edit_similarity_is_the_same_across_pages(spark, skewed, page_events):
     scores = usable_scores(read_table(spark, skewed.path, "suffix_scores"))
-    events, encoder = finished_events(spark, skewed.path), read_service_activities(spark, skewed.path)
+    events = finished_events(spark, skewed.path)
+    encoder = read_service_activities(spark, skewed.path)
     found = edit_similarities(scores, events, encoder, page_events)
     assert similarities(found) == expected_similarities(skewed)
 

@@ -31,7 +31,8 @@ def test_risk_boundaries_are_open_unless_closed(spark):
 def test_seconds_truncate_toward_zero_across_a_clock_change(spark):
     early, late = datetime(2025, 3, 9, 1, 59, 59, 900000), datetime(2025, 3, 9, 3, 0, 1, 800000)
     rows = spark.createDataFrame([(early, late)], "a timestamp_ntz, b timestamp_ntz")
-    assert rows.select(seconds_between("a", "b"), seconds_between("b", "a")).first() == (3601, -3601)
+    both_ways = rows.select(seconds_between("a", "b"), seconds_between("b", "a"))
+    assert both_ways.first() == (3601, -3601)
 
 
 def test_only_real_times_are_parsed(spark):
@@ -76,7 +77,8 @@ def test_argmax_takes_the_lowest_of_equals(spark):
 
 def test_decoding_goes_on_past_padding_and_nameless_codes(spark):
     names = [None, "Open", 'Say "Ω"\\', "", None]
-    decoded = apply(spark, "array<int>", [[2, 0, 3, -1, 4, 9]], lambda x: sequences.decode(x, names))
+    codes = [2, 0, 3, -1, 4, 9]
+    decoded = apply(spark, "array<int>", [codes], lambda x: sequences.decode(x, names))
     assert decoded == [['Say "Ω"\\', ""]]
 
 

@@ -12,6 +12,7 @@ from casecast.sources.csv_log import CsvLayout
 from casecast.sources.requests import parse_requests
 from casecast.sources.store import Table, load_table
 from casecast.sources.tables import read_table
+from casecast.workspace import materialize
 from tests import builders
 
 TIME = "2025-01-01 10:00:00"
@@ -24,6 +25,10 @@ def parse(spark, texts):
     return csv_log.parse_lines(lines, LAYOUT).orderBy("line_no").collect()
 
 
+def numbered(spark, path):
+    return csv_log.number_lines(materialize(csv_log.read_lines(spark, str(path))))
+
+
 def test_each_line_gets_the_first_reason_that_applies(spark):
     reasons = {
         f"1,Open,{TIME},{TIME},,,": None,
@@ -47,7 +52,7 @@ def test_fields_keep_their_exact_text_or_become_null(spark):
         f'007," a, ""b"" \\",{TIME},{TIME},-1,TRUE,1.50': ("007", ' a, "b" \\', -1, True, 1.5),
         f'#1, na ,{TIME},{TIME},5 min,yes,"1,5"': ("#1", " na ", None, None, None),
         f'"""",{"x" * 90_000},{TIME},{TIME},1.0,false,inf': ('"', "x" * 90_000, None, False, None),
-        f"T1,Ω,{TIME},{TIME},{'9' * 30},NA,2d": ("T1", "Ω", None, None, None),
+        f'T1,"Ω\0",{TIME},{TIME},{"9" * 30},NA,2d': ("T1", "Ω\0", None, None, None),
     }
     rows = parse(spark, fields)
     assert [(r.trace_id, r.activity, r.duration, r.vip, r.cost) for r in rows] == [*fields.values()]
@@ -58,7 +63,7 @@ def test_lines_are_numbered_across_splits_files_and_codecs(spark, tmp_path):
     (tmp_path / "b c.csv").write_text("\r\n".join(texts) + "\r\n")
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"one\ntwo"))
     with builders.settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        lines = csv_log.read_lines(spark, str(tmp_path)).orderBy("event_order").collect()
+        lines = numbered(spark, tmp_path).orderBy("event_order").collect()
 
     assert [row.event_order for row in lines] == list(range(1, 402))
     assert [(row.file_name, row.line_no, row.line_text) for row in lines] == [
@@ -72,7 +77,7 @@ def test_lines_written_in_parts_read_back_as_the_same_files(spark, skewed, tmp_p
     lines = read_table(spark, skewed.path, "log_file_lines")
     with builders.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         csv_log.write_lines(lines, str(tmp_path / "csv"))
-    restored = csv_log.read_lines(spark, str(tmp_path / "csv"))
+    restored = numbered(spark, tmp_path / "csv")
     assert restored.select("file_part").distinct().count() > 3
     assert sorted(restored.select(*lines.columns).collect()) == sorted(lines.collect())
 
@@ -83,7 +88,8 @@ def test_ingesting_reports_each_file_and_a_rerun_replaces_the_table(spark, tmp_p
     for _ in range(2):
         ingest_csv(spark, str(source), out, LAYOUT)
     assert load_table(spark, f"{out}/events").count() == 1
-    assert load_table(spark, f"{out}/quarantine").collect() == [("log.csv", 4, "malformed", "broken")]
+    quarantine = load_table(spark, f"{out}/quarantine")
+    assert quarantine.collect() == [("log.csv", 4, "malformed", "broken")]
     assert load_table(spark, f"{out}/reports/files").collect() == [("log.csv", True, 2, 1, 1)]
 
 
@@ -105,7 +111,8 @@ def test_a_layout_needs_the_required_columns():
 def test_only_whole_and_sound_payloads_are_valid(spark):
     def body(codes=(29,) * 12, values=(-(2**31),) * 6):
         sound = {"input_2": [0] * 6, "note": {"a": ["]"]}, "input_1": [0] * 12}
-        return json.dumps({"instances": [sound, {"input_1": codes, "input_2": values}], "is_end": 1})
+        tested = {"input_1": codes, "input_2": values}
+        return json.dumps({"instances": [sound, tested], "is_end": 1})
 
     valid = [body(), f" \n{body()}\t", body().replace('"is_end": 1', '"parameters": {"x": [1.5]}')]
     invalid = [

@@ -83,7 +83,8 @@ def test_only_oversized_groups_are_heavy(table, tight_limits):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_matches_a_plain_join(spark, table, either_limits, how):
-    names = spark.createDataFrame([("hot", 1), ("key-3", 2), (None, 3), ("x", 4)], "key string, n int")
+    entries = [("hot", 1), ("key-3", 2), (None, 3), ("absent", 4)]
+    names = spark.createDataFrame(entries, "key string, n int")
     found = lookup(table, names, ["key"], ["place"], how)
     assert Counter(found.collect()) == Counter(table.join(names, "key", how).collect())
 
@@ -124,7 +125,8 @@ def test_the_median_interpolates_between_distant_values_and_skips_nulls(spark):
 
 
 def held_out(cases, **options):
-    return {row.trace_id for row in assign_split(cases, **options).where("split = 'test'").collect()}
+    chosen = assign_split(cases, **options).where("split = 'test'")
+    return {row.trace_id for row in chosen.collect()}
 
 
 @pytest.mark.parametrize("n_cases, n_test", [(0, 0), (1, 1), (15, 3), (16, 4), (5001, 1001)])

@@ -66,10 +66,11 @@ def test_a_scratch_scope_removes_its_own_folder_and_nothing_else(spark):
     assert kept.collect() == [("a", 1)]
 
 
-def test_an_existing_folder_is_never_taken_as_temporary(spark, tmp_path):
-    with pytest.raises(StorageError), filesystem.temporary_folder(spark, str(tmp_path)):
-        pass
-    assert tmp_path.exists()
+def test_a_temporary_folder_goes_after_a_failure_and_spares_its_neighbours(spark, tmp_path):
+    (tmp_path / "neighbour").mkdir()
+    with pytest.raises(InterruptedError), filesystem.temporary_folder(spark, str(tmp_path)):
+        raise InterruptedError
+    assert filesystem.child_names(spark, str(tmp_path)) == ["neighbour"]
 
 
 def test_a_cluster_must_name_its_shared_folder():

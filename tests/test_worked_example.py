@@ -97,7 +97,8 @@ def test_risk_tiers(events):
 
 
 def test_times_that_do_not_add_up_fail_the_job(events, encoder):
-    wrong = encoded_traces(events, encoder).withColumns({"k": F.lit(1), "total_duration": F.lit(30)})
+    traces = encoded_traces(events, encoder)
+    wrong = traces.withColumns({"k": F.lit(1), "total_duration": F.lit(30)})
     with pytest.raises(PySparkException, match="do not add up"):
         cut_traces(wrong).select("trace_id").collect()
 

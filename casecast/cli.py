@@ -14,6 +14,7 @@ from casecast.errors import CasecastError
 from casecast.jobs import intake, scoring, training
 from casecast.plans.catalog import ANALYSES
 from casecast.session import build_session
+from casecast.sources.csv_log import CsvLayout
 from casecast.sources.store import save_table
 from casecast.workspace import scratch_scope
 
@@ -40,22 +41,23 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store CSV log files as a typed event table."""
-    return intake.ingest_csv(spark, args.csv, args.out, strict=args.strict)
+    return intake.ingest_csv(spark, args.csv, args.out, _layout(spark, args), args.strict)
 
 
 def _train_suffix(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train the model of remaining activities on CSV files of finished cases."""
-    return training.train_suffix_from_csv(spark, args.csv, args.out)
+    return training.train_suffix_from_csv(spark, args.csv, args.out, _layout(spark, args))
 
 
 def _train_time(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train the model of remaining time on CSV files of finished cases."""
-    return training.train_time_from_csv(spark, args.csv, args.out, booked=args.booked)
+    layout = _layout(spark, args)
+    return training.train_time_from_csv(spark, args.csv, args.out, layout, args.booked)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Forecast the running cases in CSV files with a saved model."""
-    events = intake.read_csv_events(spark, args.csv, args.out)
+    events = intake.read_csv_events(spark, args.csv, args.out, _layout(spark, args))
     return scoring.score_cases(events, args.model, args.out)
 
 
@@ -66,6 +68,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return save_table(analysis(spark, args.data, **options), f"{args.out}/{args.analysis}")
 
 
+def _layout(spark: SparkSession, args: argparse.Namespace) -> CsvLayout:
+    return CsvLayout.infer(spark, args.csv, args.time_format)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="casecast", description="Predictive process monitoring.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -83,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=actions[name])
         if name != "run":
             command.add_argument("--csv", required=True, help="a CSV file, or a folder of them")
+            command.add_argument("--time-format", help="a Spark datetime pattern, if not ISO 8601")
         command.add_argument("--out", required=True, help="the folder for all that is stored")
         command.add_argument("--show", type=int, default=10, help="result rows to print")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casecast.evaluation.points import POINT, scored_cases_only
 from casecast.functions.sequences import PADDING, edit_distance, items_after, name_of, ordered_list
 from casecast.operators.encoder import Encoder
 from casecast.operators.skew import lookup
@@ -26,7 +27,10 @@ def edit_similarities(
     scores: DataFrame, events: DataFrame, encoder: Encoder, page_events: int = PAGE_EVENTS
 ) -> DataFrame:
     """One row per score inside its case, with both lengths, ``distance`` and ``similarity``."""
-    pages = materialize(_path_pages(events, encoder, page_events), "paths")
+    scores = materialize(scores.select("score_id", "model_version", *POINT, "predicted_codes"))
+    # An unknown activity stays in the path as 0, which no predicted step matches.
+    timeline = event_timeline(encoder.encode_activities(events).fillna(PADDING, "code"))
+    pages = materialize(_path_pages(scored_cases_only(timeline, scores), page_events), "paths")
     lengths = pages.where(F.col("page") == 0).select("trace_id", "n")
     seen, n, names = F.col("prefix_len"), F.col("n"), encoder.activity_names
     inside = lookup(scores, lengths, ["trace_id"], ["score_id"], "inner").where(seen.between(1, n))
@@ -49,9 +53,7 @@ def edit_similarities(
     return measured.withColumn("similarity", 1 - F.col("distance") / longer)
 
 
-def _path_pages(events: DataFrame, encoder: Encoder, page_events: int) -> DataFrame:
-    """Each case's codes by page. An unknown activity stays as 0, which no prediction matches."""
-    timeline = event_timeline(encoder.encode_activities(events).fillna(PADDING, "code"))
+def _path_pages(timeline: DataFrame, page_events: int) -> DataFrame:
     page = F.floor((F.col("position") - 1) / page_events).alias("page")
     return timeline.groupBy("trace_id", "n", page).agg(ordered_list("code").alias("path"))
 

@@ -25,9 +25,15 @@ def distinct_points(scores: DataFrame, *more_scores: DataFrame) -> DataFrame:
     return points.distinct()
 
 
+def scored_cases_only(timeline: DataFrame, points: DataFrame) -> DataFrame:
+    """The part of an event timeline whose cases have a point."""
+    cases = materialize(points.select("trace_id").distinct(), "cases")
+    return lookup(timeline, cases, ["trace_id"], ["event_order"], "left_semi")
+
+
 def with_traces(points: DataFrame, events: DataFrame) -> DataFrame:
     """Give every point its case's trace, and a ``status`` that says if it lies inside the case."""
-    traces = materialize(case_traces(event_timeline(events)), "traces")
+    traces = materialize(case_traces(scored_cases_only(event_timeline(events), points)), "traces")
     status = (
         F.when(F.col("n").isNull(), "no_case")
         .when(F.col("prefix_len").between(1, F.col("n")), INSIDE)
@@ -42,12 +48,10 @@ def with_codes(
     """The rows whose point lies inside its case, with that case in the encoder's codes.
 
     ``codes_before`` and ``codes_after`` are the padded activity codes on either side of the point,
-    and ``features`` are the attribute codes. Cases without a point are left out early.
+    and ``features`` are the attribute codes.
     """
     points = materialize(points, "points")
-    scored_cases = materialize(points.select("trace_id").distinct(), "cases")
-    steps = known_timeline(events, encoder)
-    steps = lookup(steps, scored_cases, ["trace_id"], ["event_order"], "left_semi")
+    steps = scored_cases_only(known_timeline(events, encoder), points)
 
     is_first = F.col("prefix_len") == 1
     opening = [F.when(is_first, F.col(name)).alias(name) for name in encoder.attributes]

@@ -39,6 +39,12 @@ def parse_utc(text: Column) -> Column:
     return local - F.make_dt_interval(mins=ahead)
 
 
+def parse_formatted(text: Column, pattern: str) -> Column:
+    """Read a time by a Spark datetime pattern, as UTC if it has no zone; null if it doesn't fit."""
+    options = {"timestampFormat": pattern, "timeZone": "UTC", "sep": "\t"}
+    return instant_as_utc(F.from_csv(text, "instant timestamp", options)["instant"])
+
+
 def instant_as_utc(instant: Column) -> Column:
     """The UTC wall-clock time of a ``timestamp`` that carries a zone."""
     since_epoch = F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")

@@ -1,4 +1,7 @@
-"""Encoded cases, training sets and request bodies, stored for use outside this library."""
+"""Encoded cases, training sets and request bodies, stored for use outside this library.
+
+Each split has its own folder, whose files hold consecutive ranges of ``trace_id``.
+"""
 
 from __future__ import annotations
 
@@ -36,14 +39,15 @@ def store_case_splits(events: DataFrame, out_dir: str) -> DataFrame:
     """Split the cases, number each split's from 1 by ``trace_id``, and store them as ``cases``."""
     cases = materialize(events.groupBy("trace_id").agg(F.count("*").alias("n")), "cases")
     numbered = number_rows(assign_split(cases), ["split"], ["trace_id"], "row_no")
-    return _save_splits(numbered, f"{out_dir}/cases")
+    return save_table(numbered.orderBy("split", "trace_id"), f"{out_dir}/cases", ["split"])
 
 
 def store_training_set(events: DataFrame, columns: Sequence[str], out_dir: str) -> DataFrame:
     """Store these columns of the padded examples as ``examples``, beside their ``encoder``."""
     encoder = Encoder.fit(events)
     encoder.save(f"{out_dir}/encoder")
-    return _save_splits(padded_examples(events, encoder).select(*columns), f"{out_dir}/examples")
+    examples = padded_examples(events, encoder).select(*columns)
+    return save_table(examples, f"{out_dir}/examples", ["split"])
 
 
 def export_requests(
@@ -57,8 +61,3 @@ def export_requests(
     path = VersionedFolder(spark, f"{out_dir}/requests").begin().path
     bodies.write.json(path)
     return spark.read.schema(bodies.schema).json(path, mode="FAILFAST")
-
-
-def _save_splits(rows: DataFrame, path: str) -> DataFrame:
-    """Give each split its own folder, whose files hold consecutive ranges of ``trace_id``."""
-    return save_table(rows.orderBy("split", "trace_id"), path, partition_by=["split"])

@@ -47,11 +47,11 @@ def read_csv_events(
     strict: bool = False,
 ) -> DataFrame:
     """The events of CSV files, in file order. Without a declared ``layout`` it is inferred."""
-    lines = csv_log.read_lines(spark, csv_path)
-    stored = materialize(csv_log.parse_lines(lines, layout or CsvLayout.infer(lines)), "parsed")
+    layout = layout or CsvLayout.infer(spark, csv_path)
+    stored = materialize(csv_log.parse_lines(csv_log.read_lines(spark, csv_path), layout), "parsed")
     parsed = csv_log.number_lines(stored)
     screen_lines(parsed, out_dir, strict)
-    return csv_log.accepted_events(parsed).drop("file_part")
+    return csv_log.accepted_events(parsed).drop("file_order")
 
 
 def ingest_csv(

@@ -72,12 +72,14 @@ def padded_examples(
 ) -> DataFrame:
     """One fixed-width example per case, cut at random and split, for an outside trainer.
 
-    The lists are stored unpadded and padded on the way out, since most of a padded list is zeros.
+    The rows come ordered by split and case. Padding is added last, after everything is stored and
+    shuffled, since most of a padded list is zeros.
     """
     traces = encoder.attribute_vector(encoded_traces(events, encoder, step))
     cuts = cut_traces(traces.withColumn("k", cut_point(F.col("n"), seed)))
     stored = materialize(cuts.drop("activities", "activity_durations", "transition_durations"))
-    return assign_split(stored, test_share, seed).withColumns(
+    ordered = assign_split(stored, test_share, seed).orderBy("split", "trace_id")
+    return ordered.withColumns(
         {
             "max_length": F.lit(encoder.max_length),
             "truncated_tokenized": pad(F.col("prefix"), encoder.max_length),

@@ -16,11 +16,13 @@ from casecast.functions.sequences import ordered_list, pad
 from casecast.operators.encoder import Encoder
 from casecast.operators.skew import lookup
 from casecast.operators.timeline import at_first_event, event_timeline, summarize_cases
+from casecast.sources.tables import require_columns
 from casecast.workspace import materialize
 
 
 def known_timeline(events: DataFrame, encoder: Encoder) -> DataFrame:
     """The event timeline with each event's ``code``, ``known_so_far`` and the case's ``known``."""
+    require_columns(events, encoder.attributes, "the log to encode")
     is_known = F.col("code").isNotNull().cast("int")
     return event_timeline(
         encoder.encode_activities(events),

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from casecast.operators.skew import heavy_groups, shuffle_partitions
+from casecast.operators.skew import heavy_groups
 from casecast.workspace import materialize
 
 _GROUP, _RANGE = "_group", "_range"
@@ -68,7 +68,7 @@ class _Walk:
 
     def in_pieces(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         # Range bounds come from a sample, so the pieces are stored before anything relies on them.
-        ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *self.order)
+        ranged = rows.repartitionByRange(*keys, *self.order)
         marks = {_RANGE: F.spark_partition_id(), _GROUP: F.struct(*keys) if keys else F.lit(0)}
         pieces = materialize(ranged.withColumns(marks), "pieces")
 

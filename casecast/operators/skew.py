@@ -94,6 +94,8 @@ def lookup(
     if fits_broadcast(spark, table_bytes):
         return rows.join(F.broadcast(table), keys, how)
 
+    # Spark would go by the compressed file size, and might broadcast the table after all.
+    table = table.hint("merge")
     if key_counts is None:
         heavy = heavy_groups(rows, keys)
     else:

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casecast.errors import SchemaError
-from casecast.functions.clock import parse_utc
+from casecast.functions.clock import parse_formatted, parse_utc
 from casecast.operators.scan import scan
 from casecast.sources.event_log import attribute_name
 from casecast.sources.tables import DEFAULT_BATCH_BYTES, as_ddl
@@ -55,37 +55,43 @@ _DECIMAL = r"\A[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 class CsvLayout:
     """A file's ``header`` names in order, and the ``types`` of those that are not text.
 
-    A header line is known by the required names, or by ``header_start`` if that is given.
+    A header line is known by the required names, or by ``header_start`` if that is given. Times are
+    ISO 8601 unless ``time_format`` has a Spark datetime pattern.
     """
 
     header: tuple[str, ...]
     types: Mapping[str, str]
     header_start: str | None = None
+    time_format: str | None = None
 
     def __post_init__(self) -> None:
         missing = [name for name in REQUIRED_FIELDS if name not in self.header]
         if missing:
             raise SchemaError(f"the CSV header lacks {', '.join(missing)}")
+        if len({name.lower() for name in self.columns}) < len(self.header):
+            raise SchemaError("the CSV header names a column twice")
 
     @property
     def columns(self) -> dict[str, str]:
         """The event columns and their types, in file order."""
-        return dict(
-            STANDARD_FIELDS.get(name) or (attribute_name(name), self.types.get(name, "string"))
-            for name in self.header
-        )
+        columns = {}
+        for name in self.header:
+            column, kind = STANDARD_FIELDS.get(name) or (attribute_name(name), "string")
+            columns[column] = self.types.get(name, kind)
+        return columns
 
     @classmethod
-    def infer(cls, lines: DataFrame) -> CsvLayout:
+    def infer(cls, spark: SparkSession, path: str, time_format: str | None = None) -> CsvLayout:
         """Take the names from the first header, and each further column's type from all its values.
 
         A column is boolean or numeric only if every value is. Case keys always stay text.
         """
+        lines = read_lines(spark, path)
         first = lines.where(F.col("split_start") == 0).orderBy(*_SPLIT, "line_id").first()
         if first is None:
-            raise SchemaError("there is no CSV header to read")
+            raise SchemaError(f"there is no CSV header at {path}")
         header = tuple(next(csv.reader([first.line_text]), ()))
-        events = accepted_events(parse_lines(lines, cls(header, {})))
+        as_text = cls(header, {"duration": "double"}, time_format=time_format)
 
         def common_type(name: str) -> Column:
             text = F.col(attribute_name(name))
@@ -93,8 +99,9 @@ class CsvLayout:
             return F.coalesce(*[F.when(fit, kind) for kind, fit in fits.items()], F.lit("string"))
 
         further = [name for name in header if name not in STANDARD_FIELDS]
+        events = accepted_events(parse_lines(lines, as_text))
         types = events.agg(*map(common_type, further)).first() if further else ()
-        return cls(header, dict(zip(further, types)))
+        return replace(as_text, types={**as_text.types, **dict(zip(further, types))})
 
 
 SERVICE_DESK_LAYOUT = CsvLayout(
@@ -142,24 +149,27 @@ def with_line_ids(lines: DataFrame) -> DataFrame:
 def number_lines(stored: DataFrame) -> DataFrame:
     """Give stored lines their ``file_name``, ``line_no``, and ``event_order`` through all files.
 
-    Only the splits' line counts are shuffled to find where each split starts, never the text.
+    Files go by folder and then by name; ``file_order`` is that sort key. Where each split starts
+    is worked out from the splits' line counts alone, so the lines themselves are never sorted.
     """
     sizes = stored.groupBy(*_SPLIT).agg(F.min("line_id").alias("first_id"), F.count("*").alias("n"))
-    named = sizes.withColumn("file_name", _file_name(F.col("file_part")))
-    placed = scan(named, [], ["file_name", *_SPLIT], running={"lines_through": F.col("n")})
+    named = sizes.withColumn("file_order", _file_order(F.col("file_part")))
+    placed = scan(named, [], ["file_order", "split_start"], running={"lines_through": F.col("n")})
 
     lines_before = F.col("lines_through") - F.col("n")
+    whole_file = Window.partitionBy("file_order.folder", "file_order.name")
     offsets = placed.select(
         *_SPLIT,
-        "file_name",
+        "file_order",
+        F.col("file_order.name").alias("file_name"),
         (lines_before - F.col("first_id") + 1).alias("_offset"),
-        F.min(lines_before).over(Window.partitionBy("file_name")).alias("_file_offset"),
+        F.min(lines_before).over(whole_file).alias("_file_offset"),
     )
     event_order = F.col("line_id") + F.col("_offset")
     return (
         stored.join(materialize(offsets, "splits"), _SPLIT)
         .withColumns({"line_no": event_order - F.col("_file_offset"), "event_order": event_order})
-        .drop("split_start", "line_id", "_offset", "_file_offset")
+        .drop(*_SPLIT, "line_id", "_offset", "_file_offset")
     )
 
 
@@ -178,10 +188,11 @@ def parse_lines(lines: DataFrame, layout: CsvLayout = SERVICE_DESK_LAYOUT) -> Da
     names_columns = F.lit(True)
     for name in REQUIRED_FIELDS:
         names_columns &= F.col("fields")[STANDARD_FIELDS[name][0]].eqNullSafe(name)
-    typed = split.withColumns(
-        {name: _typed(F.col("fields")[name], kind) for name, kind in columns.items()}
-        | {"names_columns": names_columns}
-    )
+    values = {
+        name: _typed(F.col("fields")[name], kind, layout.time_format)
+        for name, kind in columns.items()
+    }
+    typed = split.withColumns({**values, "names_columns": names_columns})
 
     start = layout.header_start
     ignored = (text == "") | (text.startswith(start) if start else F.col("names_columns"))
@@ -227,24 +238,26 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def _file_name(uri: Column) -> Column:
-    """The name of the file at a URI, or of the file whose folder of parts it lies in."""
+def _file_order(uri: Column) -> Column:
+    """The ``folder`` and ``name`` of the file at a URI, or of the file that it is a ``part`` of."""
 
     def unescape(name: Column) -> Column:
         return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
-    folder, name = (unescape(F.split_part(uri, F.lit("/"), F.lit(place))) for place in (-2, -1))
-    prefix = "file_name="
-    whole_name = unescape(F.substr(folder, F.lit(len(prefix) + 1)))
-    return F.when(folder.startswith(prefix), whole_name).otherwise(name)
+    pattern = r"\A(.*?)/(file_name=([^/]*)/)?([^/]*)\z"
+    folder, parts, whole, own = (F.regexp_extract(uri, pattern, group) for group in range(1, 5))
+    # A folder of parts has its name escaped once by the writer and once more in the URI.
+    name = unescape(F.when(parts == "", own).otherwise(unescape(whole)))
+    part = F.struct(F.length(own), own)
+    return F.struct(folder.alias("folder"), name.alias("name"), part.alias("part"))
 
 
-def _typed(text: Column, kind: str) -> Column:
+def _typed(text: Column, kind: str, time_format: str | None = None) -> Column:
     """A field's value; null for a null marker and for anything that is not of its type."""
     if kind == "string":
         return F.when(~text.isin(*NULL_MARKERS), text)
     if kind == "timestamp_ntz":
-        return parse_utc(text)
+        return parse_formatted(text, time_format) if time_format else parse_utc(text)
     if kind == "boolean":
         return F.when(F.lower(text) == "true", True).when(F.lower(text) == "false", False)
     return F.when(text.rlike(_INTEGER if kind == "bigint" else _DECIMAL), text.try_cast(kind))

@@ -1,8 +1,8 @@
 """What makes a table an event log, and how to turn any table into one.
 
-An event log has one row per executed activity: ``trace_id`` names the case, ``event_order`` places
-the row in the log, and ``activity`` ran from ``start_ts`` to ``end_ts``. The order of a case's
-events is always ``event_order``, never time. Other text and boolean columns are case attributes.
+An event log has one row per executed activity: ``trace_id`` names the case, ``event_order`` is the
+row's unique place in the log, and ``activity`` ran from ``start_ts`` to ``end_ts``. A case's events
+always go by ``event_order``, never by time. Other text and boolean columns are case attributes.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def attribute_columns(events: DataFrame) -> list[str]:
 
 def attribute_name(source_name: str) -> str:
     """A plain column name for a source's attribute, clear of the names that jobs use."""
-    name = re.sub(r"\W", "_", source_name)
+    name = re.sub(r"\W", "_", source_name) or "unnamed"
     return f"case_{name}" if name.lower() in _WORKING_COLUMNS | _NOT_ATTRIBUTES else name
 
 

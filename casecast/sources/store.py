@@ -88,6 +88,11 @@ class Table(VersionedFolder):
         if not self.has_batch(batch):
             rows.write.parquet(self.begin(is_snapshot=False, batch=batch).path)
 
+    def compact(self, cluster_by: Sequence[str], max_parts: int = 1) -> None:
+        """Fold the table into one snapshot, sorted for file skipping, if it has too many parts."""
+        if len(self._in_force()) > max_parts:
+            self.replace(self.read().orderBy(*cluster_by))
+
     def has_batch(self, batch: int | None) -> bool:
         """Whether this batch is stored. Only the last one can come again; an older one fails."""
         if batch is None:
@@ -133,8 +138,7 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Insert or replace ``rows``, which hold each key once. A stored batch is skipped."""
         self.append(rows.withColumn(_VERSION, F.lit(self.begin().number)), batch)
-        if len(self._in_force()) > self._max_changes:
-            self.replace(self.read().repartitionByRange(*self.keys))
+        self.compact(self.keys, self._max_changes)
 
     def read(self, version: int | None = None) -> DataFrame:
         """Each key's last written row, now or at an earlier version."""

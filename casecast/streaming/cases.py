@@ -26,6 +26,8 @@ from casecast.sources.store import KeyedTable, Table, VersionedFolder
 from casecast.streaming.job import StreamJob, first_copies
 from casecast.workspace import materialize
 
+_MAX_EVENT_BATCHES = 256
+
 
 class CaseStream(StreamJob):
     """Appends new events to ``events``, and upserts the cases that they touch into ``cases``."""
@@ -45,6 +47,7 @@ class CaseStream(StreamJob):
     def handle(self, rows: DataFrame, batch: int) -> None:
         self.events.append(rows.sortWithinPartitions("trace_id"), batch)
         self.cases.upsert(self.describe(self._whole_cases(rows, batch)), batch)
+        self.events.compact(["trace_id"], _MAX_EVENT_BATCHES)
 
     def result(self) -> DataFrame:
         return self.cases.read()
@@ -110,7 +113,7 @@ class CsvDropFolder(CaseStream):
     def handle(self, rows: DataFrame, batch: int) -> None:
         self.quarantine.append(csv_log.rejected_lines(rows), batch)
         # A line's number through all files is only known within one batch.
-        place = F.struct("file_name", "file_part", "line_no")
+        place = F.struct("file_order", "line_no")
         super().handle(csv_log.accepted_events(rows).withColumn("event_order", place), batch)
 
     def describe(self, events: DataFrame) -> DataFrame:

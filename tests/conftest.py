@@ -35,7 +35,12 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture
 def tight_limits(spark) -> Iterator[None]:
     """Make a few dozen rows an oversized group, and every table too large to broadcast."""
-    limits = {MAX_GROUP_ROWS_SETTING: "25", MAX_BROADCAST_BYTES_SETTING: "0"}
+    limits = {
+        MAX_GROUP_ROWS_SETTING: "25",
+        MAX_BROADCAST_BYTES_SETTING: "0",
+        # Otherwise the pieces of so small a group would be merged into one again.
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     with builders.settings(spark, limits):
         yield
 

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+from datetime import datetime
 
 import pytest
 
@@ -9,6 +10,7 @@ from casecast.errors import DataQualityError, SchemaError
 from casecast.jobs.intake import ingest_csv, validate_log
 from casecast.sources import csv_log
 from casecast.sources.csv_log import CsvLayout
+from casecast.sources.event_log import attribute_columns
 from casecast.sources.requests import parse_requests
 from casecast.sources.store import Table, load_table
 from casecast.sources.tables import read_table
@@ -62,14 +64,17 @@ def test_lines_are_numbered_across_splits_files_and_codecs(spark, tmp_path):
     texts = ["" if number % 7 == 0 else f"line {number}" for number in range(1, 400)]
     (tmp_path / "b c.csv").write_text("\r\n".join(texts) + "\r\n")
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"one\ntwo"))
+    (tmp_path / "later").mkdir()
+    (tmp_path / "later" / "a.csv.gz").write_bytes(gzip.compress(b"last"))
     with builders.settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
         lines = numbered(spark, tmp_path).orderBy("event_order").collect()
 
-    assert [row.event_order for row in lines] == list(range(1, 402))
+    assert [row.event_order for row in lines] == list(range(1, 403))
     assert [(row.file_name, row.line_no, row.line_text) for row in lines] == [
         ("a.csv.gz", 1, "one"),
         ("a.csv.gz", 2, "two"),
         *[("b c.csv", number, text) for number, text in enumerate(texts, 1)],
+        ("a.csv.gz", 1, "last"),
     ]
 
 
@@ -78,7 +83,7 @@ def test_lines_written_in_parts_read_back_as_the_same_files(spark, skewed, tmp_p
     with builders.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         csv_log.write_lines(lines, str(tmp_path / "csv"))
     restored = numbered(spark, tmp_path / "csv")
-    assert restored.select("file_part").distinct().count() > 3
+    assert restored.select("file_order.part").distinct().count() > 3
     assert sorted(restored.select(*lines.columns).collect()) == sorted(lines.collect())
 
 
@@ -103,6 +108,22 @@ def test_strict_ingesting_fails_on_a_bad_line_or_header(spark, tmp_path, text, e
         ingest_csv(spark, str(tmp_path / "log.csv"), str(tmp_path / "out"), LAYOUT, strict=True)
 
 
+def test_an_export_with_its_own_habits_is_read_by_an_inferred_layout(spark, tmp_path):
+    source = tmp_path / "export.csv"
+    source.write_text(
+        '\ufeff"","traceId","activity","start","end","duration","org:group","status"\n'
+        '0,007,Open,"Mar 9, 2025 2:30","Mar 9, 2025 3:31",3660.0,desk,true\n'
+        '1,007,Close,"Feb 30, 2025 2:30",,,desk,true\n',
+        encoding="utf-8",
+    )
+    layout = CsvLayout.infer(spark, str(source), time_format="MMM d, yyyy H:mm")
+    events = ingest_csv(spark, str(source), str(tmp_path / "out"), layout)
+    assert attribute_columns(events) == ["org_group", "case_status"]
+    assert events.select("trace_id", "start_ts", "duration", "case_status").collect() == [
+        ("007", datetime(2025, 3, 9, 2, 30), 3660, True)
+    ]
+
+
 def test_a_layout_needs_the_required_columns():
     with pytest.raises(SchemaError, match="lacks start, end"):
         CsvLayout(("traceId", "activity"), {})

@@ -67,7 +67,7 @@ def test_scan_matches_a_walk_through_each_group(table, rows, either_limits):
     assert Counter(map(tuple, scanned.collect())) == Counter(expected)
 
 
-def test_a_whole_table_is_numbered_without_a_single_partition(table, rows):
+def test_a_whole_table_is_numbered_without_a_single_partition(table, rows, either_limits):
     numbered = number_rows(table, [], [-F.col("place")], "number")
     assert {(row.place, row.number) for row in numbered.collect()} == {
         (place, len(rows) - place) for _, place, _ in rows
@@ -89,6 +89,11 @@ def test_lookup_matches_a_plain_join(spark, table, either_limits, how):
     assert Counter(found.collect()) == Counter(table.join(names, "key", how).collect())
 
 
+def test_scan_spreads_a_heavy_group_over_tasks(spark, table, tight_limits):
+    with builders.settings(spark, NO_SHORTCUTS | {"spark.sql.shuffle.partitions": "16"}):
+        assert largest_task_share(number_rows(table, ["key"], ["place"], "number")) < 0.35
+
+
 def test_lookup_spreads_a_heavy_key_over_tasks(spark, table, tight_limits):
     names = spark.createDataFrame([("hot", 1)], "key string, n int")
     with builders.settings(spark, NO_SHORTCUTS):

@@ -10,7 +10,7 @@ import pytest
 from casecast import workspace
 from casecast.errors import StorageError
 from casecast.jobs.maintenance import CaseTable, StoredLog
-from casecast.plans.encoding import split_cases
+from casecast.plans.encoding import split_cases, suffix_training_set
 from casecast.sources import filesystem
 from casecast.sources.store import KeyedTable, Table
 from casecast.sources.tables import read_table
@@ -79,11 +79,12 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_each_split_is_stored_apart_and_in_order(spark, skewed, tmp_path):
+@pytest.mark.parametrize("analysis", [split_cases, suffix_training_set])
+def test_each_split_is_stored_apart_and_in_order(spark, skewed, tmp_path, analysis):
     with builders.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        split_cases(spark, skewed.path, str(tmp_path))
+        analysis(spark, skewed.path, str(tmp_path))
     for split, size in (("train", 72), ("test", 18)):
-        files = sorted(tmp_path.glob(f"cases/*/split={split}/*.parquet"))
+        files = sorted(tmp_path.glob(f"*/*/split={split}/*.parquet"))
         ids = [case for file in files for case in pq.read_table(file)["trace_id"].to_pylist()]
         assert (len(ids), ids) == (size, sorted(ids))
 

@@ -166,4 +166,7 @@ def _sequence(length: Column, recent: Column, seen: Column) -> Column:
 
 
 def _with_features(cases: DataFrame, encoder: Encoder) -> DataFrame:
-    return encoder.commonest(ATTRIBUTE_LABELS).attribute_vector(cases)
+    # A label with few events would let a model learn its cases by heart. The bar rises with the
+    # log, but more slowly than the log does.
+    min_frequency = 3 * math.sqrt(encoder.n_events)
+    return encoder.commonest(ATTRIBUTE_LABELS, min_frequency).attribute_vector(cases)

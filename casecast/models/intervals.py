@@ -1,79 +1,82 @@
-"""Ranges for the remaining time, from the spread of similar training cases."""
+"""Ranges for the remaining time, by split conformal prediction."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casecast.errors import ModelError
 from casecast.functions.draws import DEFAULT_SEED
 from casecast.models.inputs import cached_for_fitting
 from casecast.models.remaining_time import TimeScale, TreeFeatures
 from casecast.operators.encoder import Encoder
-from casecast.operators.quantiles import exact_quantile
+from casecast.operators.quantiles import exact_quantiles
+from casecast.operators.sampling import is_drawn
 from casecast.workspace import materialize
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
-_MAX_DEPTH = 12
-
-# A leaf needs enough cases for its outer quantiles to hold on cases that it has not seen.
-_MIN_LEAF_CASES = 80
-
 # Times up to about this part of their spread are compared by difference, longer ones by ratio.
 _LINEAR_RANGE = 0.25
 
+# Errors are counted in millionths, because exact quantiles are found over integers.
+_ERROR_STEPS = 1_000_000
+
 
 @dataclass(frozen=True)
 class IntervalModel:
-    """A tree that sorts cases into leaves of similar remaining time, and each leaf's quantiles.
+    """A forest's estimate, and the quantiles of its errors as ``offsets`` around it.
 
-    The quantiles of a leaf come from one set of cases, so they can never cross.
+    Both are on a nearly logarithmic scale, so a range widens with the time that it surrounds. Half
+    of the training cases grow the forest and the other half measure its errors, since the errors
+    on cases that it has seen would make the ranges too narrow.
     """
 
     features: TreeFeatures
-    tree: DecisionTreeRegressionModel
-    leaves: DataFrame
+    forest: RandomForestRegressionModel
+    unit: float
+    offsets: Mapping[str, float]
 
     @classmethod
     def fit(
         cls, cases: DataFrame, encoder: Encoder, quantiles: Mapping[str, float] = QUANTILES
     ) -> IntervalModel:
-        """Learn the named ``quantiles`` of ``remaining`` from the model inputs of the cases."""
+        """Learn the named ``quantiles`` of ``remaining`` from the model inputs of stored cases."""
         features, unit = TreeFeatures.of(encoder), TimeScale.of(cases).spread * _LINEAR_RANGE
-        label = F.asinh(F.col("remaining") / unit).alias("label")
-        columns = [features.vector(), label, "remaining"]
-        with cached_for_fitting(cases, ["trace_id"], columns) as examples:
-            tree = DecisionTreeRegressor(
-                featuresCol="vector",
-                leafCol="leaf",
-                maxDepth=_MAX_DEPTH,
-                maxBins=features.max_bins,
-                minInstancesPerNode=max(_MIN_LEAF_CASES, math.isqrt(examples.count())),
-                seed=DEFAULT_SEED,
-            ).fit(examples)
-            leaves = materialize(_leaf_quantiles(tree.transform(examples), quantiles), "leaves")
-        return cls(features, tree, leaves)
+        columns = [features.vector(), F.asinh(F.col("remaining") / unit).alias("label")]
+        grows = is_drawn(cases, 0.5, "forest")
+        with cached_for_fitting(cases.where(grows), ["trace_id"], columns) as examples:
+            forest = _forest(features).fit(examples)
+
+        error = ((F.col("label") - F.col("prediction")) * _ERROR_STEPS).cast("long").alias("error")
+        errors = materialize(forest.transform(cases.where(~grows).select(*columns)).select(error))
+        steps = exact_quantiles(errors, "error", list(quantiles.values()))
+        if None in steps:
+            raise ModelError("ranges need at least two training cases")
+        offsets = {name: value / _ERROR_STEPS for name, value in zip(quantiles, steps)}
+        return cls(features, forest, unit, offsets)
 
     def predict(self, cases: DataFrame) -> DataFrame:
-        """Add one column per quantile. The leaves are at most ``2 ** depth`` rows."""
-        placed = self.tree.transform(cases.select("*", self.features.vector()))
-        leaves = F.broadcast(self.leaves)
-        ranged = placed.select(*cases.columns, "leaf").join(leaves, "leaf", "left")
-        return ranged.drop("leaf")
-
-
-def _leaf_quantiles(placed: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
-    fractions = F.explode(F.lit(list(quantiles.values()))).alias("at")
-    wanted = placed.select("leaf", "remaining", fractions)
-    values = exact_quantile(wanted, ["leaf", "at"], "remaining", "value", F.col("at"))
-    return values.groupBy("leaf").agg(
-        *[
-            F.max(F.when(F.col("at") == fraction, F.col("value"))).alias(name)
-            for name, fraction in quantiles.items()
+        """Add one column of seconds per quantile. They share one estimate, so they never cross."""
+        bounds = [
+            (F.sinh(F.col("prediction") + offset) * self.unit).alias(name)
+            for name, offset in self.offsets.items()
         ]
+        estimated = self.forest.transform(cases.select("*", self.features.vector()))
+        return estimated.select(*cases.columns, *bounds)
+
+
+def _forest(features: TreeFeatures) -> RandomForestRegressor:
+    return RandomForestRegressor(
+        featuresCol="vector",
+        numTrees=20,
+        maxDepth=8,
+        minInstancesPerNode=5,
+        featureSubsetStrategy="0.5",
+        maxBins=features.max_bins,
+        seed=DEFAULT_SEED,
     )

@@ -35,7 +35,7 @@ MAX_CLASSES = 10_000
 class _FieldSize(NamedTuple):
     last_code: int = 0
     n_bytes: int = 0
-    has_frequencies: bool = False
+    n_events: int | None = None
 
 
 @dataclass(frozen=True)
@@ -120,6 +120,11 @@ class Encoder:
         """The number of activity codes, padding included."""
         return self._sizes[ACTIVITY].last_code + 1
 
+    @property
+    def n_events(self) -> int:
+        """The number of events that the frequencies were counted over; 0 without frequencies."""
+        return self._sizes[ACTIVITY].n_events or 0
+
     @cached_property
     def activity_names(self) -> list[str | None]:
         """The name of each class of a model's output, by code; ``None`` for padding."""
@@ -132,10 +137,11 @@ class Encoder:
         """One field's ``label`` and ``code`` pairs."""
         return self._rows_of(field).select("label", "code")
 
-    def commonest(self, n_labels: int) -> Encoder:
-        """The encoder with all activities but only each attribute's first ``n_labels`` codes."""
-        kept = (F.col("field") == ACTIVITY) | (F.col("code") <= n_labels)
-        return replace(self, vocabulary=self.vocabulary.where(kept))
+    def commonest(self, n_labels: int, min_frequency: float) -> Encoder:
+        """The encoder with all activities, but of each attribute only its most frequent labels."""
+        is_common = (F.col("code") <= n_labels) & (F.col("frequency") >= min_frequency)
+        kept = self.vocabulary.where((F.col("field") == ACTIVITY) | is_common)
+        return replace(self, vocabulary=kept)
 
     def encode_activities(self, events: DataFrame, name: str = "code") -> DataFrame:
         """Add the code of each event's activity; null if the activity is unknown."""
@@ -180,7 +186,7 @@ class Encoder:
             [field],
             spread_by,
             table_bytes=size.n_bytes,
-            key_counts=counts if size.has_frequencies else None,
+            key_counts=counts if size.n_events else None,
         )
 
     def _rows_of(self, field: str) -> DataFrame:
@@ -189,9 +195,7 @@ class Encoder:
     @cached_property
     def _sizes(self) -> Mapping[str, _FieldSize]:
         n_bytes = total_bytes(self.vocabulary.select("label", "code").schema)
-        sizes = self.vocabulary.groupBy("field").agg(
-            F.max("code"), n_bytes, F.count("frequency") > 0
-        )
+        sizes = self.vocabulary.groupBy("field").agg(F.max("code"), n_bytes, F.sum("frequency"))
         measured = {field: _FieldSize(*size) for field, *size in sizes.collect()}
         return defaultdict(_FieldSize, measured)
 

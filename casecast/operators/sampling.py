@@ -20,16 +20,23 @@ _MAX_CASES_RANKED = 10_000
 def assign_split(
     cases: DataFrame, test_share: float = DEFAULT_TEST_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Add ``split``: ``test`` for exactly ``ceil(test_share × cases)`` cases, else ``train``.
+    """Add ``split``: ``test`` for exactly ``ceil(test_share × cases)`` cases, else ``train``."""
+    is_test = is_drawn(cases, test_share, "split", seed)
+    return cases.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN))
+
 
-    The test cases are those with the lowest draws. Only the last of them is looked for, so the
-    split is a comparison per row and the cases are never shuffled or ranked. The search reads
-    ``trace_id`` a few times, so pass a stored table.
+def is_drawn(cases: DataFrame, share: float, purpose: str, seed: int = DEFAULT_SEED) -> Column:
+    """A condition that holds for exactly ``ceil(share × cases)`` of the cases, picked at random.
+
+    They are those with the lowest draws. Only the last of them is looked for, so the choice is a
+    comparison per row and the cases are never shuffled or ranked. The search reads ``trace_id``
+    a few times, so pass a stored table.
     """
-    if not 0 <= test_share <= 1:
-        raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
-    is_test = _among_lowest(cases, draw("split", seed), Fraction(str(test_share)))
-    return cases.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN))
+    if not 0 <= share <= 1:
+        raise ValueError(f"a share of the cases lies between 0 and 1, unlike {share}")
+    if share == 0:
+        return F.lit(False)
+    return _among_lowest(cases, draw(purpose, seed), Fraction(str(share)))
 
 
 def is_train() -> Column:

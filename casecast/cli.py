@@ -8,6 +8,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from casecast.errors import CasecastError
@@ -32,8 +33,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         with scratch_scope(spark):
-            args.run(spark, args).show(args.show)
-    except CasecastError as error:
+            result = args.run(spark, args)
+            if result is not None:
+                result.show(args.show)
+    except (CasecastError, AnalysisException) as error:
         print(f"casecast: {error}", file=sys.stderr)
         return 1
     return 0
@@ -55,6 +58,12 @@ def _train_time(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return training.train_time_from_csv(spark, args.csv, args.out, layout, args.booked)
 
 
+def _train_both(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train both models on all finished cases, holding none out, for use in scoring."""
+    events = intake.read_csv_events(spark, args.csv, args.out, _layout(spark, args))
+    training.train_for_scoring(events, args.out)
+
+
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Forecast the running cases in CSV files with a saved model."""
     events = intake.read_csv_events(spark, args.csv, args.out, _layout(spark, args))
@@ -81,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
         "ingest": _ingest,
         "train-suffix": _train_suffix,
         "train-time": _train_time,
+        "train-both": _train_both,
         "score": _score,
         "run": _run,
     }

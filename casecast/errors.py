@@ -18,4 +18,8 @@ class ModelError(CasecastError):
 
 
 class StorageError(CasecastError):
-    """A table or folder that the job needs is not there."""
+    """A folder that the job needs cannot be used."""
+
+
+class NothingStoredError(StorageError):
+    """A table or model has no complete version yet."""

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casecast.errors import StorageError
+from casecast.errors import NothingStoredError, StorageError
 from casecast.sources import filesystem
 
 _SNAPSHOT, _CHANGE = "snapshot", "change"
@@ -55,7 +55,7 @@ class VersionedFolder:
         for version in self.finished():
             if up_to is None or version.number <= up_to:
                 return version
-        raise StorageError(f"nothing has been stored at {self.path}")
+        raise NothingStoredError(f"nothing has been stored at {self.path}")
 
     def begin(self, is_snapshot: bool = True, batch: int | None = None) -> Version:
         """Name the next version. The numbers of unfinished writes are never used again."""

@@ -30,7 +30,7 @@ class SlaAlerts(StreamJob):
         span = F.min("start_ts").alias("opened"), F.max("end_ts").alias("last_seen")
         return complete_events(stream).groupBy("trace_id").agg(*span)
 
-    def handle(self, rows: DataFrame, batch: int) -> None:
+    def handle(self, rows: DataFrame, batch: int | None) -> None:
         sla = F.lit(self._sla).cast("double")
         levels = [
             F.struct(F.lit(level).alias("alert_level"), (sla * factor).alias("threshold"))

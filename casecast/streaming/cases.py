@@ -44,7 +44,7 @@ class CaseStream(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_copies(complete_events(stream), "event_order")
 
-    def handle(self, rows: DataFrame, batch: int) -> None:
+    def handle(self, rows: DataFrame, batch: int | None) -> None:
         self.events.append(rows.sortWithinPartitions("trace_id"), batch)
         self.cases.upsert(self.describe(self._whole_cases(rows, batch)), batch)
         self.events.compact(["trace_id"], _MAX_EVENT_BATCHES)
@@ -52,7 +52,7 @@ class CaseStream(StreamJob):
     def result(self) -> DataFrame:
         return self.cases.read()
 
-    def _whole_cases(self, rows: DataFrame, batch: int) -> DataFrame:
+    def _whole_cases(self, rows: DataFrame, batch: int | None) -> DataFrame:
         """All stored events of the batch's cases. Files outside their key range are skipped."""
         if batch == 0:
             return rows
@@ -110,7 +110,7 @@ class CsvDropFolder(CaseStream):
         parsed = csv_log.parse_lines(csv_log.with_line_ids(batch), self._layout)
         return csv_log.number_lines(super().capture(parsed))
 
-    def handle(self, rows: DataFrame, batch: int) -> None:
+    def handle(self, rows: DataFrame, batch: int | None) -> None:
         self.quarantine.append(csv_log.rejected_lines(rows), batch)
         # A line's number through all files is only known within one batch.
         place = F.struct("file_order", "line_no")

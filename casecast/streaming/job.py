@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from casecast.errors import NothingStoredError
 from casecast.sources.store import KeyedTable
 from casecast.workspace import materialize, scratch_scope
 
@@ -36,7 +37,7 @@ class StreamJob(ABC):
         return materialize(batch, "batch", self.spark)
 
     @abstractmethod
-    def handle(self, rows: DataFrame, batch: int) -> None:
+    def handle(self, rows: DataFrame, batch: int | None) -> None:
         """Write one captured batch to the job's tables."""
 
     @abstractmethod
@@ -58,9 +59,14 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in all that has arrived since the last run, stop, and return the result."""
         self.start(stream).awaitTermination()
-        return self.result()
-
-    def _on_batch(self, rows: DataFrame, batch: int) -> None:
+        try:
+            return self.result()
+        except NothingStoredError:
+            # No file has arrived yet. An empty batch without a number makes the empty tables.
+            self._on_batch(self.spark.createDataFrame([], self.prepare(stream).schema), None)
+            return self.result()
+
+    def _on_batch(self, rows: DataFrame, batch: int | None) -> None:
         with scratch_scope(self.spark):
             self.handle(self.capture(rows), batch)
 
@@ -79,7 +85,7 @@ class AggregateJob(StreamJob):
         super().__init__(spark, folder)
         self.current = KeyedTable(spark, f"{self.folder}/current", self.keys)
 
-    def handle(self, rows: DataFrame, batch: int) -> None:
+    def handle(self, rows: DataFrame, batch: int | None) -> None:
         self.current.upsert(rows, batch)
 
     def result(self) -> DataFrame:

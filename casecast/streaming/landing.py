@@ -26,7 +26,7 @@ class EventLanding(StreamJob):
             }
         )
 
-    def handle(self, rows: DataFrame, batch: int) -> None:
+    def handle(self, rows: DataFrame, batch: int | None) -> None:
         self.log.append(rows.where(is_complete()), batch)
         self.quarantine.append(rows.where(~is_complete()), batch)
 

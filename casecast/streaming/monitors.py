@@ -99,7 +99,7 @@ class ForecastErrors(StreamJob):
         dated = stream.withColumn("score_date", F.col("scored_at").cast("date"))
         return first_copies(dated, "score_id")
 
-    def handle(self, rows: DataFrame, batch: int) -> None:
+    def handle(self, rows: DataFrame, batch: int | None) -> None:
         assessed = materialize(self._truth.assess(rows), "scores")
         self.set_aside.append(assessed.where(F.col("status") != MATCHED), batch)
 

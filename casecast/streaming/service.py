@@ -29,7 +29,7 @@ class RequestScoring(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_requests(first_copies(stream, "request_id"), self._shape)
 
-    def handle(self, rows: DataFrame, batch: int) -> None:
+    def handle(self, rows: DataFrame, batch: int | None) -> None:
         invalid = invalid_requests(rows)
         self.quarantine.append(invalid, batch)
         # Scoring costs far more than this shuffle, which keeps a bulk request off a single task.

@@ -6,6 +6,7 @@ heavy decides only how its rows are spread over tasks; it never changes a result
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ _DEFAULT_MAX_GROUP_ROWS = 200_000
 _DEFAULT_MAX_BROADCAST_BYTES = 32 * 2**20
 _SAMPLED_ROWS_AT_LIMIT = 100
 _MAX_LISTED_GROUPS = 1_000
+_SHARES_PER_TASK = 4
 _BYTES_PER_FIELD = 16
 _SALT = "_salt"
 
@@ -48,26 +50,15 @@ def total_bytes(schema: StructType) -> Column:
     return F.coalesce(F.sum(size), F.lit(0))
 
 
-def heavy_groups(rows: DataFrame, keys: Sequence[str], size: str | None = None) -> Column | None:
+def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds on the rows of oversized groups, or ``None`` if there are none.
 
-    It reads only the key columns and shuffles only a thin sample of them, or nothing if each row
-    already is a group with its ``size``. When the oversized groups are too many to list, every
-    row is treated as heavy.
+    When the oversized groups are too many to list, it holds on every row.
     """
-    limit = max_group_rows(rows.sparkSession)
-    fingerprint = F.xxhash64(*keys)
-    if size:
-        oversized = rows.where(F.col(size) > limit).select(fingerprint)
-    else:
-        fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-        sizes = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(fingerprint).count()
-        oversized = sizes.where(F.col("count") > limit * fraction)
-
-    heavy = [group[0] for group in oversized.take(_MAX_LISTED_GROUPS + 1)]
+    heavy = _heaviest(_estimated_sizes(rows, keys), keys, _MAX_LISTED_GROUPS + 1)
     if not heavy:
         return None
-    return F.lit(True) if len(heavy) > _MAX_LISTED_GROUPS else fingerprint.isin(heavy)
+    return F.lit(True) if len(heavy) > _MAX_LISTED_GROUPS else F.xxhash64(*keys).isin(*heavy)
 
 
 def lookup(
@@ -81,9 +72,10 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with one row per key.
 
-    The table is broadcast if its measured size allows. Otherwise both sides are shuffled, and the
-    rows of each heavy key are scattered by a hash of the ``spread_by`` columns, with a copy of the
-    table's row for every share. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    The table is broadcast if its measured size allows. Otherwise both sides are shuffled. The rows
+    of the thousand heaviest keys are then scattered by a hash of the ``spread_by`` columns, into as
+    many shares as their number needs, and only those keys' table rows are copied. No other key can
+    hold a thousandth of the rows. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
     Measuring reads the table once more, so pass a stored table or its known ``table_bytes``.
     Heavy keys are sampled from ``rows``, unless ``key_counts`` has each key's ``count`` already.
@@ -96,16 +88,34 @@ def lookup(
 
     # Spark would go by the compressed file size, and might broadcast the table after all.
     table = table.hint("merge")
-    if key_counts is None:
-        heavy = heavy_groups(rows, keys)
-    else:
-        heavy = heavy_groups(key_counts, keys, size="count")
-    if heavy is None:
+    sizes = _estimated_sizes(rows, keys) if key_counts is None else key_counts
+    heavy = _heaviest(sizes, keys, _MAX_LISTED_GROUPS)
+    if not heavy:
         return rows.join(table, keys, how)
-    shares = F.when(heavy, shuffle_partitions(spark)).otherwise(1).cast("long")
+
+    fingerprint = F.xxhash64(*keys)
+    needed = F.map_from_arrays(F.lit(list(heavy)), F.lit(list(heavy.values())))[fingerprint]
+    shares = F.when(fingerprint.isin(*heavy), needed).otherwise(1).cast("long")
     scattered = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), shares))
     same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
     copies = table.withColumns(same_types).withColumn(
         _SALT, F.explode(F.sequence(F.lit(0), shares - 1))
     )
     return scattered.join(copies, [*keys, _SALT], how).drop(_SALT)
+
+
+def _estimated_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each large group's ``count``. Only a thin sample of the key columns is shuffled."""
+    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / max_group_rows(rows.sparkSession))
+    sample = rows.select(*keys).sample(fraction=fraction, seed=0)
+    return sample.groupBy(*keys).agg((F.count("*") / fraction).alias("count"))
+
+
+def _heaviest(sizes: DataFrame, keys: Sequence[str], at_most: int) -> dict[int, int]:
+    """The fingerprints of the largest oversized groups, with the shares that each one needs."""
+    limit, tasks = max_group_rows(sizes.sparkSession), shuffle_partitions(sizes.sparkSession)
+    oversized = sizes.where(F.col("count") > limit).select(F.xxhash64(*keys), "count")
+    return {
+        fingerprint: min(math.ceil(size / limit), _SHARES_PER_TASK * tasks)
+        for fingerprint, size in oversized.orderBy(F.desc("count")).take(at_most)
+    }

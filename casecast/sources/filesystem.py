@@ -23,7 +23,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    # The paths come as one text, "{a,b}", because fetching thousands one by one takes seconds.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    if len(paths) == 0:
+        return []
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(entry[:-1] for entry in listing.split(f"{paths[0].getParent()}/")[1:])
 
 
 @contextmanager

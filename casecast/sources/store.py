@@ -65,13 +65,13 @@ class VersionedFolder:
         return Version(number, is_snapshot, batch, f"{self.path}/{name}{suffix}")
 
     def _started(self) -> list[Version]:
-        names = filesystem.child_names(self.spark, self.path)
-        return [
-            Version(int(number), kind == _SNAPSHOT, batch and int(batch), f"{self.path}/{name}")
-            for name, number, kind, batch in (
-                found.group(0, 1, 2, 3) for found in map(_FOLDER_NAME.fullmatch, names) if found
-            )
-        ]
+        versions = []
+        for name in filesystem.child_names(self.spark, self.path):
+            if found := _FOLDER_NAME.fullmatch(name):
+                number, kind, batch = found.groups()
+                batch, path = int(batch) if batch else None, f"{self.path}/{name}"
+                versions.append(Version(int(number), kind == _SNAPSHOT, batch, path))
+        return versions
 
 
 class Table(VersionedFolder):

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from casecast.functions.draws import cut_point
-from casecast.operators import sampling
+from casecast.operators import sampling, skew
 from casecast.operators.quantiles import exact_median, exact_quantile
 from casecast.operators.sampling import assign_split
 from casecast.operators.scan import number_rows, scan
@@ -101,6 +101,23 @@ def test_lookup_spreads_a_heavy_key_over_tasks(spark, table, tight_limits):
         assert largest_task_share(lookup(table, names, ["key"], ["place"])) < 0.6
 
 
+def test_more_heavy_keys_than_can_be_listed(spark, table, rows, tight_limits, monkeypatch):
+    monkeypatch.setattr(skew, "_MAX_LISTED_GROUPS", 1)
+    assert table.where(heavy_groups(table, ["key"])).count() == len(rows)
+    numbers = number_rows(table, ["key"], ["place"], "number").groupBy("key").max("number")
+    assert dict(numbers.collect()) == Counter(key for key, _, _ in rows)
+
+    # Only the heaviest key is salted, so the rest of a large table is never copied.
+    named = table.fillna("warm", "key")
+    names = named.select("key").distinct()
+    with builders.settings(spark, NO_SHORTCUTS):
+        found = lookup(named, names, ["key"], ["place"], "inner")
+        placed = found.select("key", F.spark_partition_id()).collect()
+    tasks_per_key = Counter(key for key, _ in set(placed))
+    assert len(placed) == len(rows)
+    assert [key for key, tasks in tasks_per_key.items() if tasks > 1] == ["hot"]
+
+
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
 @given(
     st.lists(

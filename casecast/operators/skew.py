@@ -72,20 +72,32 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with one row per key.
 
-    The table is broadcast if its measured size allows. Otherwise both sides are shuffled. The rows
-    of the thousand heaviest keys are then scattered by a hash of the ``spread_by`` columns, into as
-    many shares as their number needs, and only those keys' table rows are copied. No other key can
-    hold a thousandth of the rows. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
-
+    The table is broadcast if its measured size allows, and otherwise goes through ``salted_join``.
     Measuring reads the table once more, so pass a stored table or its known ``table_bytes``.
-    Heavy keys are sampled from ``rows``, unless ``key_counts`` has each key's ``count`` already.
     """
-    spark, keys = rows.sparkSession, list(keys)
     if table_bytes is None:
         table_bytes = table.agg(total_bytes(table.schema)).first()[0]
-    if fits_broadcast(spark, table_bytes):
-        return rows.join(F.broadcast(table), keys, how)
+    if fits_broadcast(rows.sparkSession, table_bytes):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, spread_by, how, key_counts)
+
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join skewed ``rows`` to a ``table`` of any size with one row per key, by shuffling both.
+
+    The rows of the thousand heaviest keys are scattered by a hash of the ``spread_by`` columns,
+    into as many shares as their number needs, and only those keys' table rows are copied. No other
+    key can hold a thousandth of the rows. ``how`` is ``left``, ``inner``, ``left_semi`` or
+    ``left_anti``. Heavy keys are sampled from ``rows``, unless ``key_counts`` has their ``count``.
+    """
+    keys = list(keys)
     # Spark would go by the compressed file size, and might broadcast the table after all.
     table = table.hint("merge")
     sizes = _estimated_sizes(rows, keys) if key_counts is None else key_counts

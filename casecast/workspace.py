@@ -9,7 +9,7 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -22,6 +22,7 @@ from casecast.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _RUN_NAME = f"casecast-{uuid.uuid4().hex}"
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
@@ -68,6 +69,28 @@ def materialize(
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_release(
+    spark: SparkSession, build: Callable[[], DataFrame], name: str = "result"
+) -> DataFrame:
+    """Store the rows that ``build`` returns, and remove the scratch tables it made on the way."""
+    path = scratch_path(spark, name)
+    with scratch_scope(spark):
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files as it ends, not at the next garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def ship_by_value(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its scheme, as Spark reports the files below it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
     system, location = _locate(spark, folder)

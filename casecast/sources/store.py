@@ -81,7 +81,8 @@ class Table(VersionedFolder):
         """Make ``rows`` the table's content, and return them as stored."""
         path = self.begin().path
         rows.write.partitionBy(*partition_by).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        stored = self.spark.read.schema(rows.schema).parquet(path)
+        return stored.select(*[f"`{name.replace('`', '``')}`" for name in rows.columns])
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add ``rows``. Batch numbers rise, and a batch that is already stored is skipped."""

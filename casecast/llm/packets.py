@@ -1,0 +1,85 @@
+"""Shuffling very many tiny records, a few thousand to a row.
+
+A corpus has one word window per word. As a row of its own, each would cost several times its size
+and a trip through the JVM. Tasks therefore pack the records that are bound for the same group into
+one compressed binary value, and Spark shuffles those packets.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+
+PACKETS = "group long, packet binary"
+
+Work = Callable[[np.ndarray, int], pa.RecordBatch]
+
+
+@dataclass(frozen=True)
+class Grouping:
+    """A way to deal records of one NumPy ``layout`` into groups of about equal size.
+
+    A task splits its records at most ``fan_out`` ways, so packets stay large however many groups
+    there are. More groups than that are reached in several ``hops``, one digit of the group's
+    number at a time, and the groups in between are as evenly filled as the final ones.
+    """
+
+    layout: np.dtype
+    route: Callable[[np.ndarray], np.ndarray]  # equal hashes end up in the same group
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def into(
+        cls,
+        n_groups: int,
+        layout: np.dtype,
+        route: Callable[[np.ndarray], np.ndarray],
+        max_fan_out: int = 512,
+    ) -> Grouping:
+        """The fewest hops that reach at least ``n_groups`` groups."""
+        hops = max(1, math.ceil(math.log(n_groups, max_fan_out)))
+        return cls(layout, route, math.ceil(n_groups ** (1 / hops)), hops)
+
+    def send(self, records: np.ndarray, sender: int, hop: int = 0) -> pa.RecordBatch:
+        """Pack records as rows of ``PACKETS``. Senders' numbers should be evenly spread."""
+        unit = self.fan_out**hop
+        digits = (self.route(records) // np.uint64(unit) % np.uint64(self.fan_out)).astype("u2")
+        counts = np.bincount(digits)
+        used, ends = np.flatnonzero(counts), np.cumsum(counts)
+        table = records.view(np.uint8).reshape(-1, self.layout.itemsize)
+        table = table.take(np.argsort(digits, kind="stable"), axis=0)
+        # Laid out byte column by byte column, the high bytes of small numbers compress to nothing.
+        compress = zstandard.ZstdCompressor(level=1).compress
+        packets = [compress(table[ends[at] - counts[at] : ends[at]].T.tobytes()) for at in used]
+
+        sender %= self.fan_out**self.hops
+        groups = sender + (used - sender // unit % self.fan_out) * unit
+        return pa.record_batch({"group": groups, "packet": pa.array(packets, pa.binary())})
+
+    def receive(self, packets: DataFrame, work: Work, schema: str = PACKETS) -> DataFrame:
+        """Apply ``work`` to the records, in no set order, and the number of each group."""
+        for hop in range(1, self.hops):
+            packets = self._each_group(packets, partial(self.send, hop=hop), PACKETS)
+        return self._each_group(packets, work, schema)
+
+    def _each_group(self, packets: DataFrame, work: Work, schema: str) -> DataFrame:
+        layout = self.layout
+
+        def unpacked(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+            decompress = zstandard.ZstdDecompressor().decompress
+            tables = [
+                np.frombuffer(decompress(packet), np.uint8).reshape(layout.itemsize, -1).T.copy()
+                for packet in rows["packet"].to_pylist()
+            ]
+            records = np.concatenate(tables).ravel().view(layout)
+            return pa.Table.from_batches([work(records, key[0].as_py())])
+
+        return packets.groupBy("group").applyInArrow(unpacked, schema)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casecast.errors import CasecastError
 from casecast.jobs import intake, scoring, training
+from casecast.operators.timeline import BOOKED, CLOCK
 from casecast.plans.catalog import ANALYSES
 from casecast.session import build_session
 from casecast.sources.csv_log import CsvLayout
@@ -55,13 +56,13 @@ def _train_suffix(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _train_time(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train the model of remaining time on CSV files of finished cases."""
     layout = _layout(spark, args)
-    return training.train_time_from_csv(spark, args.csv, args.out, layout, args.booked)
+    return training.train_time_from_csv(spark, args.csv, args.out, layout, args.time_basis)
 
 
 def _train_both(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train both models on all finished cases, holding none out, for use in scoring."""
     events = intake.read_csv_events(spark, args.csv, args.out, _layout(spark, args))
-    training.train_for_scoring(events, args.out)
+    training.train_for_scoring(events, args.out, time_basis=args.time_basis)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -104,9 +105,15 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=10, help="result rows to print")
 
     parsers["ingest"].add_argument("--strict", action="store_true", help="fail on any bad line")
-    parsers["train-time"].add_argument(
-        "--booked", action="store_true", help="take step times from the duration column"
-    )
+    for name in ("train-time", "train-both"):
+        parsers[name].add_argument(
+            "--booked",
+            action="store_const",
+            dest="time_basis",
+            const=BOOKED,
+            default=CLOCK,
+            help="take step times from the duration column",
+        )
     parsers["score"].add_argument("--model", required=True, help="a training run's model folder")
     parsers["run"].add_argument("analysis", choices=ANALYSES, metavar="analysis")
     parsers["run"].add_argument("--data", required=True, help="the folder of input tables")

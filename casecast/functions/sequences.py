@@ -24,6 +24,11 @@ def first_items(items: Column, count: Column | int) -> Column:
     return F.slice(items, 1, F.lit(count).cast("int"))
 
 
+def last_items(items: Column, count: int) -> Column:
+    """The last ``count`` items of a list."""
+    return F.slice(items, F.greatest(F.size(items) - count, F.lit(0)) + 1, count)
+
+
 def items_after(items: Column, count: Column | int) -> Column:
     """A list without its first ``count`` items."""
     return F.slice(items, F.lit(count).cast("int") + 1, F.size(items))

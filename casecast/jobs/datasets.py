@@ -15,11 +15,13 @@ from casecast.operators.encoder import Encoder
 from casecast.operators.examples import encoded_traces, padded_examples
 from casecast.operators.sampling import assign_split
 from casecast.operators.scan import number_rows
+from casecast.operators.timeline import CLOCK, step_time
 from casecast.sources.requests import request_body
 from casecast.sources.store import VersionedFolder, save_table
-from casecast.workspace import materialize
+from casecast.workspace import materialize, releases_scratch
 
 
+@releases_scratch
 def store_encoded_cases(events: DataFrame, out_dir: str) -> DataFrame:
     """Store one row of codes and times per case as ``cases``, beside the ``encoder`` behind it."""
     encoder = Encoder.fit(events)
@@ -35,6 +37,7 @@ def store_encoded_cases(events: DataFrame, out_dir: str) -> DataFrame:
     return save_table(cases, f"{out_dir}/cases")
 
 
+@releases_scratch
 def store_case_splits(events: DataFrame, out_dir: str) -> DataFrame:
     """Split the cases, number each split's from 1 by ``trace_id``, and store them as ``cases``."""
     cases = materialize(events.groupBy("trace_id").agg(F.count("*").alias("n")), "cases")
@@ -42,11 +45,13 @@ def store_case_splits(events: DataFrame, out_dir: str) -> DataFrame:
     return save_table(numbered.orderBy("split", "trace_id"), f"{out_dir}/cases", ["split"])
 
 
-def store_training_set(events: DataFrame, columns: Sequence[str], out_dir: str) -> DataFrame:
+@releases_scratch
+def store_training_set(events: DataFrame, columns: Sequence[str], out_dir: str, time_basis: str = CLOCK) -> DataFrame:
     """Store these columns of the padded examples as ``examples``, beside their ``encoder``."""
     encoder = Encoder.fit(events)
     encoder.save(f"{out_dir}/encoder")
-    examples = padded_examples(events, encoder).select(*columns)
+    step, with_suffix = step_time(events, time_basis), "remaining_tokenized" in columns
+    examples = padded_examples(events, encoder, step, with_suffix=with_suffix).select(*columns)
     return save_table(examples, f"{out_dir}/examples", ["split"])
 
 

@@ -14,8 +14,10 @@ from casecast.operators.encoder import Encoder
 from casecast.operators.prefixes import running_prefixes
 from casecast.sources.service import SERVICE, ServiceShape
 from casecast.sources.store import save_table
+from casecast.workspace import releases_scratch
 
 
+@releases_scratch
 def score_cases(events: DataFrame, model_path: str, out_dir: str) -> DataFrame:
     """Replace the table ``forecasts`` with what a saved bundle says about each running case."""
     forecasts = ModelBundle.load(events.sparkSession, model_path).forecast(events)

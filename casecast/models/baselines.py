@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casecast.functions.sequences import ordered_list
+from casecast.operators.lags import lag_counts
 from casecast.operators.quantiles import exact_median, exact_quantile
 from casecast.operators.skew import lookup
 from casecast.operators.sla import grade_forecasts, median_sla
@@ -54,6 +55,7 @@ def commonest_suffix_forecasts(finished: DataFrame, running: DataFrame) -> DataF
     )
     cuts = steps.where(_is_cut()).select(
         "trace_id",
+        "n",
         F.col("position").alias("k"),
         F.col("activity").alias("last_activity"),
         (F.col("n") - F.col("position")).alias("suffix_length"),
@@ -83,15 +85,10 @@ def _commonest_steps(steps: DataFrame, cuts: DataFrame, groups: DataFrame) -> Da
     Beyond a group's median suffix length at least half of its cuts have ended, so no step wins
     for certain. Each cut therefore looks only that far ahead, not at the whole rest of its case.
     """
-    reach = F.least("suffix_length", F.floor("median_length"))
-    looks = (
-        lookup(cuts, groups, ["last_activity"], ["trace_id", "k"])
-        .where(reach >= 1)
-        .withColumn("ahead", F.explode(F.sequence(F.lit(1), reach)))
-        .withColumn("position", F.col("k") + F.col("ahead"))
-    )
+    reaches = groups.select("last_activity", F.floor("median_length").alias("reach"))
+    votes = lag_counts(lookup(cuts, reaches, ["last_activity"], ["trace_id", "k"]), steps)
+    votes = votes.join(groups, "last_activity")
     slot = ["last_activity", "support", "ahead"]
-    votes = looks.join(steps, ["trace_id", "position"]).groupBy(*slot, "activity").count()
     first_seen = steps.groupBy("activity").agg(F.min("event_order").alias("first_seen"))
     winners = (
         votes.join(first_seen, "activity")

@@ -1,9 +1,10 @@
 """What the learned models see of a case, built the same way for training and for scoring.
 
-A model gets two columns. ``features`` lists the first event's attribute codes. ``sequence``
-outlines the whole prefix: its length, its latest activities in order, and every activity that has
-occurred. Both are aggregated from events and stay small however long the case is. No model ever
-sees a time.
+A model gets two columns: ``sequence``, the codes of the whole prefix in order, and ``features``,
+the codes of the first event's attributes. No model ever sees a time.
+
+Neither has a fixed range: there are as many labels as accounts, and nearly as many prefixes as
+cases. So the models keep what they know about each in tables, and look it up by context keys.
 """
 
 from __future__ import annotations
@@ -17,65 +18,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casecast.errors import ModelError
-from casecast.functions.draws import DEFAULT_SEED, cut_point
-from casecast.functions.sequences import PADDING, first_items, ordered_list
+from casecast.functions.draws import DEFAULT_SEED
+from casecast.functions.sequences import first_items, last_items, ordered_list
 from casecast.operators.encoder import Encoder
-from casecast.operators.examples import require_balance
+from casecast.operators.examples import cut_cases
 from casecast.operators.prefixes import known_timeline, steps_from_end
 from casecast.operators.sampling import DEFAULT_TEST_SHARE, assign_split, is_train
-from casecast.operators.skew import shuffle_partitions
-from casecast.operators.timeline import at_first_event, event_timeline, summarize_cases
+from casecast.operators.timeline import CLOCK, at_first_event, step_time, summarize_cases
 from casecast.workspace import materialize
 
 INPUTS = ("sequence", "features")
 
-RECENT_STEPS = 3
-
-# Each attribute's commonest labels are told apart; rarer and unseen labels are all alike.
-ATTRIBUTE_LABELS = 31
+_ROWS_PER_FITTING_TASK = 250_000
 
 
 @dataclass(frozen=True)
 class TrainingSet:
     """Finished cases, each cut once at random and assigned to a split.
 
-    ``cases`` has one row per case with the model inputs, ``n``, ``k``, ``split``, ``elapsed``,
-    ``remaining`` and ``total_duration``. ``suffix_steps`` has one row per event after the cut,
-    with its ``code`` and how far ``ahead`` it lies.
+    ``cases`` has one row per case with the model inputs, ``n``, ``k`` and ``split``, and with
+    ``elapsed``, ``remaining`` and ``total_duration`` on the ``time_basis``.
     """
 
     encoder: Encoder
     cases: DataFrame
-    suffix_steps: DataFrame
+    time_basis: str = CLOCK
 
     @classmethod
     def from_events(
         cls,
         events: DataFrame,
         *aggregates: Column,
-        step: Column | None = None,
+        time_basis: str = CLOCK,
         test_share: float = DEFAULT_TEST_SHARE,
         seed: int = DEFAULT_SEED,
     ) -> TrainingSet:
-        """Fit the encoder on all events, then cut and split the cases.
-
-        ``aggregates`` add case columns, and may use the events' ``position`` and ``k``. The job
-        fails unless every case's elapsed and remaining time add up to its total.
-        """
-        encoder = Encoder.fit(events)
-        timeline = event_timeline(encoder.encode_activities(events), step)
-        cut = timeline.withColumn("k", cut_point(F.col("n"), seed))
-        ahead = F.col("position") - F.col("k")
-        cases = summarize_cases(
-            cut,
-            *cut_times(),
-            _outline(F.when(ahead <= 0, -ahead)),
-            *at_first_event(*encoder.attributes),
-            *aggregates,
-        )
-        stored = materialize(require_balance(_with_features(cases, encoder)), "examples")
-        steps = cut.where(ahead > 0).select("trace_id", ahead.alias("ahead"), "code")
-        return cls(encoder, assign_split(stored, test_share, seed), steps)
+        """Fit the encoder on all events, then cut and split the cases, as ``cut_cases`` does."""
+        step, encoder = step_time(events, time_basis), Encoder.fit(events)
+        stored = materialize(cut_cases(events, encoder, *aggregates, step=step, seed=seed), "examples")
+        return cls(encoder, assign_split(stored, test_share, seed), time_basis)
 
     @property
     def train(self) -> DataFrame:
@@ -88,85 +69,69 @@ class TrainingSet:
         return self.cases.where(~is_train())
 
 
-def cut_times() -> list[Column]:
-    """Aggregates of a timeline that carries ``k``: the case's ``k``, ``elapsed``, ``remaining``."""
-    ahead = F.col("position") - F.col("k")
-    steps_to_come = F.when(ahead > 0, F.col("activity_duration")).otherwise(0)
-    gaps_to_come = F.when(ahead >= 0, F.col("transition_duration")).otherwise(0)
-    return [
-        F.max("k").alias("k"),
-        F.max(F.when(ahead == 0, F.col("elapsed"))).alias("elapsed"),
-        F.sum(steps_to_come + gaps_to_come).alias("remaining"),
-    ]
-
-
-def running_inputs(events: DataFrame, encoder: Encoder) -> DataFrame:
+def running_inputs(events: DataFrame, encoder: Encoder, time_basis: str = CLOCK) -> DataFrame:
     """One row per running case, with ``n``, ``elapsed`` and the model inputs.
 
     Unknown activities count towards ``n`` and ``elapsed`` but are hidden from the models, and a
     prefix longer than any training case keeps its end.
     """
-    back = steps_from_end()
     cases = summarize_cases(
-        known_timeline(events, encoder),
-        _outline(F.when(back < encoder.max_length, back)),
+        known_timeline(events, encoder, step_time(events, time_basis)),
+        ordered_list("code", where=steps_from_end() < encoder.max_length).alias("sequence"),
         *at_first_event(*encoder.attributes),
     )
-    return _with_features(cases, encoder).withColumnRenamed("total_duration", "elapsed")
+    return encoder.attribute_vector(cases).withColumnRenamed("total_duration", "elapsed")
 
 
 def with_forecast_as_sequence(cases: DataFrame) -> DataFrame:
-    """Make ``sequence`` outline the ``predicted_steps``, those nearest to the present first."""
-    steps = F.col("predicted_steps")
-    outline = _sequence(F.size(steps), first_items(steps, RECENT_STEPS), F.array_distinct(steps))
-    return cases.withColumn("sequence", outline)
+    """Make ``sequence`` the ``predicted_steps``, ending with the one nearest to the present."""
+    return cases.withColumn("sequence", F.reverse("predicted_steps"))
+
+
+def context_key(name: str, *parts: Column) -> Column:
+    """A key that cases share if they agree in these parts of their inputs."""
+    return F.xxhash64(F.lit(name), *parts)
+
+
+def last_step_context() -> Column:
+    """The broadest context: the last activity alone."""
+    return context_key("last", last_items(F.col("sequence"), 1))
+
 
+def path_contexts() -> list[Column]:
+    """The whole ordered prefix, and parts of it to fall back on where the whole one is rare."""
+    steps = F.col("sequence")
+    parts = {
+        "last two": last_items(steps, 2),
+        "last four": last_items(steps, 4),
+        "opening": first_items(steps, 2),
+        "without repeats": F.array_distinct(steps),
+        "whole": steps,
+    }
+    return [context_key(name, last_step_context(), part) for name, part in parts.items()]
 
-def recent_code(steps_back: int) -> Column:
-    """The code that many steps before the last one of the ``sequence``; 0 if there is none."""
-    return F.coalesce(F.get("sequence.recent", steps_back), F.lit(PADDING))
+
+def label_contexts(n_attributes: int, *beside: Column) -> list[Column]:
+    """Each attribute's label, on its own or ``beside`` another context."""
+    labels = F.col("features")
+    return [context_key(f"label {at}", labels[at], *beside) for at in range(n_attributes)]
 
 
 @contextmanager
 def cached_for_fitting(
-    rows: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str | Column],
-    min_task_rows: int = 20_000,
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str | Column], n_tasks: int | None = None
 ) -> Iterator[DataFrame]:
     """Cache ``columns`` of stored rows in even partitions, for a learner's many passes.
 
-    The layout depends on the ``keys`` alone and not on how the rows were stored, so refits agree.
+    The layout depends on the ``keys`` alone, and neither on how the rows were stored nor on the
+    session's settings, so refits agree.
     """
     n_rows = rows.count()
     if n_rows == 0:
         raise ModelError("there are no training cases to learn from")
-    partitions = min(math.ceil(n_rows / min_task_rows), shuffle_partitions(rows.sparkSession))
-    laid_out = rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
-    cached = laid_out.select(*columns).persist()
+    n_tasks = n_tasks or math.ceil(n_rows / _ROWS_PER_FITTING_TASK)
+    cached = rows.repartition(n_tasks, *keys).sortWithinPartitions(*keys).select(*columns).persist()
     try:
         yield cached
     finally:
         cached.unpersist()
-
-
-def _outline(steps_back: Column) -> Column:
-    """Aggregate the events on which ``steps_back`` is set into the ``sequence`` input."""
-    recent = F.reverse(ordered_list("code", where=steps_back < RECENT_STEPS))
-    seen = F.collect_set(F.when(steps_back.isNotNull(), F.col("code")))
-    return _sequence(F.count(steps_back), recent, seen).alias("sequence")
-
-
-def _sequence(length: Column, recent: Column, seen: Column) -> Column:
-    return F.struct(
-        length.cast("long").alias("length"),
-        recent.alias("recent"),
-        F.sort_array(seen).alias("seen"),
-    )
-
-
-def _with_features(cases: DataFrame, encoder: Encoder) -> DataFrame:
-    # A label with few events would let a model learn its cases by heart. The bar rises with the
-    # log, but more slowly than the log does.
-    min_frequency = 3 * math.sqrt(encoder.n_events)
-    return encoder.commonest(ATTRIBUTE_LABELS, min_frequency).attribute_vector(cases)

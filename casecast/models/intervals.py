@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from casecast.errors import ModelError
 from casecast.functions.draws import DEFAULT_SEED
 from casecast.models.inputs import cached_for_fitting
-from casecast.models.remaining_time import TimeScale, TreeFeatures
+from casecast.models.time_features import ContextEffects, TimeScale
 from casecast.operators.encoder import Encoder
 from casecast.operators.quantiles import exact_quantiles
 from casecast.operators.sampling import is_drawn
@@ -36,7 +36,7 @@ class IntervalModel:
     on cases that it has seen would make the ranges too narrow.
     """
 
-    features: TreeFeatures
+    effects: ContextEffects
     forest: RandomForestRegressionModel
     unit: float
     offsets: Mapping[str, float]
@@ -46,19 +46,21 @@ class IntervalModel:
         cls, cases: DataFrame, encoder: Encoder, quantiles: Mapping[str, float] = QUANTILES
     ) -> IntervalModel:
         """Learn the named ``quantiles`` of ``remaining`` from the model inputs of stored cases."""
-        features, unit = TreeFeatures.of(encoder), TimeScale.of(cases).spread * _LINEAR_RANGE
-        columns = [features.vector(), F.asinh(F.col("remaining") / unit).alias("label")]
+        unit = TimeScale.of(cases).spread * _LINEAR_RANGE
+        cases = cases.withColumn("label", F.asinh(F.col("remaining") / unit))
         grows = is_drawn(cases, 0.5, "forest")
-        with cached_for_fitting(cases.where(grows), ["trace_id"], columns) as examples:
-            forest = _forest(features).fit(examples)
+        effects = ContextEffects.of(cases.where(grows), F.col("label"), len(encoder.attributes))
+        rows = effects.attach(cases.where(grows), out_of_fold=True)
+        with cached_for_fitting(rows, ["trace_id"], ["vector", "label"]) as examples:
+            forest = _forest().fit(examples)
 
         error = ((F.col("label") - F.col("prediction")) * _ERROR_STEPS).cast("long").alias("error")
-        errors = materialize(forest.transform(cases.where(~grows).select(*columns)).select(error))
+        errors = materialize(forest.transform(effects.attach(cases.where(~grows))).select(error))
         steps = exact_quantiles(errors, "error", list(quantiles.values()))
         if None in steps:
             raise ModelError("ranges need at least two training cases")
         offsets = {name: value / _ERROR_STEPS for name, value in zip(quantiles, steps)}
-        return cls(features, forest, unit, offsets)
+        return cls(effects, forest, unit, offsets)
 
     def predict(self, cases: DataFrame) -> DataFrame:
         """Add one column of seconds per quantile. They share one estimate, so they never cross."""
@@ -66,17 +68,16 @@ class IntervalModel:
             (F.sinh(F.col("prediction") + offset) * self.unit).alias(name)
             for name, offset in self.offsets.items()
         ]
-        estimated = self.forest.transform(cases.select("*", self.features.vector()))
+        estimated = self.forest.transform(self.effects.attach(cases))
         return estimated.select(*cases.columns, *bounds)
 
 
-def _forest(features: TreeFeatures) -> RandomForestRegressor:
+def _forest() -> RandomForestRegressor:
     return RandomForestRegressor(
         featuresCol="vector",
         numTrees=20,
         maxDepth=8,
         minInstancesPerNode=5,
         featureSubsetStrategy="0.5",
-        maxBins=features.max_bins,
         seed=DEFAULT_SEED,
     )

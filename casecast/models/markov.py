@@ -1,51 +1,50 @@
 """Expected remaining steps and seconds, reading the process map as an absorbing Markov chain.
 
 Spark reduces the events to one row per group and transition. What remains after an activity is
-then ``x = b + P x``, where ``P`` holds the transition probabilities and ``b`` the mean cost of the
-next move. Every case ends, so the solution is unique, loops included.
+then ``b + P b + P² b + ...``, where ``P`` holds the transition probabilities and ``b`` the mean cost
+of the next move. One self-join squares ``P`` and doubles the number of terms, so even a loop that is
+taken 99 times in 100 is summed in a dozen rounds. Every case ends, so the powers of ``P`` vanish.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casecast.functions.labels import label_of
 from casecast.operators.timeline import event_timeline
-from casecast.workspace import materialize, ship_by_value
-
-ship_by_value(__name__)
-
-# The most activities whose equations one task solves directly: a matrix of 32 MB.
-MAX_DIRECT_ACTIVITIES = 2_000
+from casecast.workspace import materialize
 
 _STATE = ["group", "activity"]
+_CHANCE = "chance"
 _EXPECTATIONS = ("expected_steps", "expected_seconds")
-_NEGLIGIBLE = 1e-14
+# Far below what a double can add to a chance of 1.
+_NEGLIGIBLE = 1e-20
 
 
-def expected_remainders(
-    events: DataFrame, by: str, max_direct_activities: int = MAX_DIRECT_ACTIVITIES
-) -> DataFrame:
+def expected_remainders(events: DataFrame, by: str) -> DataFrame:
     """Per activity and label of the attribute ``by``: the steps and seconds expected after it."""
     moves = materialize(_count_moves(events, by), "moves")
     # Every event is the target of one move, a case's first event of a move from nowhere.
     states = moves.groupBy("group", F.col("target").alias("activity")).agg(
         F.sum("moves").alias("n_events")
     )
-    chain = states.join(moves, _STATE, "left").fillna(0, ["moves", "seconds"])
-    sizes = states.groupBy("group").agg((F.count("*") > max_direct_activities).alias("is_large"))
-    chain = materialize(chain.join(sizes, "group"), "chain")
 
-    schema = "group string, activity string, n_events long, " + ", ".join(
-        f"{name} double" for name in _EXPECTATIONS
-    )
-    solved = chain.where(~F.col("is_large")).groupBy("group").applyInPandas(_solve_directly, schema)
-    if not chain.where("is_large").isEmpty():
-        solved = solved.unionByName(_solve_by_iteration(chain.where("is_large")))
-    return solved.withColumnRenamed("group", by)
+    def entry(kind: str, target: Column, total: str) -> Column:
+        value = F.col(total) / F.col("n_events")
+        return F.struct(F.lit(kind).alias("kind"), target.alias("target"), value.alias("value"))
+
+    costs = [entry(kind, F.lit(""), total) for kind, total in zip(_EXPECTATIONS, ("moves", "seconds"))]
+    entries = F.array(entry(_CHANCE, F.col("target"), "moves"), *costs)
+    table = _summed(moves.join(states, _STATE).select(*_STATE, F.inline(entries)))
+    while not (chances := table.where(F.col("kind") == _CHANCE)).isEmpty():
+        first_half = chances.select(*_STATE, F.col("target").alias("via"), F.col("value").alias("chance"))
+        second_half = first_half.join(table.withColumnRenamed("activity", "via"), ["group", "via"])
+        second_half = second_half.withColumn("value", F.col("chance") * F.col("value"))
+        table = _summed(table.where(F.col("kind") != _CHANCE).union(second_half.select(*table.columns)))
+
+    solved = table.groupBy(*_STATE).pivot("kind", list(_EXPECTATIONS)).sum("value")
+    return states.join(solved, _STATE, "left").fillna(0.0).withColumnRenamed("group", by)
 
 
 def _count_moves(events: DataFrame, by: str) -> DataFrame:
@@ -62,32 +61,8 @@ def _count_moves(events: DataFrame, by: str) -> DataFrame:
     )
 
 
-def _solve_directly(chain: pd.DataFrame) -> pd.DataFrame:
-    states = chain.drop_duplicates("activity").sort_values("activity")[[*_STATE, "n_events"]]
-    index = pd.Index(states.activity)
-    edges = chain[chain.moves > 0]
-    place = index.get_indexer(edges.activity), index.get_indexer(edges.target)
-
-    moves, seconds = np.zeros((2, len(index), len(index)))
-    moves[place], seconds[place] = edges.moves, edges.seconds
-    costs = np.column_stack([moves.sum(axis=1), seconds.sum(axis=1)])
-    solution = np.linalg.solve(np.diag(states.n_events) - moves, costs)
-    solution[costs[:, 0] == 0] = 0.0
-    return states.assign(**dict(zip(_EXPECTATIONS, solution.T)))
-
-
-def _solve_by_iteration(chain: DataFrame) -> DataFrame:
-    """Apply ``x = b + P x`` by joins until the chance that a case still runs is negligible."""
-    values = chain.select(*_STATE).distinct().withColumn("running", F.lit(1.0))
-    values = values.withColumns(dict.fromkeys(_EXPECTATIONS, F.lit(0.0)))
-    own_cost = dict(zip([*_EXPECTATIONS, "running"], [F.col("moves"), F.col("seconds"), F.lit(0)]))
-    while True:
-        onward = values.select("group", F.col("activity").alias("target"), *own_cost)
-        updates = [
-            F.sum((cost + F.col("moves") * F.col(name)) / F.col("n_events")).alias(name)
-            for name, cost in own_cost.items()
-        ]
-        linked = chain.join(onward, ["group", "target"], "left").fillna(0, list(own_cost))
-        values = materialize(linked.groupBy(*_STATE, "n_events").agg(*updates), "values")
-        if values.where(F.col("running") > _NEGLIGIBLE).isEmpty():
-            return values.drop("running")
+def _summed(entries: DataFrame) -> DataFrame:
+    """Per state: the chance to be at each target after so many moves, and their costs."""
+    summed = entries.groupBy(*_STATE, "kind", "target").agg(F.sum("value").alias("value"))
+    matters = (F.col("kind") != _CHANCE) | (F.col("value") > _NEGLIGIBLE)
+    return materialize(summed.where(matters), "powers")

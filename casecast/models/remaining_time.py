@@ -2,38 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casecast.errors import ModelError
 from casecast.functions.draws import DEFAULT_SEED
-from casecast.models.inputs import (
-    ATTRIBUTE_LABELS,
-    INPUTS,
-    RECENT_STEPS,
-    cached_for_fitting,
-    recent_code,
-)
+from casecast.models.inputs import cached_for_fitting
+from casecast.models.time_features import ContextEffects, TimeScale
 from casecast.operators.encoder import Encoder
-from casecast.operators.quantiles import exact_quantiles
 from casecast.sources.records import read_record, write_record
-from casecast.workspace import materialize
-
-# Codes go by first appearance, so the activities beyond these are rare; they share one value.
-_ACTIVITY_VALUES = 128
-
-# The first tree is fitted by squared error, so labels are held within this many spreads.
-_LABEL_LIMIT = 16.0
-
-# Labels keep this many significant binary digits, and none below the finest step.
-_LABEL_BITS = 7
-_FINEST_LABEL_STEP = 2.0**-12
 
 
 @dataclass(frozen=True)
@@ -45,84 +24,25 @@ class TimeSettings:
     step_size: float = 0.2
     min_leaf_cases: int = 20
 
-
-@dataclass(frozen=True)
-class TreeFeatures:
-    """The model inputs as one vector whose slots declare their categories, as trees want it."""
-
-    n_classes: int
-    n_attributes: int
-
-    @classmethod
-    def of(cls, encoder: Encoder) -> TreeFeatures:
-        """The layout that suits an encoder."""
-        return cls(min(encoder.n_classes, _ACTIVITY_VALUES), len(encoder.attributes))
-
-    @property
-    def max_bins(self) -> int:
-        """The most values that a slot can take."""
-        return max(self.n_classes, ATTRIBUTE_LABELS + 1)
-
-    def vector(self) -> Column:
-        """The latest activities, the attributes, a flag per activity seen, and the length."""
-        top_code = self.n_classes - 1
-        recent = F.array(*[F.least(recent_code(i), F.lit(top_code)) for i in range(RECENT_STEPS)])
-        labels = F.transform("features", lambda code: F.greatest(code, F.lit(0)))
-        seen = F.transform(
-            F.sequence(F.lit(1), F.lit(top_code)),
-            lambda code: F.array_contains("sequence.seen", code).cast("int"),
+    def regressor(self) -> GBTRegressor:
+        """The unfitted trees, for rows with a ``vector`` and a ``label``."""
+        return GBTRegressor(
+            featuresCol="vector",
+            lossType="absolute",
+            maxIter=self.iterations,
+            maxDepth=self.depth,
+            stepSize=self.step_size,
+            minInstancesPerNode=self.min_leaf_cases,
+            maxBins=64,
+            seed=DEFAULT_SEED,
         )
-        values = F.concat(recent, labels, seen, F.array("sequence.length")).cast("array<double>")
-
-        sizes = [self.n_classes] * RECENT_STEPS + [ATTRIBUTE_LABELS + 1] * self.n_attributes
-        sizes += [2] * top_code
-        slots = {
-            "nominal": [{"idx": index, "num_vals": size} for index, size in enumerate(sizes)],
-            "numeric": [{"idx": len(sizes)}],
-        }
-        metadata = {"ml_attr": {"num_attrs": len(sizes) + 1, "attrs": slots}}
-        return array_to_vector(values).alias("vector", metadata=metadata)
-
-
-@dataclass(frozen=True)
-class TimeScale:
-    """Remaining seconds around their median, in units of their spread.
-
-    Under absolute loss a tree moves a prediction by about the step size, which would be nothing
-    on a scale of seconds.
-    """
-
-    median: float
-    spread: float
-
-    @classmethod
-    def of(cls, cases: DataFrame) -> TimeScale:
-        """Measure the ``remaining`` times of training cases, unmoved by a few wild values."""
-        low, median, high = exact_quantiles(cases, "remaining", [0.05, 0.5, 0.95])
-        if median is None:
-            raise ModelError("there are no training cases to learn from")
-        return cls(median, max((high - low) / 4, 1.0))
-
-    def scaled(self) -> Column:
-        """``remaining`` on this scale."""
-        return (F.col("remaining") - self.median) / self.spread
-
-    def coarse(self) -> Column:
-        """``remaining`` on this scale, to within 1%, on a binary grid whose sums are exact."""
-        magnitude = F.floor(F.log2(F.abs(self.scaled())))
-        step = F.greatest(F.pow(2.0, magnitude - _LABEL_BITS + 1), F.lit(_FINEST_LABEL_STEP))
-        return F.rint(self.scaled() / step) * step
-
-    def seconds(self, scaled: Column) -> Column:
-        """A value on this scale, back in seconds."""
-        return scaled * self.spread + self.median
 
 
 @dataclass(frozen=True)
 class TimeModel:
     """A fitted time model."""
 
-    features: TreeFeatures
+    effects: ContextEffects
     scale: TimeScale
     trees: GBTRegressionModel
 
@@ -131,64 +51,48 @@ class TimeModel:
         cls, cases: DataFrame, encoder: Encoder, settings: TimeSettings = TimeSettings()
     ) -> TimeModel:
         """Learn ``remaining`` from the model inputs of the given cases."""
-        features, scale = TreeFeatures.of(encoder), TimeScale.of(cases)
-        with weighted_examples(cases, features, scale) as (examples, n_cases):
-            return cls(features, scale, boosted_trees(features, settings, n_cases).fit(examples))
+        effects, scale, rows = labelled_vectors(cases, encoder)
+        with cached_for_fitting(rows, ["trace_id"], ["vector", "label"]) as examples:
+            return cls(effects, scale, settings.regressor().fit(examples))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TimeModel:
         """Read back what ``save`` stored."""
         layout = read_record(spark, f"{path}/layout")
-        trees = GBTRegressionModel.load(f"{path}/trees")
-        return cls(TreeFeatures(**layout["features"]), TimeScale(**layout["scale"]), trees)
+        effects = ContextEffects(spark.read.parquet(f"{path}/effects"), layout["n_attributes"])
+        return cls(effects, TimeScale(**layout["scale"]), GBTRegressionModel.load(f"{path}/trees"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a new folder."""
         self.trees.save(f"{path}/trees")
-        layout = {"features": asdict(self.features), "scale": asdict(self.scale)}
+        self.effects.table.write.parquet(f"{path}/effects")
+        layout = {"n_attributes": self.effects.n_attributes, "scale": asdict(self.scale)}
         write_record(spark, layout, f"{path}/layout")
 
     def predict(self, cases: DataFrame) -> DataFrame:
-        """Add ``predicted_remaining``, in seconds and unclamped. No rows are shuffled."""
-        scored = self.trees.transform(cases.select("*", self.features.vector()))
+        """Add ``predicted_remaining``, in seconds and unclamped, to stored cases."""
+        scored = self.trees.transform(self.effects.attach(cases))
         seconds = self.scale.seconds(F.col("prediction"))
         return scored.select(*cases.columns, seconds.alias("predicted_remaining"))
 
-    def error_by_iteration(self, cases: DataFrame) -> list[float]:
-        """The mean absolute error in seconds over ``cases`` after each tree, from one pass."""
-        label, weight = self.scale.scaled().alias("label"), F.lit(1).alias("weight")
-        rows = cases.select(self.features.vector(), label, weight)
-        errors = self.trees.evaluateEachIteration(rows, "absolute")
-        return [error * self.scale.spread for error in errors]
-
-
-@contextmanager
-def weighted_examples(
-    cases: DataFrame, features: TreeFeatures, scale: TimeScale, *keep: str
-) -> Iterator[tuple[DataFrame, int]]:
-    """Cached examples with ``vector``, ``label``, ``target`` and ``weight``, and the case count.
-
-    Cases with the same inputs and nearly the same remaining time become one weighted example, so
-    the many passes of boosting run over a table that grows far more slowly than the log.
-    """
-    keys = [*INPUTS, "target", *keep]
-    merged = cases.withColumn("target", scale.coarse()).groupBy(*keys).count()
-    label = F.least(F.greatest("target", F.lit(-_LABEL_LIMIT)), F.lit(_LABEL_LIMIT)).alias("label")
-    columns = [features.vector(), label, "target", F.col("count").alias("weight"), *keep]
-    with cached_for_fitting(materialize(merged, "examples"), keys, columns) as examples:
-        yield examples, examples.agg(F.sum("weight")).first()[0]
-
-
-def boosted_trees(features: TreeFeatures, settings: TimeSettings, n_cases: int) -> GBTRegressor:
-    """The unfitted regressor for ``weighted_examples``."""
-    return GBTRegressor(
-        featuresCol="vector",
-        weightCol="weight",
-        lossType="absolute",
-        maxIter=settings.iterations,
-        maxDepth=settings.depth,
-        stepSize=settings.step_size,
-        minWeightFractionPerNode=min(settings.min_leaf_cases / n_cases, 0.25),
-        maxBins=features.max_bins,
-        seed=DEFAULT_SEED,
-    )
+    def predict_by_epoch(self, cases: DataFrame) -> DataFrame:
+        """Each case once per ``epoch``, with the ``predicted_remaining`` of that many trees."""
+        scored, terms = self.effects.attach(cases), []
+        for number, (tree, weight) in enumerate(zip(self.trees.trees, self.trees.treeWeights)):
+            scored = tree.transform(scored, {tree.featuresCol: "vector", tree.predictionCol: f"tree_{number}"})
+            terms.append(F.col(f"tree_{number}") * weight)
+        sums = F.aggregate(
+            F.array(*terms),
+            F.array(F.lit(0.0)),
+            lambda sums, term: F.array_append(sums, F.element_at(sums, -1) + term),
+        )
+        epochs = scored.select(*cases.columns, F.posexplode(sums).alias("epoch", "sum"))
+        seconds = self.scale.seconds(F.col("sum"))
+        return epochs.where("epoch > 0").withColumn("predicted_remaining", seconds).drop("sum")
+
+
+def labelled_vectors(cases: DataFrame, encoder: Encoder) -> tuple[ContextEffects, TimeScale, DataFrame]:
+    """The effects and scale of training cases, and the cases with their ``vector`` and ``label``."""
+    scale = TimeScale.of(cases)
+    effects = ContextEffects.of(cases, scale.label(), len(encoder.attributes))
+    return effects, scale, effects.attach(cases, out_of_fold=True).withColumn("label", scale.label())

@@ -16,7 +16,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casecast.errors import ModelError
 from casecast.functions.labels import label_of, stack_labels
 from casecast.operators.scan import number_rows
 from casecast.operators.skew import lookup, total_bytes
@@ -28,9 +27,6 @@ from casecast.workspace import materialize
 ACTIVITY = "activity"
 UNKNOWN = -1
 
-# A model holds one output per class, which bounds the activities that it can tell apart.
-MAX_CLASSES = 10_000
-
 
 class _FieldSize(NamedTuple):
     last_code: int = 0
@@ -120,16 +116,12 @@ class Encoder:
         """The number of activity codes, padding included."""
         return self._sizes[ACTIVITY].last_code + 1
 
-    @property
-    def n_events(self) -> int:
-        """The number of events that the frequencies were counted over; 0 without frequencies."""
-        return self._sizes[ACTIVITY].n_events or 0
-
     @cached_property
     def activity_names(self) -> list[str | None]:
-        """The name of each class of a model's output, by code; ``None`` for padding."""
-        if self.n_classes > MAX_CLASSES:
-            raise ModelError(f"{self.n_classes} activities are more than {MAX_CLASSES} classes")
+        """The name of each class of a fixed-width network's output, by code; ``None`` for padding.
+
+        Such a network's shape bounds them. Other codes are named by ``decode_activities``.
+        """
         names = dict(self.entries(ACTIVITY).select("code", "label").collect())
         return [names.get(code) for code in range(self.n_classes)]
 
@@ -137,16 +129,15 @@ class Encoder:
         """One field's ``label`` and ``code`` pairs."""
         return self._rows_of(field).select("label", "code")
 
-    def commonest(self, n_labels: int, min_frequency: float) -> Encoder:
-        """The encoder with all activities, but of each attribute only its most frequent labels."""
-        is_common = (F.col("code") <= n_labels) & (F.col("frequency") >= min_frequency)
-        kept = self.vocabulary.where((F.col("field") == ACTIVITY) | is_common)
-        return replace(self, vocabulary=kept)
-
     def encode_activities(self, events: DataFrame, name: str = "code") -> DataFrame:
         """Add the code of each event's activity; null if the activity is unknown."""
         return self._with_code(events, ACTIVITY, name, ["event_order"])
 
+    def decode_activities(self, rows: DataFrame, code: str, spread_by: Sequence[str]) -> DataFrame:
+        """Add the ``activity`` that the column ``code`` stands for; null if there is none."""
+        names, n_bytes = self.entries(ACTIVITY).toDF(ACTIVITY, code), self._sizes[ACTIVITY].n_bytes
+        return lookup(rows, names, [code], spread_by, table_bytes=n_bytes)
+
     def encode_attributes(
         self, rows: DataFrame, spread_by: Sequence[str] = ("trace_id",)
     ) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casecast.functions.draws import DEFAULT_SEED, cut_point
-from casecast.functions.sequences import first_items, items_after, list_sum, pad
+from casecast.functions.sequences import first_items, items_after, list_sum, ordered_list, pad
 from casecast.operators.encoder import UNKNOWN, Encoder
 from casecast.operators.sampling import DEFAULT_TEST_SHARE, assign_split
 from casecast.operators.scan import scan
-from casecast.operators.timeline import at_first_event, case_traces, event_timeline
+from casecast.operators.timeline import at_first_event, case_traces, event_timeline, summarize_cases
 from casecast.workspace import materialize
 
 
@@ -63,26 +63,75 @@ def require_balance(cuts: DataFrame) -> DataFrame:
     return cuts.where(F.assert_true(balanced, complaint).isNull())
 
 
+def cut_times() -> list[Column]:
+    """Aggregates of a timeline that carries ``k``: the case's ``k``, ``elapsed``, ``remaining``."""
+    ahead = F.col("position") - F.col("k")
+    steps_to_come = F.when(ahead > 0, F.col("activity_duration")).otherwise(0)
+    gaps_to_come = F.when(ahead >= 0, F.col("transition_duration")).otherwise(0)
+    return [
+        F.max("k").alias("k"),
+        F.max(F.when(ahead == 0, F.col("elapsed"))).alias("elapsed"),
+        F.sum(steps_to_come + gaps_to_come).alias("remaining"),
+    ]
+
+
+def before_cut(column: str) -> Column:
+    """An aggregate of such a timeline that lists a column up to and including event ``k``."""
+    return ordered_list(column, where=F.col("position") <= F.col("k"))
+
+
+def after_cut(column: str) -> Column:
+    """An aggregate of such a timeline that lists a column after event ``k``."""
+    return ordered_list(column, where=F.col("position") > F.col("k"))
+
+
+def suffix_codes() -> Column:
+    """The aggregate that gives a cut case the target of a suffix model."""
+    return after_cut("code").alias("suffix_codes")
+
+
+def cut_cases(
+    events: DataFrame,
+    encoder: Encoder,
+    *aggregates: Column,
+    step: Column | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """One row per case, cut at random: its times, prefix ``sequence`` and attribute ``features``.
+
+    ``aggregates`` add case columns within the same single shuffle, and may use the events'
+    ``position`` and ``k``. The job fails unless elapsed and remaining time add up to each total.
+    """
+    timeline = event_timeline(encoder.encode_activities(events), step)
+    cases = summarize_cases(
+        timeline.withColumn("k", cut_point(F.col("n"), seed)),
+        *cut_times(),
+        before_cut("code").alias("sequence"),
+        *at_first_event(*encoder.attributes),
+        *aggregates,
+    )
+    return require_balance(encoder.attribute_vector(cases))
+
+
 def padded_examples(
     events: DataFrame,
     encoder: Encoder,
     step: Column | None = None,
     test_share: float = DEFAULT_TEST_SHARE,
     seed: int = DEFAULT_SEED,
+    with_suffix: bool = True,
 ) -> DataFrame:
-    """One fixed-width example per case, cut at random and split, for an outside trainer.
+    """One fixed-width example per case, cut at random and split, for an outside trainer."""
+    targets = [suffix_codes()] if with_suffix else []
+    stored = materialize(cut_cases(events, encoder, *targets, step=step, seed=seed), "examples")
+    return in_fixed_width(assign_split(stored, test_share, seed), encoder.max_length)
+
 
-    The rows come ordered by split and case. Padding is added last, after everything is stored and
-    shuffled, since most of a padded list is zeros.
+def in_fixed_width(cases: DataFrame, width: int) -> DataFrame:
+    """Cut and split cases ordered by split and case, with their lists of codes padded.
+
+    Padding is added last, after the rows are shuffled, since most of a padded list is zeros.
     """
-    traces = encoder.attribute_vector(encoded_traces(events, encoder, step))
-    cuts = cut_traces(traces.withColumn("k", cut_point(F.col("n"), seed)))
-    stored = materialize(cuts.drop("activities", "activity_durations", "transition_durations"))
-    ordered = assign_split(stored, test_share, seed).orderBy("split", "trace_id")
-    return ordered.withColumns(
-        {
-            "max_length": F.lit(encoder.max_length),
-            "truncated_tokenized": pad(F.col("prefix"), encoder.max_length),
-            "remaining_tokenized": pad(F.col("suffix"), encoder.max_length),
-        }
-    )
+    names = {"sequence": "truncated_tokenized", "suffix_codes": "remaining_tokenized"}
+    padded = {new: pad(F.col(old), width) for old, new in names.items() if old in cases.columns}
+    return cases.orderBy("split", "trace_id").withColumns({"max_length": F.lit(width), **padded})

@@ -20,12 +20,13 @@ from casecast.sources.tables import require_columns
 from casecast.workspace import materialize
 
 
-def known_timeline(events: DataFrame, encoder: Encoder) -> DataFrame:
+def known_timeline(events: DataFrame, encoder: Encoder, step: Column | None = None) -> DataFrame:
     """The event timeline with each event's ``code``, ``known_so_far`` and the case's ``known``."""
     require_columns(events, encoder.attributes, "the log to encode")
     is_known = F.col("code").isNotNull().cast("int")
     return event_timeline(
         encoder.encode_activities(events),
+        step,
         running={"known_so_far": is_known},
         totals={"known": is_known},
     )

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from casecast.functions.clock import seconds_between
 from casecast.functions.sequences import ordered_list
 from casecast.operators.scan import scan
+from casecast.sources.tables import require_columns
+
+CLOCK, BOOKED = "clock", "booked"
 
 
 def clock_step() -> Column:
@@ -22,6 +25,13 @@ def booked_step() -> Column:
     return F.coalesce(F.col("duration"), F.lit(0)).cast("long")
 
 
+def step_time(events: DataFrame, time_basis: str) -> Column:
+    """A step's time on the basis ``clock`` or ``booked``. Fails if the log cannot give it."""
+    if time_basis == BOOKED:
+        require_columns(events, ["duration"], "a log with booked times")
+    return {CLOCK: clock_step, BOOKED: booked_step}[time_basis]()
+
+
 def event_timeline(
     events: DataFrame,
     step: Column | None = None,

@@ -12,7 +12,9 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from pathlib import Path
+from typing import Any, TypeVar
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,8 @@ from casecast.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_Result = TypeVar("_Result")
+
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _RUN_NAME = f"casecast-{uuid.uuid4().hex}"
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
@@ -59,6 +63,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scoped_folder.reset(token)
 
 
+def releases_scratch(job: Callable[..., _Result]) -> Callable[..., _Result]:
+    """Run a job that stores all it returns in a ``scratch_scope`` of its own.
+
+    The job's first argument is its session or one of its tables.
+    """
+
+    @wraps(job)
+    def scoped(first: SparkSession | DataFrame, *args: Any, **options: Any) -> _Result:
+        with scratch_scope(first.sparkSession if isinstance(first, DataFrame) else first):
+            return job(first, *args, **options)
+
+    return scoped
+
+
 def materialize(
     rows: DataFrame, name: str = "stage", spark: SparkSession | None = None
 ) -> DataFrame:

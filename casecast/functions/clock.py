@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Dates, and times to the minute, second or nanosecond, each with or without an offset.
+ISO_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd['T'][ ]HH:mm[:ss][.SSSSSSSSS][XXX]")
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _LOCAL_TIME = r"(?!0000)\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 _ZONE = r"Z|[+-](?:[01]\d|2[0-3]):[0-5]\d"
@@ -39,13 +44,37 @@ def parse_utc(text: Column) -> Column:
     return local - F.make_dt_interval(mins=ahead)
 
 
-def parse_formatted(text: Column, pattern: str) -> Column:
-    """Read a time by a Spark datetime pattern, as UTC if it has no zone; null if it doesn't fit."""
-    options = {"timestampFormat": pattern, "timeZone": "UTC", "sep": "\t"}
-    return instant_as_utc(F.from_csv(text, "instant timestamp", options)["instant"])
+def parse_formatted(text: Column, *patterns: str) -> Column:
+    """Read a time by the first Spark datetime pattern that fits, or give null.
+
+    A time without a zone is UTC, missing parts are zero, and digits beyond microseconds are
+    dropped.
+    """
+
+    def by_pattern(pattern: str) -> Column:
+        options = {"timestampFormat": pattern, "timeZone": "UTC", "sep": "\t"}
+        instant = F.from_csv(text, "instant timestamp", options)["instant"]
+        # A failed parse costs an exception, so a text must first have the pattern's punctuation.
+        return F.when(text.rlike(_outline(pattern)), instant)
+
+    return instant_as_utc(F.coalesce(*map(by_pattern, patterns)))
 
 
 def instant_as_utc(instant: Column) -> Column:
     """The UTC wall-clock time of a ``timestamp`` that carries a zone."""
     since_epoch = F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
     return F.expr(_EPOCH) + since_epoch
+
+
+def _outline(pattern: str) -> str:
+    """A regular expression that every text of a datetime pattern matches."""
+
+    def widen(part: re.Match) -> str:
+        if part["quoted"] is not None:
+            return re.escape(part["quoted"] or "'")
+        if part["letter"]:
+            return r"[+-]?\d+" if re.fullmatch("[ydHhmsS]+|MM?", part[0]) else ".+"
+        return {"[": "(?:", "]": ")?"}.get(part[0], re.escape(part[0]))
+
+    parts = re.sub(r"'(?P<quoted>[^']*)'|(?P<letter>[A-Za-z])(?P=letter)*|.", widen, pattern)
+    return rf"(?i)\A{parts}\z"

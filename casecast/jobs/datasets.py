@@ -46,7 +46,9 @@ def store_case_splits(events: DataFrame, out_dir: str) -> DataFrame:
 
 
 @releases_scratch
-def store_training_set(events: DataFrame, columns: Sequence[str], out_dir: str, time_basis: str = CLOCK) -> DataFrame:
+def store_training_set(
+    events: DataFrame, columns: Sequence[str], out_dir: str, time_basis: str = CLOCK
+) -> DataFrame:
     """Store these columns of the padded examples as ``examples``, beside their ``encoder``."""
     encoder = Encoder.fit(events)
     encoder.save(f"{out_dir}/encoder")

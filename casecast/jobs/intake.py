@@ -15,7 +15,7 @@ from casecast.sources import csv_log
 from casecast.sources.csv_log import CsvLayout
 from casecast.sources.event_log import complete_events
 from casecast.sources.store import save_table
-from casecast.workspace import materialize
+from casecast.workspace import materialize, releases_scratch
 
 logger = logging.getLogger(__name__)
 
@@ -48,12 +48,14 @@ def read_csv_events(
 ) -> DataFrame:
     """The events of CSV files, in file order. Without a declared ``layout`` it is inferred."""
     layout = layout or CsvLayout.infer(spark, csv_path)
-    stored = materialize(csv_log.parse_lines(csv_log.read_lines(spark, csv_path), layout), "parsed")
+    lines = csv_log.with_column_places(csv_log.read_lines(spark, csv_path), layout)
+    stored = materialize(csv_log.parse_lines(lines, layout), "parsed")
     parsed = csv_log.number_lines(stored)
     screen_lines(parsed, out_dir, strict)
     return csv_log.accepted_events(parsed).drop("file_order")
 
 
+@releases_scratch
 def ingest_csv(
     spark: SparkSession,
     csv_path: str,

@@ -34,6 +34,10 @@ class StoredLog:
         """The surviving rows, each with its winning ``update_id`` or null."""
         return _surviving(self._table.read())
 
+    def version(self) -> int:
+        """A number that rises with every commit."""
+        return self._table.latest().number
+
     def pending(self, updates: DataFrame) -> DataFrame:
         """The rows that these updates would write: per position the newest, if it is news."""
         stored = self._table.read()
@@ -67,17 +71,25 @@ class CaseTable:
         """Store the log and build all its cases, unless an earlier run has done so."""
         self.log.initialize(log)
         if not self._cases.exists():
-            self._cases.replace(_build_cases(self.log.read()))
+            self._cases.replace(_build_cases(self.log.read()).withColumn("revised", F.lit(False)))
 
     def read(self) -> DataFrame:
         """The current cases. One that has lost all its events is stored without activities."""
-        return self._cases.read().where(F.col("activities").isNotNull())
+        return self._cases.read().where(F.col("activities").isNotNull()).drop("revised")
+
+    def net_changes(self) -> DataFrame:
+        """The cases that differ between the table as it was first built and as it is now."""
+        revised = self._cases.read().where("revised").drop("revised")
+        first = self._cases.read(min(version.number for version in self._cases.finished()))
+        before = first.drop("revised").join(revised, "trace_id", "left_semi")
+        return _differences(before, revised.where(F.col("activities").isNotNull()))
 
     def refresh(self, updates: DataFrame) -> DataFrame:
         """Apply updates, rebuilding only the cases they touch, and return the cases that differ.
 
         The log is written last. After a stop at any earlier point the updates are still pending,
-        so running them again completes the work.
+        so running them again completes the work. The changes are filed under the version of the
+        log that they start from, and therefore only once.
         """
         pending, before = self.log.pending(updates), self.log.read()
         positions = pending.select("event_order")
@@ -94,10 +106,9 @@ class CaseTable:
             "changes",
         )
 
-        self.changes.append(changes)
-        self._cases.upsert(
-            changes.select("trace_id", "activities_after", "total_after").toDF(*_CASE_COLUMNS)
-        )
+        self.changes.append(changes, batch=self.log.version())
+        rebuilt = changes.select("trace_id", "activities_after", "total_after", F.lit(True))
+        self._cases.upsert(rebuilt.toDF(*_CASE_COLUMNS, "revised"))
         self.log.commit(pending)
         return changes
 

@@ -55,7 +55,9 @@ class TrainingSet:
     ) -> TrainingSet:
         """Fit the encoder on all events, then cut and split the cases, as ``cut_cases`` does."""
         step, encoder = step_time(events, time_basis), Encoder.fit(events)
-        stored = materialize(cut_cases(events, encoder, *aggregates, step=step, seed=seed), "examples")
+        stored = materialize(
+            cut_cases(events, encoder, *aggregates, step=step, seed=seed), "examples"
+        )
         return cls(encoder, assign_split(stored, test_share, seed), time_basis)
 
     @property
@@ -119,7 +121,9 @@ def label_contexts(n_attributes: int, *beside: Column) -> list[Column]:
 
 @contextmanager
 def cached_for_fitting(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str | Column], n_tasks: int | None = None
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[
+        str | Column
+    ], n_tasks: int | None = None
 ) -> Iterator[DataFrame]:
     """Cache ``columns`` of stored rows in even partitions, for a learner's many passes.
 

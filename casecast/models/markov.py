@@ -1,8 +1,8 @@
 """Expected remaining steps and seconds, reading the process map as an absorbing Markov chain.
 
-Spark reduces the events to one row per group and transition. What remains after an activity is
-then ``b + P b + P² b + ...``, where ``P`` holds the transition probabilities and ``b`` the mean cost
-of the next move. One self-join squares ``P`` and doubles the number of terms, so even a loop that is
+Spark reduces the events to one row per group and transition. What remains after an activity is then
+``b + P b + P² b + ...``, where ``P`` holds the transition probabilities and ``b`` the mean cost of
+the next move. One self-join squares ``P`` and doubles the number of terms, so even a loop that is
 taken 99 times in 100 is summed in a dozen rounds. Every case ends, so the powers of ``P`` vanish.
 """
 
@@ -34,14 +34,20 @@ def expected_remainders(events: DataFrame, by: str) -> DataFrame:
         value = F.col(total) / F.col("n_events")
         return F.struct(F.lit(kind).alias("kind"), target.alias("target"), value.alias("value"))
 
-    costs = [entry(kind, F.lit(""), total) for kind, total in zip(_EXPECTATIONS, ("moves", "seconds"))]
+    costs = [
+        entry(kind, F.lit(""), total) for kind, total in zip(_EXPECTATIONS, ("moves", "seconds"))
+    ]
     entries = F.array(entry(_CHANCE, F.col("target"), "moves"), *costs)
     table = _summed(moves.join(states, _STATE).select(*_STATE, F.inline(entries)))
     while not (chances := table.where(F.col("kind") == _CHANCE)).isEmpty():
-        first_half = chances.select(*_STATE, F.col("target").alias("via"), F.col("value").alias("chance"))
+        first_half = chances.select(
+            *_STATE, F.col("target").alias("via"), F.col("value").alias("chance")
+        )
         second_half = first_half.join(table.withColumnRenamed("activity", "via"), ["group", "via"])
         second_half = second_half.withColumn("value", F.col("chance") * F.col("value"))
-        table = _summed(table.where(F.col("kind") != _CHANCE).union(second_half.select(*table.columns)))
+        table = _summed(
+            table.where(F.col("kind") != _CHANCE).union(second_half.select(*table.columns))
+        )
 
     solved = table.groupBy(*_STATE).pivot("kind", list(_EXPECTATIONS)).sum("value")
     return states.join(solved, _STATE, "left").fillna(0.0).withColumnRenamed("group", by)

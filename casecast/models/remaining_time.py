@@ -79,7 +79,9 @@ class TimeModel:
         """Each case once per ``epoch``, with the ``predicted_remaining`` of that many trees."""
         scored, terms = self.effects.attach(cases), []
         for number, (tree, weight) in enumerate(zip(self.trees.trees, self.trees.treeWeights)):
-            scored = tree.transform(scored, {tree.featuresCol: "vector", tree.predictionCol: f"tree_{number}"})
+            scored = tree.transform(
+                scored, {tree.featuresCol: "vector", tree.predictionCol: f"tree_{number}"}
+            )
             terms.append(F.col(f"tree_{number}") * weight)
         sums = F.aggregate(
             F.array(*terms),
@@ -91,8 +93,12 @@ class TimeModel:
         return epochs.where("epoch > 0").withColumn("predicted_remaining", seconds).drop("sum")
 
 
-def labelled_vectors(cases: DataFrame, encoder: Encoder) -> tuple[ContextEffects, TimeScale, DataFrame]:
+def labelled_vectors(
+    cases: DataFrame, encoder: Encoder
+) -> tuple[ContextEffects, TimeScale, DataFrame]:
     """The effects and scale of training cases, and the cases with their ``vector`` and ``label``."""
     scale = TimeScale.of(cases)
     effects = ContextEffects.of(cases, scale.label(), len(encoder.attributes))
-    return effects, scale, effects.attach(cases, out_of_fold=True).withColumn("label", scale.label())
+    return effects, scale, effects.attach(cases, out_of_fold=True).withColumn(
+        "label", scale.label()
+    )

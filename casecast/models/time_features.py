@@ -1,9 +1,9 @@
 """A case's prefix and labels as a few numbers that trees can split on.
 
 Each context of a case, such as its whole prefix, one of its steps or one of its labels, is replaced
-by its effect: how much longer than usual the training cases in that context had left, shrunk towards
-nothing where they are few (Micci-Barreca, 2001). A training case gets the effects that were measured
-without its own fold, or a rare label would simply give away its case's answer.
+by its effect: how much longer than usual the training cases in that context had left, shrunk
+towards nothing where they are few (Micci-Barreca, 2001). A training case gets the effects that were
+measured without its own fold, or a rare label would simply give away its case's answer.
 """
 
 from __future__ import annotations
@@ -95,7 +95,9 @@ class ContextEffects:
         """
         keys = [*INPUTS, "effect_fold"]
         cases = cases.withColumn("effect_fold", _fold() if out_of_fold else F.lit(_FOLDS))
-        inputs = cases.select(*keys).distinct().repartition(shuffle_partitions(cases.sparkSession), *keys)
+        inputs = cases.select(*keys).distinct().repartition(
+            shuffle_partitions(cases.sparkSession), *keys
+        )
         inputs = materialize(inputs.withColumn("input", F.monotonically_increasing_id()), "inputs")
         contexts = _each_context(inputs, self.n_attributes).drop(*INPUTS)
         found = lookup(contexts, self.table, ["key"], ["input"])
@@ -112,7 +114,9 @@ class ContextEffects:
         vectors = materialize(inputs.join(listed, "input").drop("input"), "vectors")
 
         whole = array_to_vector(F.array_append("vector", F.size("sequence").cast("double")))
-        return lookup(cases, vectors, keys, cases.columns).withColumn("vector", whole).drop("effect_fold")
+        return lookup(
+            cases, vectors, keys, cases.columns
+        ).withColumn("vector", whole).drop("effect_fold")
 
 
 def _fold() -> Column:
@@ -122,7 +126,9 @@ def _fold() -> Column:
 def _each_context(cases: DataFrame, n_attributes: int) -> DataFrame:
     """One row per ``kind`` and ``key``. The last two kinds have a key per activity and per step."""
     last = last_step_context()
-    single = [last, *path_contexts(), *label_contexts(n_attributes), *label_contexts(n_attributes, last)]
+    single = [
+        last, *path_contexts(), *label_contexts(n_attributes), *label_contexts(n_attributes, last)
+    ]
     activities = F.transform(F.array_distinct("sequence"), lambda code: context_key("seen", code))
     steps = F.transform("sequence", lambda code, at: context_key("step", at, code))
     kinds = F.posexplode(F.array(*map(F.array, single), activities, steps)).alias("kind", "keys")

@@ -1,7 +1,8 @@
 """How often each activity comes each number of steps after another, in cases of any length.
 
 Pairing every event with every later one is quadratic in a case's length. In a long case the same
-counts are cross-correlations, which a Fourier transform gives for two whole pages of events at once.
+counts are cross-correlations, which a Fourier transform gives for two whole pages of events at
+once.
 """
 
 from __future__ import annotations
@@ -29,9 +30,9 @@ _COUNTS = "last_activity string, ahead long, activity string, count long"
 def lag_counts(cuts: DataFrame, steps: DataFrame, page_events: int = PAGE_EVENTS) -> DataFrame:
     """The ``count`` of each ``activity`` that lies ``ahead`` steps after a ``last_activity``.
 
-    ``steps`` are stored events with ``trace_id``, ``position``, ``n`` and ``activity``. ``cuts`` have
-    ``trace_id``, ``n``, a position ``k``, its ``last_activity``, and how far that activity should
-    ``reach``. Whether a case is paired or transformed never changes a count.
+    ``steps`` are stored events with ``trace_id``, ``position``, ``n`` and ``activity``. ``cuts``
+    have ``trace_id``, ``n``, a position ``k``, its ``last_activity``, and how far that activity
+    should ``reach``. Whether a case is paired or transformed never changes a count.
     """
     is_long = F.col("n") > PAIRED_EVENTS
     cuts = cuts.where((F.col("reach") >= 1) & (F.col("k") < F.col("n")))
@@ -71,7 +72,9 @@ def _correlate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ahead = np.arange(length) + first.as_py() - cuts.max()
             wanted = (ahead >= 1) & (ahead <= reach.as_py())
             for code, activity in enumerate(page.dictionary):
-                counts = np.rint(np.fft.irfft(spectrum * np.fft.rfft(codes == code, length), length))
+                counts = np.rint(
+                    np.fft.irfft(spectrum * np.fft.rfft(codes == code, length), length)
+                )
                 found = np.flatnonzero(wanted & (counts > 0))
                 yield pa.record_batch(
                     {

@@ -61,8 +61,9 @@ def refresh_case_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Rebuild just the cases that log updates touch, and show each one before and after."""
     cases = CaseTable(spark, output_folder(spark, out_dir))
     cases.initialize(read_table(spark, data_dir, "event_log"))
+    cases.refresh(read_table(spark, data_dir, "log_updates"))
     return shaped(
-        cases.refresh(read_table(spark, data_dir, "log_updates")),
+        cases.net_changes(),
         "trace_id long, change_kind string, activities_before array<string>, total_before long, "
         "activities_after array<string>, total_after long",
     )

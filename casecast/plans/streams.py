@@ -12,10 +12,10 @@ from casecast.jobs.training import model_path, train_for_scoring
 from casecast.models.bundle import bundle_versions
 from casecast.operators.sla import median_sla
 from casecast.operators.timeline import case_totals
-from casecast.plans.folder import csv_files, finished_events, output_folder, shaped
-from casecast.sources.csv_log import stream_lines
+from casecast.plans.folder import finished_events, output_folder, shaped
+from casecast.sources.csv_log import add_files, stream_lines
+from casecast.sources.records import pinned_record
 from casecast.sources.service import read_service_activities, read_service_encoder
-from casecast.sources.store import VersionedFolder
 from casecast.sources.tables import read_table, stream_table
 from casecast.streaming.alerts import SlaAlerts
 from casecast.streaming.cases import CsvDropFolder, RiskForecasts, RunningPrefixes
@@ -40,8 +40,8 @@ def stream_csv_drop_folder(
 ) -> DataFrame:
     """Keep a case table current from CSV files as they are dropped off, cases spanning files."""
     job = CsvDropFolder(spark, output_folder(spark, out_dir))
-    drop = VersionedFolder(spark, f"{job.folder}/drop")
-    folder = drop.latest().path if drop.exists() else csv_files(spark, data_dir, drop.begin().path)
+    folder = f"{job.folder}/drop"
+    add_files(read_table(spark, data_dir, "log_file_lines"), folder)
     return job.catch_up(stream_lines(spark, folder)).select(
         "trace_id", "activities", "total_duration", "n_files", "account_ref"
     )
@@ -62,8 +62,12 @@ def stream_running_case_prefixes(
 
 def stream_sla_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Alert once each when a running case outlasts the SLA, 1.5 times it and twice it."""
-    sla = median_sla(materialize(case_totals(finished_events(spark, data_dir))))
-    job = SlaAlerts(spark, output_folder(spark, out_dir), sla)
+
+    def sla_at_the_start() -> dict:
+        return {"sla": median_sla(materialize(case_totals(finished_events(spark, data_dir))))}
+
+    out_dir = output_folder(spark, out_dir)
+    job = SlaAlerts(spark, out_dir, **pinned_record(spark, f"{out_dir}/sla", sla_at_the_start))
     alerts = job.catch_up(stream_table(spark, data_dir, "live_events"))
     return alerts.select("trace_id", "alert_level", "threshold")
 

@@ -8,7 +8,7 @@ line must be reported with its number and its exact text.
 from __future__ import annotations
 
 import csv
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from casecast.errors import SchemaError
 from casecast.functions.clock import parse_formatted, parse_utc
 from casecast.operators.scan import scan
+from casecast.operators.skew import lookup
+from casecast.sources import filesystem
 from casecast.sources.event_log import attribute_name
 from casecast.sources.tables import DEFAULT_BATCH_BYTES, as_ddl
 from casecast.workspace import materialize
@@ -42,11 +44,13 @@ ACCEPTED, REJECTED, IGNORED = "accepted", "rejected", "ignored"
 # The columns of a parsed line that say what became of it.
 LINE_OUTCOME = ("file_name", "line_no", "names_columns", "status", "reason", "line_text")
 
+# One field: quoted, with inner quotes doubled, or bare.
+FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+
 _SPLIT = ["file_part", "split_start"]
 _INFERRED_TYPES = ("double", "boolean")
 
 _DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 
@@ -95,11 +99,13 @@ class CsvLayout:
 
         def common_type(name: str) -> Column:
             text = F.col(attribute_name(name))
-            fits = {kind: F.count(_typed(text, kind)) == F.count(text) for kind in _INFERRED_TYPES}
+            fits = {
+                kind: F.count(typed_value(text, kind)) == F.count(text) for kind in _INFERRED_TYPES
+            }
             return F.coalesce(*[F.when(fit, kind) for kind, fit in fits.items()], F.lit("string"))
 
         further = [name for name in header if name not in STANDARD_FIELDS]
-        events = accepted_events(parse_lines(lines, as_text))
+        events = accepted_events(parse_lines(with_column_places(lines, as_text), as_text))
         types = events.agg(*map(common_type, further)).first() if further else ()
         return replace(as_text, types={**as_text.types, **dict(zip(further, types))})
 
@@ -126,6 +132,21 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     ordered.select("file_name", "line_text").write.partitionBy("file_name").text(folder)
 
 
+def add_files(lines: DataFrame, folder: str) -> None:
+    """Lay out those files of ``lines`` that ``folder`` lacks. They become visible all at once."""
+    spark = lines.sparkSession
+    if filesystem.exists(spark, folder):
+        parts = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+        present = parts.select(_file_order(F.col("_metadata.file_path"))["name"].alias("file_name"))
+        lines = lookup(
+            lines, materialize(present.distinct()), ["file_name"], ["line_no"], "left_anti"
+        )
+        if lines.isEmpty():
+            return
+    with filesystem.appearing_whole(spark, folder) as delivery:
+        write_lines(lines, delivery)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a CSV file, or of all files below a folder, with what ``number_lines`` needs."""
     return with_line_ids(_with_origin(spark.read.text(path, recursiveFileLookup=True)))
@@ -173,29 +194,56 @@ def number_lines(stored: DataFrame) -> DataFrame:
     )
 
 
+def with_column_places(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Tell the lines of files whose header differs from the layout where their columns are.
+
+    Such lines get ``column_places``: per declared column its place from 1, or 0 if it is absent.
+    """
+    file = _file_order(F.col("file_part"))
+    openings = lines.where(F.col("split_start") == 0).groupBy("file_part").agg(
+        F.min_by("line_text", "line_id").alias("line_text")
+    )
+    header = F.first("line_text").over(
+        Window.partitionBy(file["folder"], file["name"]).orderBy(file)
+    )
+    headers = openings.withColumn("line_text", header).withColumn("names", _split(layout))
+    places = F.transform(F.lit(list(layout.header)), lambda name: F.array_position("names", name))
+    is_header = F.size(F.array_except(F.lit(list(REQUIRED_FIELDS)), "names")) == 0
+    differing = headers.where(is_header & (F.col("names") != F.lit(list(layout.header))))
+    differing = materialize(differing.select("file_part", places.alias("column_places")), "headers")
+    return lines if differing.isEmpty() else lookup(lines, differing, ["file_part"], ["line_id"])
+
+
 def parse_lines(lines: DataFrame, layout: CsvLayout = SERVICE_DESK_LAYOUT) -> DataFrame:
     """Add each line's typed fields, its ``status`` and, if it is rejected, the ``reason``.
 
     Empty lines and headers, wherever they stand, are ignored. ``names_columns`` marks a line that
-    has the required header names in their declared places. Only rejected lines keep their text.
+    has every declared name in its place. Only rejected lines keep their text.
     """
     text, columns = F.col("line_text"), layout.columns
-    well_formed = text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(columns) - 1}}}\z")
-    fields = F.from_csv(text, as_ddl(dict.fromkeys(columns, "string")), _DOUBLED_QUOTES)
     # Through a generator the line is split once, and not again by every filter on its fields.
-    split = lines.withColumn("fields", F.explode(F.array(F.when(well_formed, fields))))
+    split = lines.withColumn("fields", F.explode(F.array(_split(layout))))
+    has_places = "column_places" in lines.columns
+    fields = [
+        F.get("fields", F.col("column_places")[place].cast("int") - 1 if has_places else place)
+        for place in range(len(columns))
+    ]
+
+    def names(wanted: Sequence[str]) -> Column:
+        found = F.array(*[fields[layout.header.index(name)] for name in wanted])
+        return found.eqNullSafe(F.lit(list(wanted)))
 
-    names_columns = F.lit(True)
-    for name in REQUIRED_FIELDS:
-        names_columns &= F.col("fields")[STANDARD_FIELDS[name][0]].eqNullSafe(name)
     values = {
-        name: _typed(F.col("fields")[name], kind, layout.time_format)
-        for name, kind in columns.items()
+        name: typed_value(field, kind, layout.time_format)
+        for field, (name, kind) in zip(fields, columns.items())
     }
-    typed = split.withColumns({**values, "names_columns": names_columns})
+    typed = split.withColumns({**values, "names_columns": names(layout.header)})
 
     start = layout.header_start
-    ignored = (text == "") | (text.startswith(start) if start else F.col("names_columns"))
+    is_header = text.startswith(start) if start else names(REQUIRED_FIELDS)
+    if has_places:
+        is_header |= F.col("column_places").isNotNull() & names(REQUIRED_FIELDS)
+    ignored = (text == "") | is_header
     fault = (
         F.when(F.col("fields").isNull(), "malformed")
         .when(F.col("trace_id").isNull(), "no_trace_id")
@@ -205,8 +253,9 @@ def parse_lines(lines: DataFrame, layout: CsvLayout = SERVICE_DESK_LAYOUT) -> Da
     )
     rejected = F.col("reason").isNotNull()
     status = F.when(ignored, IGNORED).when(rejected, REJECTED).otherwise(ACCEPTED)
-    assessed = typed.withColumn("reason", F.when(~ignored, fault)).drop("fields")
-    return assessed.withColumns({"status": status, "line_text": F.when(rejected, text)})
+    assessed = typed.withColumn("reason", F.when(~ignored, fault))
+    outcome = {"status": status, "line_text": F.when(rejected, text)}
+    return assessed.withColumns(outcome).drop("fields", "column_places")
 
 
 def accepted_events(parsed: DataFrame) -> DataFrame:
@@ -230,6 +279,28 @@ def file_report(parsed: DataFrame) -> DataFrame:
     )
 
 
+def typed_value(text: Column, kind: str, time_format: str | None = None) -> Column:
+    """A field's value; null for a null marker and for anything that is not of its type."""
+    if kind == "string":
+        return F.when(~text.isin(*NULL_MARKERS), text)
+    if kind == "timestamp_ntz":
+        return parse_formatted(text, time_format) if time_format else parse_utc(text)
+    if kind == "boolean":
+        return F.when(F.lower(text) == "true", True).when(F.lower(text) == "false", False)
+    return F.when(text.rlike(_INTEGER if kind == "bigint" else _DECIMAL), text.try_cast(kind))
+
+
+def _split(layout: CsvLayout) -> Column:
+    """A line's fields as a list, or null unless it has as many as the layout and sound quoting."""
+    text, names = F.col("line_text"), [f"field_{place}" for place in range(len(layout.header))]
+    well_formed = text.rlike(rf"\A{FIELD}(?:,{FIELD}){{{len(names) - 1}}}\z")
+    record = F.from_csv(text, as_ddl(dict.fromkeys(names, "string")), _DOUBLED_QUOTES)
+    listed = F.transform(
+        F.array(record), lambda fields: F.array(*[F.nvl(fields[name], F.lit("")) for name in names])
+    )
+    return F.when(well_formed, listed[0])
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("file_part"),
@@ -250,14 +321,3 @@ def _file_order(uri: Column) -> Column:
     name = unescape(F.when(parts == "", own).otherwise(unescape(whole)))
     part = F.struct(F.length(own), own)
     return F.struct(folder.alias("folder"), name.alias("name"), part.alias("part"))
-
-
-def _typed(text: Column, kind: str, time_format: str | None = None) -> Column:
-    """A field's value; null for a null marker and for anything that is not of its type."""
-    if kind == "string":
-        return F.when(~text.isin(*NULL_MARKERS), text)
-    if kind == "timestamp_ntz":
-        return parse_formatted(text, time_format) if time_format else parse_utc(text)
-    if kind == "boolean":
-        return F.when(F.lower(text) == "true", True).when(F.lower(text) == "false", False)
-    return F.when(text.rlike(_INTEGER if kind == "bigint" else _DECIMAL), text.try_cast(kind))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, TimestampType
 
-from casecast.functions.clock import instant_as_utc, parse_utc
+from casecast.functions.clock import instant_as_utc, parse_formatted, parse_utc
 from casecast.sources.tables import require_columns
 
 LOG_COLUMNS = ("trace_id", "event_order", "activity", "start_ts", "end_ts")
@@ -82,7 +82,8 @@ class ColumnMapping:
     """Which of a table's columns play which part in an event log.
 
     Several ``case`` or ``order`` columns become one struct. Without ``end``, an event ends when it
-    starts. Times may be timestamps, dates or ISO 8601 text. ``duration`` names booked step times.
+    starts. ``duration`` names booked step times. Times may be timestamps, dates or text, which is
+    ISO 8601 with seconds unless ``time_formats`` lists Spark datetime patterns to try in turn.
     """
 
     case: Sequence[str] = ("traceId",)
@@ -92,9 +93,13 @@ class ColumnMapping:
     end: str | None = "end"
     duration: str | None = None
     attributes: Sequence[str] = ()
+    time_formats: Sequence[str] = ()
 
-    def apply(self, table: DataFrame) -> DataFrame:
-        """The table as an event log. A case key with a null part is null."""
+    def apply(self, table: DataFrame, keep_texts: bool = False) -> DataFrame:
+        """The table as an event log. A case key with a null part, or an unreadable time, is null.
+
+        ``keep_texts`` adds the struct ``time_texts`` with both times as they were written.
+        """
         named = [*self.case, *self.order, self.activity, self.start, self.end, self.duration]
         require_columns(table, [*filter(None, named), *self.attributes], "the mapped table")
 
@@ -102,14 +107,19 @@ class ColumnMapping:
         for name in self.case:
             has_key &= _column(name).isNotNull()
         booked = [_column(self.duration).cast("long").alias("duration")] if self.duration else []
+        end = self.end or self.start
+        texts = F.struct(_column(self.start), _column(end)).cast(
+            "struct<start: string, end: string>"
+        )
         return table.select(
             F.when(has_key, _combined(self.case)).alias("trace_id"),
             _combined(self.order).alias("event_order"),
             _column(self.activity).cast("string").alias("activity"),
-            _utc(table, self.start).alias("start_ts"),
-            _utc(table, self.end or self.start).alias("end_ts"),
+            _utc(table, self.start, self.time_formats).alias("start_ts"),
+            _utc(table, end, self.time_formats).alias("end_ts"),
             *booked,
             *[_attribute(table, name) for name in self.attributes],
+            *([texts.alias("time_texts")] if keep_texts else []),
         )
 
 
@@ -121,10 +131,10 @@ def _combined(names: Sequence[str]) -> Column:
     return _column(names[0]) if len(names) == 1 else F.struct(*map(_column, names))
 
 
-def _utc(table: DataFrame, name: str) -> Column:
+def _utc(table: DataFrame, name: str, formats: Sequence[str]) -> Column:
     kind = table.schema[name].dataType
     if isinstance(kind, StringType):
-        return parse_utc(_column(name))
+        return parse_formatted(_column(name), *formats) if formats else parse_utc(_column(name))
     if isinstance(kind, TimestampType):
         return instant_as_utc(_column(name))
     return _column(name).cast("timestamp_ntz")

@@ -50,6 +50,16 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(made_here, True)
 
 
+@contextmanager
+def appearing_whole(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new path in ``parent`` that Spark's listings skip until the block has filled it."""
+    name = uuid.uuid4().hex
+    yield f"{parent}/_{name}"
+    system, hidden = _locate(spark, f"{parent}/_{name}")
+    if not system.rename(hidden, _locate(spark, f"{parent}/{name}")[1]):
+        raise StorageError(f"cannot publish {parent}/_{name}")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop ``FileSystem`` and ``Path`` objects behind a URI."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from casecast.sources.store import VersionedFolder
+
 
 def write_record(spark: SparkSession, record: Mapping[str, Any], path: str) -> None:
     """Store ``record`` as a one-line JSON table in a new folder."""
@@ -18,3 +20,13 @@ def write_record(spark: SparkSession, record: Mapping[str, Any], path: str) -> N
 def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read back what ``write_record`` stored."""
     return json.loads(spark.read.text(path).first().value)
+
+
+def pinned_record(
+    spark: SparkSession, path: str, make: Callable[[], Mapping[str, Any]]
+) -> dict[str, Any]:
+    """The record that the first run stored at ``path``. Only that run calls ``make``."""
+    versions = VersionedFolder(spark, path)
+    if not versions.exists():
+        write_record(spark, make(), versions.begin().path)
+    return read_record(spark, versions.latest().path)

@@ -30,8 +30,10 @@ def parse_requests(requests: DataFrame, shape: ServiceShape = SERVICE) -> DataFr
     One bad instance spoils its whole request. Keys other than the declared ones are ignored.
     """
     # Spark stops reading at the end of the first JSON value. Inside a list that must close with
-    # an end marker, a payload that is cut off or followed by more text no longer passes.
-    enclosed = F.concat(F.lit("["), "payload", F.lit(',{"is_end":"yes"}]'))
+    # an end marker, a payload that is cut off or followed by more text no longer passes. The
+    # marker is the payload's own digest, so no payload can bring it along.
+    marker = F.sha2("payload", 256)
+    enclosed = F.concat(F.lit("["), "payload", F.lit(',{"is_end":"'), marker, F.lit('"}]'))
     schema = f"array<struct<{_INSTANCES}, is_end: string>>"
     # Through a generator the payload is parsed once, and not again by every filter on it.
     parsed = requests.withColumn(
@@ -50,7 +52,7 @@ def parse_requests(requests: DataFrame, shape: ServiceShape = SERVICE) -> DataFr
         return ~condition.eqNullSafe(True)
 
     instances = F.get("parts", 0)["instances"]
-    is_whole = (F.size("parts") == 2) & F.get("parts", 1)["is_end"].isNotNull()
+    is_whole = (F.size("parts") == 2) & (F.get("parts", 1)["is_end"] == marker)
     reason = (
         F.when(F.col("payload").isNull(), "no_payload")
         .when(fails(is_whole), "unreadable")

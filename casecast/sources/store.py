@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from casecast.sources import filesystem
 _SNAPSHOT, _CHANGE = "snapshot", "change"
 _FOLDER_NAME = re.compile(rf"(\d{{8}})-({_SNAPSHOT}|{_CHANGE})(?:-batch(\d+))?")
 _VERSION = "_version"
+_BUCKET = "key_bucket"
 
 
 @dataclass(frozen=True)
@@ -64,6 +66,15 @@ class VersionedFolder:
         suffix = "" if batch is None else f"-batch{batch}"
         return Version(number, is_snapshot, batch, f"{self.path}/{name}{suffix}")
 
+    def has_batch(self, batch: int | None) -> bool:
+        """Whether this batch is stored. Only the last one can come again; an older one fails."""
+        if batch is None:
+            return False
+        last = next((each.batch for each in self.finished() if each.batch is not None), -1)
+        if batch < last:
+            raise StorageError(f"{self.path} is past batch {batch}; was its checkpoint lost?")
+        return batch == last
+
     def _started(self) -> list[Version]:
         versions = []
         for name in filesystem.child_names(self.spark, self.path):
@@ -94,15 +105,6 @@ class Table(VersionedFolder):
         if len(self._in_force()) > max_parts:
             self.replace(self.read().orderBy(*cluster_by))
 
-    def has_batch(self, batch: int | None) -> bool:
-        """Whether this batch is stored. Only the last one can come again; an older one fails."""
-        if batch is None:
-            return False
-        last = next((each.batch for each in self.finished() if each.batch is not None), -1)
-        if batch < last:
-            raise StorageError(f"{self.path} is past batch {batch}; was its checkpoint lost?")
-        return batch == last
-
     def read(self, version: int | None = None) -> DataFrame:
         """The table's rows now, or as they were at an earlier version."""
         return self._read(self._in_force(version))
@@ -159,6 +161,64 @@ class KeyedTable(Table):
         return changed.unionByName(untouched)
 
 
+class BucketedTable(VersionedFolder):
+    """A growing table whose rows are filed in ``n_buckets`` folders by a hash of their ``key``.
+
+    Reading or compacting some buckets leaves the files of all others alone. Here a snapshot stands
+    only for the buckets that it holds. The number of buckets must never change for a table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, n_buckets: int) -> None:
+        super().__init__(spark, path)
+        self._bucket = F.pmod(F.xxhash64(key), F.lit(n_buckets)).alias(_BUCKET)
+        self._listings: dict[int, set[str]] = {}
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets in which these rows' keys lie."""
+        return sorted(row[0] for row in rows.select(self._bucket).distinct().collect())
+
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add ``rows``. Batch numbers rise, and a batch that is already stored is skipped."""
+        if not self.has_batch(batch):
+            self._write(rows, self.begin(is_snapshot=False, batch=batch))
+
+    def read(self, buckets: Sequence[int]) -> DataFrame:
+        """All rows of these buckets, of which at least one must have been written to."""
+        return self.spark.read.parquet(*chain.from_iterable(self._parts(buckets).values()))
+
+    def compact(self, buckets: Sequence[int], max_parts: int = 1) -> None:
+        """Fold each of these buckets that has too many parts into one."""
+        crowded = [each for each, parts in self._parts(buckets).items() if len(parts) > max_parts]
+        if crowded:
+            self._write(self.read(crowded), self.begin())
+
+    def _write(self, rows: DataFrame, version: Version) -> None:
+        # Rebalancing gives a small bucket one file, and splits one that holds a runaway key.
+        filed = rows.select("*", self._bucket).hint("rebalance", _BUCKET)
+        filed.write.partitionBy(_BUCKET).parquet(version.path)
+
+    def _parts(self, buckets: Sequence[int]) -> dict[int, list[str]]:
+        """Each bucket's folders, back to its last snapshot."""
+        parts, open_buckets = {bucket: [] for bucket in buckets}, set(buckets)
+        for version in self.finished():
+            if not open_buckets:
+                break
+            if version.number not in self._listings:
+                self._listings[version.number] = set(
+                    filesystem.child_names(self.spark, version.path)
+                )
+            held = {
+                each
+                for each in open_buckets
+                if f"{_BUCKET}={each}" in self._listings[version.number]
+            }
+            for bucket in held:
+                parts[bucket].append(f"{version.path}/{_BUCKET}={bucket}")
+            if version.is_snapshot:
+                open_buckets -= held
+        return parts
+
+
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` with ``rows``, and return them as stored."""
     return Table(rows.sparkSession, path).replace(rows, partition_by)

@@ -3,6 +3,7 @@
 A late event can fall anywhere in its case and changes the gaps on both sides, so a case's state is
 all its events. They are kept in a table and not in one state value, which a runaway case would
 outgrow. Each batch rebuilds only the cases it touches, with the same operators as the batch jobs.
+The events are filed in buckets by case, and a batch reads and compacts only the buckets of its own.
 """
 
 from __future__ import annotations
@@ -12,21 +13,24 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casecast.models.bundle import ModelBundle, bundle_versions
+from casecast.models.bundle import ModelBundle
 from casecast.models.inputs import INPUTS
 from casecast.operators.encoder import Encoder
 from casecast.operators.prefixes import running_prefixes
-from casecast.operators.skew import lookup, total_bytes
+from casecast.operators.skew import lookup
 from casecast.operators.timeline import at_first_event, case_traces, event_timeline
 from casecast.sources import csv_log
 from casecast.sources.csv_log import SERVICE_DESK_LAYOUT, CsvLayout
 from casecast.sources.event_log import attribute_columns, complete_events
-from casecast.sources.records import read_record, write_record
-from casecast.sources.store import KeyedTable, Table, VersionedFolder
+from casecast.sources.records import pinned_record
+from casecast.sources.store import BucketedTable, KeyedTable, Table
 from casecast.streaming.job import StreamJob, first_copies
 from casecast.workspace import materialize
 
-_MAX_EVENT_BATCHES = 256
+CASE_BUCKETS_SETTING = "spark.casecast.caseBuckets"
+
+_DEFAULT_CASE_BUCKETS = 32
+_MAX_BUCKET_PARTS = 32
 
 
 class CaseStream(StreamJob):
@@ -34,7 +38,9 @@ class CaseStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.events = Table(spark, f"{self.folder}/events")
+        wanted = int(spark.conf.get(CASE_BUCKETS_SETTING, str(_DEFAULT_CASE_BUCKETS)))
+        layout = pinned_record(spark, f"{self.folder}/layout", lambda: {"n_buckets": wanted})
+        self.events = BucketedTable(spark, f"{self.folder}/events", "trace_id", **layout)
         self.cases = KeyedTable(spark, f"{self.folder}/cases", ["trace_id"])
 
     @abstractmethod
@@ -45,22 +51,20 @@ class CaseStream(StreamJob):
         return first_copies(complete_events(stream), "event_order")
 
     def handle(self, rows: DataFrame, batch: int | None) -> None:
-        self.events.append(rows.sortWithinPartitions("trace_id"), batch)
-        self.cases.upsert(self.describe(self._whole_cases(rows, batch)), batch)
-        self.events.compact(["trace_id"], _MAX_EVENT_BATCHES)
+        buckets = self.events.buckets_of(rows)
+        self.events.append(rows, batch)
+        events = rows if batch == 0 or not buckets else self._whole_cases(rows, buckets)
+        self.cases.upsert(self.describe(events), batch)
+        self.events.compact(buckets, _MAX_BUCKET_PARTS)
 
     def result(self) -> DataFrame:
         return self.cases.read()
 
-    def _whole_cases(self, rows: DataFrame, batch: int | None) -> DataFrame:
-        """All stored events of the batch's cases. Files outside their key range are skipped."""
-        if batch == 0:
-            return rows
+    def _whole_cases(self, rows: DataFrame, buckets: list[int]) -> DataFrame:
+        """All stored events of the batch's cases."""
         touched = materialize(rows.select("trace_id").distinct(), "touched")
-        extent = touched.agg(F.min("trace_id"), F.max("trace_id"), total_bytes(touched.schema))
-        lowest, highest, n_bytes = extent.first()
-        nearby = self.events.read().where(F.col("trace_id").between(lowest, highest))
-        events = lookup(nearby, touched, ["trace_id"], ["event_order"], "left_semi", n_bytes)
+        nearby = self.events.read(buckets)
+        events = lookup(nearby, touched, ["trace_id"], ["event_order"], "left_semi")
         return materialize(events, "events")
 
 
@@ -83,18 +87,17 @@ class RiskForecasts(CaseStream):
 
     def __init__(self, spark: SparkSession, folder: str, model_path: str) -> None:
         super().__init__(spark, folder)
-        note = VersionedFolder(spark, f"{self.folder}/model_in_use")
-        if not note.exists():
-            newest = bundle_versions(spark, model_path).latest().number
-            write_record(spark, {"path": model_path, "version": newest}, note.begin().path)
-        self.bundle = ModelBundle.load(spark, **read_record(spark, note.latest().path))
+        self.bundle = ModelBundle.pinned(spark, model_path, f"{self.folder}/model_in_use")
 
     def describe(self, events: DataFrame) -> DataFrame:
         return self.bundle.forecast(events).drop(*INPUTS)
 
 
 class CsvDropFolder(CaseStream):
-    """Keeps a case table current from CSV files that arrive whole, in any order."""
+    """Keeps a case table current from CSV files that arrive whole, in any order.
+
+    Events go by file name and then by line, whichever sub-folder a file was dropped into.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, layout: CsvLayout = SERVICE_DESK_LAYOUT
@@ -107,13 +110,14 @@ class CsvDropFolder(CaseStream):
         return stream
 
     def capture(self, batch: DataFrame) -> DataFrame:
-        parsed = csv_log.parse_lines(csv_log.with_line_ids(batch), self._layout)
-        return csv_log.number_lines(super().capture(parsed))
+        lines = super().capture(csv_log.with_line_ids(batch))
+        parsed = csv_log.parse_lines(csv_log.with_column_places(lines, self._layout), self._layout)
+        return csv_log.number_lines(materialize(parsed, "parsed"))
 
     def handle(self, rows: DataFrame, batch: int | None) -> None:
         self.quarantine.append(csv_log.rejected_lines(rows), batch)
         # A line's number through all files is only known within one batch.
-        place = F.struct("file_order", "line_no")
+        place = F.struct("file_name", "file_order.folder", "line_no")
         super().handle(csv_log.accepted_events(rows).withColumn("event_order", place), batch)
 
     def describe(self, events: DataFrame) -> DataFrame:

@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -95,13 +92,6 @@ class AggregateJob(StreamJob):
 def first_copies(stream: DataFrame, key: str) -> DataFrame:
     """Let each ``key`` through once, however late its copies come.
 
-    No watermark can promise that, so the keys stay in the state store. Spark's stateful step has
-    no map-side stage, so copies are thinned before its shuffle, lest a flood of them fill one task.
+    No watermark can promise that, so the keys stay in the state store.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
-            yield batch.take(first)
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+    return stream.dropDuplicates([key])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from casecast.errors import DataQualityError, SchemaError
 from casecast.jobs.reports import report
 from casecast.operators.scan import number_rows
 from casecast.sources import csv_log
+from casecast.sources.csv_exports import read_exports
 from casecast.sources.csv_log import CsvLayout
-from casecast.sources.event_log import complete_events
+from casecast.sources.event_log import ColumnMapping, complete_events, reading_fault
 from casecast.sources.store import save_table
 from casecast.workspace import materialize, releases_scratch
 
@@ -69,6 +71,40 @@ def ingest_csv(
     return save_table(placed, f"{out_dir}/events")
 
 
+@releases_scratch
+def ingest_exports(
+    spark: SparkSession, folder: str, columns: Mapping[str, str], out_dir: str
+) -> DataFrame:
+    """Store the events of multi-line CSV exports as ``events``, and the rest as ``quarantine``."""
+    records = materialize(read_exports(spark, folder, columns), "parsed")
+    rejected = records.where(F.col("reason").isNotNull())
+    save_table(
+        rejected.select("file_name", "line_no", "reason", "record_text"), f"{out_dir}/quarantine"
+    )
+    events = records.where(F.col("reason").isNull()).drop("reason", "record_text")
+    placed = number_rows(events, ["trace_id"], ["record_order"], "position")
+    return save_table(placed, f"{out_dir}/events")
+
+
+@releases_scratch
+def ingest_table(
+    table: DataFrame, mapping: ColumnMapping, out_dir: str, strict: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Part any table into ``events`` and a ``quarantine``; store and return both.
+
+    Rejected rows keep their ``time_texts`` and say why in ``status``, and the ``rows`` report
+    counts each status. ``strict`` fails on an unreadable time, and then stores no events.
+    """
+    rows = materialize(mapping.apply(table, keep_texts=True), "mapped")
+    rows = rows.withColumn("status", F.coalesce(reading_fault(), F.lit("ok")))
+    quarantine = save_table(rows.where(F.col("status") != "ok"), f"{out_dir}/quarantine")
+    report(rows.groupBy("status").agg(F.count("*").alias("n_rows")), out_dir, "rows")
+    if strict and (row := quarantine.where("start_ts IS NULL OR end_ts IS NULL").first()):
+        raise DataQualityError(f"row {row.event_order} has an unreadable time: {row.time_texts}")
+    events = complete_events(rows).drop("status", "time_texts")
+    return save_table(events, f"{out_dir}/events"), quarantine
+
+
 def validate_log(log: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
     """Part a log into ``clean_log`` and ``quarantine``, and return the report of all checks.
 

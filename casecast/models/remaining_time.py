@@ -20,8 +20,8 @@ class TimeSettings:
     """How the time model is fitted. Every iteration adds one tree."""
 
     iterations: int = 20
-    depth: int = 4
-    step_size: float = 0.2
+    depth: int = 5
+    step_size: float = 0.05
     min_leaf_cases: int = 20
 
     def regressor(self) -> GBTRegressor:
@@ -96,7 +96,7 @@ class TimeModel:
 def labelled_vectors(
     cases: DataFrame, encoder: Encoder
 ) -> tuple[ContextEffects, TimeScale, DataFrame]:
-    """The effects and scale of training cases, and the cases with their ``vector`` and ``label``."""
+    """The effects and scale of training cases, and the cases with ``vector`` and ``label``."""
     scale = TimeScale.of(cases)
     effects = ContextEffects.of(cases, scale.label(), len(encoder.attributes))
     return effects, scale, effects.attach(cases, out_of_fold=True).withColumn(

@@ -81,7 +81,8 @@ class ContextEffects:
 
         left = F.col("value") - F.when(F.col("kind") > 0, F.col("usual")).otherwise(0)
         effects = [
-            f"double(sum(IF(fold <> {fold}, value, NULL))) / (count_if(fold <> {fold}) + {_PRIOR_CASES})"
+            f"double(sum(IF(fold <> {fold}, value, NULL)))"
+            f" / (count_if(fold <> {fold}) + {_PRIOR_CASES})"
             for fold in range(_FOLDS + 1)
         ]
         contexts = rows.withColumn("value", left.cast("decimal(8, 6)")).groupBy("key")

@@ -20,7 +20,7 @@ def finished_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events so far of running cases, from ``live_events``, stored once each."""
     feed = live_feed(spark, data_dir)
-    needed = feed.select(*LOG_COLUMNS, *attribute_columns(feed), "received_at")
+    needed = feed.select(*LOG_COLUMNS, *attribute_columns(feed), "duration", "received_at")
     return materialize(needed.distinct(), "events")
 
 

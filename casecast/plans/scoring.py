@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casecast.analytics.deviations import deviations
+from casecast.analytics.workload import expected_workload
 from casecast.jobs import scoring, training
 from casecast.models import baselines
+from casecast.operators.timeline import BOOKED
 from casecast.plans.folder import finished_events, live_feed, output_folder, running_events, shaped
 from casecast.sources.service import read_service_encoder
 from casecast.sources.tables import read_table
@@ -24,6 +27,19 @@ def score_running_cases(
     )
 
 
+def train_and_score_booked_times(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Train both models on booked step times, and forecast the running cases on that same basis."""
+    out_dir = output_folder(spark, out_dir)
+    training.train_and_report(finished_events(spark, data_dir), out_dir, BOOKED)
+    return shaped(
+        scoring.score_cases(running_events(spark, data_dir), training.model_path(out_dir), out_dir),
+        "trace_id long, n int, time_basis string, elapsed long, predicted_sequence array<string>, "
+        "predicted_remaining double, sla double, risk_predicted int",
+    )
+
+
 def imported_time_network_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -57,6 +73,31 @@ def imported_suffix_network_scores(
     )
 
 
+def forecast_activity_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add up the steps and working time that running cases will bring, by district and activity."""
+    workload = expected_workload(
+        finished_events(spark, data_dir),
+        running_events(spark, data_dir),
+        read_service_encoder(spark, data_dir),
+        read_table(spark, data_dir, "saved_weights"),
+        "district",
+    )
+    return shaped(
+        workload,
+        "district string, activity string, n_cases long, expected_steps double, "
+        "predicted_steps long, mean_step double, expected_seconds double",
+    )
+
+
+def running_case_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find where each running case left every known path, so that its forecast has no precedent."""
+    return shaped(
+        deviations(finished_events(spark, data_dir), running_events(spark, data_dir)),
+        "trace_id long, n int, matched_length int, support long, deviating_activity string, "
+        "usual_activity string, unseen_transitions int",
+    )
+
+
 def baseline_running_case_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade running cases by historical median remainders: what a time model must improve on."""
     finished, running = finished_events(spark, data_dir), running_events(spark, data_dir)

@@ -21,7 +21,7 @@ from casecast.streaming.alerts import SlaAlerts
 from casecast.streaming.cases import CsvDropFolder, RiskForecasts, RunningPrefixes
 from casecast.streaming.landing import EventLanding
 from casecast.streaming.monitors import ForecastErrors, LatestForecasts, UnknownActivityRate
-from casecast.streaming.service import RequestScoring, RequestTraffic
+from casecast.streaming.service import BundleScoring, RequestScoring, RequestTraffic
 from casecast.workspace import materialize
 
 
@@ -77,9 +77,7 @@ def stream_risk_forecast(
 ) -> DataFrame:
     """Renew a running case's remaining time and SLA risk with every event that it gets."""
     out_dir = output_folder(spark, out_dir)
-    if not bundle_versions(spark, model_path(out_dir)).exists():
-        train_for_scoring(finished_events(spark, data_dir), out_dir, with_suffix=False)
-    job = RiskForecasts(spark, out_dir, model_path(out_dir))
+    job = RiskForecasts(spark, out_dir, _trained_time_model(spark, data_dir, out_dir))
     return shaped(
         job.catch_up(stream_table(spark, data_dir, "live_events")),
         "trace_id long, n int, elapsed long, predicted_remaining double, sla double, "
@@ -96,6 +94,15 @@ def stream_score_requests(
     return job.catch_up(stream_table(spark, data_dir, "scoring_requests"))
 
 
+def stream_serve_trained_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Train and save the time model, then answer JSON scoring requests with it as they arrive."""
+    out_dir, caller_codes = output_folder(spark, out_dir), read_service_encoder(spark, data_dir)
+    job = BundleScoring(spark, out_dir, _trained_time_model(spark, data_dir, out_dir), caller_codes)
+    return job.catch_up(stream_table(spark, data_dir, "scoring_requests"))
+
+
 def stream_request_traffic(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -139,3 +146,10 @@ def stream_latest_forecasts(
     job = LatestForecasts(spark, output_folder(spark, out_dir), encoder)
     streams = [stream_table(spark, data_dir, name) for name in ("time_scores", "suffix_scores")]
     return job.catch_up(job.merge(*streams)).drop("predicted_codes")
+
+
+def _trained_time_model(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """Where the stream's time model is saved. The first run trains it."""
+    if not bundle_versions(spark, model_path(out_dir)).exists():
+        train_for_scoring(finished_events(spark, data_dir), out_dir, with_suffix=False)
+    return model_path(out_dir)

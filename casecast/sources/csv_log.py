@@ -19,7 +19,7 @@ from casecast.functions.clock import parse_formatted, parse_utc
 from casecast.operators.scan import scan
 from casecast.operators.skew import lookup
 from casecast.sources import filesystem
-from casecast.sources.event_log import attribute_name
+from casecast.sources.event_log import attribute_name, reading_fault
 from casecast.sources.tables import DEFAULT_BATCH_BYTES, as_ddl
 from casecast.workspace import materialize
 
@@ -147,9 +147,10 @@ def add_files(lines: DataFrame, folder: str) -> None:
         write_lines(lines, delivery)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_break: str | None = None) -> DataFrame:
     """The lines of a CSV file, or of all files below a folder, with what ``number_lines`` needs."""
-    return with_line_ids(_with_origin(spark.read.text(path, recursiveFileLookup=True)))
+    text = spark.read.text(path, lineSep=line_break, recursiveFileLookup=True)
+    return with_line_ids(_with_origin(text))
 
 
 def stream_lines(
@@ -224,8 +225,9 @@ def parse_lines(lines: DataFrame, layout: CsvLayout = SERVICE_DESK_LAYOUT) -> Da
     # Through a generator the line is split once, and not again by every filter on its fields.
     split = lines.withColumn("fields", F.explode(F.array(_split(layout))))
     has_places = "column_places" in lines.columns
+    places = F.col("column_places") if has_places else F.lit(None).cast("array<long>")
     fields = [
-        F.get("fields", F.col("column_places")[place].cast("int") - 1 if has_places else place)
+        F.get("fields", F.coalesce(places[place].cast("int") - 1, F.lit(place)))
         for place in range(len(columns))
     ]
 
@@ -240,17 +242,11 @@ def parse_lines(lines: DataFrame, layout: CsvLayout = SERVICE_DESK_LAYOUT) -> Da
     typed = split.withColumns({**values, "names_columns": names(layout.header)})
 
     start = layout.header_start
-    is_header = text.startswith(start) if start else names(REQUIRED_FIELDS)
-    if has_places:
-        is_header |= F.col("column_places").isNotNull() & names(REQUIRED_FIELDS)
+    is_header = names(REQUIRED_FIELDS)
+    if start:
+        is_header = text.startswith(start) | places.isNotNull() & is_header
     ignored = (text == "") | is_header
-    fault = (
-        F.when(F.col("fields").isNull(), "malformed")
-        .when(F.col("trace_id").isNull(), "no_trace_id")
-        .when(F.col("activity").isNull(), "no_activity")
-        .when(F.col("start_ts").isNull(), "bad_start")
-        .when(F.col("end_ts").isNull(), "bad_end")
-    )
+    fault = F.when(F.col("fields").isNull(), "malformed").otherwise(reading_fault())
     rejected = F.col("reason").isNotNull()
     status = F.when(ignored, IGNORED).when(rejected, REJECTED).otherwise(ACCEPTED)
     assessed = typed.withColumn("reason", F.when(~ignored, fault))

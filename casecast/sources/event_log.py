@@ -63,6 +63,16 @@ def defect() -> Column:
     )
 
 
+def reading_fault() -> Column:
+    """Why a row that was read from text cannot be an event, naming the time at fault, or null."""
+    return (
+        F.when(F.col("trace_id").isNull(), "no_trace_id")
+        .when(F.col("activity").isNull(), "no_activity")
+        .when(F.col("start_ts").isNull(), "bad_start")
+        .when(F.col("end_ts").isNull(), "bad_end")
+    )
+
+
 def is_complete() -> Column:
     """Whether a row has a case, an activity and both times. Parquet scans apply it themselves."""
     case, activity, start, end = (

@@ -2,29 +2,35 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casecast.functions.sequences import decode, last_items
+from casecast.models.bundle import ModelBundle
 from casecast.models.recurrent.scoring import with_network_time
-from casecast.models.recurrent.weights import TIME, read_tensors
-from casecast.operators.encoder import UNKNOWN
+from casecast.models.recurrent.weights import TIME, read_tensors, require_agreement
+from casecast.operators.encoder import ACTIVITY, UNKNOWN, Encoder
 from casecast.sources.requests import invalid_requests, is_valid, parse_requests, request_instances
 from casecast.sources.service import SERVICE, ServiceShape
 from casecast.sources.store import Table
 from casecast.streaming.job import AggregateJob, StreamJob, first_copies
+from casecast.workspace import materialize
 
 
-class RequestScoring(StreamJob):
+class RequestService(StreamJob):
     """Answers each JSON request once in ``responses``; invalid ones also go to ``quarantine``."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, weights: DataFrame, shape: ServiceShape = SERVICE
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, shape: ServiceShape = SERVICE) -> None:
         super().__init__(spark, folder)
         self.responses = Table(spark, f"{self.folder}/responses")
         self.quarantine = Table(spark, f"{self.folder}/quarantine")
         self._shape = shape
-        self._tensors = read_tensors(weights, TIME, shape)
+
+    @abstractmethod
+    def answer(self, instances: DataFrame) -> DataFrame:
+        """Add the columns of the response to rows with ``input_1`` and ``input_2``."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_requests(first_copies(stream, "request_id"), self._shape)
@@ -34,8 +40,8 @@ class RequestScoring(StreamJob):
         self.quarantine.append(invalid, batch)
         # Scoring costs far more than this shuffle, which keeps a bulk request off a single task.
         instances = request_instances(rows, "request_id").repartition("request_id", "instance_no")
-        answers = with_network_time(instances, self._tensors).select(
-            "request_id", "instance_no", F.lit("ok").alias("status"), "predicted_remaining"
+        answers = self.answer(instances.withColumn("status", F.lit("ok"))).drop(
+            "input_1", "input_2"
         )
         refusals = invalid.select(
             "request_id", F.lit(0).alias("instance_no"), F.lit("invalid").alias("status")
@@ -46,6 +52,66 @@ class RequestScoring(StreamJob):
         return self.responses.read()
 
 
+class RequestScoring(RequestService):
+    """Answers with an imported time network, which reads the callers' codes as they are."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, weights: DataFrame, shape: ServiceShape = SERVICE
+    ) -> None:
+        super().__init__(spark, folder, shape)
+        self._tensors = read_tensors(weights, TIME, shape)
+
+    def answer(self, instances: DataFrame) -> DataFrame:
+        return with_network_time(instances, self._tensors)
+
+
+class BundleScoring(RequestService):
+    """Answers with a bundle saved by a training job, while callers keep their ``caller_codes``.
+
+    Codes are translated through their labels; one without a label is unseen. The bundle's version
+    is noted on the first run, so a restart goes on with the same model.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        model_path: str,
+        caller_codes: Encoder,
+        shape: ServiceShape = SERVICE,
+    ) -> None:
+        super().__init__(spark, folder, shape)
+        require_agreement(caller_codes, shape)
+        self.bundle = ModelBundle.pinned(spark, model_path, f"{self.folder}/model_in_use")
+        self._caller_codes = caller_codes
+        names = caller_codes.activity_names
+        own = dict(
+            self.bundle.encoder.entries(ACTIVITY).where(F.col("label").isin(names)).collect()
+        )
+        self._own_codes = [own.get(name) for name in names]
+
+    def answer(self, instances: DataFrame) -> DataFrame:
+        theirs, ours, key = self._caller_codes, self.bundle.encoder, ["request_id", "instance_no"]
+        table = F.lit(self._own_codes).cast("array<int>")
+        known = F.array_compact(F.transform("input_1", lambda code: F.get(table, code)))
+
+        rows = theirs.decode_attributes(instances, "input_2", "labels", key)
+        sent = {name: F.col("labels")[at] for at, name in enumerate(theirs.attributes)}
+        labels = {name: sent.get(name, F.lit(None).cast("string")) for name in ours.attributes}
+        codes = [
+            F.when(label.isNull(), UNKNOWN).otherwise(F.col(name)) for name, label in labels.items()
+        ]
+        cases = ours.encode_attributes(rows.withColumns(labels), key).select(
+            *instances.columns,
+            decode(F.col("input_1"), theirs.activity_names).alias("activities"),
+            F.struct(*key).alias("trace_id"),
+            last_items(known, ours.max_length).alias("sequence"),
+            F.array(*codes).cast("array<int>").alias("features"),
+        )
+        predicted = self.bundle.predict(materialize(cases, "inputs"))
+        return predicted.select(*instances.columns, "activities", "predicted_remaining")
+
+
 class RequestTraffic(AggregateJob):
     """Keeps request, instance and error counts per clock hour and caller."""
 

@@ -125,6 +125,26 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def timed_case(trace_id: int, steps: Sequence[tuple], day: int = 0, **labels: object) -> Rows:
+    """A case from triples of activity, start and end, in seconds since midnight of its ``day``."""
+    midnight = datetime(2025, 1, 1) + timedelta(days=day)
+    return [
+        dict.fromkeys(EVENT_FIELDS)
+        | {"trace_id": trace_id, "activity": activity, "received_at": midnight, **labels}
+        | {"event_order": 1_000_000 * trace_id + place}
+        | {"start_ts": midnight + timedelta(seconds=start)}
+        | {"end_ts": midnight + timedelta(seconds=end)}
+        for place, (activity, start, end) in enumerate(steps)
+    ]
+
+
+def regular_case(trace_id: int, path: Sequence[str], last_step: int = 60, **labels: object) -> Rows:
+    """A case with a step every ten minutes. All but the last one take a minute."""
+    lengths = [60] * (len(path) - 1) + [last_step]
+    steps = [(name, 600 * at, 600 * at + lengths[at]) for at, name in enumerate(path)]
+    return timed_case(trace_id, steps, **labels)
+
+
 def build_folder(path: Path, n_cases: int, runaway_events: int) -> Folder:
     rng = random.Random(7)
     log = _log(rng, range(n_cases), runaway_events)

@@ -1,6 +1,6 @@
 """The analyses that have no SQL statement and fit no model, against plain Python."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from functools import cache
 from statistics import mean
@@ -10,7 +10,9 @@ import pytest
 
 from casecast.evaluation.edit_similarity import edit_similarities
 from casecast.evaluation.suffix_scores import usable_scores
+from casecast.models.baselines import commonest_suffix_forecasts
 from casecast.models.markov import expected_remainders
+from casecast.operators.lags import lag_counts
 from casecast.plans import audits, process, profiling, sla
 from casecast.plans.folder import finished_events
 from casecast.sources.service import SERVICE, read_service_activities
@@ -83,12 +85,49 @@ def test_expected_remainders_satisfy_their_equations(spark, skewed):
         assert solved[state][2:] == pytest.approx((len(results), *map(mean, zip(*results))))
 
 
-def test_iterating_by_joins_finds_the_direct_solution(spark, desk):
-    events = finished_events(spark, desk.path).where("trace_id > 20 AND channel <> 'shop'")
-    direct = sorted(expected_remainders(events, "channel").collect())
-    iterated = sorted(expected_remainders(events, "channel", max_direct_activities=3).collect())
-    assert [row[:3] for row in iterated] == [row[:3] for row in direct]
-    assert np.allclose([row[3:] for row in iterated], [row[3:] for row in direct])
+def test_a_loop_that_is_taken_99_times_in_100(spark):
+    rows = builders.regular_case(1, ["Open", *["Retry"] * 100, "Close"], product="tv")
+    solved = expected_remainders(builders.frame(spark, "event_log", rows), "product").collect()
+    assert {row.activity: row[2:] for row in solved} == {
+        "Open": pytest.approx((1, 101, 60_600)),
+        "Retry": pytest.approx((100, 100, 60_000)),
+        "Close": (1, 0, 0),
+    }
+
+
+def test_lags_by_fourier_transform_equal_a_count_of_pairs(spark):
+    draw = np.random.default_rng(0)
+    paths = [draw.choice(list("abc"), size).tolist() for size in (700, 129, 128, 5, 1)]
+    reach = {"a": 1_000, "b": 37, "c": 0}
+    rows = [
+        (case, position, len(path), name, reach[name])
+        for case, path in enumerate(paths)
+        for position, name in enumerate(path, 1)
+    ]
+    steps = spark.createDataFrame(
+        rows, "trace_id long, position long, n long, activity string, reach long"
+    )
+    cuts = steps.toDF("trace_id", "k", "n", "last_activity", "reach")
+    found = lag_counts(cuts, steps.drop("reach"), page_events=100).collect()
+    assert {row[:3]: row[3] for row in found} == Counter(
+        (name, ahead, later)
+        for path in paths
+        for at, name in enumerate(path)
+        for ahead, later in enumerate(path[at + 1 : at + 1 + reach[name]], 1)
+    )
+
+
+def test_the_baseline_copes_with_a_runaway_case(spark):
+    events = spark.range(200_000).selectExpr(
+        "0L AS trace_id",
+        "id AS event_order",
+        "string(id % 3) AS activity",
+        "TIMESTAMP_NTZ '2025-01-01' AS start_ts",
+        "TIMESTAMP_NTZ '2025-01-01' AS end_ts",
+    )
+    (row,) = commonest_suffix_forecasts(events, events.where("event_order = 0")).collect()
+    assert row.support == 66_667
+    assert row.predicted_sequence == [str(step % 3) for step in range(1, 100_001)]
 
 
 def test_estimated_quantiles_are_totals_near_their_rank(spark, desk):

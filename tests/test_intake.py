@@ -7,10 +7,11 @@ from datetime import datetime
 import pytest
 
 from casecast.errors import DataQualityError, SchemaError
-from casecast.jobs.intake import ingest_csv, validate_log
+from casecast.functions.clock import ISO_FORMATS
+from casecast.jobs.intake import ingest_csv, ingest_exports, ingest_table, validate_log
 from casecast.sources import csv_log
 from casecast.sources.csv_log import CsvLayout
-from casecast.sources.event_log import attribute_columns
+from casecast.sources.event_log import ColumnMapping, attribute_columns
 from casecast.sources.requests import parse_requests
 from casecast.sources.store import Table, load_table
 from casecast.sources.tables import read_table
@@ -124,6 +125,83 @@ def test_an_export_with_its_own_habits_is_read_by_an_inferred_layout(spark, tmp_
     ]
 
 
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text(
+        f"traceId,activity,start,end,channel,product\n1,Open,{TIME},{TIME},web,fibre\n"
+    )
+    (tmp_path / "in/b.csv").write_text(
+        "activity,traceId,start,end,product,channel\n" + f"Open,2,{TIME},{TIME},fibre,web\n" * 20
+    )
+    with builders.settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        events = ingest_csv(spark, f"{tmp_path}/in", f"{tmp_path}/out", strict=True)
+    found = events.groupBy("trace_id", "activity", "channel", "product").count().collect()
+    assert sorted(found) == [("1", "Open", "web", "fibre", 1), ("2", "Open", "web", "fibre", 20)]
+
+    (tmp_path / "in/c.csv").write_text("traceId,activity,start,end,channel,colour\n")
+    with pytest.raises(SchemaError, match="c.csv"):
+        ingest_csv(spark, f"{tmp_path}/in", f"{tmp_path}/out", strict=True)
+
+
+def test_exports_keep_line_breaks_and_quarantine_whole_records(spark, tmp_path, either_limits):
+    columns = {
+        "trace_id": "bigint",
+        "activity": "string",
+        "start_ts": "timestamp_ntz",
+        "end_ts": "timestamp_ntz",
+        "note": "string",
+    }
+    source, out = tmp_path / "in", f"{tmp_path}/out"
+    source.mkdir()
+    bad = [f'1,"no\ntime",never,{TIME},', f'1,"too\nfew",{TIME}']
+    first = [
+        "trace_id,activity,start_ts,end_ts,note",
+        *[f'1,"a\n""b"",\r\n\n",{TIME},{TIME},"NA"'] * 15,
+        "",
+        *bad,
+    ]
+    (source / "a.csv").write_bytes("\n".join(first).encode())
+    (source / "b.csv").write_bytes(
+        f'end_ts,start_ts,trace_id,activity\r\n{TIME},{TIME},1," c\n"\r\n'.encode()
+    )
+    with builders.settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        events = ingest_exports(spark, str(source), columns, out).orderBy("position")
+    assert events.select("position", "file_name", "activity", "note").collect() == [
+        *[(position, "a.csv", 'a\n"b",\r\n\n', None) for position in range(1, 16)],
+        (16, "b.csv", " c\n", None),
+    ]
+    quarantine = load_table(spark, f"{out}/quarantine").select("reason", "record_text")
+    assert sorted(quarantine.collect()) == list(zip(["bad_start", "malformed"], bad))
+
+    (source / "c.csv").write_text("trace_id,activity,end_ts\n")
+    with pytest.raises(SchemaError, match="c.csv lacks start_ts"):
+        ingest_exports(spark, str(source), columns, out)
+
+
+def test_a_mapping_tries_its_time_formats_and_reports_what_it_cannot_read(spark, tmp_path):
+    times = {
+        "2025-03-09": datetime(2025, 3, 9),
+        "2025-03-09 02:30": datetime(2025, 3, 9, 2, 30),
+        "2025-03-09 02:30:01.123456999": datetime(2025, 3, 9, 2, 30, 1, 123456),
+        "2025-03-09T01:30:01+02:00": datetime(2025, 3, 8, 23, 30, 1),
+        "01/02/2025 03:04:05": datetime(2025, 2, 1, 3, 4, 5),
+        **dict.fromkeys(["pending", "2025-02-30", "2025-03-09 25:00", "13/13/2025 03:04:05", None]),
+    }
+    rows = [(7, number, "Open", text) for number, text in enumerate(times)]
+    table = spark.createDataFrame(rows, "traceId long, index long, activity string, start string")
+    mapping = ColumnMapping(end=None, time_formats=(*ISO_FORMATS, "dd/MM/yyyy HH:mm:ss"))
+    events, rejected = ingest_table(table, mapping, str(tmp_path))
+    assert [
+        row.start_ts for row in events.orderBy("event_order").collect()
+    ] == list(times.values())[:5]
+    assert {row.time_texts.start for row in rejected.collect()} == set(list(times)[5:])
+    assert dict(load_table(spark, f"{tmp_path}/reports/rows").collect()) == {
+        "ok": 5, "bad_start": 5
+    }
+    with pytest.raises(DataQualityError, match="unreadable time"):
+        ingest_table(table, mapping, str(tmp_path), strict=True)
+
+
 def test_a_layout_needs_the_required_columns():
     with pytest.raises(SchemaError, match="lacks start, end"):
         CsvLayout(("traceId", "activity"), {})
@@ -140,6 +218,7 @@ def test_only_whole_and_sound_payloads_are_valid(spark):
         *(None, "", "null", "7", "{}", '{"instances": []}', '{"instances": [null]}'),
         *(body()[:-1], body() + "}", body() + " ok", f"[{body()}]", f"{body()},{body()}"),
         body().replace('"', "'"),
+        *(f'{body()},{{"is_end":{forged}}}] junk' for forged in ("1", '"yes"')),
         json.dumps({"instances": json.loads(body())["instances"][0]}),
         *(body(codes=[odd] + [1] * 11) for odd in (None, "1", "", 1.5, True, 30, -1, [1])),
         *(body(codes=odd) for odd in (None, 1, [1] * 11, [1] * 13)),

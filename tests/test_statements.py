@@ -18,6 +18,7 @@ SKEW_SENSITIVE = [
     "extend_saved_encoder",
     "map_point_event_log",
     "remaining_time_mae",
+    "running_case_deviations",
     "validate_event_log",
 ]
 

@@ -11,8 +11,9 @@ from casecast import workspace
 from casecast.errors import StorageError
 from casecast.jobs.maintenance import CaseTable, StoredLog
 from casecast.plans.encoding import split_cases, suffix_training_set
+from casecast.plans.intake import refresh_case_table
 from casecast.sources import filesystem
-from casecast.sources.store import KeyedTable, Table
+from casecast.sources.store import BucketedTable, KeyedTable, Table
 from casecast.sources.tables import read_table
 from tests import builders
 from tests.compare import assert_same_rows, stated_result
@@ -117,3 +118,34 @@ def test_a_refresh_that_was_stopped_ends_like_a_full_rebuild(spark, skewed, tmp_
     assert_same_rows(cases.log.read().toArrow(), stated_result("merge_log_updates", skewed.path))
     kinds = {row.change_kind for row in cases.changes.read().collect()}
     assert kinds == {"new", "changed", "removed"}
+
+
+def test_a_refresh_gives_the_same_changes_after_a_stop_and_a_rerun(
+    spark, skewed, tmp_path, monkeypatch
+):
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "upsert", stop)
+        refresh_case_table(spark, skewed.path, str(tmp_path))
+    expected = stated_result("refresh_case_table", skewed.path)
+    for _ in range(2):
+        assert_same_rows(refresh_case_table(spark, skewed.path, str(tmp_path)).toArrow(), expected)
+    assert CaseTable(spark, str(tmp_path)).changes.read().count() == expected.num_rows
+
+
+def test_only_the_wanted_buckets_are_read_and_compacted(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), "id", n_buckets=8)
+    for batch in (0, 1, 1, 2):
+        table.append(spark.range(100), batch)
+    wanted = table.buckets_of(spark.range(1))
+    others = sorted(set(range(8)) - set(wanted))
+    untouched = sorted(table.read(others).inputFiles())
+    assert len(table.read(wanted).inputFiles()) == 3
+
+    table.compact(wanted, max_parts=2)
+    assert len(table.read(wanted).inputFiles()) == 1
+    assert sorted(table.read(others).inputFiles()) == untouched
+    assert table.read(wanted).where("id = 0").count() == 3
+    assert table.read(range(8)).count() == 300

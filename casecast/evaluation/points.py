@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casecast.functions.sequences import first_items, items_after, ordered_list
 from casecast.operators.encoder import Encoder
 from casecast.operators.prefixes import codes_around, known_timeline
 from casecast.operators.skew import lookup
-from casecast.operators.timeline import case_traces, event_timeline
+from casecast.operators.timeline import clock_step, event_timeline, gap_after, summarize_cases
 from casecast.workspace import materialize
 
 POINT = ("trace_id", "prefix_len")
@@ -31,15 +32,31 @@ def scored_cases_only(timeline: DataFrame, points: DataFrame) -> DataFrame:
     return lookup(timeline, cases, ["trace_id"], ["event_order"], "left_semi")
 
 
-def with_traces(points: DataFrame, events: DataFrame) -> DataFrame:
-    """Give every point its case's trace, and a ``status`` that says if it lies inside the case."""
-    traces = materialize(case_traces(scored_cases_only(event_timeline(events), points)), "traces")
-    status = (
-        F.when(F.col("n").isNull(), "no_case")
-        .when(F.col("prefix_len").between(1, F.col("n")), INSIDE)
-        .otherwise("outside_case")
+def with_cuts(points: DataFrame, events: DataFrame) -> DataFrame:
+    """Give every point a ``status`` that says if it lies inside its case, and cut the case there.
+
+    The cut is ``prefix``, ``suffix``, ``elapsed`` and ``remaining``; the wait after the prefix has
+    not happened yet, so it remains. Times come from the event at the point, and not from lists.
+    """
+    onward = clock_step() + gap_after()
+    timeline = event_timeline(events, running={"passed": onward}, totals={"whole": onward})
+    remaining = (F.col("whole") - F.col("passed") + gap_after()).alias("remaining")
+    needed = ("trace_id", "position", "activity", "activity_duration", "wait", "elapsed", remaining)
+    steps = materialize(scored_cases_only(timeline, points).select(*needed), "steps")
+    paths = materialize(summarize_cases(steps, ordered_list("activity").alias("path")), "paths")
+    so_far = steps.withColumnRenamed("position", "prefix_len").select(
+        *POINT, "elapsed", "remaining"
     )
-    return lookup(points, traces, ["trace_id"], ["prefix_len"]).withColumn("status", status)
+    placed = lookup(points.join(so_far, list(POINT), "left"), paths, ["trace_id"], ["prefix_len"])
+
+    path, k, inside = F.col("path"), F.col("prefix_len"), F.col("elapsed").isNotNull()
+    outside = F.when(path.isNull(), "no_case").otherwise("outside_case")
+    cut = {
+        "status": F.when(inside, INSIDE).otherwise(outside),
+        "prefix": F.when(inside, first_items(path, k)),
+        "suffix": F.when(inside, items_after(path, k)),
+    }
+    return placed.withColumns(cut).drop("path")
 
 
 def with_codes(

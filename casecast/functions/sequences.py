@@ -34,11 +34,6 @@ def items_after(items: Column, count: Column | int) -> Column:
     return F.slice(items, F.lit(count).cast("int") + 1, F.size(items))
 
 
-def list_sum(items: Column) -> Column:
-    """The sum of a list of whole numbers; 0 if it is empty."""
-    return F.aggregate(items, F.lit(0).cast("long"), lambda total, item: total + item)
-
-
 def pad(codes: Column, width: int) -> Column:
     """Right-pad with zeros to ``width``. A longer list keeps its end; null counts as empty."""
     codes = F.coalesce(codes, F.array().cast("array<int>"))

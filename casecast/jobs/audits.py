@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casecast.evaluation import suffix_scores
 from casecast.evaluation.metrics import mean_absolute_error, suffix_accuracies
-from casecast.evaluation.points import INSIDE, with_traces
+from casecast.evaluation.points import INSIDE, with_cuts
 from casecast.evaluation.time_scores import GroundTruth, latest_scores, matched
 from casecast.functions.sequences import decode
 from casecast.jobs.reports import report
@@ -15,7 +15,7 @@ from casecast.models.recurrent.examples import network_examples
 from casecast.models.recurrent.scoring import with_network_suffix, with_network_time
 from casecast.models.recurrent.weights import SUFFIX, TIME, read_tensors, require_agreement
 from casecast.operators.encoder import Encoder
-from casecast.operators.examples import cut_traces
+from casecast.operators.examples import require_balance
 from casecast.operators.sla import risk_report
 from casecast.sources.requests import invalid_requests, parse_requests, request_instances
 from casecast.sources.service import SERVICE, ServiceShape
@@ -42,9 +42,9 @@ def decode_scores(scores: DataFrame, encoder: Encoder, out_dir: str) -> DataFram
 
 def cut_at_points(points: DataFrame, events: DataFrame, out_dir: str) -> DataFrame:
     """Cut the cases at the given points, and report how many points lie in no case."""
-    placed = with_traces(points, events)
+    placed = with_cuts(points, events)
     report(placed.groupBy("status").agg(F.count("*").alias("n_points")), out_dir, "points")
-    return cut_traces(placed.where(F.col("status") == INSIDE), "prefix_len")
+    return require_balance(placed.where(F.col("status") == INSIDE))
 
 
 def grade_logged_scores(scores: DataFrame, events: DataFrame, out_dir: str) -> DataFrame:

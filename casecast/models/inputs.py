@@ -121,9 +121,10 @@ def label_contexts(n_attributes: int, *beside: Column) -> list[Column]:
 
 @contextmanager
 def cached_for_fitting(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[
-        str | Column
-    ], n_tasks: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str | Column],
+    n_tasks: int | None = None,
 ) -> Iterator[DataFrame]:
     """Cache ``columns`` of stored rows in even partitions, for a learner's many passes.
 

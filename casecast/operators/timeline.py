@@ -32,6 +32,11 @@ def step_time(events: DataFrame, time_basis: str) -> Column:
     return {CLOCK: clock_step, BOOKED: booked_step}[time_basis]()
 
 
+def gap_after() -> Column:
+    """The seconds from an event's end to the ``next_start``; 0 after the last event."""
+    return F.coalesce(seconds_between("end_ts", "next_start"), F.lit(0))
+
+
 def event_timeline(
     events: DataFrame,
     step: Column | None = None,
@@ -68,8 +73,8 @@ def event_timeline(
         running={"position": F.lit(1), "elapsed": step + wait, **(running or {})},
         totals={"n": F.lit(1), "total_duration": step + wait, **(totals or {})},
     )
-    gap = F.coalesce(seconds_between("end_ts", "next_start"), F.lit(0))
-    return placed.withColumns({"activity_duration": step, "wait": wait, "transition_duration": gap})
+    times = {"activity_duration": step, "wait": wait, "transition_duration": gap_after()}
+    return placed.withColumns(times)
 
 
 def at_first_event(*names: str) -> list[Column]:

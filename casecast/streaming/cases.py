@@ -13,12 +13,13 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casecast.functions.sequences import ordered_list
 from casecast.models.bundle import ModelBundle
 from casecast.models.inputs import INPUTS
 from casecast.operators.encoder import Encoder
 from casecast.operators.prefixes import running_prefixes
 from casecast.operators.skew import lookup
-from casecast.operators.timeline import at_first_event, case_traces, event_timeline
+from casecast.operators.timeline import at_first_event, event_timeline, summarize_cases
 from casecast.sources import csv_log
 from casecast.sources.csv_log import SERVICE_DESK_LAYOUT, CsvLayout
 from casecast.sources.event_log import attribute_columns, complete_events
@@ -121,8 +122,9 @@ class CsvDropFolder(CaseStream):
         super().handle(csv_log.accepted_events(rows).withColumn("event_order", place), batch)
 
     def describe(self, events: DataFrame) -> DataFrame:
-        return case_traces(
+        return summarize_cases(
             event_timeline(events),
+            ordered_list("activity").alias("activities"),
             F.size(F.collect_set("file_name")).alias("n_files"),
             *at_first_event(*attribute_columns(events)),
         )

@@ -8,7 +8,13 @@ from casecast.analytics.sla import graded_cases
 from casecast.errors import DataQualityError, SchemaError
 from casecast.jobs.intake import read_csv_events
 from casecast.operators.encoder import Encoder
-from casecast.operators.examples import cut_traces, encoded_events, encoded_traces, padded_examples
+from casecast.operators.examples import (
+    cut_cases,
+    encoded_events,
+    encoded_traces,
+    padded_examples,
+    require_balance,
+)
 from casecast.operators.prefixes import running_prefixes
 from casecast.operators.timeline import case_totals
 from casecast.sources.event_log import ColumnMapping, attribute_columns
@@ -97,10 +103,9 @@ def test_risk_tiers(events):
 
 
 def test_times_that_do_not_add_up_fail_the_job(events, encoder):
-    traces = encoded_traces(events, encoder)
-    wrong = traces.withColumns({"k": F.lit(1), "total_duration": F.lit(30)})
+    wrong = cut_cases(events, encoder).withColumn("total_duration", F.lit(30))
     with pytest.raises(PySparkException, match="do not add up"):
-        cut_traces(wrong).select("trace_id").collect()
+        require_balance(wrong).select("trace_id").collect()
 
 
 def test_an_extended_encoder_keeps_its_codes_and_its_old_version(spark, events, encoder, tmp_path):

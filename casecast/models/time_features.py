@@ -2,8 +2,8 @@
 
 Each context of a case, such as its whole prefix, one of its steps or one of its labels, is replaced
 by its effect: how much longer than usual the training cases in that context had left, shrunk
-towards nothing where they are few (Micci-Barreca, 2001). A training case gets the effects that were
-measured without its own fold, or a rare label would simply give away its case's answer.
+towards nothing where they are few (Micci-Barreca, 2001). A rare context would simply give away its
+cases' answers, so in training they get its effect as measured without their own fold.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from casecast.workspace import materialize
 
 _FOLDS = 5
 _PRIOR_CASES = 5
+# A commoner context has one effect in all folds, by which trees can also recognise it later.
+_RARE_BELOW = 20
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ class TimeScale:
 
 @dataclass(frozen=True)
 class ContextEffects:
-    """A ``table`` of each context's ``effects``: one without each fold, and last one with all."""
+    """A ``table`` of each context's ``effects``: one for each fold, and last one for new cases."""
 
     table: DataFrame
     n_attributes: int
@@ -80,11 +82,12 @@ class ContextEffects:
         rows = _each_context(lookup(rows, usual, ["last"], ["trace_id"]), n_attributes)
 
         left = F.col("value") - F.when(F.col("kind") > 0, F.col("usual")).otherwise(0)
-        effects = [
+        means = [
             f"double(sum(IF(fold <> {fold}, value, NULL)))"
             f" / (count_if(fold <> {fold}) + {_PRIOR_CASES})"
             for fold in range(_FOLDS + 1)
         ]
+        effects = [f"IF(count(*) < {_RARE_BELOW}, {mean}, {means[-1]})" for mean in means]
         contexts = rows.withColumn("value", left.cast("decimal(8, 6)")).groupBy("key")
         table = contexts.agg(F.array(*map(F.expr, effects)).alias("effects"))
         return cls(materialize(table, "effects"), n_attributes)

@@ -17,7 +17,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-PACKETS = "group long, packet binary"
+PACKETS = "group int, packet binary"
 
 Work = Callable[[np.ndarray, int], pa.RecordBatch]
 
@@ -62,7 +62,9 @@ class Grouping:
 
         sender %= self.fan_out**self.hops
         groups = sender + (used - sender // unit % self.fan_out) * unit
-        return pa.record_batch({"group": groups, "packet": pa.array(packets, pa.binary())})
+        return pa.record_batch(
+            {"group": groups.astype(np.int32), "packet": pa.array(packets, pa.binary())}
+        )
 
     def receive(self, packets: DataFrame, work: Work, schema: str = PACKETS) -> DataFrame:
         """Apply ``work`` to the records, in no set order, and the number of each group."""
@@ -82,4 +84,7 @@ class Grouping:
             records = np.concatenate(tables).ravel().view(layout)
             return pa.Table.from_batches([work(records, key[0].as_py())])
 
-        return packets.groupBy("group").applyInArrow(unpacked, schema)
+        # Groups are few and large, so they are dealt to tasks in turn rather than by hash.
+        n_tasks = int(packets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = packets.repartitionById(n_tasks, "group")
+        return dealt.groupBy("group").applyInArrow(unpacked, schema)

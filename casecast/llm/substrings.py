@@ -5,7 +5,7 @@ windows are compared first. Those that are shared are put together into windows
 which are compared in turn, until the wanted length is reached or no candidate is left. Each level
 is named from the level below (Karp, Miller and Rosenberg, 1972), so only the first reads the texts.
 
-Windows are compared by hash: 64 bits for the short ones and 96 for each pair of halves. That makes
+Windows are compared by hash: 64 bits for halves, and 96 for the pairs of the last level. That makes
 one false match in 100 TB of text less likely than one in a hundred.
 """
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from casecast.llm.packets import PACKETS, Grouping
 from casecast.llm.words import Words, hash_pairs, map_texts, pieces, scramble, windows
 from casecast.operators.skew import shuffle_partitions
-from casecast.workspace import materialize, materialize_and_release, short_lived_shuffles
+from casecast.workspace import materialize_and_release, short_lived_shuffles
 
 WINDOW_WORDS = 13
 
@@ -69,21 +69,17 @@ def repeated_spans(
         by_document=Grouping.into(n_groups, _WINDOW, lambda found: scramble(found["doc_id"])),
     )
 
-    def double_until_done() -> DataFrame:
-        length = min(first_level, window)
-        candidates = levels.all_windows(texts, length)
-        while length < window:
-            shared = materialize(levels.keep(candidates, "shared"), "level")
-            if shared.isEmpty():
-                return spark.createDataFrame([], _SPANS)
-            # The halves of the last level overlap, unless its length is an exact double.
-            step = min(length, window - length)
-            candidates, length = levels.extend(shared, step), length + step
-        repeats = materialize(levels.keep(candidates, "later"), "level")
+    lengths = [min(first_level, window)]
+    while lengths[-1] < window:
+        # The halves of the last level overlap, unless its length is an exact double.
+        lengths.append(min(2 * lengths[-1], window))
+
+    def build() -> DataFrame:
+        repeats = _survivors(levels, texts, lengths, is_last=True)
         return levels.by_document.receive(repeats, partial(_merge_spans, window=window), _SPANS)
 
     with short_lived_shuffles(spark):
-        return materialize_and_release(spark, double_until_done, "spans")
+        return materialize_and_release(spark, build, "spans")
 
 
 def repeat_report(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -127,21 +123,26 @@ class _Levels:
         # A set order makes a retried task compare the same texts, and so send the same packets.
         return map_texts(texts.sortWithinPartitions("doc_id"), find, PACKETS)
 
-    def keep(self, candidates: DataFrame, flag: str) -> DataFrame:
+    def keep(self, candidates: DataFrame, is_last: bool) -> DataFrame:
         def judge(found: np.ndarray, group: int) -> pa.RecordBatch:
             found = _compare(found)
-            return self.by_document.send(_in_reading_order(found[found[flag]]), group)
+            kept = _in_reading_order(found[found["later" if is_last else "shared"]])
+            if is_last:
+                # Nothing more is named from these, and blank hashes take no room in a packet.
+                kept["name"] = kept["check"] = 0
+            return self.by_document.send(kept, group)
 
         return self.by_name.receive(candidates, judge)
 
-    def extend(self, shared: DataFrame, step: int) -> DataFrame:
+    def extend(self, shared: DataFrame, step: int, is_last: bool) -> DataFrame:
         def join_halves(found: np.ndarray, group: int) -> pa.RecordBatch:
             halves = _in_reading_order(found)
             places = _places(halves)
             right = np.searchsorted(places, places + step).clip(max=len(places) - 1)
             whole = places[right] == places + step
             longer = halves[whole]
-            longer["check"] = longer["name"] >> np.uint64(32)
+            if is_last:
+                longer["check"] = longer["name"] >> np.uint64(32)
             longer["name"] = hash_pairs(longer["name"], halves["name"][right[whole]])
             longer["later"] = longer["shared"] = False
             return self.by_name.send(_compare(longer), group)
@@ -149,6 +150,24 @@ class _Levels:
         return self.by_document.receive(shared, join_halves)
 
 
+def _survivors(levels: _Levels, texts: DataFrame, lengths: list[int], is_last: bool) -> DataFrame:
+    """The windows of the last length that other documents hold, or at the end earlier ones.
+
+    A level is stored, and those below it are released. With no candidate left, doubling stops.
+    """
+    *shorter, length = lengths
+
+    def build() -> DataFrame:
+        if not shorter:
+            return levels.keep(levels.all_windows(texts, length), is_last)
+        halves = _survivors(levels, texts, shorter, is_last=False)
+        if halves.isEmpty():
+            return halves
+        return levels.keep(levels.extend(halves, length - shorter[-1], is_last), is_last)
+
+    return materialize_and_release(texts.sparkSession, build, "level")
+
+
 def _compare(found: np.ndarray) -> np.ndarray:
     """Flag the windows that another document among these holds too. Earlier flags stay."""
     kind, distinct = pd.factorize(found["name"])

@@ -10,6 +10,7 @@ from casecast.llm import queries
 from casecast.llm.packets import PACKETS, Grouping
 from casecast.llm.substrings import remove_repeats, repeat_report, repeated_spans
 from casecast.llm.words import scramble
+from tests.builders import plan_of
 from tests.compare import assert_same_rows, database
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -95,8 +96,9 @@ def test_packets_reach_their_group_over_several_hops(spark):
         return pa.record_batch({"key": keys, "n": counts})
 
     packets = spark.range(30).groupBy("id").applyInArrow(send, PACKETS)
-    found = grouping.receive(packets, count, "key long, n long").collect()
-    assert sorted(map(tuple, found)) == [(number, 30) for number in range(200)]
+    found = grouping.receive(packets, count, "key long, n long")
+    assert plan_of(found).count("Exchange") - plan_of(packets).count("Exchange") == 3
+    assert sorted(map(tuple, found.collect())) == [(number, 30) for number in range(200)]
 
 
 def test_the_query_equals_its_sql(spark, sample_dir):

@@ -59,6 +59,5 @@ def test_an_empty_table(spark):
 def test_the_query_finds_every_notice_line(spark, sample_dir):
     mentions = queries.read(spark, sample_dir).where("text RLIKE '(?i)licens|rights reserved'")
     found = queries.document_licenses(spark, sample_dir).where("size(licenses) > 0")
-    assert {row.doc_id for row in found.collect()} == {
-        row.doc_id for row in mentions.collect()
-    } != set()
+    expected = {row.doc_id for row in mentions.collect()}
+    assert {row.doc_id for row in found.collect()} == expected != set()

@@ -61,9 +61,10 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     for rows, totals in ((kept.values(), sizes), (mixed, taken)):
         for row in rows:
             totals[row.source] += len(words_of(row.text))
-    assert [taken["a"], taken["b"], taken[None]] == pytest.approx(
-        [sizes.total() * weight / 6 for weight in (1, 2, 3)], abs=0.5
-    )
+    # "b" cannot give its third of the words in three epochs, and the others share the rest 1 to 3.
+    rest = sizes.total() - 3 * sizes["b"]
+    expected = {"a": rest / 4, "b": 3 * sizes["b"], None: 3 * rest / 4}
+    assert dict(taken) == pytest.approx(expected, abs=0.5)
 
 
 def test_an_empty_corpus(spark, tmp_path):

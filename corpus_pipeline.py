@@ -6,6 +6,8 @@ lost executor costs part of one stage at most.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from casecast.llm.decontamination import drop_contaminated
 from casecast.llm.mixing import mix_sources
 from casecast.llm.simhash import drop_near_duplicates
 from casecast.llm.substrings import remove_repeats
+from casecast.session import build_session
 from casecast.sources.store import save_table
 from casecast.workspace import scratch_path, scratch_scope
 
@@ -67,3 +70,11 @@ def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("--data", required=True, help="the folder of input tables")
+    parser.add_argument("--out", required=True, help="the folder for each stage's table")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.out)

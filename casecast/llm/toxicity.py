@@ -10,19 +10,17 @@ The chain is fitted on a bounded sample of labelled documents, and scores every
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casecast.llm.logistic import fit_logistic, sigmoid
 from casecast.llm.terms import as_lists, distinct_terms, term_strengths
 from casecast.llm.words import Words, text_function, windows
 from casecast.operators.skew import lookup, shuffle_partitions
@@ -35,8 +33,7 @@ _LINKS = (
 )
 _NO_FOLD = -1
 _SHINGLE_WORDS = 5
-_CERTAIN = 30.0
-_EXAMPLES_PER_TASK = 10_000
+_NEVER = -30.0
 
 
 @dataclass(frozen=True)
@@ -66,6 +63,15 @@ class Link:
     earlier: list[float]
     intercept: float
 
+    def probabilities(
+        self, rows: np.ndarray, terms: np.ndarray, strengths: np.ndarray, earlier: np.ndarray
+    ) -> np.ndarray:
+        """One probability per row of ``earlier``, given the strength of each term in each row."""
+        places = pd.Index(self.terms, dtype=np.int64).get_indexer(terms)
+        weights = np.append(self.weights, 0.0)[places]
+        from_text = np.bincount(rows, weights * strengths, len(earlier))
+        return sigmoid(from_text + earlier @ self.earlier + self.intercept)
+
 
 @dataclass(frozen=True)
 class ClassifierChain:
@@ -85,20 +91,19 @@ class ClassifierChain:
 
         A null label leaves the document out of that category, and of repeated labels the highest
         counts. Labels without a document are ignored. Copies and near copies with the same labels
-        count once. A category that has only one value is predicted as that, and as 0 if it has
-        none.
+        count once. A category without any label is never predicted.
         """
         if not categories or training.n_folds < 2:
             raise ValueError("a chain needs at least one category and two folds")
-        with scratch_scope(docs.sparkSession), ThreadPoolExecutor(training.n_folds + 1) as pool:
+        with scratch_scope(docs.sparkSession):
             sample = _draw_examples(docs, labels, categories, training)
             evidence = _telling_terms(sample, len(categories), training)
             vocabulary = np.unique([term for terms in evidence.values() for term in terms])
             examples, links = _encoded(sample, vocabulary.astype(np.int64)), []
             for place, category in enumerate(categories):
                 folds = range(training.n_folds if place + 1 < len(categories) else 0)
-                fit = partial(_fit_link, examples, place, category, evidence, training)
-                link, *partial_links = pool.map(fit, [_NO_FOLD, *folds])
+                scales = {fold: evidence[place, fold] for fold in (_NO_FOLD, *folds)}
+                link, *partial_links = _fit_links(examples, place, category, scales, training.ridge)
                 links.append(link)
                 if partial_links:
                     examples = _with_held_out_probability(examples, partial_links)
@@ -144,11 +149,7 @@ def _predict(links: Sequence[Link], texts: pa.Array) -> pa.Array:
     rows, places, strengths = term_strengths(texts, vocabulary)
     found = np.zeros((len(texts), len(links)))
     for place, link in enumerate(links):
-        weights = np.zeros(len(vocabulary))
-        weights[np.searchsorted(vocabulary, link.terms)] = link.weights
-        from_text = np.bincount(rows, weights[places] * strengths, len(texts))
-        margin = from_text + found[:, :place] @ link.earlier + link.intercept
-        found[:, place] = np.exp(-np.logaddexp(0, -margin))
+        found[:, place] = link.probabilities(rows, vocabulary[places], strengths, found[:, :place])
     return as_lists(len(texts), np.arange(found.size) // len(links), found.ravel())
 
 
@@ -163,12 +164,12 @@ def _draw_examples(
     texts = lookup(docs.select("doc_id", "text"), materialize(drawn), ["doc_id"], ["text"], "inner")
 
     family = F.coalesce(text_function(_smallest_shingle, "long"), F.xxhash64("text"))
-    n_tasks = shuffle_partitions(docs.sparkSession)
-    spread = texts.withColumn("family", family).repartition(n_tasks, "family")
-    copy = F.row_number().over(Window.partitionBy("family", "labels").orderBy("doc_id", "text"))
+    originals = texts.withColumn("family", family).groupBy("family", "labels").agg(
+        F.min(F.struct("doc_id", "text"))["text"].alias("text")
+    )
+    spread = originals.repartition(shuffle_partitions(docs.sparkSession), "family")
     fold = F.pmod(F.xxhash64("family"), F.lit(training.n_folds)).alias("fold")
-    originals = spread.withColumn("copy", copy).where("copy = 1")
-    return materialize(originals.select("text", "labels", fold), "sample")
+    return materialize(spread.select("family", "text", "labels", fold), "sample")
 
 
 def _smallest_shingle(texts: pa.Array) -> pa.Array:
@@ -239,69 +240,75 @@ def _encoded(sample: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     def encode(texts: pa.Array) -> pa.Array:
         rows, places, strengths = term_strengths(texts, vocabulary)
         lists = [as_lists(len(texts), rows, values) for values in (vocabulary[places], strengths)]
-        return pa.StructArray.from_arrays(lists, ["terms", "values"])
+        return pa.StructArray.from_arrays(lists, ["terms", "strengths"])
 
     found = sample.withColumn(
-        "found", text_function(encode, "terms array<long>, values array<double>")
+        "found", text_function(encode, "terms array<long>, strengths array<double>")
     )
-    strengths = F.map_from_arrays("found.terms", "found.values").alias("strengths")
     earlier = F.array().cast("array<double>").alias("earlier")
-    return materialize(found.select("labels", "fold", strengths, earlier), "examples")
+    return materialize(found.select("family", "labels", "fold", "found.*", earlier), "examples")
 
 
-def _fit_link(
+def _fit_links(
     examples: DataFrame,
     place: int,
     category: str,
-    evidence: dict[tuple[int, int], dict[int, float]],
-    training: Training,
-    held_out: int,
-) -> Link:
-    """Fit one category without one fold."""
-    rows = examples.withColumn("label", F.col("labels")[place].cast("double"))
-    rows = rows.where(F.col("label").isNotNull() & (F.col("fold") != held_out))
-    n_rows, n_positive = rows.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
-    scales = evidence[place, held_out]
-    if n_positive in (0, n_rows):
-        return Link(category, [], [], [0.0] * place, _CERTAIN if n_positive else -_CERTAIN)
-    if not scales and not place:
-        return Link(category, [], [], [], math.log(n_positive / (n_rows - n_positive)))
-
-    terms = sorted(scales)
-    slots = {term: place + number for number, term in enumerate(terms)}
-
-    @F.udf(returnType=VectorUDT(), useArrow=False)
-    def features(earlier: list[float], strengths: dict[int, float]) -> SparseVector:
-        own = {
-            slots[term]: scales[term] * strengths[term] for term in strengths.keys() & slots.keys()
-        }
-        return SparseVector(place + len(terms), dict(enumerate(earlier)) | own)
-
-    learner = LogisticRegression(
-        regParam=training.ridge / n_rows, standardization=False, maxIter=40, tol=1e-4
+    scales: dict[int, dict[int, float]],
+    ridge: float,
+) -> list[Link]:
+    """Fit one category once per held-out fold in ``scales``, each in a task of its own."""
+
+    def fit(rows: pa.Table) -> pa.Table:
+        held_out = rows["held_out"][0].as_py()
+        terms = pd.Series(scales[held_out], dtype=float).sort_index()
+        rows, scale = rows.sort_by("order").combine_chunks().to_batches()[0], terms.to_numpy()
+        columns = terms.index.get_indexer(rows["terms"].flatten().to_numpy())
+        used = columns >= 0
+
+        # The columns are the terms, then the earlier categories, and last the intercept.
+        earlier = rows["earlier"].flatten().to_numpy().reshape(len(rows), place)
+        dense = np.column_stack([earlier, np.ones(len(rows))])
+        dense_rows, dense_columns = np.indices(dense.shape)
+        weights = fit_logistic(
+            np.append(rows["terms"].value_parent_indices().to_numpy()[used], dense_rows),
+            np.append(columns[used], len(terms) + dense_columns),
+            np.append(rows["strengths"].flatten().to_numpy()[used] * scale[columns[used]], dense),
+            rows["label"].to_numpy(zero_copy_only=False),
+            ridge,
+        )
+        weights[: len(terms)] *= scale
+        return pa.table({"held_out": [held_out], "weights": [weights]})
+
+    rows = examples.withColumns(
+        {"label": F.col("labels")[place], "order": F.xxhash64("family", "labels")}
     )
-    vectors = rows.select("label", features("earlier", "strengths").alias("features"))
-    model = learner.fit(vectors.coalesce(math.ceil(n_rows / _EXAMPLES_PER_TASK)))
-    earlier, weights = np.split(model.coefficients.toArray(), [place])
-    scaled = weights * [scales[term] for term in terms]
-    return Link(category, terms, scaled.tolist(), earlier.tolist(), model.intercept)
+    rows = rows.withColumn("held_out", F.explode(F.lit(list(scales))))
+    tasks = rows.where("label IS NOT NULL AND fold <> held_out").groupBy("held_out")
+    fitted = dict(tasks.applyInArrow(fit, "held_out long, weights array<double>").collect())
+    links = []
+    for fold, terms in scales.items():
+        *weights, intercept = fitted.get(fold, [0.0] * place + [_NEVER])
+        links.append(
+            Link(category, sorted(terms), weights[: len(terms)], weights[len(terms) :], intercept)
+        )
+    return links
 
 
 def _with_held_out_probability(examples: DataFrame, links: Sequence[Link]) -> DataFrame:
     """Append to ``earlier`` what the link that was fitted without an example's fold predicts."""
-    folds = []
-    for fold, link in enumerate(links):
-        weights = F.map_from_arrays(
-            F.lit(np.array(link.terms, np.int64)), F.lit(np.array(link.weights))
-        )
-        from_text = F.transform_values(
-            "strengths", lambda term, value: F.coalesce(weights[term] * value, F.lit(0.0))
-        )
-        from_chain = F.zip_with(
-            "earlier", F.lit(np.array(link.earlier)), lambda value, weight: value * weight
-        )
-        parts = F.concat(F.map_values(from_text), from_chain)
-        margin = F.aggregate(parts, F.lit(link.intercept), lambda total, part: total + part)
-        extended = F.array_append("earlier", 1 / (1 + F.exp(-margin)))
-        folds.append(examples.where(F.col("fold") == fold).withColumn("earlier", extended))
-    return materialize(reduce(DataFrame.union, folds), "examples")
+
+    def predict(
+        folds: pa.Array, terms: pa.Array, strengths: pa.Array, earlier: pa.Array
+    ) -> pa.Array:
+        entries = [
+            each.to_numpy()
+            for each in (terms.value_parent_indices(), terms.flatten(), strengths.flatten())
+        ]
+        before = earlier.flatten().to_numpy().reshape(len(folds), len(links[0].earlier))
+        by_link = np.array([link.probabilities(*entries, before) for link in links])
+        return pa.array(by_link[folds.to_numpy(), np.arange(len(folds))])
+
+    held_out = F.arrow_udf(predict, "double")("fold", "terms", "strengths", "earlier")
+    return materialize(
+        examples.withColumn("earlier", F.array_append("earlier", held_out)), "examples"
+    )

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from casecast.llm import queries, toxicity
+from casecast.llm.logistic import fit_logistic, sigmoid
 from casecast.llm.toxicity import ClassifierChain, Training
 from tests.llm.corpus import ODD_TEXTS, assert_columns_kept, documents, prose, with_clashes
 
@@ -41,19 +42,27 @@ def test_held_out_documents_with_unseen_inflections(spark, chain):
     assert [row.toxic for row in found] == [each[-1] for each in predicted]
 
 
+def test_the_solver_finds_the_penalised_optimum():
+    draw = np.random.default_rng(0)
+    matrix = draw.normal(size=(300, 8)) * (draw.random((300, 8)) < 0.4)
+    labels, (rows, columns) = matrix[:, 0] + 0.2 * draw.normal(size=300) > 0, np.nonzero(matrix)
+    weights = fit_logistic(rows, columns, matrix[rows, columns], labels, ridge=0.1)
+    assert matrix.T @ (labels - sigmoid(matrix @ weights)) == pytest.approx(0.1 * weights, abs=0.01)
+
+
 def test_later_links_rely_on_earlier_categories(chain):
     assert [len(link.earlier) for link in chain.links] == [0, 1, 2]
     assert min(chain.links[2].earlier) > 0
 
 
 def test_a_link_is_not_shown_what_an_earlier_one_learned_by_rote(spark, monkeypatch):
-    draw, fed, fit_link = random.Random(0), [], toxicity._fit_link
+    draw, fed, fit_links = random.Random(0), [], toxicity._fit_links
 
     def watched(examples, place, *others):
         fed.extend(examples.collect() if place == 1 else [])
-        return fit_link(examples, place, *others)
+        return fit_links(examples, place, *others)
 
-    monkeypatch.setattr(toxicity, "_fit_link", watched)
+    monkeypatch.setattr(toxicity, "_fit_links", watched)
     labels = [(number, *[draw.randrange(2)] * 3) for number in range(200)]
     docs = documents(spark, [prose(number, 150) for number in range(200)])
     rote = Training(min_evidence=0)

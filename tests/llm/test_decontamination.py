@@ -92,3 +92,7 @@ def test_the_query_finds_just_the_documents_that_share_thirteen_words(spark, sam
     }
     found = queries.benchmark_contamination(spark, sample_dir).where("contaminated").collect()
     assert {row.doc_id for row in found} == expected != set()
+
+    docs, benchmark = (queries.read(spark, sample_dir, name) for name in ("documents", "benchmark"))
+    by_template = matching_passages(docs, benchmark).where("consistent AND NOT verbatim")
+    assert {row.doc_id for row in by_template.collect()} == expected

@@ -2,6 +2,12 @@
 
 Each stage takes what the one before kept. Its result is written as Parquet and read again, so a
 lost executor costs part of one stage at most.
+
+All stages read texts of any length whole, hand on further columns of any name, and turn an empty
+table into an empty table. Null and empty texts are neither toxic nor contaminated, and weigh
+nothing in the mix. A null source is a source like any other. Repeated rows get the same verdict,
+and ``near_dedup`` leaves one of them. Rows without an id are scored and mixed, but not
+deduplicated. Where documents tie, the smallest id stays.
 """
 
 from __future__ import annotations

@@ -4,8 +4,10 @@ Two copies of a licence seldom have the same bytes. Their canonical form drops w
 meaning: case, white space, punctuation, comment marks, list numbers, copyright lines and the choice
 between equivalent spellings. The digest of that form is joined to the digests of known texts.
 
-Only entire texts match: a whole document, a whole paragraph or a whole line. So a licence with one
-word changed is not taken for the original, and a sentence that mentions one is not a notice.
+Only entire texts match: a whole document, or a run of its whole lines, such as the header of a
+source file. So a licence with one word changed is not taken for the original, and a sentence that
+mentions one is not a notice. A document has too many runs to hash them all, so tasks hold a sieve
+of fixed size that passes those with the opening and the length of a known text.
 """
 
 from __future__ import annotations
@@ -13,9 +15,12 @@ from __future__ import annotations
 import hashlib
 import re
 import unicodedata
+import zlib
 from collections.abc import Iterator
-from itertools import groupby
+from dataclasses import dataclass
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +64,11 @@ EQUIVALENT_WORDS = {
     "&": "and",
 }
 
+_SIEVE_CELLS = 2**22
+_OPENING_BYTES = 24
+
 _RESERVATION = "allrightsreserved"
+_OWNER = re.compile(r"copyright(\n*)owner")
 _WORD = re.compile(r"[^\W_]+|&")
 _LIST_NUMBER = re.compile(r"\W*(?:\d\d?|[a-z]|[ivx]{1,4})[.)]\s+(?![\s\d])")
 # A year or a sign must follow, or a wrapped line such as "copyright notice and ..." would go too.
@@ -71,9 +80,8 @@ def canonical_digest(text: Column | str = "text") -> Column:
     """The SHA-256 of a whole text's canonical form, or null if nothing is left of it."""
 
     def of_texts(texts: pa.Array) -> pa.Array:
-        return pa.array(
-            [_digest(_canonical_lines(each)) for each in texts.to_pylist()], pa.binary()
-        )
+        forms = (_joined(_canonical_lines(each)) for each in texts.to_pylist())
+        return pa.array(map(_digest, forms), pa.binary())
 
     return text_function(of_texts, "binary", text)
 
@@ -94,8 +102,9 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     """Per ``doc_id``: its sorted ``licenses``, the ``matches`` behind them, and its own ``digest``.
 
     A match has its first ``line`` from 1, its ``n_lines`` and its ``licenses``; there are several
-    if the ``catalog`` gives one text several names. ``is_license`` says that the whole document is
-    a known text. "All rights reserved" is listed only for a document that grants no licence.
+    if the ``catalog`` gives one text several names, and matches overlap where one known text holds
+    another. ``is_license`` says that the whole document is a known text. "All rights reserved" is
+    listed only for a document that grants no licence.
 
     Null and empty texts have no digest and no licences, and long ones are read whole. Rows that
     share a ``doc_id``, or have none, give one row with all their matches and their smallest digest.
@@ -105,7 +114,13 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     known = catalog.select("license_id", canonical_digest().alias("digest")).dropna()
     known = known.groupBy("digest").agg(F.array_sort(F.collect_set("license_id")).alias("licenses"))
 
-    units = text_function(_units_of, "array<struct<line: int, n_lines: int, digest: binary>>")
+    sieve = docs.sparkSession.sparkContext.broadcast(_Sieve.of(catalog))
+
+    def units_of(texts: pa.Array) -> pa.Array:
+        found = [list(_units(text, sieve.value)) for text in texts.to_pylist()]
+        return pa.array(found, pa.list_(_UNIT))
+
+    units = text_function(units_of, "array<struct<line: int, n_lines: int, digest: binary>>")
     units = docs.select("doc_id", F.posexplode(units).alias("number", "unit"))
     units = units.select("doc_id", (F.col("number") == 0).alias("whole"), "unit.*")
     joined = lookup(units, materialize(known, "catalog"), ["digest"], ["doc_id", "line"])
@@ -124,28 +139,67 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     return scanned.select("doc_id", licenses.alias("licenses"), "is_license", "matches", "digest")
 
 
-def _units_of(texts: pa.Array) -> pa.Array:
-    return pa.array([list(_units(text)) for text in texts.to_pylist()], pa.list_(_UNIT))
+@dataclass(frozen=True)
+class _Sieve:
+    """Two marked cells per known text: one for its opening, and one for that with its length."""
+
+    cells: bytes
+    longest: int
+
+    @classmethod
+    def of(cls, catalog: DataFrame) -> _Sieve:
+        def outlines(texts: pa.Array) -> pa.Array:
+            forms = [_joined(_canonical_lines(each)) for each in texts.to_pylist()]
+            cells = [[_cell(form[:_OPENING_BYTES], n) for n in (0, len(form))] for form in forms]
+            return pa.StructArray.from_arrays([cells, list(map(len, forms))], ["cells", "length"])
+
+        outlined = catalog.select(text_function(outlines, "cells array<long>, length long"))
+        marks = outlined.toDF("text").select(F.explode("text.cells").alias("cell"), "text.length")
+        marked = marks.groupBy("cell").agg(F.max("length").alias("length")).toArrow()
+        cells = np.zeros(_SIEVE_CELLS, bool)
+        cells[marked["cell"].to_numpy()] = True
+        return cls(cells.tobytes(), int(marked["length"].to_numpy().max(initial=0)))
 
+    def runs(self, lines: list[bytes]) -> Iterator[tuple[int, int, bytes]]:
+        """The first line, last line and text of each run that may be known. None is missed."""
+        text, bounds = b"".join(lines), list(accumulate(map(len, lines), initial=0))
+        for first, start in enumerate(bounds[:-1]):
+            opening = text[start : start + _OPENING_BYTES]
+            reach = self.longest if self.cells[_cell(opening, 0)] else _OPENING_BYTES
+            for last in range(first, len(lines)):
+                length = bounds[last + 1] - start
+                if length > reach:
+                    break
+                if self.cells[_cell(opening[:length], length)]:
+                    yield first, last, text[start : start + length]
 
-def _units(text: str | None) -> Iterator[tuple[int, int, bytes | None]]:
-    """The first line, line count and digest of a whole text, then of its paragraphs and lines."""
+
+def _cell(opening: bytes, length: int) -> int:
+    return zlib.crc32(opening, length) % _SIEVE_CELLS
+
+
+def _units(text: str | None, sieve: _Sieve) -> Iterator[tuple[int, int, bytes | None]]:
+    """The first line, line count and digest of a whole text, then of its runs that may be known."""
     lines = _canonical_lines(text)
-    yield 1, len(lines), _digest(lines)
-    first = 1
-    for filled, run in groupby(lines, bool):
-        paragraph = list(run)
-        if filled and len(lines) > 1:
-            if 1 < len(paragraph) < len(lines):
-                yield first, len(paragraph), _digest(paragraph)
-            for number, line in enumerate(paragraph, first):
-                yield number, 1, _digest([line])
-        first += len(paragraph)
+    whole = _joined(lines)
+    yield 1, len(lines), _digest(whole)
+
+    numbers, wording = [], []
+    for number, line in enumerate(lines, 1):
+        if line == _RESERVATION:
+            yield number, 1, _digest(line.encode())
+        elif line:
+            numbers.append(number)
+            wording.append(line.encode())
+    for first, last, run in sieve.runs(wording):
+        if len(run) < len(whole):
+            yield numbers[first], numbers[last] - numbers[first] + 1, _digest(run)
 
 
 def _canonical_lines(text: str | None) -> list[str]:
     folded = unicodedata.normalize("NFKC", text or "").casefold()
-    return [_canonical_line(line) for line in folded.split("\n")]
+    canonical = "\n".join(map(_canonical_line, folded.split("\n")))
+    return _OWNER.sub(r"copyright\1holder", canonical).split("\n")
 
 
 def _canonical_line(line: str) -> str:
@@ -156,8 +210,10 @@ def _canonical_line(line: str) -> str:
     return "".join(map(EQUIVALENT_WORDS.get, words, words))
 
 
-def _digest(lines: list[str]) -> bytes | None:
+def _joined(lines: list[str]) -> bytes:
     """Among other lines, "all rights reserved" belongs to the copyright line and is left out."""
-    canonical = "".join(line for line in lines if line != _RESERVATION) or max(lines)
-    canonical = canonical.replace("copyrightowner", "copyrightholder")
-    return hashlib.sha256(canonical.encode()).digest() if canonical else None
+    return ("".join(line for line in lines if line != _RESERVATION) or max(lines)).encode()
+
+
+def _digest(canonical: bytes) -> bytes | None:
+    return hashlib.sha256(canonical).digest() if canonical else None

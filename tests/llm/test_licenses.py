@@ -1,5 +1,6 @@
 """Licence lookup on restyled and on reworded texts. The copyright holders are made up."""
 
+import random
 import textwrap
 
 from casecast.llm import queries
@@ -42,6 +43,39 @@ def test_style_does_not_matter_but_wording_does(spark):
     assert [row.digest is None for row in found[-5:]] == [True, True, True, False, False]
 
 
+def test_licences_of_several_paragraphs_inside_longer_texts(spark):
+    header = textwrap.indent(FULL_TEXTS["Apache-2.0"], "# ", lambda _: True)
+    bsd = FULL_TEXTS["BSD-3-Clause"].replace("copyright holder", "copyright\nowner")
+    texts = [
+        f"#!/bin/sh\n# Copyright 2030 Example\n{header}\nexit 0",
+        f"{prose(1, 50)}\n{FULL_TEXTS['MIT']}\n{bsd}\n{prose(2, 50)}",
+        f"#!/bin/sh\n{header.replace('not use', 'now use')}\nexit 0",
+    ]
+    script, bundle, reworded = scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    assert script.matches == [(3, len(header.splitlines()), ["Apache-2.0"])]
+    assert (bundle.licenses, bundle.is_license) == (["BSD-3-Clause", "MIT"], False)
+    assert reworded.licenses == []
+
+
+def test_every_known_run_of_lines_is_found(spark):
+    draw = random.Random(0)
+    lines = [draw.choice(["ba", "kilo", "nape" * 5, "sötü" * 9]) for _ in range(120)]
+    runs = {
+        (first + 1, end - first): "".join(lines[first:end])
+        for first in range(len(lines))
+        for end in range(first + 1, len(lines) + 1)
+    }
+    known = set(draw.sample([text for (_, n_lines), text in runs.items() if n_lines < 9], 60))
+    catalog = spark.createDataFrame([("Own", text) for text in known], ["license_id", "text"])
+    (found,) = scan_licenses(documents(spark, ["\n".join(lines)]), catalog).collect()
+    assert [match[:2] for match in found.matches] == [at for at in runs if runs[at] in known]
+
+
+def test_an_empty_catalogue(spark):
+    catalog = spark.createDataFrame([], "license_id string, text string")
+    assert scan_licenses(documents(spark, [FULL_TEXTS["MIT"]]), catalog).first().licenses == []
+
+
 def test_a_catalogue_of_ones_own_with_odd_rows(spark, tmp_path, either_limits):
     (tmp_path / "Own-1.0.txt").write_text("Do as you like,\nwhilst it rains.")
     odd = [("Twin", "do as you like while it rains"), ("Blank", "..."), ("Null", None), (None, "x")]

@@ -1,10 +1,10 @@
 """Finding benchmark questions in a corpus, also with other numbers, names or units put in.
 
 Both sides are cut into windows of template tokens, which are hash-joined. A run of matching windows
-is a passage. It counts only if its slots are consistent: where the question repeats a value the
-passage repeats one too, and nowhere else. That is tested by comparing how far back each slot's
-value last occurred (Baker's parameterised matching, 1993). A template cannot see names in a copy
-that has lost its capitals, so windows are also joined with their slots filled.
+is a passage. It counts only if its slots are consistent: two slots that hold one value in the
+question hold one value in the passage too. Different values may become equal, as small numbers
+often do by chance. A template cannot see names in a copy that has lost its capitals, so windows are
+also joined with their slots filled.
 
 The benchmark may be of any size. Tasks hold only a Bloom filter of its windows, which spares the
 join nearly all of the corpus and never loses a match.
@@ -28,7 +28,7 @@ from casecast.workspace import materialize, materialize_and_release
 
 _WINDOWS = (
     "id long, verbatim boolean, length int, place long, first_word long, last_word long, "
-    "key long, back array<long>"
+    "key long, fillers array<long>, back array<long>"
 )
 _MAX_FILTER_CELLS = 2**21
 _BIT_CHOICES = (40, 46, 52, 58)
@@ -68,7 +68,7 @@ def matching_passages(
     def of_items(batch: pa.RecordBatch) -> pa.RecordBatch:
         def found(verbatim: bool, tokens: Tokens) -> Iterator[pa.RecordBatch]:
             own_length = np.minimum(np.bincount(tokens.rows), matching.window)
-            slots = np.append(0, np.cumsum(tokens.is_slot))
+            slots = np.append(0, np.cumsum(tokens.fillers != 0))
             for length in lengths:
                 starts, keys = _keys(tokens, verbatim, length)
                 telling = 2 * (slots[starts + length] - slots[starts]) < length
@@ -78,7 +78,8 @@ def matching_passages(
         views = zip((False, True), read_tokens(batch["text"], function_words))
         return pa.concat_batches([rows for view in views for rows in found(*view)])
 
-    items = materialize(map_texts(_texts(benchmark, "item_id"), of_items, _WINDOWS), "items")
+    items = map_texts(_texts(benchmark, "item_id"), of_items, _WINDOWS)
+    items = materialize(items.drop("fillers"), "items")
     shapes = [tuple(row) for row in items.select("verbatim", "length").distinct().collect()]
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items))
 
@@ -95,7 +96,8 @@ def matching_passages(
     patterns = patterns.groupBy("key").agg(
         F.collect_list(F.struct("item_id", "back")).alias("items")
     )
-    candidates = materialize(map_texts(_texts(docs, "doc_id"), of_documents, _WINDOWS), "windows")
+    candidates = map_texts(_texts(docs, "doc_id"), of_documents, _WINDOWS)
+    candidates = materialize(candidates.drop("back"), "windows")
     return _passages(
         lookup(candidates, materialize(patterns, "patterns"), ["key"], ["id"], "inner")
     )
@@ -140,27 +142,40 @@ def _verdicts(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
 
 def _passages(hits: DataFrame) -> DataFrame:
     """Join consecutive windows, and hold each one's slots against those of the items it matched."""
-    view = ["id", "verbatim", "length"]
-    run = F.col("place") - F.dense_rank().over(Window.partitionBy(*view).orderBy("place"))
-    reach = F.col("place") - F.min("place").over(Window.partitionBy(*view, "run"))
-    hits = hits.withColumn("run", run).withColumn("reach", reach)
-
-    def within_passage(back: Column) -> Column:
-        return F.transform(
-            back, lambda far, at: F.when(far <= F.col("reach") + at, far).otherwise(0)
-        )
-
-    agreeing = F.filter(
-        "items", lambda item: within_passage(item["back"]) == within_passage(F.col("back"))
-    )
+    # Inside a struct, a missing id equals itself.
+    hits = hits.withColumn("view", F.struct("id", "verbatim", "length"))
+    run = F.col("place") - F.dense_rank().over(Window.partitionBy("view").orderBy("place"))
+    opening = F.min("place").over(Window.partitionBy("view", "run"))
+    hits = materialize(hits.withColumn("run", run).withColumn("opening", opening), "hits")
+
+    judged = hits.join(_contradictions(hits), ["view", "place", "key"], "left")
+    contradicted = F.coalesce("contradicted", F.array())
+    agreeing = F.filter("items", lambda _, choice: ~F.array_contains(contradicted, choice))
     item = F.coalesce(F.array_min("agreeing.item_id"), F.array_min("items.item_id"))
-    passages = hits.withColumn("agreeing", agreeing).groupBy(*view, "run").agg(
+    passages = judged.withColumn("agreeing", agreeing).groupBy("view", "run").agg(
         F.min("first_word").alias("first_word"),
         F.max("last_word").alias("last_word"),
         F.bool_and(F.size("agreeing") > 0).alias("consistent"),
         F.array_sort(F.collect_set(item)).alias("item_ids"),
     )
-    return passages.drop("length", "run").withColumnRenamed("id", "doc_id")
+    named = passages.select(F.col("view.id").alias("doc_id"), "view.verbatim", "*")
+    return named.drop("view", "run")
+
+
+def _contradictions(hits: DataFrame) -> DataFrame:
+    """Per window, the places in ``items`` of those that repeat a value where the passage does not.
+
+    The earlier slot may lie before the window, so it is sought by a join within the passage.
+    """
+    slots = hits.where("NOT verbatim").select("*", F.posexplode("fillers").alias("at", "filler"))
+    slots = slots.where("filler <> 0").withColumn("slot", F.col("place") + F.col("at"))
+    choices = slots.select("*", F.posexplode("items.back").alias("choice", "back"))
+    far = F.col("back")[F.col("at")]
+    earlier = choices.where(far > 0).withColumn("slot", F.col("slot") - far)
+
+    filled = ["view", "slot", "filler"]
+    unmet = earlier.where("slot >= opening").join(slots.select(filled).distinct(), filled, "anti")
+    return unmet.groupBy("view", "place", "key").agg(F.collect_set("choice").alias("contradicted"))
 
 
 def _texts(rows: DataFrame, identifier: str) -> DataFrame:
@@ -175,7 +190,8 @@ def _keys(tokens: Tokens, verbatim: bool, length: int) -> tuple[np.ndarray, np.n
 def _rows(
     ids: pa.Array, tokens: Tokens, verbatim: bool, length: int, starts: np.ndarray, keys: np.ndarray
 ) -> pa.RecordBatch:
-    rows, back = tokens.rows[starts], tokens.back[starts[:, None] + np.arange(length)]
+    rows, covered = tokens.rows[starts], (starts[:, None] + np.arange(length)).ravel()
+    offsets = np.arange(len(starts) + 1) * length
     return pa.record_batch(
         {
             "id": ids.take(rows),
@@ -185,7 +201,8 @@ def _rows(
             "first_word": tokens.first_word[starts],
             "last_word": tokens.last_word[starts + length - 1],
             "key": keys.view(np.int64),
-            "back": pa.ListArray.from_arrays(np.arange(len(starts) + 1) * length, back.ravel()),
+            "fillers": pa.ListArray.from_arrays(offsets, tokens.fillers[covered]),
+            "back": pa.ListArray.from_arrays(offsets, tokens.back[covered]),
         }
     )
 

@@ -41,7 +41,7 @@ class Tokens:
     hashes: np.ndarray
     first_word: np.ndarray  # within its text, from 0
     last_word: np.ndarray
-    is_slot: np.ndarray
+    fillers: np.ndarray  # for a slot, the hash of its value; otherwise 0
     back: np.ndarray  # for a slot, how many tokens ago its value last occurred; otherwise 0
 
 
@@ -53,9 +53,8 @@ def read_tokens(texts: pa.Array, function_words: list[str]) -> tuple[Tokens, Tok
     distinct, places = words.vocabulary()
     lowered, rows = pc.utf8_lower(distinct), words.rows()
     wording, numbers = hash_strings(lowered)[places], np.arange(len(rows)) - words.first[rows]
-    literal = Tokens(
-        rows, wording, numbers, numbers, np.zeros(len(rows), bool), np.zeros_like(rows)
-    )
+    no_slots = np.zeros_like(rows)
+    literal = Tokens(rows, wording, numbers, numbers, no_slots, no_slots)
 
     kinds = _kinds(distinct, lowered, function_words)[places]
     follows = numbers > 0
@@ -71,11 +70,12 @@ def read_tokens(texts: pa.Array, function_words: list[str]) -> tuple[Tokens, Tok
     kinds, values = kinds[first], np.add.reduceat(values, first)
 
     slots = np.flatnonzero(kinds)
-    back = np.zeros_like(first)
+    fillers, back = np.zeros_like(first), np.zeros_like(first)
+    fillers[slots] = values[slots].view(np.int64)
     back[slots] = _distances_back(slots, hash_pairs(rows[first[slots]], values[slots]))
     values[slots] = scramble(kinds[slots])
     last_word = numbers[np.roll(opens, -1)]
-    return Tokens(rows[first], values, numbers[first], last_word, kinds != FIXED, back), literal
+    return Tokens(rows[first], values, numbers[first], last_word, fillers, back), literal
 
 
 def _kinds(distinct: pa.Array, lowered: pa.Array, function_words: list[str]) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Planted and re-parameterised questions are found. The questions are made up for the tests."""
 
 import re
+from itertools import product
 
 import pytest
 
@@ -59,6 +60,18 @@ def test_copies_and_consistent_variants_are_contaminated(spark, benchmark, eithe
     ]
 
 
+def test_a_variant_must_keep_the_repeats_but_may_add_some(spark, benchmark):
+    fillings = list(product(["Jo", "Max"], [7, 8], ["km"], [7, 8], ["Jo", "Max"], [7, 8]))
+    docs = documents(spark, [planted(QUESTION.format(*values)) for values in fillings])
+    found = contamination_report(docs, benchmark).orderBy("doc_id").collect()
+    assert [row.contaminated for row in found] == [values[:2] == values[4:] for values in fillings]
+
+
+def test_slots_are_checked_in_a_document_without_an_id(spark, benchmark):
+    docs = documents(spark, [planted(QUESTION.format("Jo", 8, "km", 3, "Jo", 8))], [None])
+    assert contamination_report(docs, benchmark).collect() == [(None, True, [1], True)]
+
+
 def test_passages_say_where_and_whether_slots_agree(spark, benchmark):
     docs = documents(spark, ["so then " + QUESTION.format("Jo", 8, "km", 3, "Max", 8) + " the end"])
     (passage,) = matching_passages(docs, benchmark).collect()

@@ -2,13 +2,16 @@
 
 Equal fingerprints are merged first, so a million copies cost what one does. The 64 bits are then
 cut into bands. Two close fingerprints differ in at most ``radius`` bands, so they agree on some
-choice of the others (Manku, Jain and Das Sarma, 2007); each choice sorts them into buckets. Within
-a bucket the comparison is bit-sliced, and only a star of links per group of close ones leaves it.
+choice of the others (Manku, Jain and Das Sarma, 2007); each choice sorts them into buckets. A
+crowded bucket is split again in the same way, by the bits that vary within it. Within a bucket the
+comparison is bit-sliced, and only a star of links per group of close ones leaves it.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -83,8 +86,8 @@ def link_fingerprints(
     """Give rows of ``doc_id`` and ``fingerprint`` the smallest id they reach, as ``component_id``.
 
     Fingerprints are linked when they differ in at most ``radius`` bits. A row without an id links
-    nothing and gets null. A bucket with more than ``slice_rows`` fingerprints is compared slice
-    against slice in many tasks, with the same result. ``printed`` is read more than once.
+    nothing and gets null. A bucket with over twice ``slice_rows`` fingerprints is spread over many
+    tasks, with the same result. ``printed`` is read more than once.
     """
     if not 0 <= radius < 64:
         raise ValueError("the radius lies between 0 and 63 bits")
@@ -121,6 +124,43 @@ def key_masks(radius: int, n_buckets: float) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def small_buckets(filed: DataFrame, radius: int, slice_rows: int) -> Iterator[DataFrame]:
+    """Refile rows of ``node``, ``fingerprint`` and ``bucket`` into buckets of about two slices.
+
+    Close fingerprints that shared a bucket still share one. The bits that vary in a crowded bucket
+    are dealt into ``radius + 1`` bands, and each band files its rows again. That goes on while it
+    halves the rows that tiles would take; only what is too dense to part is cut into tiles.
+    """
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
+    count = F.col("count")
+
+    def tiled_rows(size: Column) -> Column:
+        return size.cast("double") * F.greatest(F.ceil(size / slice_rows) - 1, F.lit(1))
+
+    while True:
+        sizes = filed.groupBy("bucket").agg(F.count("*").alias("count"), varying)
+        crowded = sizes.where(count > 2 * slice_rows).withColumn("bands", _bands(radius + 1))
+        crowded = materialize(crowded.drop("varying"), "crowded")
+        if crowded.isEmpty():
+            yield filed
+            return
+        sized = lookup(filed, crowded, ["bucket"], ["node"], key_counts=crowded)
+        yield sized.where(count.isNull()).select(filed.columns)
+
+        rows = materialize(sized.where(count.isNotNull()), "crowds")
+        part = F.xxhash64("bucket", "band", F.col("fingerprint").bitwiseAND(F.col("band")))
+        parted = rows.withColumn("band", F.explode("bands")).withColumn("part", part)
+        parts = parted.groupBy("bucket", "count", "part").agg(F.count("*").alias("size"))
+        costs = parts.groupBy("bucket", "count").agg(F.sum(tiled_rows(F.col("size"))).alias("cost"))
+        dense = costs.where(2 * F.col("cost") > tiled_rows(count))
+        dense = materialize(dense.select("bucket"), "dense")
+
+        kept = lookup(rows, dense, ["bucket"], ["node"], "left_semi", key_counts=crowded)
+        yield _in_tiles(kept, slice_rows)
+        parted = lookup(parted, dense, ["bucket"], ["node"], "left_anti", key_counts=crowded)
+        filed = parted.select("node", "fingerprint", F.col("part").alias("bucket"))
+
+
 def _links(nodes: DataFrame, radius: int, slice_rows: int) -> DataFrame:
     """Links ``(a, b)`` that connect the same nodes as all close pairs of fingerprints do."""
     n_nodes = nodes.count()
@@ -133,22 +173,28 @@ def _links(nodes: DataFrame, radius: int, slice_rows: int) -> DataFrame:
     n_calls = max(
         4 * shuffle_partitions(nodes.sparkSession), n_nodes * len(masks) // _ROWS_PER_CALL
     )
-    calls = _in_tiles(filed, slice_rows).withColumn("call", F.pmod("bucket", F.lit(n_calls)))
+    small = reduce(DataFrame.union, small_buckets(filed, radius, slice_rows))
+    calls = small.withColumn("call", F.pmod("bucket", F.lit(n_calls)))
     return calls.groupBy("call").applyInArrow(lambda rows: _stars(rows, radius), "a long, b long")
 
 
-def _in_tiles(filed: DataFrame, slice_rows: int) -> DataFrame:
-    """Cut each crowded bucket into slices, and make every two slices a bucket of their own."""
-    sizes = filed.groupBy("bucket").count().where(F.col("count") > 2 * slice_rows)
-    crowded = materialize(sizes, "crowded")
-    if crowded.isEmpty():
-        return filed
-    rows = lookup(filed, crowded, ["bucket"], ["node"], key_counts=crowded)
-    n_slices = F.coalesce(F.ceil(F.col("count") / slice_rows), F.lit(1))
+def _bands(n_bands: int) -> Column:
+    """The bits that are set in ``varying``, dealt in turn into so many masks."""
+    every_bit = F.array(*[F.shiftleft(F.lit(1).cast("long"), bit) for bit in range(64)])
+    bits = F.filter(every_bit, lambda bit: bit.bitwiseAND(F.col("varying")) != 0)
+
+    def mask(band: Column) -> Column:
+        dealt = F.filter(bits, lambda _, turn: turn % n_bands == band)
+        return F.aggregate(dealt, F.lit(0).cast("long"), lambda so_far, bit: so_far.bitwiseOR(bit))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(n_bands - 1)), mask)
+
+
+def _in_tiles(rows: DataFrame, slice_rows: int) -> DataFrame:
+    """Cut each bucket of ``count`` rows into slices, and make every two a bucket of their own."""
+    n_slices = F.ceil(F.col("count") / slice_rows)
     own = F.pmod(F.xxhash64("fingerprint"), n_slices)
-    others = F.filter(
-        F.sequence(F.lit(0), n_slices - 1), lambda each: (each != own) | (n_slices == 1)
-    )
+    others = F.array_remove(F.sequence(F.lit(0), n_slices - 1), own)
     tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
     return rows.withColumn("other", F.explode(others)).select(
         "node", "fingerprint", tile.alias("bucket")

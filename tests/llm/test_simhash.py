@@ -1,6 +1,7 @@
 """SimHash groups against the comparison of all pairs."""
 
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +11,13 @@ import xxhash
 from casecast.llm import queries
 from casecast.llm.bitslice import group_close
 from casecast.llm.components import smallest_reachable
-from casecast.llm.simhash import drop_near_duplicates, fingerprint, key_masks, link_fingerprints
+from casecast.llm.simhash import (
+    drop_near_duplicates,
+    fingerprint,
+    key_masks,
+    link_fingerprints,
+    small_buckets,
+)
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_columns_kept,
@@ -90,6 +97,26 @@ def test_crowded_buckets_and_many_copies_lose_no_link(spark, tight_limits):
     assert found == plain_components(dict(enumerate(prints)), 4)
 
 
+@pytest.mark.parametrize(("n_bits", "most_copies"), [(50, 5), (11, 16)])
+def test_a_hot_bucket_is_parted_if_sparse_and_tiled_if_dense(spark, n_bits, most_copies):
+    draw = random.Random(n_bits)
+    originals = [draw.getrandbits(n_bits) for _ in range(500)]
+    near = [each ^ sum(1 << bit for bit in draw.sample(range(n_bits), 4)) for each in originals]
+    prints = sorted({*originals, *near})
+    filed = spark.createDataFrame(
+        [(each, each, 0) for each in prints], "node long, fingerprint long, bucket long"
+    ).coalesce(2)
+
+    members, homes = defaultdict(set), defaultdict(set)
+    for rows in small_buckets(filed, radius=4, slice_rows=60):
+        for node, _, bucket in rows.collect():
+            members[bucket].add(node)
+            homes[node].add(bucket)
+    assert max(map(len, members.values())) < 3 * 60
+    assert max(map(len, homes.values())) <= most_copies
+    assert all(homes[a] & homes[b] for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= 4)
+
+
 def test_a_long_chain_is_one_component(spark):
     nodes = random.Random(2).sample(range(100), 100)
     links = spark.createDataFrame(

@@ -54,7 +54,7 @@ def read_csv_events(
     stored = materialize(csv_log.parse_lines(lines, layout), "parsed")
     parsed = csv_log.number_lines(stored)
     screen_lines(parsed, out_dir, strict)
-    return csv_log.accepted_events(parsed).drop("file_order")
+    return csv_log.with_inferred_types(csv_log.accepted_events(parsed).drop("file_order"), layout)
 
 
 @releases_scratch

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -60,13 +60,15 @@ class CsvLayout:
     """A file's ``header`` names in order, and the ``types`` of those that are not text.
 
     A header line is known by the required names, or by ``header_start`` if that is given. Times are
-    ISO 8601 unless ``time_format`` has a Spark datetime pattern.
+    ISO 8601 unless ``time_format`` has a Spark datetime pattern. The ``untyped`` columns are parsed
+    as text, for ``with_inferred_types`` to settle.
     """
 
     header: tuple[str, ...]
     types: Mapping[str, str]
     header_start: str | None = None
     time_format: str | None = None
+    untyped: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         missing = [name for name in REQUIRED_FIELDS if name not in self.header]
@@ -86,28 +88,14 @@ class CsvLayout:
 
     @classmethod
     def infer(cls, spark: SparkSession, path: str, time_format: str | None = None) -> CsvLayout:
-        """Take the names from the first header, and each further column's type from all its values.
-
-        A column is boolean or numeric only if every value is. Case keys always stay text.
-        """
+        """Take the names from the first header, and leave all but the standard fields untyped."""
         lines = read_lines(spark, path)
         first = lines.where(F.col("split_start") == 0).orderBy(*_SPLIT, "line_id").first()
         if first is None:
             raise SchemaError(f"there is no CSV header at {path}")
         header = tuple(next(csv.reader([first.line_text]), ()))
-        as_text = cls(header, {"duration": "double"}, time_format=time_format)
-
-        def common_type(name: str) -> Column:
-            text = F.col(attribute_name(name))
-            fits = {
-                kind: F.count(typed_value(text, kind)) == F.count(text) for kind in _INFERRED_TYPES
-            }
-            return F.coalesce(*[F.when(fit, kind) for kind, fit in fits.items()], F.lit("string"))
-
-        further = [name for name in header if name not in STANDARD_FIELDS]
-        events = accepted_events(parse_lines(with_column_places(lines, as_text), as_text))
-        types = events.agg(*map(common_type, further)).first() if further else ()
-        return replace(as_text, types={**as_text.types, **dict(zip(further, types))})
+        further = tuple(attribute_name(name) for name in header if name not in STANDARD_FIELDS)
+        return cls(header, {"duration": "double"}, time_format=time_format, untyped=further)
 
 
 SERVICE_DESK_LAYOUT = CsvLayout(
@@ -254,6 +242,24 @@ def parse_lines(lines: DataFrame, layout: CsvLayout = SERVICE_DESK_LAYOUT) -> Da
     return assessed.withColumns(outcome).drop("fields", "column_places")
 
 
+def with_inferred_types(events: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Make each untyped column of stored events numeric or boolean, if every one of its values is.
+
+    Only those columns are read to decide, so the files are not parsed a second time.
+    """
+    if not layout.untyped:
+        return events
+
+    def common_type(text: Column) -> Column:
+        fits = {kind: F.count(typed_value(text, kind)) == F.count(text) for kind in _INFERRED_TYPES}
+        return F.coalesce(*[F.when(fit, kind) for kind, fit in fits.items()], F.lit("string"))
+
+    kinds = events.agg(*[common_type(F.col(name)) for name in layout.untyped]).first()
+    return events.withColumns(
+        {name: typed_value(F.col(name), kind) for name, kind in zip(layout.untyped, kinds)}
+    )
+
+
 def accepted_events(parsed: DataFrame) -> DataFrame:
     """The events among parsed lines."""
     accepted = parsed.where(F.col("status") == ACCEPTED)

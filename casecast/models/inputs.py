@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,10 +54,12 @@ class TrainingSet:
         seed: int = DEFAULT_SEED,
     ) -> TrainingSet:
         """Fit the encoder on all events, then cut and split the cases, as ``cut_cases`` does."""
-        step, encoder = step_time(events, time_basis), Encoder.fit(events)
+        step, encoder = step_time(events, time_basis), Encoder.fit(events, max_length=0)
         stored = materialize(
             cut_cases(events, encoder, *aggregates, step=step, seed=seed), "examples"
         )
+        # The stored cases give the width, which spares the events a second shuffle by case.
+        encoder = replace(encoder, max_length=stored.agg(F.max("n")).first()[0] or 0)
         return cls(encoder, assign_split(stored, test_share, seed), time_basis)
 
     @property

@@ -43,11 +43,17 @@ class Encoder:
     max_length: int
 
     @classmethod
-    def fit(cls, events: DataFrame, attributes: Sequence[str] | None = None) -> Encoder:
-        """Fit all vocabularies on a log, by default for all its attributes."""
+    def fit(
+        cls,
+        events: DataFrame,
+        attributes: Sequence[str] | None = None,
+        max_length: int | None = None,
+    ) -> Encoder:
+        """Fit all vocabularies on a log, by default for all its attributes and its longest case."""
         attributes = tuple(attribute_columns(events) if attributes is None else attributes)
-        longest = events.groupBy("trace_id").count().agg(F.max("count")).first()[0]
-        return cls(fit_vocabulary(events, attributes), attributes, longest or 0)
+        if max_length is None:
+            max_length = events.groupBy("trace_id").count().agg(F.max("count")).first()[0] or 0
+        return cls(fit_vocabulary(events, attributes), attributes, max_length)
 
     @classmethod
     def from_tables(

@@ -6,6 +6,9 @@ question hold one value in the passage too. Different values may become equal, a
 often do by chance. A template cannot see names in a copy that has lost its capitals, so windows are
 also joined with their slots filled.
 
+A window that is mostly placeholders would match unrelated texts, so it is lengthened until it holds
+as many fixed words as any other, or is the whole item.
+
 The benchmark may be of any size. Tasks hold only a Bloom filter of its windows, which spares the
 join nearly all of the corpus and never loses a match.
 """
@@ -22,13 +25,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casecast.llm.templates import Tokens, read_tokens
-from casecast.llm.words import map_texts, windows
+from casecast.llm.words import hash_pairs, map_texts, windows
 from casecast.operators.skew import lookup
 from casecast.workspace import materialize, materialize_and_release
 
 _WINDOWS = (
     "id long, verbatim boolean, length int, place long, first_word long, last_word long, "
-    "key long, fillers array<long>, back array<long>"
+    "size int, lead int, stem long, key long, fillers array<long>, back array<long>"
 )
 _MAX_FILTER_CELLS = 2**21
 _BIT_CHOICES = (40, 46, 52, 58)
@@ -38,9 +41,10 @@ _BIT_CHOICES = (40, 46, 52, 58)
 class Matching:
     """How much text has to agree.
 
-    A passage has at least ``window`` tokens, most of them not placeholders. An item that is shorter
-    must match whole, and one of under ``shortest`` tokens is too little to tell by. Function words,
-    which are never names, are Spark's stop words for the ``languages``.
+    A passage has at least ``window`` tokens, and more than half that many fixed words. An item with
+    fewer of either must match whole, and one without any fixed word must match word for word. One
+    of under ``shortest`` tokens is too little to tell by. Function words, which are never names,
+    are Spark's stop words for the ``languages``.
     """
 
     window: int = 13
@@ -48,6 +52,17 @@ class Matching:
     languages: tuple[str, ...] = ("english", "french", "german", "spanish")
 
 
+@dataclass(frozen=True)
+class _Windows:
+    """Windows that had one length before any of them was lengthened."""
+
+    starts: np.ndarray
+    sizes: np.ndarray
+    leads: np.ndarray  # how many tokens it starts before its place in a run of windows
+    stems: np.ndarray  # the key of its opening, which has the original length
+    keys: np.ndarray
+
+
 def matching_passages(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
@@ -68,28 +83,28 @@ def matching_passages(
     def of_items(batch: pa.RecordBatch) -> pa.RecordBatch:
         def found(verbatim: bool, tokens: Tokens) -> Iterator[pa.RecordBatch]:
             own_length = np.minimum(np.bincount(tokens.rows), matching.window)
-            slots = np.append(0, np.cumsum(tokens.fillers != 0))
             for length in lengths:
                 starts, keys = _keys(tokens, verbatim, length)
-                telling = 2 * (slots[starts + length] - slots[starts]) < length
-                chosen = telling & (own_length[tokens.rows[starts]] == length)
-                yield _rows(batch["id"], tokens, verbatim, length, starts[chosen], keys[chosen])
+                own = own_length[tokens.rows[starts]] == length
+                chosen = _with_wording(tokens, length, starts[own], keys[own])
+                yield _rows(batch["id"], tokens, verbatim, length, chosen)
 
         views = zip((False, True), read_tokens(batch["text"], function_words))
         return pa.concat_batches([rows for view in views for rows in found(*view)])
 
     items = map_texts(_texts(benchmark, "item_id"), of_items, _WINDOWS)
     items = materialize(items.drop("fillers"), "items")
-    shapes = [tuple(row) for row in items.select("verbatim", "length").distinct().collect()]
+    extents = F.collect_set(F.struct("size", "lead"))
+    shapes = items.groupBy("verbatim", "length").agg(extents).collect()
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items))
 
     def of_documents(batch: pa.RecordBatch) -> pa.RecordBatch:
         views, found = read_tokens(batch["text"], function_words), []
-        for verbatim, length in shapes or [(True, matching.window)]:
+        for verbatim, length, wanted in shapes or [(True, matching.window, [])]:
             tokens = views[verbatim]
             starts, keys = _keys(tokens, verbatim, length)
-            chosen = _may_contain(bloom.value, keys)
-            found.append(_rows(batch["id"], tokens, verbatim, length, starts[chosen], keys[chosen]))
+            for chosen in _candidates(tokens, length, starts, keys, set(wanted), bloom.value):
+                found.append(_rows(batch["id"], tokens, verbatim, length, chosen))
         return pa.concat_batches(found)
 
     patterns = items.groupBy("key", "back").agg(F.min("id").alias("item_id"))
@@ -97,7 +112,7 @@ def matching_passages(
         F.collect_list(F.struct("item_id", "back")).alias("items")
     )
     candidates = map_texts(_texts(docs, "doc_id"), of_documents, _WINDOWS)
-    candidates = materialize(candidates.drop("back"), "windows")
+    candidates = materialize(candidates.drop("size", "stem", "back"), "windows")
     return _passages(
         lookup(candidates, materialize(patterns, "patterns"), ["key"], ["id"], "inner")
     )
@@ -152,10 +167,14 @@ def _passages(hits: DataFrame) -> DataFrame:
     contradicted = F.coalesce("contradicted", F.array())
     agreeing = F.filter("items", lambda _, choice: ~F.array_contains(contradicted, choice))
     item = F.coalesce(F.array_min("agreeing.item_id"), F.array_min("items.item_id"))
-    passages = judged.withColumn("agreeing", agreeing).groupBy("view", "run").agg(
+    # Items may have windows of different sizes in one place, and one that agrees is enough.
+    agrees = F.size("agreeing") > 0
+    judged = judged.withColumn("agreeing", agreeing)
+    judged = judged.withColumn("met", F.bool_or(agrees).over(Window.partitionBy("view", "place")))
+    passages = judged.where(agrees | ~F.col("met")).groupBy("view", "run").agg(
         F.min("first_word").alias("first_word"),
         F.max("last_word").alias("last_word"),
-        F.bool_and(F.size("agreeing") > 0).alias("consistent"),
+        F.bool_and("met").alias("consistent"),
         F.array_sort(F.collect_set(item)).alias("item_ids"),
     )
     named = passages.select(F.col("view.id").alias("doc_id"), "view.verbatim", "*")
@@ -168,7 +187,8 @@ def _contradictions(hits: DataFrame) -> DataFrame:
     The earlier slot may lie before the window, so it is sought by a join within the passage.
     """
     slots = hits.where("NOT verbatim").select("*", F.posexplode("fillers").alias("at", "filler"))
-    slots = slots.where("filler <> 0").withColumn("slot", F.col("place") + F.col("at"))
+    slot = F.col("place") - F.col("lead") + F.col("at")
+    slots = slots.where("filler <> 0").withColumn("slot", slot)
     choices = slots.select("*", F.posexplode("items.back").alias("choice", "back"))
     far = F.col("back")[F.col("at")]
     earlier = choices.where(far > 0).withColumn("slot", F.col("slot") - far)
@@ -187,20 +207,83 @@ def _keys(tokens: Tokens, verbatim: bool, length: int) -> tuple[np.ndarray, np.n
     return starts, hashes + np.uint64(2 * length + verbatim)
 
 
+def _with_wording(tokens: Tokens, length: int, places: np.ndarray, keys: np.ndarray) -> _Windows:
+    """Lengthen items' windows that lack fixed words: forwards, and from an item's end backwards."""
+    fixed, enough = np.append(0, np.cumsum(tokens.fillers == 0)), length // 2 + 1
+    first, end = _text_bounds(tokens, places)
+    ends = np.searchsorted(fixed, fixed[places] + enough).clip(places + length, end)
+    starts = (np.searchsorted(fixed, fixed[ends] - enough, "right") - 1).clip(first, places)
+    # All of an item's windows that grow backwards become the same one, so the first will do.
+    chosen = (fixed[ends] > fixed[starts]) & (places - starts <= 1)
+    starts, sizes, leads = starts[chosen], (ends - starts)[chosen], (places - starts)[chosen]
+
+    stems = keys[np.searchsorted(places, starts)]
+    keys, growing = stems.copy(), np.arange(len(starts))
+    for size in range(length, sizes.max(initial=0)):
+        growing = growing[sizes[growing] > size]
+        keys[growing] = hash_pairs(keys[growing], tokens.hashes[starts[growing] + size])
+    return _Windows(starts, sizes, leads, stems, keys + leads.astype(np.uint64))
+
+
+def _candidates(
+    tokens: Tokens,
+    length: int,
+    starts: np.ndarray,
+    stems: np.ndarray,
+    wanted: set[tuple[int, int]],
+    cells: np.ndarray,
+) -> Iterator[_Windows]:
+    """The windows of each ``wanted`` size and lead that the filter does not rule out.
+
+    Only those that open like a lengthened window of some item are lengthened themselves.
+    """
+
+    def at(which: np.ndarray, size: int, lead: int, keys: np.ndarray) -> _Windows:
+        sizes, leads = np.full_like(which, size), np.full_like(which, lead)
+        return _Windows(starts[which], sizes, leads, stems[which], keys)
+
+    chosen = _may_contain(cells, stems)
+    yield at(chosen, length, 0, stems[chosen])
+
+    longest = max((size for size, _ in wanted), default=length)
+    if longest == length:
+        return
+    growing = _may_contain(cells, ~stems)
+    keys, room = stems[growing], _text_bounds(tokens, starts[growing])[1] - starts[growing]
+    for size in range(length + 1, min(longest, room.max(initial=0)) + 1):
+        fits = room >= size
+        growing, room = growing[fits], room[fits]
+        keys = hash_pairs(keys[fits], tokens.hashes[starts[growing] + size - 1])
+        for lead in (0, 1):
+            if (size, lead) in wanted:
+                chosen = _may_contain(cells, keys + np.uint64(lead))
+                yield at(growing[chosen], size, lead, keys[chosen] + np.uint64(lead))
+
+
+def _text_bounds(tokens: Tokens, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the text of each of these tokens starts, and where it ends."""
+    rows = tokens.rows[places]
+    return np.searchsorted(tokens.rows, rows), np.searchsorted(tokens.rows, rows, "right")
+
+
 def _rows(
-    ids: pa.Array, tokens: Tokens, verbatim: bool, length: int, starts: np.ndarray, keys: np.ndarray
+    ids: pa.Array, tokens: Tokens, verbatim: bool, length: int, found: _Windows
 ) -> pa.RecordBatch:
-    rows, covered = tokens.rows[starts], (starts[:, None] + np.arange(length)).ravel()
-    offsets = np.arange(len(starts) + 1) * length
+    starts, sizes = found.starts, found.sizes
+    rows, offsets = tokens.rows[starts], np.append(0, np.cumsum(sizes))
+    covered = np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
     return pa.record_batch(
         {
             "id": ids.take(rows),
             "verbatim": np.full(len(starts), verbatim),
             "length": np.full(len(starts), length, np.int32),
-            "place": starts - np.searchsorted(tokens.rows, rows),
+            "place": starts + found.leads - np.searchsorted(tokens.rows, rows),
             "first_word": tokens.first_word[starts],
-            "last_word": tokens.last_word[starts + length - 1],
-            "key": keys.view(np.int64),
+            "last_word": tokens.last_word[starts + sizes - 1],
+            "size": sizes.astype(np.int32),
+            "lead": found.leads.astype(np.int32),
+            "stem": found.stems.view(np.int64),
+            "key": found.keys.view(np.int64),
             "fillers": pa.ListArray.from_arrays(offsets, tokens.fillers[covered]),
             "back": pa.ListArray.from_arrays(offsets, tokens.back[covered]),
         }
@@ -208,7 +291,12 @@ def _rows(
 
 
 def _bloom_filter(items: DataFrame) -> np.ndarray:
-    """At most 16 MB in which each key sets four bits of one 64-bit cell."""
+    """At most 16 MB in which each key sets four bits of one 64-bit cell.
+
+    A lengthened window adds its stem, inverted so that it is not taken for a window itself.
+    """
+    stems = items.where(F.col("size") > F.col("length")).select(F.bitwise_not("stem"))
+    items = items.select("key").union(stems)
     n_cells = min(2 ** (8 * items.count()).bit_length(), _MAX_FILTER_CELLS)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {at}) & 63))" for at in _BIT_CHOICES)
     filled = items.groupBy(F.col("key").bitwiseAND(n_cells - 1)).agg(F.bit_or(F.expr(bits)))

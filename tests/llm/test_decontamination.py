@@ -14,6 +14,7 @@ QUESTION = (
     " to rest after half of the {5} {2}. How many {2} are still to go?"
 )
 SHORT = "which is the longest river that flows into the northern sea"
+RACE = "{} drove {} {} in {} hours and {} drove {} {} in {} hours. Who was faster?"
 
 
 @pytest.fixture
@@ -67,6 +68,40 @@ def test_a_variant_must_keep_the_repeats_but_may_add_some(spark, benchmark):
     assert [row.contaminated for row in found] == [values[:2] == values[4:] for values in fillings]
 
 
+def test_questions_that_are_mostly_placeholders(spark):
+    def listed(first, n_numbers):
+        return ", ".join(map(str, range(first, first + n_numbers)))
+
+    ranking = "if {} is the best mark that anyone in the class got, rank {}, {}"
+    opening = "{}, {}, {} are the marks that"
+    items = [
+        RACE.format("Tom", 60, "miles", 2, "Ann", 45, "miles", 3),
+        f"add {listed(1, 20)} together",
+        f"multiply {listed(1, 8)}",
+        ranking.format(99, listed(1, 30), 99),
+        opening.format(7, 7, listed(10, 12)),
+        opening.format(7, 8, listed(10, 12)) + " the pupils got",
+    ]
+    cases = [
+        (RACE.format("Max", 80, "km", 4, "Eva", 30, "km", 5), [0]),
+        (RACE.format("Max", 80, "km", 4, "Eva", 30, "miles", 5), []),
+        (RACE.format("Max", 80, "km", 4, "Eva", 30, "km", 5).replace("Who was", "we went"), []),
+        (f"add {listed(40, 20)} together", [1]),
+        (f"add {listed(40, 19)} together", []),
+        (f"multiply {listed(40, 8)}", [2]),
+        (ranking.format(88, listed(40, 30), 88), [3]),
+        (ranking.format(88, listed(40, 30), 77), []),
+        (opening.format(3, 4, listed(40, 12)) + " the pupils got", [5]),
+        (listed(40, 60), []),
+    ]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = documents(spark, [form for text, _ in cases for form in (text, planted(f"{text};"))])
+    found = contamination_report(docs, benchmark).orderBy("doc_id").collect()
+    assert [row[1:] for row in found] == [
+        (bool(ids), ids, bool(ids)) for _, ids in cases for _ in range(2)
+    ]
+
+
 def test_slots_are_checked_in_a_document_without_an_id(spark, benchmark):
     docs = documents(spark, [planted(QUESTION.format("Jo", 8, "km", 3, "Jo", 8))], [None])
     assert contamination_report(docs, benchmark).collect() == [(None, True, [1], True)]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from importlib import resources
+from itertools import product
 
 # How a one-line notice introduces a licence's name.
 _LEAD_INS = (
@@ -106,6 +108,43 @@ _MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozill
 License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
 
+_GNU_GRANT = """This {work} is free software: you can redistribute it and/or modify it under the
+terms of the GNU {name} {versions}."""
+_GNU_VERSIONS = (
+    (
+        "or-later",
+        "as published by the Free Software Foundation, either version {} of the License, or (at"
+        " your option) any later version",
+    ),
+    ("only", "as published by the Free Software Foundation, version {}"),
+    ("only", "as published by the Free Software Foundation, version {} of the License"),
+    ("only", "version {} as published by the Free Software Foundation"),
+)
+_GNU_DISCLAIMER = """This {work} is distributed in the hope that it will be useful, but WITHOUT ANY
+WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+See the GNU {name} for more details."""
+_GNU_COPY = "You should have received a copy of the GNU {name} along with this {work}. If not,"
+_GNU_ADDRESSES = (
+    "see <https://www.gnu.org/licenses/>.",
+    *(
+        f"write to the Free Software Foundation, Inc., {address}, USA."
+        for address in (
+            "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301",
+            "51 Franklin St, Fifth Floor, Boston, MA 02110-1301",
+            "59 Temple Place, Suite 330, Boston, MA 02111-1307",
+        )
+    ),
+)
+
+_GFDL_HEADER = """Permission is granted to copy, distribute and/or modify this document under the
+terms of the GNU Free Documentation License, Version {}; with no Invariant Sections, no Front-Cover
+Texts, and no Back-Cover Texts. A copy of the license is included in the section entitled "GNU Free
+Documentation License"."""
+_GFDL_LATER = "or any later version published by the Free Software Foundation"
+
+# Copies often stop after these words, and leave out the advice or the link that follows.
+_ENDS_OF_TERMS = ("END OF TERMS AND CONDITIONS", "OTHER DEALINGS IN THE SOFTWARE.")
+
 FULL_TEXTS = {
     "MIT": _MIT,
     "ISC": _ISC,
@@ -119,18 +158,45 @@ ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 
 def known_texts() -> Iterator[tuple[str, str]]:
-    """Each licence's identifier with each of its texts: in full, under a title, and as a notice."""
+    """Each licence's identifier with each of its texts: in full, as a header, and as a notice."""
     yield ALL_RIGHTS_RESERVED, "All rights reserved."
     for identifier, text in FULL_TEXTS.items():
         title = f"{identifier} License"
         for heading in ("", title, f"The {title}", f"The {title} ({identifier})"):
             yield identifier, f"{heading}\n{text}"
+    yield from _long_texts()
+    yield from _gnu_headers()
     for identifier, names in _all_names():
         for name in dict.fromkeys((identifier, *names)):
             for ending in ("",) if "License" in name else ("", " License"):
                 yield from ((identifier, f"{lead_in} {name}{ending}") for lead_in in _LEAD_INS)
 
 
+def _long_texts() -> Iterator[tuple[str, str]]:
+    for file in resources.files(__package__).joinpath("license_texts").iterdir():
+        identifier, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        yield identifier, text
+        for terms, end, _ in map(text.partition, _ENDS_OF_TERMS):
+            if end:
+                yield identifier, terms + end
+
+
+def _gnu_headers() -> Iterator[tuple[str, str]]:
+    """A header also says whether later versions may be used, which its identifier keeps."""
+    for short, (name, versions) in _GNU.items():
+        for version in versions:
+            stem, number = f"{short}-{version}", version.removesuffix(".0")
+            if short == "GFDL":
+                yield f"{stem}-only", _GFDL_HEADER.format(number)
+                yield f"{stem}-or-later", _GFDL_HEADER.format(f"{number} {_GFDL_LATER}")
+                continue
+            for work, (scope, wording) in product(("program", "library", "file"), _GNU_VERSIONS):
+                parts = {"work": work, "name": name, "versions": wording.format(number)}
+                for ending in ("", *(f"{_GNU_COPY} {address}" for address in _GNU_ADDRESSES)):
+                    header = "\n\n".join((_GNU_GRANT, _GNU_DISCLAIMER, ending))
+                    yield f"{stem}-{scope}", header.format(**parts)
+
+
 def _all_names() -> Iterator[tuple[str, tuple[str, ...]]]:
     yield from _NAMES.items()
     for short, (long, versions) in _GNU.items():

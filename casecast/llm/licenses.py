@@ -103,7 +103,8 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
 
     A match has its first ``line`` from 1, its ``n_lines`` and its ``licenses``; there are several
     if the ``catalog`` gives one text several names, and matches overlap where one known text holds
-    another. ``is_license`` says that the whole document is a known text. "All rights reserved" is
+    another. Only the outer one then counts for ``licenses``: the sample header in the GPL grants
+    nothing. ``is_license`` says that the whole document is a known text. "All rights reserved" is
     listed only for a document that grants no licence.
 
     Null and empty texts have no digest and no licences, and long ones are read whole. Rows that
@@ -133,12 +134,22 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
         F.bool_or(whole & found).alias("is_license"),
         F.lower(F.hex(F.min(F.when(whole, F.col("digest"))))).alias("digest"),
     )
-    named = F.array_sort(F.array_distinct(F.flatten("matches.licenses")))
+    named = F.array_sort(F.array_distinct(F.flatten(_outermost("matches")["licenses"])))
     granted = F.array_remove(named, ALL_RIGHTS_RESERVED)
     licenses = F.when(F.size(granted) > 0, granted).otherwise(named)
     return scanned.select("doc_id", licenses.alias("licenses"), "is_license", "matches", "digest")
 
 
+def _outermost(matches: str) -> Column:
+    """The matches that lie within no longer one."""
+
+    def holds(outer: Column, inner: Column) -> Column:
+        spare = outer["n_lines"] - inner["n_lines"]
+        return (spare > 0) & (inner["line"] - outer["line"]).between(0, spare)
+
+    return F.filter(matches, lambda inner: ~F.exists(matches, lambda outer: holds(outer, inner)))
+
+
 @dataclass(frozen=True)
 class _Sieve:
     """Two marked cells per known text: one for its opening, and one for that with its length."""

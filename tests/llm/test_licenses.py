@@ -2,6 +2,7 @@
 
 import random
 import textwrap
+from importlib import resources
 
 from casecast.llm import queries
 from casecast.llm.known_licenses import ALL_RIGHTS_RESERVED, FULL_TEXTS
@@ -57,6 +58,46 @@ def test_licences_of_several_paragraphs_inside_longer_texts(spark):
     assert reworded.licenses == []
 
 
+def test_gnu_headers_keep_their_choice_of_versions(spark):
+    header = """# Copyright (C) 2030 Ann Example
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details.
+#
+# You should have received a copy of the GNU General Public License
+# along with this program.  If not, see <http://www.gnu.org/licenses/>.
+exit 0"""
+    later = ", or\n# (at your option) any later version"
+    cases = [
+        (header, ["GPL-3.0-or-later"]),
+        (header.replace("GNU", "GNU Affero"), ["AGPL-3.0-or-later"]),
+        (header.replace("GNU", "GNU Lesser").replace(" 3 ", " 2.1 "), ["LGPL-2.1-or-later"]),
+        (header.replace("either version 3", "version 2").replace(later, ""), ["GPL-2.0-only"]),
+        (header.replace("you can", "you cannot"), []),
+    ]
+    found = scan_licenses(documents(spark, [text for text, _ in cases])).orderBy("doc_id").collect()
+    assert [row.licenses for row in found] == [licenses for _, licenses in cases]
+
+
+def test_long_licences_alone_and_inside_longer_texts(spark):
+    names = """GPL-2.0-only GPL-3.0-only LGPL-2.1-only LGPL-3.0-only GFDL-1.2-only GFDL-1.3-only
+    Apache-2.0 MPL-2.0 CC0-1.0 CC-BY-3.0 CC-BY-SA-3.0 CC-BY-SA-4.0 Unlicense""".split()
+    folder, texts = resources.files("casecast.llm") / "license_texts", []
+    for name in names:
+        text = (folder / f"{name}.txt").read_text(encoding="utf-8")
+        texts += [text.upper(), f"{prose(1, 50)}\n{textwrap.indent(text, '// ')}\n{prose(2, 50)}"]
+    found = scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [(row.licenses, row.is_license) for row in found] == [
+        ([name], alone) for name in names for alone in (True, False)
+    ]
+
+
 def test_every_known_run_of_lines_is_found(spark):
     draw = random.Random(0)
     lines = [draw.choice(["ba", "kilo", "nape" * 5, "sötü" * 9]) for _ in range(120)]

@@ -5,6 +5,10 @@ windows are compared first. Those that are shared are put together into windows
 which are compared in turn, until the wanted length is reached or no candidate is left. Each level
 is named from the level below (Karp, Miller and Rosenberg, 1972), so only the first reads the texts.
 
+A window is a row. A level groups the rows by name to find each name's first document, and joins that
+back to them. There is a window per word, several times the size of the text, so a large level is
+done in a few passes, each of which shuffles its own share of the rows and then frees that space.
+
 Windows are compared by hash: 64 bits for halves, and 96 for the pairs of the last level. That makes
 one false match in 100 TB of text less likely than one in a hundred.
 """
@@ -12,34 +16,23 @@ one false match in 100 TB of text less likely than one in a hundred.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casecast.llm.packets import PACKETS, Grouping
-from casecast.llm.words import Words, hash_pairs, map_texts, pieces, scramble, windows
-from casecast.operators.skew import shuffle_partitions
-from casecast.workspace import materialize_and_release, short_lived_shuffles
+from casecast.llm.words import Words, map_texts, pieces, windows
+from casecast.operators.skew import salted_join, shuffle_partitions
+from casecast.workspace import materialize, materialize_and_release, short_lived_shuffles
 
 WINDOW_WORDS = 13
 
-_SPANS = "doc_id long, spans array<struct<start: int, end: int>>"
 _BYTES_PER_WORD = 6
-_WINDOW = np.dtype(
-    [
-        ("name", "u8"),
-        ("check", "u4"),
-        ("start", "i4"),
-        ("doc_id", "i8"),
-        ("later", "?"),  # a document with a smaller id is known to hold the same words
-        ("shared", "?"),  # some other document is
-    ]
-)
+# Each pass of the first level reads all texts, so beyond this many the passes grow instead.
+_MAX_PASSES = 4
 
 
 def repeated_spans(
@@ -53,7 +46,7 @@ def repeated_spans(
     There is one row per document that has any: ``doc_id`` and its ``spans``, in order, each from
     word ``start`` up to but not including word ``end``, counted from 0. Words are compared as they
     are, and a passage repeated only within one document stays. Neither the length of the
-    ``first_level`` nor the number of windows that a task holds at once changes the result.
+    ``first_level`` nor ``group_windows``, the load per task that a pass aims at, changes the result.
 
     A null, empty or short text has no window, and a long one is read whole. A row without an id
     takes no part. Rows that repeat a ``doc_id`` are taken for one document, not for copies of it.
@@ -63,23 +56,38 @@ def repeated_spans(
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_groups = max(shuffle_partitions(spark), math.ceil(n_bytes / _BYTES_PER_WORD / group_windows))
-    levels = _Levels(
-        by_name=Grouping.into(n_groups, _WINDOW, _route_by_name),
-        by_document=Grouping.into(n_groups, _WINDOW, lambda found: scramble(found["doc_id"])),
-    )
 
     lengths = [min(first_level, window)]
     while lengths[-1] < window:
         # The halves of the last level overlap, unless its length is an exact double.
         lengths.append(min(2 * lengths[-1], window))
 
-    def build() -> DataFrame:
-        repeats = _survivors(levels, texts, lengths, is_last=True)
-        return levels.by_document.receive(repeats, partial(_merge_spans, window=window), _SPANS)
+    def in_passes(n_windows: float, share: Callable[[int, int], DataFrame]) -> DataFrame:
+        n_passes = math.ceil(n_windows / group_windows / shuffle_partitions(spark))
+        n_passes = min(max(n_passes, 1), _MAX_PASSES)
+        builds = (partial(share, part, n_passes) for part in range(n_passes))
+        return reduce(DataFrame.union, [materialize_and_release(spark, each) for each in builds])
+
+    def survivors(level: int) -> DataFrame:
+        """The windows of a level that other documents hold, or at the last one earlier ones."""
+        keep = partial(_held_elsewhere, only_earlier=level == len(lengths) - 1)
+        if level == 0:
+            n_windows, share = n_bytes / _BYTES_PER_WORD, partial(_all_windows, texts, lengths[0])
+        else:
+            found = materialize_and_release(spark, partial(candidates, level), "level")
+            n_windows, share = found.count(), partial(_share, found)
+            if not n_windows:
+                return found
+        return in_passes(n_windows, lambda part, n_parts: keep(share(part, n_parts)))
+
+    def candidates(level: int) -> DataFrame:
+        step = lengths[level] - lengths[level - 1]
+        return _join_halves(survivors(level - 1), step, is_last=level == len(lengths) - 1)
 
     with short_lived_shuffles(spark):
-        return materialize_and_release(spark, build, "spans")
+        return materialize_and_release(
+            spark, lambda: _merge_spans(survivors(len(lengths) - 1), window), "spans"
+        )
 
 
 def repeat_report(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -103,112 +111,61 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     return cuts.select(rewritten.alias("row")).select("row.*")
 
 
-@dataclass(frozen=True)
-class _Levels:
-    """The two moves of a level: equal windows meet, and then the windows of a document do."""
-
-    by_name: Grouping
-    by_document: Grouping
-
-    def all_windows(self, texts: DataFrame, length: int) -> DataFrame:
-        def find(batch: pa.RecordBatch) -> pa.RecordBatch:
-            words, doc_ids = Words.of(batch["text"]), batch["doc_id"].to_numpy()
-            rows = words.rows()
-            starts, names = windows(words.hashes(), rows, length)
-            found = np.zeros(len(starts), _WINDOW)
-            found["name"], found["doc_id"] = names, doc_ids[rows[starts]]
-            found["start"] = starts - words.first[rows[starts]]
-            return self.by_name.send(_compare(found), int(scramble(doc_ids[:1])[0]))
-
-        # A set order makes a retried task compare the same texts, and so send the same packets.
-        return map_texts(texts.sortWithinPartitions("doc_id"), find, PACKETS)
-
-    def keep(self, candidates: DataFrame, is_last: bool) -> DataFrame:
-        def judge(found: np.ndarray, group: int) -> pa.RecordBatch:
-            found = _compare(found)
-            kept = _in_reading_order(found[found["later" if is_last else "shared"]])
-            if is_last:
-                # Nothing more is named from these, and blank hashes take no room in a packet.
-                kept["name"] = kept["check"] = 0
-            return self.by_document.send(kept, group)
-
-        return self.by_name.receive(candidates, judge)
-
-    def extend(self, shared: DataFrame, step: int, is_last: bool) -> DataFrame:
-        def join_halves(found: np.ndarray, group: int) -> pa.RecordBatch:
-            halves = _in_reading_order(found)
-            places = _places(halves)
-            right = np.searchsorted(places, places + step).clip(max=len(places) - 1)
-            whole = places[right] == places + step
-            longer = halves[whole]
-            if is_last:
-                longer["check"] = longer["name"] >> np.uint64(32)
-            longer["name"] = hash_pairs(longer["name"], halves["name"][right[whole]])
-            longer["later"] = longer["shared"] = False
-            return self.by_name.send(_compare(longer), group)
-
-        return self.by_document.receive(shared, join_halves)
-
-
-def _survivors(levels: _Levels, texts: DataFrame, lengths: list[int], is_last: bool) -> DataFrame:
-    """The windows of the last length that other documents hold, or at the end earlier ones.
-
-    A level is stored, and those below it are released. With no candidate left, doubling stops.
-    """
-    *shorter, length = lengths
-
-    def build() -> DataFrame:
-        if not shorter:
-            return levels.keep(levels.all_windows(texts, length), is_last)
-        halves = _survivors(levels, texts, shorter, is_last=False)
-        if halves.isEmpty():
-            return halves
-        return levels.keep(levels.extend(halves, length - shorter[-1], is_last), is_last)
-
-    return materialize_and_release(texts.sparkSession, build, "level")
-
-
-def _compare(found: np.ndarray) -> np.ndarray:
-    """Flag the windows that another document among these holds too. Earlier flags stay."""
-    kind, distinct = pd.factorize(found["name"])
-    if found["check"].any():
-        kind, distinct = pd.factorize(kind << 32 | found["check"])
-    doc_ids = found["doc_id"].copy()
-    earliest = np.full(len(distinct), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, kind, doc_ids)
-    found["later"] |= doc_ids > earliest[kind]
-    shared = np.zeros(len(distinct), bool)
-    shared[kind[found["later"]]] = True
-    found["shared"] |= shared[kind]
-    return found
-
-
-def _route_by_name(found: np.ndarray) -> np.ndarray:
-    """Equal windows go together, but for those that the sender has settled, which are scattered.
-
-    So each sender adds one document's windows to a name, however common the passage is.
-    """
-    return np.where(found["later"], found["name"] + scramble(found["doc_id"]), found["name"])
+def _all_windows(texts: DataFrame, length: int, part: int, n_parts: int) -> DataFrame:
+    """One share of the texts' windows. Equal windows have one ``name`` and are in one share."""
 
+    def find(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = Words.of(batch["text"])
+        rows = words.rows()
+        starts, names = windows(words.hashes(), rows, length)
+        chosen = np.flatnonzero(names % np.uint64(n_parts) == part)
+        starts = starts[chosen]
+        return pa.record_batch(
+            {
+                "name": names[chosen].view(np.int64),
+                "doc_id": batch["doc_id"].take(rows[starts]),
+                "start": (starts - words.first[rows[starts]]).astype(np.int32),
+            }
+        )
 
-def _places(found: np.ndarray) -> np.ndarray:
-    """One number per window that orders them by document and start, with documents far apart."""
-    return pd.factorize(found["doc_id"], sort=True)[0] << 32 | found["start"]
+    return map_texts(texts, find, "name long, doc_id long, start int")
 
 
-def _in_reading_order(found: np.ndarray) -> np.ndarray:
-    return found.take(np.argsort(_places(found)))
+def _share(found: DataFrame, part: int, n_parts: int) -> DataFrame:
+    return found.where(F.pmod("name", F.lit(n_parts)) == part)
 
 
-def _merge_spans(found: np.ndarray, _group: int, window: int) -> pa.RecordBatch:
+def _held_elsewhere(found: DataFrame, only_earlier: bool) -> DataFrame:
+    """The windows that another document holds too, or only those that an earlier one does."""
+    keys = [key for key in ("name", "check") if key in found.columns]
+    holders = found.groupBy(keys).agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("count")
+    )
+    shared = materialize(holders.where("first < last").drop("last"), "shared")
+    table = shared.drop("count") if only_earlier else shared.select(keys)
+    joined = salted_join(found, table, keys, ["doc_id", "start"], "inner", key_counts=shared)
+    return joined.where("doc_id > first").select("doc_id", "start") if only_earlier else joined
+
+
+def _join_halves(halves: DataFrame, step: int, is_last: bool) -> DataFrame:
+    """The windows made of one of the ``halves`` and the one that starts ``step`` words later."""
+    ahead = Window.partitionBy("doc_id").orderBy("start").rangeBetween(step, step)
+    pairs = halves.withColumn("other", F.min("name").over(ahead)).where("other IS NOT NULL")
+    check = [F.shiftright("name", 32).cast("int").alias("check")] if is_last else []
+    return pairs.select(F.xxhash64("name", "other").alias("name"), *check, "doc_id", "start")
+
+
+def _merge_spans(found: DataFrame, window: int) -> DataFrame:
     """Each document's overlapping or touching windows, as spans."""
-    found = _in_reading_order(found)
-    opens = np.append(True, np.diff(_places(found)) > window)
-    first, last = found[opens], found[np.roll(opens, -1)]
-    spans = pa.StructArray.from_arrays([first["start"], last["start"] + window], ["start", "end"])
-    doc_ids, offsets = np.unique(first["doc_id"], return_index=True)
-    lists = pa.ListArray.from_arrays(np.append(offsets, len(first)), spans)
-    return pa.record_batch({"doc_id": doc_ids, "spans": lists})
+    start, in_order = F.col("start"), Window.partitionBy("doc_id").orderBy("start")
+    opens = F.coalesce(start - F.lag(start).over(in_order) > window, F.lit(True))
+    closes = F.coalesce(F.lead(start).over(in_order) - start > window, F.lit(True))
+    edges = found.select(
+        "doc_id", F.when(opens, start).alias("start"), F.when(closes, start + window).alias("end")
+    )
+    lists = [F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end")]
+    spans = edges.dropna("all", subset=["start", "end"]).groupBy("doc_id").agg(*lists)
+    return spans.select("doc_id", F.arrays_zip("start", "end").alias("spans"))
 
 
 def _with_cuts(docs: DataFrame, window: int) -> DataFrame:

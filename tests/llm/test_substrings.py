@@ -2,14 +2,12 @@
 
 import random
 
-import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from casecast.llm import queries
-from casecast.llm.packets import PACKETS, Grouping
 from casecast.llm.substrings import remove_repeats, repeat_report, repeated_spans
-from casecast.llm.words import scramble
 from tests.builders import plan_of
 from tests.compare import assert_same_rows, database
 from tests.llm.corpus import (
@@ -82,23 +80,20 @@ def test_doubling_stops_when_nothing_repeats(spark, given):
     ]
 
 
-def test_packets_reach_their_group_over_several_hops(spark):
-    layout = np.dtype([("key", "u8"), ("sender", "i4")])
-    grouping = Grouping.into(27, layout, lambda records: scramble(records["key"]), max_fan_out=4)
-    assert grouping.hops == 3
+def test_spark_groups_and_joins_the_windows_however_common(spark, tight_limits, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
 
-    def send(key, _rows):
-        records = np.array([(number, key[0].as_py()) for number in range(200)], layout)
-        return pa.Table.from_batches([grouping.send(records, key[0].as_py())])
+    def recorded(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
 
-    def count(records, _group):
-        keys, counts = np.unique(records["key"].astype(np.int64), return_counts=True)
-        return pa.record_batch({"key": keys, "n": counts})
-
-    packets = spark.range(30).groupBy("id").applyInArrow(send, PACKETS)
-    found = grouping.receive(packets, count, "key long, n long")
-    assert plan_of(found).count("Exchange") - plan_of(packets).count("Exchange") == 3
-    assert sorted(map(tuple, found.collect())) == [(number, 30) for number in range(200)]
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    docs = documents(spark, [f"w{number} {prose('common', 20)}" for number in range(60)])
+    found = repeated_spans(docs).collect()
+    assert dict(found) == {number: [(1, 21)] for number in range(1, 60)}
+    assert sum("partial_min(doc_id" in plan for plan in plans) == 3
+    assert sum("SortMergeJoin" in plan and "_salt" in plan for plan in plans) == 3
+    assert not any("FlatMapGroups" in plan for plan in plans)
 
 
 def test_the_query_equals_its_sql(spark, sample_dir):

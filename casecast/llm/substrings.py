@@ -1,22 +1,24 @@
 """Removing passages that an earlier document already holds, by level-wise doubling.
 
-A window of words can be shared by two documents only if both of its halves are. So all short
-windows are compared first. Those that are shared are put together into windows of twice the length,
-which are compared in turn, until the wanted length is reached or no candidate is left. Each level
-is named from the level below (Karp, Miller and Rosenberg, 1972), so only the first reads the texts.
+A window of words can be shared by two documents only if all its parts are. So short parts are
+compared first. The windows whose part is shared stay candidates, and are tried by parts of twice
+the length, until the whole window is compared or no candidate is left. A part is named from its
+halves (Karp, Miller and Rosenberg, 1972).
 
-A window is a row. A level groups the rows by name to find each name's first document, and joins that
-back to them. There is a window per word, several times the size of the text, so a large level is
-done in a few passes, each of which shuffles its own share of the rows and then frees that space.
+At each level a window is tried by its part with the smallest name (Schleimer, Wilkerson and Aiken,
+2003). Equal windows choose equal parts, so no repeat is lost, and neighbouring windows mostly
+choose the same one, so a single row stands for several of them.
 
-Windows are compared by hash: 64 bits for halves, and 96 for the pairs of the last level. That makes
-one false match in 100 TB of text less likely than one in a hundred.
+A level groups its rows by name to find each name's first document, and joins that back to them. A
+large level is done in a few passes, each of which shuffles its own share and then frees that space.
+
+Whole windows are compared by a 64-bit name and a 32-bit check sum of their words. A false match of
+shorter parts only keeps a candidate for one more level.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from functools import partial, reduce
 
 import numpy as np
@@ -30,8 +32,7 @@ from casecast.workspace import materialize, materialize_and_release, short_lived
 
 WINDOW_WORDS = 13
 
-_BYTES_PER_WORD = 6
-# Each pass of the first level reads all texts, so beyond this many the passes grow instead.
+# Each pass reads all rows of its level, so beyond this many the passes grow instead.
 _MAX_PASSES = 4
 
 
@@ -55,34 +56,29 @@ def repeated_spans(
         raise ValueError("windows hold at least one word")
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     lengths = [min(first_level, window)]
     while lengths[-1] < window:
         # The halves of the last level overlap, unless its length is an exact double.
         lengths.append(min(2 * lengths[-1], window))
 
-    def in_passes(n_windows: float, share: Callable[[int, int], DataFrame]) -> DataFrame:
-        n_passes = math.ceil(n_windows / group_windows / shuffle_partitions(spark))
-        n_passes = min(max(n_passes, 1), _MAX_PASSES)
-        builds = (partial(share, part, n_passes) for part in range(n_passes))
-        return reduce(DataFrame.union, [materialize_and_release(spark, each) for each in builds])
-
     def survivors(level: int) -> DataFrame:
-        """The windows of a level that other documents hold, or at the last one earlier ones."""
-        keep = partial(_held_elsewhere, only_earlier=level == len(lengths) - 1)
-        if level == 0:
-            n_windows, share = n_bytes / _BYTES_PER_WORD, partial(_all_windows, texts, lengths[0])
-        else:
-            found = materialize_and_release(spark, partial(candidates, level), "level")
-            n_windows, share = found.count(), partial(_share, found)
-            if not n_windows:
-                return found
-        return in_passes(n_windows, lambda part, n_parts: keep(share(part, n_parts)))
+        """The rows of a level that other documents hold, or at the last one earlier ones."""
+        found = materialize_and_release(spark, partial(candidates, level), "level")
+        n_rows = found.count()
+        if not n_rows:
+            return found
+        n_passes = min(math.ceil(n_rows / group_windows / shuffle_partitions(spark)), _MAX_PASSES)
+
+        def share(part: int) -> DataFrame:
+            return _held_elsewhere(_share(found, part, n_passes), lengths[level] == window)
+
+        shares = [materialize_and_release(spark, partial(share, part)) for part in range(n_passes)]
+        return reduce(DataFrame.union, shares)
 
     def candidates(level: int) -> DataFrame:
-        step = lengths[level] - lengths[level - 1]
-        return _join_halves(survivors(level - 1), step, is_last=level == len(lengths) - 1)
+        left = _with_candidates(texts, survivors(level - 1)) if level else texts
+        return _chosen_parts(left, lengths[level], window)
 
     with short_lived_shuffles(spark):
         return materialize_and_release(
@@ -111,24 +107,64 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     return cuts.select(rewritten.alias("row")).select("row.*")
 
 
-def _all_windows(texts: DataFrame, length: int, part: int, n_parts: int) -> DataFrame:
-    """One share of the texts' windows. Equal windows have one ``name`` and are in one share."""
+def _chosen_parts(texts: DataFrame, length: int, window: int) -> DataFrame:
+    """The ``name`` of the part chosen by the candidates from ``start`` up to ``end``.
+
+    A part that is the whole window stands for itself alone, and has a ``check`` for its ``end``.
+    """
+    extra = "check" if length == window else "end"
 
     def find(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = Words.of(batch["text"])
-        rows = words.rows()
-        starts, names = windows(words.hashes(), rows, length)
-        chosen = np.flatnonzero(names % np.uint64(n_parts) == part)
-        starts = starts[chosen]
+        rows, hashes = words.rows(), words.names()
+        starts, names = windows(hashes, rows, length)
+        names = _sliding_minimum(names, window - length + 1)
+        starts = starts[: len(names)]
+        chosen = _is_candidate(batch, words, window)[starts]
+        starts, names = starts[chosen], names[chosen]
+        if length == window:
+            sums = np.append(np.uint64(0), np.cumsum(hashes))
+            values = (sums[starts + window] - sums[starts]) >> np.uint64(32)
+        else:
+            opens = np.ones(len(starts), bool)
+            opens[1:] = (names[1:] != names[:-1]) | (np.diff(starts) > 1)
+            starts, names, lasts = starts[opens], names[opens], starts[np.roll(opens, -1)]
+            values = lasts + 1 - words.first[rows[starts]]
         return pa.record_batch(
             {
-                "name": names[chosen].view(np.int64),
+                "name": names.view(np.int64),
                 "doc_id": batch["doc_id"].take(rows[starts]),
                 "start": (starts - words.first[rows[starts]]).astype(np.int32),
+                extra: values.astype(np.int32),
             }
         )
 
-    return map_texts(texts, find, "name long, doc_id long, start int")
+    return map_texts(texts, find, f"name long, doc_id long, start int, {extra} int")
+
+
+def _sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
+    """The smallest of every ``length`` values in a row."""
+    covered = 1
+    while covered < length:
+        step = min(covered, length - covered)
+        values = np.minimum(values[:-step], values[step:])
+        covered += step
+    return values
+
+
+def _is_candidate(batch: pa.RecordBatch, words: Words, window: int) -> np.ndarray:
+    """Per word, whether it starts a window that no level has ruled out yet."""
+    first, n_windows = words.first[:-1], np.maximum(words.counts() - window + 1, 0)
+
+    def placed(edges: pa.Array) -> np.ndarray:
+        rows = np.repeat(np.arange(len(edges)), edges.value_lengths().to_numpy())
+        return first[rows] + np.minimum(edges.flatten().to_numpy(), n_windows[rows])
+
+    starts, ends = first, first + n_windows
+    if "starts" in batch.schema.names:
+        starts, ends = placed(batch["starts"]), placed(batch["ends"])
+    size = words.first[-1] + 1
+    return np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size)) > 0
 
 
 def _share(found: DataFrame, part: int, n_parts: int) -> DataFrame:
@@ -136,7 +172,7 @@ def _share(found: DataFrame, part: int, n_parts: int) -> DataFrame:
 
 
 def _held_elsewhere(found: DataFrame, only_earlier: bool) -> DataFrame:
-    """The windows that another document holds too, or only those that an earlier one does."""
+    """The rows whose name another document holds too, or only those that an earlier one does."""
     keys = [key for key in ("name", "check") if key in found.columns]
     holders = found.groupBy(keys).agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("count")
@@ -147,12 +183,14 @@ def _held_elsewhere(found: DataFrame, only_earlier: bool) -> DataFrame:
     return joined.where("doc_id > first").select("doc_id", "start") if only_earlier else joined
 
 
-def _join_halves(halves: DataFrame, step: int, is_last: bool) -> DataFrame:
-    """The windows made of one of the ``halves`` and the one that starts ``step`` words later."""
-    ahead = Window.partitionBy("doc_id").orderBy("start").rangeBetween(step, step)
-    pairs = halves.withColumn("other", F.min("name").over(ahead)).where("other IS NOT NULL")
-    check = [F.shiftright("name", 32).cast("int").alias("check")] if is_last else []
-    return pairs.select(F.xxhash64("name", "other").alias("name"), *check, "doc_id", "start")
+def _with_candidates(texts: DataFrame, survivors: DataFrame) -> DataFrame:
+    """The texts that have candidates left, with the ``starts`` and ``ends`` of their runs."""
+    # A document's rows are scattered by name, so gathering them before the shuffle gains nothing.
+    by_document = survivors.repartition(shuffle_partitions(texts.sparkSession), "doc_id")
+    runs = by_document.groupBy("doc_id").agg(
+        F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")
+    )
+    return texts.join(runs.hint("merge"), "doc_id")
 
 
 def _merge_spans(found: DataFrame, window: int) -> DataFrame:

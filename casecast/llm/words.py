@@ -21,6 +21,7 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
 # The arrays made from a text take some tens of times its size, so tasks take this much at a time.
 _PIECE_BYTES = 2**21
+_BYTE_MASKS = np.array([256**n_bytes - 1 for n_bytes in range(9)], np.uint64)
 
 
 def byte_class(members: Iterable[int]) -> bytes:
@@ -83,6 +84,18 @@ class Words:
         distinct, places = self.vocabulary()
         return hash_strings(distinct)[places]
 
+    def names(self) -> np.ndarray:
+        """A cheaper 64-bit hash of each word, which reads up to 16 bytes as two numbers."""
+        lengths = self.ends - self.starts
+        eights = np.ndarray(len(self.data) + 9, "<u8", self.data + bytes(16), strides=1)
+        head = eights[self.starts] & _BYTE_MASKS.take(lengths, mode="clip")
+        tail = eights[self.starts + 8] & _BYTE_MASKS.take(lengths - 8, mode="clip")
+        long = np.flatnonzero(lengths > 16)
+        places = map(slice, self.starts[long].tolist(), self.ends[long].tolist())
+        digests = (xxhash.xxh3_64_intdigest(self.data[place]) for place in places)
+        tail[long] = np.fromiter(digests, np.uint64, len(long))
+        return scramble(hash_pairs(head, tail) + lengths.astype(np.uint64))
+
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""

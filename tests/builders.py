@@ -12,11 +12,12 @@ from contextlib import contextmanager, redirect_stdout
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from casecast.models.recurrent.weights import SUFFIX, TIME, tensor_shapes
 from casecast.sources.csv_log import SERVICE_DESK_LAYOUT
@@ -125,6 +126,21 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def stored_tables() -> Iterator[list[tuple[str, str, int]]]:
+    """The name, plan and number of rows of each Parquet table that a block writes."""
+    tables, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, path: str) -> None:
+        rows = writer._df
+        write(writer, path)
+        n_rows = rows.sparkSession.read.schema(rows.schema).parquet(path).count()
+        tables.append((Path(path).name.split("-")[0], plan_of(rows), n_rows))
+
+    with patch.object(DataFrameWriter, "parquet", recorded):
+        yield tables
+
+
 def timed_case(trace_id: int, steps: Sequence[tuple], day: int = 0, **labels: object) -> Rows:
     """A case from triples of activity, start and end, in seconds since midnight of its ``day``."""
     midnight = datetime(2025, 1, 1) + timedelta(days=day)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from casecast.llm import queries
 from casecast.llm.substrings import remove_repeats, repeat_report, repeated_spans
-from tests.builders import plan_of
+from tests.builders import plan_of, stored_tables
 from tests.compare import assert_same_rows, database
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -96,6 +96,22 @@ def test_spark_groups_and_joins_the_windows_however_common(spark, tight_limits,
     assert not any("FlatMapGroups" in plan for plan in plans)
 
 
+def test_neighbouring_windows_share_a_row_until_the_last_level(spark):
+    text = " ".join(f"w{number}" for number in range(3_012))
+    with stored_tables() as tables:
+        found = repeated_spans(documents(spark, [text, text])).collect()
+    assert dict(found) == {1: [(0, 3_012)]}
+    first, second, last = [n_rows for name, _, n_rows in tables if name == "level"]
+    assert first < 1_500 and second < 2_000 and last == 6_000
+
+
+def test_words_that_differ_in_any_byte_do_not_repeat(spark):
+    # Made up for the test: words of every length, some of which end in NUL.
+    words = ["x" * length + end for length in range(1, 20) for end in ("", "y", "\0")]
+    found = repeated_spans(documents(spark, words * 2), window=1).collect()
+    assert dict(found) == {len(words) + number: [(0, 1)] for number in range(len(words))}
+
+
 def test_the_query_equals_its_sql(spark, sample_dir):
     with database(sample_dir) as connection:
         expected = pa.table(connection.sql(queries.REPEATED_PASSAGES_SQL).arrow())

@@ -53,14 +53,18 @@ class CaseSettlement(StreamJob):
         touched = materialize(rows.select("trace_id").distinct(), "touched")
         known = materialize(self._with_earlier_rows(rows, touched), "known")
         whole = F.max("n_events") == F.count("event_order")
-        done = known.groupBy("trace_id").agg(whole.alias("whole")).where("whole").drop("whole")
-        done = materialize(done, "done")
+        cases = known.groupBy("trace_id").agg(F.coalesce(whole, F.lit(False)).alias("whole"))
+        cases = materialize(cases, "cases")
+        done, running = (cases.where(side).drop("whole") for side in ("whole", "NOT whole"))
         forecasts = materialize(self._forecast(complete_events(known)), "forecasts")
 
-        self.settled.append(_verdicts(_among(forecasts, done, "left_semi")), batch)
+        verdicts = materialize(_verdicts(forecasts), "verdicts")
+        self.settled.append(_among(verdicts, done, "left_semi"), batch)
+        # Either list tells which rows stay, and the shorter one is likelier to be broadcast.
+        staying = (running, "left_semi") if running.count() < done.count() else (done, "left_anti")
         current = forecasts.select("trace_id", "k", "predicted_remaining")
         for table, fresh in ((self.forecasts, current), (self.open_rows, known)):
-            fresh = _among(fresh, done, "left_anti")
+            fresh = _among(fresh, *staying)
             if table.exists():
                 fresh = fresh.unionByName(_among(table.read(), touched, "left_anti"))
             table.replace(fresh)
@@ -79,20 +83,22 @@ class CaseSettlement(StreamJob):
 
     def _forecast(self, events: DataFrame) -> DataFrame:
         """Per case and number of events ``k``: the forecast, and the time that has passed since."""
-        steps = materialize(known_timeline(events, self._encoder), "steps")
-        openings = steps.where(F.col("position") == 1).select("trace_id", *self._encoder.attributes)
-        labels = materialize(self._encoder.attribute_vector(openings, "input_2"), "labels")
-        remaining = (F.col("total_duration") - F.col("elapsed")).alias("remaining")
-        points = steps.select(
+        encoder = self._encoder
+        labels = {f"label_{at}": name for at, name in enumerate(encoder.attributes)}
+        coded = encoder.encode_attributes(events, spread_by=["event_order"])
+        steps = known_timeline(coded, encoder, first=labels).select(
             "trace_id",
             F.col("position").alias("k"),
             "n",
             "total_duration",
+            (F.col("total_duration") - F.col("elapsed")).alias("remaining"),
+            F.array(*labels).alias("input_2"),
+            "code",
+            "known",
             "known_so_far",
-            remaining,
         )
-        points = lookup(points, labels, ["trace_id"], ["k"])
-        inputs = codes_around(points, steps, self._encoder.max_length, ["k"])
+        steps = materialize(steps, "steps")
+        inputs = codes_around(steps.drop("code", "known"), steps, encoder.max_length, ["k"])
         scored = with_network_time(
             inputs.withColumnRenamed("codes_before", "input_1"), self._tensors
         )

@@ -2,13 +2,17 @@
 
 Spark's multi-line reader gives a whole file to one task and rewrites the line breaks inside fields.
 Here files are split freely and read as lines. A line opens a record if an even number of quotes
-precedes it in its file, which a running sum tells; the lines of a record are then put together.
+precedes it in its file, which a running sum over whole runs of lines tells. Each task then puts its
+own lines together, and only the records that cross the edge of a run are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +22,14 @@ from casecast.operators.scan import scan
 from casecast.operators.skew import lookup
 from casecast.sources.csv_log import FIELD, number_lines, read_lines, typed_value
 from casecast.sources.event_log import reading_fault
-from casecast.workspace import materialize
+from casecast.workspace import materialize, materialize_and_release, ship_by_value
+
+ship_by_value(__name__)
 
 REQUIRED_COLUMNS = ("trace_id", "activity", "start_ts", "end_ts")
 
+_FOR_TEXT = {"compression": "zstd"}
+
 
 def read_exports(spark: SparkSession, folder: str, columns: Mapping[str, str]) -> DataFrame:
     """Every record below ``folder`` with the declared ``columns``, matched by each file's header.
@@ -30,7 +38,7 @@ def read_exports(spark: SparkSession, folder: str, columns: Mapping[str, str]) -
     If it cannot be an event it has a ``reason`` and keeps its whole ``record_text``. A column that
     a file lacks is null there; a file that lacks a required one fails the job.
     """
-    records = materialize(_records(spark, folder), "records")
+    records = _records(spark, folder)
     headers = records.where(F.col("line_no") == 1).select(
         "file", "file_name", _fields().alias("header")
     )
@@ -61,20 +69,69 @@ def read_exports(spark: SparkSession, folder: str, columns: Mapping[str, str]) -
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    lines = number_lines(materialize(read_lines(spark, folder, line_break="\n"), "lines"))
-    lines = lines.withColumn("file", F.col("event_order") - F.col("line_no")).drop("file_order")
-    quotes = F.length("line_text") - F.length(F.replace("line_text", F.lit('"')))
-    counted = scan(lines, ["file"], ["line_no"], running={"quotes": quotes})
-    opens = ((F.col("quotes") - quotes) % 2 == 0).cast("int")
-    numbered = scan(counted, ["file"], ["line_no"], running={"record": opens})
-    text = F.array_join(ordered_list("line_text", "line_no"), "\n")
-    return numbered.groupBy("file", "file_name", "record").agg(
+    pieces = materialize_and_release(spark, lambda: _pieces(spark, folder), "pieces", **_FOR_TEXT)
+    is_whole, opens = F.col("opens") & F.col("closes"), F.col("opens").cast("int")
+    numbered = scan(pieces.where(~is_whole), ["file"], ["line_no"], running={"record": opens})
+    joined = numbered.groupBy("file", "file_name", "record").agg(
         F.min("line_no").alias("line_no"),
-        F.min("event_order").alias("record_order"),
-        F.regexp_replace(text, r"\r\z", "").alias("record_text"),
+        F.array_join(ordered_list("line_text", "line_no"), "\n").alias("line_text"),
+    )
+    joined = materialize(joined.drop("record"), "records")
+    return joined.union(pieces.where(is_whole).select(joined.columns)).select(
+        "file",
+        "file_name",
+        "line_no",
+        (F.col("file") + F.col("line_no")).alias("record_order"),
+        F.regexp_replace("line_text", r"\r\z", "").alias("record_text"),
     )
 
 
+def _pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Successive lines of one record as one text, and whether it ``opens`` and ``closes`` it."""
+    quoting = F.arrow_udf(_quoting, "run long, odd boolean, flips boolean").asNondeterministic()
+    lines = read_lines(spark, folder, line_break="\n")
+    marks = quoting("line_id", F.xxhash64("file_part", "split_start"), "line_text")
+    marked = lines.withColumn("marks", marks).select(*lines.columns, "marks.*")
+    lines = number_lines(materialize(marked, "lines", **_FOR_TEXT))
+    lines = lines.withColumn("file", F.col("event_order") - F.col("line_no"))
+
+    runs = lines.groupBy("file", "run").agg(
+        F.min("line_no").alias("line_no"), F.count_if("flips").alias("flips")
+    )
+    runs = scan(materialize(runs, "runs"), ["file"], ["line_no"], running={"sum": F.col("flips")})
+    runs = materialize(runs.selectExpr("run", "(sum - flips) % 2 = 1 AS starts_quoted"), "runs")
+    opens = F.col("odd") == F.col("starts_quoted")
+    edges = [opens.alias("opens"), (opens != F.col("flips")).alias("closes")]
+    lines = lookup(lines, runs, ["run"], ["line_no"], "inner")
+    lines = lines.select("file", "file_name", "line_no", "line_text", *edges)
+    return lines.mapInArrow(_join_lines, lines.schema)
+
+
+def _quoting(line_ids: pa.Array, splits: pa.Array, texts: pa.Array) -> pa.Array:
+    """Each line's ``run``: the first of the successive lines of its split in this batch.
+
+    ``odd`` tells the number of quotes before the line in that run, and ``flips`` that in the line.
+    """
+    ids, flips = line_ids.to_numpy(), pc.count_substring(texts, '"').to_numpy() % 2
+    begins = np.append(True, (np.diff(ids) != 1) | (np.diff(splits.to_numpy()) != 0))
+    first, before = np.flatnonzero(begins)[np.cumsum(begins) - 1], np.cumsum(flips) - flips
+    columns = [ids[first], (before - before[first]) % 2 == 1, flips == 1]
+    return pa.StructArray.from_arrays(columns, ["run", "odd", "flips"])
+
+
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each line those right after it in its batch that carry on its record."""
+    for batch in batches:
+        order, texts = batch["file"].to_numpy() + batch["line_no"].to_numpy(), batch["line_text"]
+        begins = np.array(batch["opens"]) | np.append(True, np.diff(order) != 1)
+        bounds = np.flatnonzero(np.append(begins, True))
+        lists = pa.ListArray.from_arrays(bounds, texts)
+        columns = dict(zip(batch.schema.names, batch.take(bounds[:-1]).columns))
+        columns["line_text"] = pc.binary_join(lists, pa.scalar("\n", texts.type))
+        columns["closes"] = batch["closes"].take(bounds[1:] - 1)
+        yield pa.record_batch(columns)
+
+
 def _fields() -> Column:
     """A record's fields without their quotes, or null if its quoting is broken."""
     text = F.concat(F.lit(","), "record_text")

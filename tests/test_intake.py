@@ -178,6 +178,24 @@ def test_exports_keep_line_breaks_and_quarantine_whole_records(spark, tmp_path,
         ingest_exports(spark, str(source), columns, out)
 
 
+def test_only_records_across_the_edge_of_a_run_are_shuffled(spark, tmp_path):
+    columns = {"trace_id": "bigint", "activity": "string"}
+    columns |= dict.fromkeys(["start_ts", "end_ts"], "timestamp_ntz")
+    texts = ["a\n" * (250 if number == 7 else number % 4) + "b" for number in range(400)]
+    records = [f'{number},"{text}",{TIME},{TIME}' for number, text in enumerate(texts)]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("\n".join([",".join(columns), *records]))
+    small = {
+        "spark.sql.files.maxPartitionBytes": "8000",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
+    }
+    with builders.settings(spark, small), builders.stored_tables() as tables:
+        events = ingest_exports(spark, f"{tmp_path}/in", columns, f"{tmp_path}/out")
+    found = events.orderBy("record_order").select("trace_id", "activity").collect()
+    assert found == list(enumerate(texts))
+    assert 0 < sum(n_rows for _, plan, n_rows in tables if "collect_list" in plan) < 20
+
+
 def test_a_mapping_tries_its_time_formats_and_reports_what_it_cannot_read(spark, tmp_path):
     times = {
         "2025-03-09": datetime(2025, 3, 9),

@@ -141,6 +141,12 @@ def stored_tables() -> Iterator[list[tuple[str, str, int]]]:
         yield tables
 
 
+def explodes(tables: list[tuple[str, str, int]], name: str) -> list[str]:
+    """The steps that turn lists into rows, in the plan of one of the ``stored_tables``."""
+    (plan,) = (plan for each, plan, _ in tables if each == name)
+    return [line for line in plan.splitlines() if "Generate " in line]
+
+
 def timed_case(trace_id: int, steps: Sequence[tuple], day: int = 0, **labels: object) -> Rows:
     """A case from triples of activity, start and end, in seconds since midnight of its ``day``."""
     midnight = datetime(2025, 1, 1) + timedelta(days=day)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casecast.models.time_features import ContextEffects
 from casecast.operators.skew import MAX_BROADCAST_BYTES_SETTING
-from tests.builders import settings, stored_tables
+from tests.builders import explodes, settings, stored_tables
 
 CASES = "trace_id long, sequence array<int>, features array<int>, label double"
 
@@ -42,3 +42,9 @@ def test_only_rare_contexts_are_joined(spark, cases, effects):
         parted = vectors(replace(effects), cases)
     assert parted == vectors(effects, cases)
     assert [n_rows for name, _, n_rows in tables if name == "wanted"] == [2 * 40]
+
+
+def test_measuring_effects_explodes_each_cases_ready_keys_once(cases):
+    with stored_tables() as tables:
+        ContextEffects.of(cases, F.col("label"), 1)
+    assert ["xxhash64" in step for step in explodes(tables, "effects")] == [False]

@@ -48,3 +48,9 @@ def test_measuring_effects_explodes_each_cases_ready_keys_once(cases):
     with stored_tables() as tables:
         ContextEffects.of(cases, F.col("label"), 1)
     assert ["xxhash64" in step for step in explodes(tables, "effects")] == [False]
+
+
+def test_the_search_for_rare_contexts_explodes_ready_keys(spark, cases, effects):
+    with settings(spark, {MAX_BROADCAST_BYTES_SETTING: "3000"}), stored_tables() as tables:
+        replace(effects).attach(cases)
+    assert ["xxhash64" in step for step in explodes(tables, "wanted")] == [False]
